@@ -1,8 +1,8 @@
 """Additive models of piecewise linear effects, fitted with Spark ML."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import accumulate, islice
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,59 +12,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class Ramp(NamedTuple):
-    """How far ``column`` has got from ``low`` toward ``high``; flat outside that range."""
+class Curve(NamedTuple):
+    """The effect of ``column``: ``pieces`` straight lines from ``low`` to ``high``, flat beyond."""
 
     column: str
     low: float
     high: float
+    pieces: int = 1
 
-    def sql(self) -> str:
-        return f"(least(greatest(`{self.column}`, {self.low}D), {self.high}D) - {self.low}D)"
+    def features(self) -> list[str]:
+        """SQL for how much of each piece lies below the column's value, from 0 to 1."""
+        return [_clipped(f"{self._position()} - {piece}", 1) for piece in range(self.pieces)]
 
+    def height(self, rises: Sequence[float]) -> str:
+        """SQL for the effect, given how much each piece rises. It looks the piece up in arrays."""
+        position = _clipped(self._position(), self.pieces)
+        piece = f"int({position})"
+        floors, slopes = _array(list(accumulate(rises, initial=0.0))), _array([*rises, 0.0])
+        return f"{floors}[{piece}] + {slopes}[{piece}] * ({position} - {piece})"
 
-def curve(column: str, knots: Iterable[float]) -> list[Ramp]:
-    """The ramps that let the effect of ``column`` bend at each of the ``knots``."""
-    return [Ramp(column, float(low), float(high)) for low, high in pairwise(knots)]
+    def _position(self) -> str:
+        return f"(`{self.column}` - {self.low}D) * {self.pieces / (self.high - self.low)}D"
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept plus one slope per ramp."""
+    """An intercept plus curves, with the rise of each of their pieces."""
 
     intercept: float
-    ramps: Sequence[Ramp] = ()
-    slopes: Sequence[float] = ()
+    curves: Sequence[Curve] = ()
+    rises: Sequence[Sequence[float]] = ()
 
     def score(self) -> Column:
-        pairs = zip(self.slopes, self.ramps, strict=True)
-        terms = [f"{slope!r}D * {ramp.sql()}" for slope, ramp in pairs if slope]
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        heights = map(Curve.height, self.curves, self.rises)
+        return F.expr(" + ".join([f"{self.intercept!r}D", *heights]))
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
     @classmethod
     def from_json(cls, record: dict[str, Any]) -> Self:
-        return cls(record["intercept"], [Ramp(*ramp) for ramp in record["ramps"]], record["slopes"])
+        curves = [Curve(*curve) for curve in record["curves"]]
+        return cls(record["intercept"], curves, record["rises"])
 
 
-def fit_least_squares(rows: DataFrame, ramps: Sequence[Ramp], penalty: float) -> AdditiveModel:
+def fit_least_squares(rows: DataFrame, curves: Sequence[Curve], penalty: float) -> AdditiveModel:
     """Fit ``label`` by ridge regression with the rows' ``weight``, in one pass."""
-    estimator = GeneralizedLinearRegression(weightCol="weight", regParam=penalty)
-    return _fit(estimator, rows, ramps)
+    return _fit(GeneralizedLinearRegression(weightCol="weight", regParam=penalty), rows, curves)
 
 
-def fit_log_odds(rows: DataFrame, ramps: Sequence[Ramp], penalty: float) -> AdditiveModel:
+def fit_log_odds(rows: DataFrame, curves: Sequence[Curve], penalty: float) -> AdditiveModel:
     """Fit the log odds of ``label`` being 1 by ridge logistic regression."""
-    return _fit(LogisticRegression(family="binomial", regParam=penalty), rows, ramps)
+    return _fit(LogisticRegression(family="binomial", regParam=penalty, tol=1e-4), rows, curves)
 
 
 def _fit(
     estimator: GeneralizedLinearRegression | LogisticRegression,
     rows: DataFrame,
-    ramps: Sequence[Ramp],
+    curves: Sequence[Curve],
 ) -> AdditiveModel:
-    features = array_to_vector(F.expr(f"array({', '.join(ramp.sql() for ramp in ramps)})"))
-    fitted = estimator.fit(rows.withColumn("features", features))
-    return AdditiveModel(fitted.intercept, list(ramps), fitted.coefficients.toArray().tolist())
+    features = ", ".join(feature for curve in curves for feature in curve.features())
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.expr(f"array({features})"))))
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    rises = [list(islice(coefficients, curve.pieces)) for curve in curves]
+    return AdditiveModel(fitted.intercept, list(curves), rises)
+
+
+def _clipped(value: str, top: int) -> str:
+    return f"least(greatest({value}, 0D), {top}D)"
+
+
+def _array(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})"

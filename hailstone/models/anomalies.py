@@ -4,12 +4,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import elapsed, micros
-from hailstone.models.additive import curve
+from hailstone.models.additive import Curve
 from hailstone.models.quotes import DISTANCE_EFFECT, TIME_EFFECTS, request_inputs
 from hailstone.models.typical import TrainingGrid, TypicalValue
 from hailstone.plans.rides import rides, with_miles
@@ -17,13 +16,13 @@ from hailstone.sources.scratch import Scratch, materialize, new_folder
 from hailstone.sources.stored import CommitLog
 from hailstone.sources.tables import RideTables, Source, load_tables
 
-DURATION_EFFECT = curve("log_minutes", np.arange(0, 8, 0.5))
+DURATION_EFFECT = Curve("log_minutes", 0, 8, pieces=16)
 
 # What a fare can be judged by, best first. A ride may lack its distance, its duration or both.
 BASES = {
-    "distance_and_duration": DISTANCE_EFFECT + DURATION_EFFECT + TIME_EFFECTS,
-    "distance": DISTANCE_EFFECT + TIME_EFFECTS,
-    "duration": DURATION_EFFECT + TIME_EFFECTS,
+    "distance_and_duration": [DISTANCE_EFFECT, DURATION_EFFECT, *TIME_EFFECTS],
+    "distance": [DISTANCE_EFFECT, *TIME_EFFECTS],
+    "duration": [DURATION_EFFECT, *TIME_EFFECTS],
 }
 
 # The spread of log fares is taken from the miss that 95% of the bills stay under, which is 1.96
@@ -32,6 +31,8 @@ ORDINARY_SHARE = 0.95
 ORDINARY_DEVIATIONS = 1.96
 LEAST_SPREAD = 0.1
 
+_VERDICT = "struct<size: double, basis: string, expected: double, deviation: double>"
+
 
 @dataclass(frozen=True)
 class FareNorms:
@@ -72,7 +73,7 @@ class FareNorms:
 
     def _verdict(self, basis: str) -> Column:
         deviation = (F.log("amount") - F.col(basis)) / self.spread[basis]
-        known = F.expr(" AND ".join({f"{ramp.column} IS NOT NULL" for ramp in BASES[basis]}))
+        known = F.expr(" AND ".join(f"{curve.column} IS NOT NULL" for curve in BASES[basis]))
         verdict = F.struct(F.abs(deviation), F.lit(basis), F.exp(basis), deviation)
         return F.when(known, verdict.cast(_VERDICT))
 
@@ -87,9 +88,6 @@ class FareNorms:
         return cls(typical, record["spread"])
 
 
-_VERDICT = "struct<size: double, basis: string, expected: double, deviation: double>"
-
-
 def fare_anomalies(
     spark: SparkSession, source: Source, *, threshold: float = 6, output: str | None = None
 ) -> DataFrame:

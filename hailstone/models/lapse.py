@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import day_of
-from hailstone.models.additive import AdditiveModel, curve, fit_log_odds
+from hailstone.models.additive import AdditiveModel, Curve, fit_log_odds
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import materialize, new_folder
 from hailstone.sources.stored import CommitLog
@@ -16,12 +16,12 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 
 # The ranges also keep a company account with millions of rides from dominating the fit.
 EFFECTS = [
-    *curve("log_rides", [0, 1.5, 6]),
-    *curve("log_spend", [0, 10]),
-    *curve("active_months", [1, 12]),
-    *curve("days_since_last", [0, 30, 90, 365]),
-    *curve("days_since_first", [0, 365]),
-    *curve("log_missed_rides", [0, 1, 2, 5]),
+    Curve("log_rides", 0, 6, pieces=2),
+    Curve("log_spend", 0, 10),
+    Curve("active_months", 1, 12),
+    Curve("days_since_last", 0, 365, pieces=3),
+    Curve("days_since_first", 0, 365),
+    Curve("log_missed_rides", 0, 3, pieces=3),
 ]
 
 # The slopes are held back as if by this many clients who tell nothing.

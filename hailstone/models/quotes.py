@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import before_year, elapsed
-from hailstone.models.additive import curve
+from hailstone.models.additive import Curve
 from hailstone.models.typical import TrainingGrid, TypicalValue
 from hailstone.plans.rides import COMPLETED, rides, with_miles
 from hailstone.sources.scratch import Scratch, materialize, new_folder
@@ -17,8 +16,8 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 
 SATURDAY = 5
 
-DISTANCE_EFFECT = curve("log_miles", np.arange(0, 8, 0.5))
-TIME_EFFECTS = [*curve("hour", range(24)), *curve("weekend", [0, 1]), *curve("year", [1970, 2100])]
+DISTANCE_EFFECT = Curve("log_miles", 0, 8, pieces=16)
+TIME_EFFECTS = [Curve("hour", 0, 23, pieces=23), Curve("weekend", 0, 1), Curve("year", 1970, 2100)]
 
 
 def request_inputs() -> dict[str, Column]:
@@ -43,7 +42,7 @@ class QuoteModel:
         inputs = request_inputs()
         with Scratch(past.sparkSession) as scratch:
             grid = TrainingGrid(past.withColumns(inputs), list(inputs), target, scratch)
-            return cls(grid.fit_robustly(DISTANCE_EFFECT + TIME_EFFECTS) if grid.rows else None)
+            return cls(grid.fit_robustly([DISTANCE_EFFECT, *TIME_EFFECTS]) if grid.rows else None)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``estimate`` to rows with ``miles`` and ``requested_at``; null if nothing was seen."""

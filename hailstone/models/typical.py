@@ -7,7 +7,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.models.additive import AdditiveModel, Ramp, fit_least_squares
+from hailstone.models.additive import AdditiveModel, Curve, fit_least_squares
 from hailstone.sources.scratch import Scratch
 
 # Training rows are counted on a grid of this step. On logarithms it is a step of about 5%.
@@ -51,18 +51,18 @@ class TrainingGrid:
         summary = self.cells.agg(F.sum("count"), F.min("label"), F.max("label")).first()
         self.rows, self._lowest, self._highest = summary
 
-    def fit(self, ramps: Sequence[Ramp], guide: TypicalValue | None = None) -> TypicalValue:
+    def fit(self, curves: Sequence[Curve], guide: TypicalValue | None = None) -> TypicalValue:
         """One least-squares fit, which discounts the cells that lie far from ``guide``."""
         if self._lowest == self._highest:
             return TypicalValue(AdditiveModel(self._lowest), self._lowest, self._highest)
         miss = F.col("label") - guide.log_estimate() if guide else F.lit(0.0)
         weight = F.col("count") / (1 + F.pow(miss / HALF_WEIGHT_MISS, 2))
-        model = fit_least_squares(self.cells.withColumn("weight", weight), ramps, 1 / self.rows)
+        model = fit_least_squares(self.cells.withColumn("weight", weight), curves, 1 / self.rows)
         return TypicalValue(model, self._lowest, self._highest)
 
-    def fit_robustly(self, ramps: Sequence[Ramp]) -> TypicalValue:
+    def fit_robustly(self, curves: Sequence[Curve]) -> TypicalValue:
         """Fit repeatedly, each fit guiding the next, until outliers have lost their pull."""
-        fitted = self.fit(ramps)
+        fitted = self.fit(curves)
         for _ in range(REWEIGHTINGS):
-            fitted = self.fit(ramps, guide=fitted)
+            fitted = self.fit(curves, guide=fitted)
         return fitted
