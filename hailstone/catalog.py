@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hailstone.jobs import ingest, reports
+from hailstone.jobs import incremental, ingest, reports
 from hailstone.models import anomalies, demand, lapse, quotes, ratings, recommendations, segments
-from hailstone.plans.clients import activity, spending
+from hailstone.plans.clients import activity, contacts, spending
 from hailstone.plans.drivers import earnings, trips, workload
 from hailstone.plans.places import flow, routes, traffic
 from hailstone.plans.ratings import clients, drivers, rings
-from hailstone.plans.service import quality, sketches, volume
+from hailstone.plans.service import audits, quality, sketches, volume
 from hailstone.sources import tables
 from hailstone.streaming import lifecycle, totals
 
@@ -26,6 +26,8 @@ SUBJECTS: dict[str, list[Query]] = {
         activity.year_round_clients,
         activity.dormant_clients,
         activity.cohort_retention,
+        activity.client_growth_accounting,
+        contacts.shared_email_accounts,
         spending.client_period_totals,
         spending.declining_clients,
         spending.declining_clients_with_lapsed,
@@ -45,6 +47,7 @@ SUBJECTS: dict[str, list[Query]] = {
         workload.day_over_day_driving,
         workload.long_day_windows,
         workload.long_day_streaks,
+        workload.short_rests,
         workload.overworked_drivers,
         workload.overworked_drivers_summary,
         earnings.driver_month_totals,
@@ -60,6 +63,7 @@ SUBJECTS: dict[str, list[Query]] = {
         drivers.early_late_ratings,
         drivers.driver_improvement,
         drivers.driver_learning_curve,
+        drivers.ratings_by_wait,
         clients.rating_reciprocity,
         clients.rating_reciprocity_paired,
         clients.consistent_raters,
@@ -91,11 +95,14 @@ SUBJECTS: dict[str, list[Query]] = {
         quality.input_profile,
         quality.billing_reconciliation,
         quality.ride_integrity_check,
+        audits.double_bookings,
+        audits.implausible_speeds,
     ],
     "jobs": [
         ingest.ingest_ride_tables,
         ingest.ride_facts_table,
         reports.run_all_reports,
+        incremental.merge_driver_month_totals,
     ],
     "streams": [
         lifecycle.stream_driver_trips,

@@ -2,14 +2,14 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import month_of
 from hailstone.plans.rides import DRIVEN, rides
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
-from hailstone.sources.tables import RideTables
+from hailstone.sources.tables import RideTables, Source, load_tables
 
 
 def tables_for_batch(
@@ -57,19 +57,28 @@ def add_to_totals(
 
 
 def merge_driver_month_totals(
-    totals: StoredTable, tables: RideTables, dropoffs: DataFrame, batch_name: str
-) -> None:
-    """Merge a batch of new drop-offs into the stored rides and billings per driver and month.
+    spark: SparkSession, source: Source, *, batch: str, output: str
+) -> DataFrame:
+    """Merge a batch of new drop-offs into stored rides and billings per driver and month.
 
-    The batch's name is committed together with its rows. A batch is thus applied wholly or not at
-    all, and one that is delivered again changes nothing. Different batches must not share a ride.
+    The ``dropoff`` table of ``source`` is the batch, so its folder goes first on the search path.
+    The name ``batch`` is committed together with the rows. A batch is thus applied wholly or not
+    at all, and one that is delivered again changes nothing. Different batches must not share a
+    ride. Returns the table.
     """
+    tables, totals = load_tables(spark, source), StoredTable(spark, output)
     applied = totals.notes().get("batches", [])
-    if batch_name in applied:
-        return
-    batch = tables_for_batch(tables, "dropoff", dropoffs, ["request", "dispatch", "billed"])
-    additions = (
-        rides(batch, "driver_id", "requested_at", "dropoff_ts", "amount", having=DRIVEN)
+    if batch not in applied:
+        lookups = ["request", "dispatch", "billed"]
+        additions = _driver_months(tables_for_batch(tables, "dropoff", tables["dropoff"], lookups))
+        notes = {"batches": [*applied, batch]}
+        add_to_totals(totals, additions, ["driver_id", "month"], notes, maxima=["last_dropoff"])
+    return totals.read()
+
+
+def _driver_months(tables: RideTables) -> DataFrame:
+    return (
+        rides(tables, "driver_id", "requested_at", "dropoff_ts", "amount", having=DRIVEN)
         .groupBy("driver_id", month_of("requested_at").alias("month"))
         .agg(
             F.count("*").alias("rides"),
@@ -77,5 +86,3 @@ def merge_driver_month_totals(
             F.max("dropoff_ts").alias("last_dropoff"),
         )
     )
-    notes = {"batches": [*applied, batch_name]}
-    add_to_totals(totals, additions, ["driver_id", "month"], notes, maxima=["last_dropoff"])

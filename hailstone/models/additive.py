@@ -20,9 +20,11 @@ class Curve(NamedTuple):
     high: float
     pieces: int = 1
 
-    def features(self) -> list[str]:
-        """SQL for how much of each piece lies below the column's value, from 0 to 1."""
-        return [_clipped(f"{self._position()} - {piece}", 1) for piece in range(self.pieces)]
+    def features(self) -> str:
+        """SQL for an array of how much of each piece lies below the column's value, from 0 to 1."""
+        covered = _clipped("position - piece", 1)
+        positions = f"array_repeat({self._position()}, {self.pieces})"
+        return f"transform({positions}, (position, piece) -> {covered})"
 
     def height(self, rises: Sequence[float]) -> str:
         """SQL for the effect, given how much each piece rises. It looks the piece up in arrays."""
@@ -71,8 +73,8 @@ def _fit(
     rows: DataFrame,
     curves: Sequence[Curve],
 ) -> AdditiveModel:
-    features = ", ".join(feature for curve in curves for feature in curve.features())
-    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.expr(f"array({features})"))))
+    features = F.concat(*[F.expr(curve.features()) for curve in curves])
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(features)))
     coefficients = iter(fitted.coefficients.toArray().tolist())
     rises = [list(islice(coefficients, curve.pieces)) for curve in curves]
     return AdditiveModel(fitted.intercept, list(curves), rises)

@@ -23,6 +23,7 @@ BASES = {
     "distance_and_duration": [DISTANCE_EFFECT, DURATION_EFFECT, *TIME_EFFECTS],
     "distance": [DISTANCE_EFFECT, *TIME_EFFECTS],
     "duration": [DURATION_EFFECT, *TIME_EFFECTS],
+    "all_fares": [],
 }
 
 # The spread of log fares is taken from the miss that 95% of the bills stay under, which is 1.96
@@ -31,12 +32,12 @@ ORDINARY_SHARE = 0.95
 ORDINARY_DEVIATIONS = 1.96
 LEAST_SPREAD = 0.1
 
-_VERDICT = "struct<size: double, basis: string, expected: double, deviation: double>"
+_VERDICT = "struct<size: double, rank: int, basis: string, expected: double, deviation: double>"
 
 
 @dataclass(frozen=True)
 class FareNorms:
-    """For each basis that could be learned: the typical fare and the spread of its logarithm."""
+    """For each basis, the typical fare and the spread of its logarithm; empty without data."""
 
     typical: dict[str, TypicalValue]
     spread: dict[str, float]
@@ -59,23 +60,27 @@ class FareNorms:
     def assess(self, bills: DataFrame) -> DataFrame:
         """Add the ``expected`` fare, the ``deviation`` from it in spreads, and the ``basis`` used.
 
-        The basis under which a bill looks most normal is used, so that a wrong clock or a
-        misplaced location does not make a sound fare look odd.
+        A ride with a distance is judged with or without its duration, whichever makes the bill look
+        more normal, so that a wrong clock does not get a sound fare flagged.
         """
-        verdicts = [self._verdict(basis) for basis in self.typical]
-        nothing = F.lit(None).cast(_VERDICT)
+        both, distance, duration, neither = map(self._verdict, BASES)
+        verdict = F.coalesce(F.least(both, distance), duration, neither)
         return (
             bills.withColumns(_inputs())
             .withColumns({basis: model.log_estimate() for basis, model in self.typical.items()})
-            .withColumn("verdict", F.least(*verdicts, nothing, nothing))
-            .select(*bills.columns, "verdict.expected", "verdict.deviation", "verdict.basis")
+            # Unpacking by a generator keeps Spark from copying the models into every later filter.
+            .select(*bills.columns, F.inline(F.array(verdict)))
+            .drop("size", "rank")
         )
 
     def _verdict(self, basis: str) -> Column:
+        if basis not in self.typical:
+            return F.lit(None).cast(_VERDICT)
         deviation = (F.log("amount") - F.col(basis)) / self.spread[basis]
-        known = F.expr(" AND ".join(f"{curve.column} IS NOT NULL" for curve in BASES[basis]))
-        verdict = F.struct(F.abs(deviation), F.lit(basis), F.exp(basis), deviation)
-        return F.when(known, verdict.cast(_VERDICT))
+        rank = F.lit(list(BASES).index(basis))
+        verdict = F.struct(F.abs(deviation), rank, F.lit(basis), F.exp(basis), deviation)
+        known = " AND ".join(f"{curve.column} IS NOT NULL" for curve in BASES[basis]) or "true"
+        return F.when(F.expr(known), verdict.cast(_VERDICT))
 
     def save(self, spark: SparkSession, path: str) -> None:
         typical = {basis: model.to_json() for basis, model in self.typical.items()}
@@ -89,17 +94,17 @@ class FareNorms:
 
 
 def fare_anomalies(
-    spark: SparkSession, source: Source, *, threshold: float = 6, output: str | None = None
+    spark: SparkSession, source: Source, *, threshold: float = 6, model_dir: str | None = None
 ) -> DataFrame:
     """Learn what fares are normal for a distance, duration and time of day; list unusual bills.
 
     Every bill of a completed ride is assessed. Its ``reason`` is ``'too_high'`` or ``'too_low'``
     if it lies more than ``threshold`` spreads from the expected fare, ``'free'`` if it is zero and
-    ``'refund'`` if it is negative. The :class:`FareNorms` are stored in ``output``.
+    ``'refund'`` if it is negative. The :class:`FareNorms` are stored in ``model_dir``.
     """
     bills = materialize(_completed_bills(load_tables(spark, source)), "bills")
     norms = FareNorms.fit(bills)
-    norms.save(spark, output or new_folder(spark, "fare-norms"))
+    norms.save(spark, model_dir or new_folder(spark, "fare-norms"))
     reason = (
         F.when(F.col("amount") < 0, "refund")
         .when(F.col("amount") == 0, "free")

@@ -26,7 +26,8 @@ def place_demand_forecast(spark: SparkSession, source: Source, *, year: int = 20
     """
     tables = load_tables(spark, source)
     places = tables["place"].select("name")
-    months = materialize(_with_deviations(monthly_departures(tables).join(places, "name")), "demand")
+    departures = monthly_departures(tables).join(places, "name")
+    months = materialize(_with_deviations(departures), "place-months")
     recurrence = _fit_recurrence(months.where(F.col("year") < year))
     forecast = F.col("level") + recurrence * F.col("deviation")
     facts = months.groupBy("name", "month").agg(
@@ -34,7 +35,8 @@ def place_demand_forecast(spark: SparkSession, source: Source, *, year: int = 20
         F.max(F.when(F.col("year") == year - 1, forecast)).alias("forecast"),
     )
     grid = fill_grid(places, "name", month_numbers(), facts, "month")
-    return grid.select("name", padded("month", 2).alias("month"), *zero_filled("actual", "forecast"))
+    month = padded("month", 2).alias("month")
+    return grid.select("name", month, *zero_filled("actual", "forecast"))
 
 
 def _with_deviations(departures: DataFrame) -> DataFrame:

@@ -56,16 +56,16 @@ class LapseModel:
 
 
 def client_lapse_risk(
-    spark: SparkSession, source: Source, *, year: int = 2014, output: str | None = None
+    spark: SparkSession, source: Source, *, year: int = 2014, model_dir: str | None = None
 ) -> DataFrame:
     """Give each client who rode in ``year`` their risk of not riding in the next, and the outcome.
 
     The risk uses nothing requested after ``year``: it is learned from how the clients of earlier
-    years lapsed. The :class:`LapseModel` is stored in ``output``.
+    years lapsed. The :class:`LapseModel` is stored in ``model_dir``.
     """
     years = materialize(client_years(load_tables(spark, source)), "client-years")
     model = LapseModel.fit(years.where(F.col("year") < year))
-    model.save(spark, output or new_folder(spark, "lapse-model"))
+    model.save(spark, model_dir or new_folder(spark, "lapse-model"))
     scored = model.predict(years.where(F.col("year") == year))
     return scored.select("client_id", "rides", "lapsed", "risk")
 

@@ -27,7 +27,7 @@ class Precision(NamedTuple):
     products: int
 
 
-EXACT = Precision(tolerance=1e-5, products=8)
+EXACT = Precision(tolerance=1e-6, products=8)
 # One short cycle, after which the error is far below the noise in the ratings.
 ROUGH = Precision(tolerance=float("inf"), products=3)
 

@@ -45,7 +45,7 @@ class QuoteModel:
             return cls(grid.fit_robustly([DISTANCE_EFFECT, *TIME_EFFECTS]) if grid.rows else None)
 
     def predict(self, requests: DataFrame) -> DataFrame:
-        """Add ``estimate`` to rows with ``miles`` and ``requested_at``; null if nothing was seen."""
+        """Add ``estimate`` to rows with ``miles`` and ``requested_at``; null if untrained."""
         typical = F.exp(self.typical.log_estimate()) if self.typical else F.lit(None).cast("double")
         estimate = F.when(F.isnotnull("miles"), typical).alias("estimate")
         return requests.withColumns(request_inputs()).select(*requests.columns, estimate)
@@ -60,26 +60,26 @@ class QuoteModel:
 
 
 def fare_estimate(
-    spark: SparkSession, source: Source, *, test_from: int = 2015, output: str | None = None
+    spark: SparkSession, source: Source, *, test_from: int = 2015, model_dir: str | None = None
 ) -> DataFrame:
     """Learn to quote fares from the years before ``test_from``, and quote all later rides.
 
-    The :class:`QuoteModel` is stored in ``output``.
+    The :class:`QuoteModel` is stored in ``model_dir``.
     """
     fares = _located_rides(load_tables(spark, source), "amount")
-    return _learn_and_test(fares, "amount", test_from, output or new_folder(spark, "fare-model"))
+    return _learn_and_test(fares, "amount", test_from, model_dir)
 
 
 def trip_time_estimate(
-    spark: SparkSession, source: Source, *, test_from: int = 2015, output: str | None = None
+    spark: SparkSession, source: Source, *, test_from: int = 2015, model_dir: str | None = None
 ) -> DataFrame:
     """Learn trip durations from the years before ``test_from``, and predict all later rides.
 
-    Durations are microseconds. The :class:`QuoteModel` is stored in ``output``.
+    Durations are microseconds. The :class:`QuoteModel` is stored in ``model_dir``.
     """
     timed = _located_rides(load_tables(spark, source), "pickup_ts", "dropoff_ts")
     trips = timed.withColumn("duration", elapsed("pickup_ts", "dropoff_ts"))
-    return _learn_and_test(trips, "duration", test_from, output or new_folder(spark, "time-model"))
+    return _learn_and_test(trips, "duration", test_from, model_dir)
 
 
 def _located_rides(tables: RideTables, *columns: str) -> DataFrame:
@@ -93,10 +93,13 @@ def _located_rides(tables: RideTables, *columns: str) -> DataFrame:
     ).where(F.isnotnull("miles"))
 
 
-def _learn_and_test(located: DataFrame, target: str, test_from: int, output: str) -> DataFrame:
+def _learn_and_test(
+    located: DataFrame, target: str, test_from: int, model_dir: str | None
+) -> DataFrame:
+    spark = located.sparkSession
     usable = located.where(F.col(target) > 0).select("request_id", "requested_at", "miles", target)
     usable = materialize(usable, "quoted-rides")
     past = before_year("requested_at", test_from)
     model = QuoteModel.fit(usable.where(past), target)
-    model.save(located.sparkSession, output)
+    model.save(spark, model_dir or new_folder(spark, f"{target}-model"))
     return model.predict(usable.where(~past)).select("request_id", target, "estimate")

@@ -44,7 +44,7 @@ class RatingModel:
         self._table = StoredTable(spark, path)
 
     def fit(self, ratings: DataFrame, drivers: DataFrame) -> None:
-        """Learn from rows with ``client_id``, ``driver_id`` and ``rating``, and store the result."""
+        """Learn from rows with ``client_id``, ``driver_id`` and ``rating``; store the result."""
         with Scratch(self._table.spark) as scratch:
             pairs = scratch.keep(_with_training(_pair_totals(ratings), drivers))
             baselines = _fit_baselines(pairs)
@@ -65,16 +65,16 @@ class RatingModel:
 
 
 def rating_prediction(
-    spark: SparkSession, source: Source, *, test_from: int = 2015, output: str | None = None
+    spark: SparkSession, source: Source, *, test_from: int = 2015, model_dir: str | None = None
 ) -> DataFrame:
     """Learn from ratings before the year ``test_from`` and predict all later ones.
 
-    The :class:`RatingModel` is stored in ``output``.
+    The :class:`RatingModel` is stored in ``model_dir``.
     """
     tables = load_tables(spark, source)
     rated = materialize(_rated_rides(tables), "rated-rides")
     past = before_year("requested_at", test_from)
-    model = RatingModel(spark, output or new_folder(spark, "rating-model"))
+    model = RatingModel(spark, model_dir or new_folder(spark, "rating-model"))
     model.fit(rated.where(past), tables["driver"])
     return model.predict(rated.where(~past).drop("requested_at"), tables["driver"])
 

@@ -34,7 +34,7 @@ def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -
         requests = scratch.keep(_requests(load_tables(spark, source)))
         baseline, opinions = _opinions(requests.where(F.isnotnull("driver_id")))
         offsets = fit_offsets(scratch.keep(opinions), scratch, ROUGH)
-        ranked = scratch.keep(_ranked_pools(requests, offsets.drivers))
+        ranked = _ranked_pools(requests, offsets.drivers, scratch)
         predicted = clip_to_scale(baseline + F.col("quality") + F.zeroifnull("leniency"))
         recommendations = (
             _best_unmet(requests, ranked, k)
@@ -76,17 +76,16 @@ def _opinions(dispatched: DataFrame) -> tuple[float, DataFrame]:
     return baseline, opinions
 
 
-def _ranked_pools(requests: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Each driver's ``standing``, from 0, in the whole fleet and at every place that they served."""
+def _ranked_pools(requests: DataFrame, drivers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each driver's ``standing``, from 0, in the whole fleet and at every place they served."""
     steps = F.round(F.col("quality") * QUALITY_STEPS).cast("long")
     # A hash settles ties, which also lets a busy pool be sliced between drivers of equal quality.
     position = F.shiftleft(-steps, 32) + F.hash("driver_id")
     drivers = drivers.withColumns({"quality": steps / QUALITY_STEPS, "position": position})
     served = requests.select("place", "driver_id").dropna().distinct()
-    pools = _in_pools(served, drivers.select("driver_id")).join(drivers, "driver_id")
-    timeline = Timeline(
-        pools.withColumn("one", F.lit(1)), POOL, ["position", "driver_id"], busy_keys(pools, "place")
-    )
+    pools = scratch.keep(_in_pools(served, drivers.select("driver_id")).join(drivers, "driver_id"))
+    counted = pools.withColumn("one", F.lit(1))
+    timeline = Timeline(counted, POOL, ["position", "driver_id"], busy_keys(pools, "place"))
     return timeline.with_running_sum("one", "standing").drop("one")
 
 

@@ -16,9 +16,8 @@ from hailstone.sources.tables import Source, load_tables
 
 MEASURES = ["rides", "spend", "idle_days"]
 
-# K-means stops when no centre moves by more than this many standard deviations.
-CENTRE_TOLERANCE = 0.01
-MAX_ITERATIONS = 100
+# K-means stops when no centre moves by more than ``tol`` standard deviations.
+STOPPING_RULE = {"tol": 0.01, "maxIter": 100}
 
 
 @dataclass(frozen=True)
@@ -41,9 +40,7 @@ class SegmentModel:
             return model
         with Scratch(clients.sparkSession) as scratch:
             points = scratch.keep(clients.groupBy(model._point().alias("point")).count())
-            k_means = KMeans(
-                k=segments, weightCol="count", seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS
-            )
+            k_means = KMeans(k=segments, weightCol="count", seed=seed, **STOPPING_RULE)
             found = k_means.fit(points.withColumn("features", array_to_vector("point")))
             centres = sorted(centre.tolist() for centre in found.clusterCenters())
             return replace(model, centres=_use_every_segment(points, centres, segments))
@@ -71,12 +68,12 @@ def client_segments(
     *,
     segments: int = 5,
     seed: int = 1,
-    output: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Group the clients who completed a ride into ``segments`` by rides, spend and idle days.
 
     Idle days run from a client's last ride to anyone's last ride. The :class:`SegmentModel` is
-    stored in ``output``.
+    stored in ``model_dir``.
     """
     totals = materialize(
         rides(load_tables(spark, source), "client_id", "requested_at", "amount", having=COMPLETED)
@@ -91,7 +88,7 @@ def client_segments(
     latest = F.lit(totals.agg(F.max("last_ride")).first()[0])
     clients = totals.withColumn("idle_days", F.datediff(latest, "last_ride")).drop("last_ride")
     model = SegmentModel.fit(clients, segments, seed)
-    model.save(spark, output or new_folder(spark, "segment-model"))
+    model.save(spark, model_dir or new_folder(spark, "segment-model"))
     return model.predict(clients)
 
 

@@ -7,15 +7,16 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.functions.values import ratio
 from hailstone.models.additive import AdditiveModel, Curve, fit_least_squares
 from hailstone.sources.scratch import Scratch
 
-# Training rows are counted on a grid of this step. On logarithms it is a step of about 5%.
-GRID_STEP = 0.05
+# Training rows are counted on a grid of these steps. On a logarithm, 0.05 is a step of about 5%.
+INPUT_STEP = 0.125
+LABEL_STEP = 0.05
 
-# A row whose logarithm misses the fit by this much counts half in the next fit.
+# A row whose logarithm misses a first fit by this much counts half in the second.
 HALF_WEIGHT_MISS = 0.25
-REWEIGHTINGS = 2
 
 
 @dataclass(frozen=True)
@@ -38,31 +39,33 @@ class TypicalValue:
 
 
 class TrainingGrid:
-    """All training rows, as a ``count`` per cell of ``inputs`` and ``label``, the log of ``target``.
+    """Training rows as a ``count`` per cell of ``inputs`` and ``label``, the log of ``target``.
 
     The rides are read once. Every fit then runs over the cells, whose number depends on the
     ranges of the values and not on the number of rides.
     """
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str], target: str, scratch: Scratch):
-        values = {name: F.col(name) for name in inputs} | {"label": F.log(target)}
-        snapped = [(F.rint(v / GRID_STEP) * GRID_STEP).alias(name) for name, v in values.items()]
-        self.cells = scratch.keep(rows.groupBy(*snapped).count())
-        summary = self.cells.agg(F.sum("count"), F.min("label"), F.max("label")).first()
-        self.rows, self._lowest, self._highest = summary
+        steps = [_snapped(F.col(name), INPUT_STEP).alias(name) for name in inputs]
+        label = _snapped(F.log(target), LABEL_STEP).alias("label")
+        self.cells = scratch.keep(rows.groupBy(*steps, label).count())
+        mean = ratio(F.sum(F.col("label") * F.col("count")), F.sum("count"))
+        summary = self.cells.agg(F.sum("count"), mean, F.min("label"), F.max("label")).first()
+        self.rows, self._mean, self._lowest, self._highest = summary
 
     def fit(self, curves: Sequence[Curve], guide: TypicalValue | None = None) -> TypicalValue:
         """One least-squares fit, which discounts the cells that lie far from ``guide``."""
-        if self._lowest == self._highest:
-            return TypicalValue(AdditiveModel(self._lowest), self._lowest, self._highest)
+        if not curves or self._lowest == self._highest:
+            return TypicalValue(AdditiveModel(self._mean), self._lowest, self._highest)
         miss = F.col("label") - guide.log_estimate() if guide else F.lit(0.0)
         weight = F.col("count") / (1 + F.pow(miss / HALF_WEIGHT_MISS, 2))
         model = fit_least_squares(self.cells.withColumn("weight", weight), curves, 1 / self.rows)
         return TypicalValue(model, self._lowest, self._highest)
 
     def fit_robustly(self, curves: Sequence[Curve]) -> TypicalValue:
-        """Fit repeatedly, each fit guiding the next, until outliers have lost their pull."""
-        fitted = self.fit(curves)
-        for _ in range(REWEIGHTINGS):
-            fitted = self.fit(curves, guide=fitted)
-        return fitted
+        """Fit twice. The first fit shows which rows are outliers, and the second discounts them."""
+        return self.fit(curves, guide=self.fit(curves))
+
+
+def _snapped(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step

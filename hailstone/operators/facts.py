@@ -26,17 +26,22 @@ def merge_facts(
     A single aggregation over the stacked frames both removes the copies and joins, so the cost is
     one shuffle however many frames there are, and copies collapse before they are shuffled. On
     streams it keeps one state row per key and emits it again whenever a fact of that key arrives.
-    With ``skip_copies``, a copy of a fact that came before emits nothing.
+
+    With ``skip_copies``, a micro-batch that brings only copies of a key's earlier facts emits
+    nothing for it. Unlike ``dropDuplicates`` on a stream, this also combines before the shuffle.
     """
     bits = {name: 1 << position for position, name in enumerate(facts)}
-    rows = stack(frame.withColumn("_seen", F.lit(bits[name])) for name, frame in facts.items())
+    rows = stack(frame.selectExpr("*", f"{bits[name]} AS _fact") for name, frame in facts.items())
+    columns = [f"max(`{name}`) AS `{name}`" for name in rows.columns if name not in (key, "_fact")]
+    columns += [f"(bit_or(_fact) & {bit}) != 0 AS has_{name}" for name, bit in bits.items()]
+    conditions = [f"has_{name}" for name in required]
     if skip_copies:
-        rows = rows.dropDuplicates([key, "_seen"])
-    values = [name for name in rows.columns if name not in (key, "_seen")]
-    merged = rows.groupBy(key).agg(
-        F.bit_or("_seen").alias("_seen"), *[F.max(name).alias(name) for name in values]
-    )
-    seen = F.col("_seen")
-    needed = sum(bits[name] for name in set(required))
-    flags = [(seen.bitwiseAND(bit) != 0).alias(f"has_{name}") for name, bit in bits.items()]
-    return merged.where(seen.bitwiseAND(needed) == needed).select(key, *values, *flags)
+        # On a stream the current time is that of the micro-batch, which Spark keeps for replays.
+        # A fact is new if all its rows so far carry the time of this one.
+        rows = rows.withColumn("_batch", F.current_timestamp())
+        batches = [f"if(_fact = {bit}, _batch, NULL)" for bit in bits.values()]
+        only_batches = [f"if(min({batch}) = max({batch}), min({batch}), NULL)" for batch in batches]
+        columns.append(f"array({', '.join(only_batches)}) AS _only_batches")
+        conditions.append("array_contains(_only_batches, current_timestamp())")
+    merged = rows.groupBy(key).agg(*map(F.expr, columns))
+    return merged.where(" AND ".join(conditions) or "true").drop("_only_batches")

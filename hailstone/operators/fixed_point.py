@@ -6,10 +6,12 @@ leaves the least residual (restarted GMRES; Saad and Schultz, 1986). Only the in
 few vectors are collected.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.sources.scratch import Scratch
@@ -25,37 +27,48 @@ REQUIRED_PROGRESS = 0.99
 _ACTIVE, _SOLUTION, _TOLERANCE = -1, -2, -3
 
 
+class _Mix(NamedTuple):
+    """The shares of a combination, and the length of the residual before and after it."""
+
+    shares: list[float]
+    before: float
+    after: float
+
+
 def solve_fixed_point(
-    nodes: DataFrame, factors: Sequence[DataFrame], scratch: Scratch, products: int = 8
+    nodes: DataFrame, factors: Sequence[DataFrame], scratch: Scratch, max_products: int = 8
 ) -> DataFrame:
     """Return the solution as ``node`` and ``value``. It lies in ``scratch``.
 
     ``nodes`` has the columns ``node``, ``constant`` and ``tolerance``; solving ends when no node's
     residual exceeds its tolerance. Multiplying by ``M`` means passing values along each of the
     ``factors`` in turn, whose columns are ``sender``, ``receiver`` and ``weight``. The powers of
-    ``M`` must tend to zero. ``products`` is the number of multiplications in a cycle.
+    ``M`` must tend to zero. A cycle has at most ``max_products`` multiplications.
     """
     steps = [scratch.keep(_with_pass_through(factor, nodes)) for factor in factors]
-    state = nodes.select("node", F.lit(0.0).alias("value"), "constant", "tolerance")
-    state = state.withColumnRenamed("constant", "residual")
-    powers = [f"power_{n}" for n in range(products)]
-    drops = [f"(power_{n} - power_{n + 1})" for n in range(products)]
-    best = np.inf
+    state = nodes.selectExpr("node", "0D AS value", "constant AS residual", "tolerance")
+    products, best = max_products, math.inf
     for _ in range(MAX_CYCLES):
         vectors = scratch.keep(_residual_powers(state, steps, products))
-        mix, remaining = _least_squares(vectors, drops, "power_0")
-        if remaining < REQUIRED_PROGRESS * best:
-            best = remaining
-        else:
-            mix = np.ones(products)
-        state = vectors.select(
+        powers = [f"power_{n}" for n in range(products)]
+        drops = [f"(power_{n} - power_{n + 1})" for n in range(products)]
+        mix = _least_squares(vectors, drops, "power_0")
+        progresses = mix.after < REQUIRED_PROGRESS * min(best, mix.before)
+        shares = mix.shares if progresses else [1.0] * products
+        state = vectors.selectExpr(
             "node",
-            (F.col("value") + _combination(mix, powers)).alias("value"),
-            (F.col("power_0") - _combination(mix, drops)).alias("residual"),
+            f"value + {_combination(shares, powers)} AS value",
+            f"power_0 - {_combination(shares, drops)} AS residual",
             "tolerance",
         )
-        if state.where(F.abs("residual") > F.col("tolerance")).isEmpty():
+        excess = state.selectExpr("max(abs(residual) / tolerance)").first()[0]
+        if excess is None or excess <= 1:
             return state.select("node", "value")
+        if progresses:
+            at_this_rate = products * math.log(excess) / math.log(mix.before / mix.after)
+            products, best = min(math.ceil(at_this_rate) + 1, max_products), mix.after
+        else:
+            products = max_products
     raise ArithmeticError(f"no fixed point within the tolerance after {MAX_CYCLES} cycles")
 
 
@@ -65,36 +78,36 @@ def _with_pass_through(factor: DataFrame, nodes: DataFrame) -> DataFrame:
     Each join then has the one before it as its only input. Keeping the earlier vectors by a union
     would repeat the plan that made them.
     """
-    moving = factor.select("sender", "receiver", "weight", F.lit(True).alias("active"))
+    moving = factor.select("sender", "receiver", "weight", F.lit(True).alias("moves"))
     return moving.union(nodes.select("node", "node", F.lit(1.0), F.lit(False)))
 
 
 def _residual_powers(state: DataFrame, steps: Sequence[DataFrame], products: int) -> DataFrame:
-    """Per node: ``value``, ``tolerance`` and ``power_<n>``, the residual times ``M`` to the n."""
-    rows = state.selectExpr(
-        f"explode(map({_ACTIVE}, residual, {_SOLUTION}, value, {_TOLERANCE}, tolerance))", "node"
-    ).toDF("vector", "value", "node")
+    """Per node: ``value``, ``tolerance`` and ``power_<n>``, the residual times ``M`` to the n.
+
+    The chain of joins is written as one statement, so that Spark analyzes it only once.
+    """
+    frames = {f"step_{number}": step for number, step in enumerate(steps)}
+    vectors = f"map({_ACTIVE}, residual, {_SOLUTION}, value, {_TOLERANCE}, tolerance)"
+    rows = f"SELECT node, explode({vectors}) AS (vector, value) FROM {{state}}"
     for power in range(products):
-        rows = rows.selectExpr(
-            f"explode(if(vector = {_ACTIVE}, array(vector, {power}), array(vector))) AS vector",
-            "node",
-            "value",
-        )
-        for step in steps:
-            rows = (
-                rows.selectExpr("vector", "value", "node AS sender", f"vector = {_ACTIVE} AS active")
-                .join(step, ["sender", "active"])
-                .groupBy("vector", F.col("receiver").alias("node"))
-                .agg(F.expr("sum(value * weight) AS value"))
-            )
+        with_copy = f"if(vector = {_ACTIVE}, array(vector, {power}), array(vector))"
+        rows = f"SELECT node, explode({with_copy}) AS vector, value FROM ({rows})"
+        for step in frames:
+            rows = f"""
+                SELECT receiver AS node, vector, sum(value * weight) AS value
+                FROM ({rows}) JOIN {{{step}}} ON sender = node AND moves = (vector = {_ACTIVE})
+                GROUP BY receiver, vector
+            """
     names = {_SOLUTION: "value", _TOLERANCE: "tolerance", _ACTIVE: f"power_{products}"}
     names |= {power: f"power_{power}" for power in range(products)}
     columns = [f"sum(if(vector = {vector}, value, 0)) AS {name}" for vector, name in names.items()]
-    return rows.groupBy("node").agg(*map(F.expr, columns))
+    statement = f"SELECT node, {', '.join(columns)} FROM ({rows}) GROUP BY node"
+    return state.sparkSession.sql(statement, state=state, **frames)
 
 
-def _least_squares(rows: DataFrame, inputs: list[str], target: str) -> tuple[np.ndarray, float]:
-    """The mix of ``inputs`` that comes nearest to ``target``, and the distance that remains."""
+def _least_squares(rows: DataFrame, inputs: list[str], target: str) -> _Mix:
+    """The combination of the columns ``inputs`` that comes nearest to the column ``target``."""
     columns = [*inputs, target]
     upper = np.triu_indices(len(columns))
     sums = [f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper, strict=True)]
@@ -102,12 +115,12 @@ def _least_squares(rows: DataFrame, inputs: list[str], target: str) -> tuple[np.
     inner[upper] = inner.T[upper] = rows.selectExpr(*sums).first()
     lengths = np.sqrt(np.where(inner.diagonal() > 0, inner.diagonal(), 1))
     cosines = inner / np.outer(lengths, lengths)
-    mix = np.linalg.lstsq(cosines[:-1, :-1], cosines[:-1, -1], rcond=1e-14)[0]
-    # Squares lose half the digits, so a remainder this small is not known any more exactly.
-    unexplained = max(1 - mix @ cosines[:-1, -1], 1e-6)
-    return mix * lengths[-1] / lengths[:-1], lengths[-1] * np.sqrt(unexplained)
+    shares = np.linalg.lstsq(cosines[:-1, :-1], cosines[:-1, -1], rcond=1e-14)[0]
+    unexplained = max(1 - shares @ cosines[:-1, -1], np.finfo(float).eps)
+    length = lengths[-1]
+    return _Mix((shares * length / lengths[:-1]).tolist(), length, length * math.sqrt(unexplained))
 
 
-def _combination(mix: np.ndarray, columns: list[str]) -> Column:
-    terms = (f"{share!r}D * {column}" for share, column in zip(mix.tolist(), columns, strict=True))
-    return F.expr(" + ".join(terms))
+def _combination(shares: list[float], columns: list[str]) -> str:
+    terms = (f"{share!r}D * {column}" for share, column in zip(shares, columns, strict=True))
+    return f"({' + '.join(terms)})"

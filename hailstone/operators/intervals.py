@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import MICROSECOND, day_of, elapsed, instant, micros, time_bucket
 from hailstone.operators.skew import expand_range
 from hailstone.operators.timeline import Timeline
+from hailstone.sources.scratch import materialize
 
 
 class IntervalColumns(NamedTuple):
@@ -32,10 +33,10 @@ def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: DataFram
         columns.owner,
         "is_end",
         day_of("time").alias("day"),
-        (-instant("time")).alias("position"),
-        (-instant(columns.start)).alias("own_start"),
+        (-F.col("instant")).alias("position"),
+        (-F.col("start_instant")).alias("own_start"),
+        F.when(~F.col("is_end"), -F.col("instant")).alias("start"),
     )
-    events = events.withColumn("start", F.when(~F.col("is_end"), F.col("position")))
     timeline = Timeline(events, [columns.owner, "day"], ["position", "is_end"], busy)
     nearest = F.col("nearest")
     match = F.when(nearest == F.col("own_start"), F.col("second_nearest")).otherwise(nearest)
@@ -53,7 +54,8 @@ def overlapping_pairs(rows: DataFrame, columns: IntervalColumns, busy: DataFrame
     overlaps exactly the later numbers that start before it ends. Those numbers are listed and
     looked up, so no pair is formed that is not in the result, however long or dense the intervals.
     """
-    ranked = _rank_starts(rows.where(F.col(columns.end) > F.col(columns.start)), columns, busy)
+    lasting = rows.where(F.col(columns.end) > F.col(columns.start))
+    ranked = materialize(_rank_starts(lasting, columns, busy), "ranked-intervals")
     followers = ranked.select(
         columns.owner,
         F.col("id").alias("earlier_id"),
@@ -77,16 +79,16 @@ def _rank_starts(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) ->
     events = _endpoints(rows, columns).select(
         columns.owner,
         F.col(columns.id).alias("id"),
-        instant("time").alias("position"),
+        "instant",
         (~F.col("is_end")).cast("long").alias("starts"),
     )
-    timeline = Timeline(events, [columns.owner], ["position", "starts", "id"], busy)
+    timeline = Timeline(events, [columns.owner], ["instant", "starts", "id"], busy)
     return (
         timeline.with_running_sum("starts", "started")
         .groupBy(columns.owner, "id")
         .agg(
-            F.min("position").alias("start"),
-            F.max("position").alias("end"),
+            F.min("instant").alias("start"),
+            F.max("instant").alias("end"),
             F.min("started").alias("rank"),
             F.max("started").alias("reach"),
         )
@@ -179,7 +181,14 @@ def _roll_up_peaks(spans: DataFrame, period: Column) -> DataFrame:
 
 
 def _endpoints(rows: DataFrame, columns: IntervalColumns) -> DataFrame:
-    """Each interval twice, with ``is_end`` and the ``time`` of that end."""
-    both = rows.withColumn("is_end", F.explode(F.lit([False, True])))
-    time = F.when(F.col("is_end"), F.col(columns.end)).otherwise(F.col(columns.start))
-    return both.withColumn("time", time)
+    """Each interval twice, with ``is_end`` and the ``time`` and ``instant`` of that end."""
+    instants = {"start_instant": instant(columns.start), "end_instant": instant(columns.end)}
+    return (
+        rows.withColumns(instants)
+        .selectExpr("*", "explode(array(false, true)) AS is_end")
+        .selectExpr(
+            "*",
+            f"if(is_end, `{columns.end}`, `{columns.start}`) AS time",
+            "if(is_end, end_instant, start_instant) AS instant",
+        )
+    )

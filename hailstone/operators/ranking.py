@@ -6,20 +6,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailstone.sources.scratch import materialize
+
 # Values are microseconds, so a bucket of 2**20 values is about a second.
 BUCKET_BITS = 20
 
 
-def top_levels(rows: DataFrame, value: str, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The rows at each group's ``k`` greatest distinct values, with their ``level`` from 1."""
-    return rows.join(_levels(rows, value, F.desc(value), k, by), [*by, value])
+def top_levels(rows: DataFrame, value: str, k: int, *periods: str) -> DataFrame:
+    """The rows at each calendar period's ``k`` greatest distinct values, with ``level`` from 1."""
+    return _at_levels(rows, _levels(rows, value, F.desc(value), k, periods), "inner")
 
 
-def extreme_levels(rows: DataFrame, value: str, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The rows at each group's ``k`` greatest or ``k`` least distinct values, each row once."""
-    greatest = _levels(rows, value, F.desc(value), k, by)
-    least = _levels(rows, value, F.asc(value), k, by)
-    return rows.join(greatest.union(least), [*by, value], "left_semi").select(*rows.columns)
+def extreme_levels(rows: DataFrame, value: str, k: int, *periods: str) -> DataFrame:
+    """The rows at each calendar period's ``k`` greatest or least distinct values, each once."""
+    greatest = _levels(rows, value, F.desc(value), k, periods)
+    least = _levels(rows, value, F.asc(value), k, periods)
+    return _at_levels(rows, greatest.union(least), "left_semi").select(*rows.columns)
 
 
 def _levels(rows: DataFrame, value: str, order: Column, k: int, by: Sequence[str]) -> DataFrame:
@@ -32,6 +34,11 @@ def _levels(rows: DataFrame, value: str, order: Column, k: int, by: Sequence[str
     return values.withColumn("level", level).where(F.col("level") <= k)
 
 
+def _at_levels(rows: DataFrame, levels: DataFrame, how: str) -> DataFrame:
+    """Join without moving ``rows``. There are at most twice ``k`` levels per calendar period."""
+    return rows.join(F.broadcast(levels), levels.drop("level").columns, how)
+
+
 def exact_percentiles(
     rows: DataFrame, key: str, value: str, shares: Mapping[str, Fraction]
 ) -> DataFrame:
@@ -40,7 +47,8 @@ def exact_percentiles(
     No key's values are sorted together. A histogram finds the bucket in which each wanted
     position lies, and only the distinct values of those buckets are ranked.
     """
-    bucketed = rows.select(key, value, F.shiftright(value, BUCKET_BITS).alias("bucket"))
+    values = materialize(rows.select(key, value), "percentile-values")
+    bucketed = values.withColumn("bucket", F.shiftright(value, BUCKET_BITS))
     histogram = bucketed.groupBy(key, "bucket").agg(F.count("*").alias("rows"))
     positions = [
         F.struct(F.lit(name).alias("wanted"), _position(share, F.col("count")).alias("position"))
@@ -54,7 +62,7 @@ def exact_percentiles(
         "bucket",
     )
     candidates = (
-        bucketed.join(buckets, [key, "bucket"])
+        bucketed.join(materialize(buckets, "percentile-buckets"), [key, "bucket"])
         .groupBy(key, "count", "wanted", "position", value)
         .agg(F.count("*").alias("rows"))
     )

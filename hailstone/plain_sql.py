@@ -10,11 +10,15 @@ _PACKAGE = Path(__file__).parent
 _SHARED_RELATIONS = _PACKAGE / "plans" / "rides.sql"
 
 
+def with_shared_relations(statement: str) -> str:
+    """Complete a statement with the definitions of ``ride``, ``trip`` and the like."""
+    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{statement})"
+
+
 def plain_sql() -> dict[str, str]:
     """A complete statement over the ten input tables for each query that has one, by name."""
-    shared = _SHARED_RELATIONS.read_text()
     return {
-        file.stem: f"{shared}SELECT * FROM (\n{file.read_text()})"
+        file.stem: with_shared_relations(file.read_text())
         for file in sorted(_PACKAGE.rglob("*.sql"))
         if file != _SHARED_RELATIONS
     }

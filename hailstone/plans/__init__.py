@@ -1 +1,4 @@
-"""The batch queries, grouped by subject. Each has a plain SQL statement of its result beside it."""
+"""The batch queries, grouped by subject. Plain SQL statements of their results lie beside them.
+
+Every sort ends in the result's key. Rows that tie in all sort columns would go to one task.
+"""

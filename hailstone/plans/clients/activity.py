@@ -16,7 +16,7 @@ from hailstone.operators.ranking import extreme_levels
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import materialize
-from hailstone.sources.tables import Source, load_tables
+from hailstone.sources.tables import RideTables, Source, load_tables
 
 
 def client_active_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +35,7 @@ def client_active_months(spark: SparkSession, source: Source) -> DataFrame:
             F.when(known, F.col("months")).otherwise(0).alias("months"),
         )
         .distinct()
-        .orderBy(F.desc("months"))
+        .orderBy(F.desc("months"), "client_id")
     )
 
 
@@ -47,7 +47,7 @@ def client_active_months_all(spark: SparkSession, source: Source) -> DataFrame:
         tables["client"]
         .join(active, "client_id", "left")
         .select("client_id", "email", *zero_filled("months"))
-        .orderBy(F.desc("months"))
+        .orderBy(F.desc("months"), "client_id")
     )
 
 
@@ -75,17 +75,17 @@ def client_year_rides(spark: SparkSession, source: Source) -> DataFrame:
 
 def frequent_riders(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """List the client-years at the ``k`` highest and ``k`` lowest ride counts of all years."""
-    return _extreme_riders(client_year_rides(spark, source), k, by=[])
+    return _extreme_riders(client_year_rides(spark, source), k)
 
 
 def frequent_riders_per_year(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """List each year's clients at that year's ``k`` highest and ``k`` lowest ride counts."""
-    return _extreme_riders(client_year_rides(spark, source), k, by=["year"])
+    return _extreme_riders(client_year_rides(spark, source), k, "year")
 
 
-def _extreme_riders(client_years: DataFrame, k: int, by: list[str]) -> DataFrame:
-    extremes = extreme_levels(materialize(client_years, "client-years"), "rides", k, by)
-    return extremes.orderBy(F.desc("rides"), "year")
+def _extreme_riders(client_years: DataFrame, k: int, *periods: str) -> DataFrame:
+    extremes = extreme_levels(materialize(client_years, "client-years"), "rides", k, *periods)
+    return extremes.orderBy(F.desc("rides"), "year", "client_id")
 
 
 def year_round_clients(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,13 +121,9 @@ def dormant_clients(
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Track how many clients of each starting month still ride in each later month."""
-    client_months = (
-        rides(load_tables(spark, source), "client_id", "requested_at", having=COMPLETED)
-        .select("client_id", month_of("requested_at").alias("month"))
-        .distinct()
-    )
     active = materialize(
-        client_months.withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
+        _client_months(load_tables(spark, source))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
         .groupBy("cohort", months_apart("cohort", "month").alias("months_since"))
         .agg(F.count("*").alias("active_clients")),
         "cohort-months",
@@ -142,3 +138,40 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .select("cohort", "months_since", "cohort_size", *zero_filled("active_clients"))
         .withColumn("retention", F.col("active_clients") / F.col("cohort_size"))
     )
+
+
+def client_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each month's active clients into new, retained and returned ones, and count the lost.
+
+    A client is lost in the first month without a ride after one with a ride. The change in
+    ``active`` from month to month is therefore ``new + returned - lost``.
+    """
+    in_order = Window.partitionBy("client_id").orderBy("month")
+    since, until = F.col("since"), F.col("until")
+    months = (
+        _client_months(load_tables(spark, source))
+        .withColumns(
+            {
+                "since": months_apart(F.lag("month").over(in_order), "month"),
+                "until": months_apart("month", F.lead("month").over(in_order)),
+            }
+        )
+        .withColumn("offset", F.explode(F.when(until == 1, F.lit([0])).otherwise(F.lit([0, 1]))))
+        .groupBy(F.add_months("month", "offset").alias("month"))
+    )
+    active = F.col("offset") == 0
+    totals = months.agg(
+        F.count_if(active).alias("active"),
+        F.count_if(active & since.isNull()).alias("new"),
+        F.count_if(active & (since == 1)).alias("retained"),
+        F.count_if(active & (since > 1)).alias("returned"),
+        F.count_if(~active).alias("lost"),
+    )
+    # The last row is the month after the data ends, in which nobody is known to be lost.
+    observed = F.lead("month").over(Window.orderBy("month")).isNotNull()
+    return totals.withColumn("observed", observed).where("observed").drop("observed")
+
+
+def _client_months(tables: RideTables) -> DataFrame:
+    completed = rides(tables, "client_id", "requested_at", having=COMPLETED)
+    return completed.select("client_id", month_of("requested_at").alias("month")).distinct()

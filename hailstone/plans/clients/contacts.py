@@ -1,9 +1,11 @@
 """Clients as they appear on contact lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.sources.tables import RideTables
+from hailstone.functions.values import zero_filled
+from hailstone.operators.skew import as_lookup
+from hailstone.sources.tables import RideTables, Source, load_tables
 
 # What a contact list shows for a client without an email address.
 NO_EMAIL = "unknown"
@@ -16,3 +18,24 @@ def contacts(tables: RideTables) -> DataFrame:
         F.concat_ws(" ", "firstname", "surname").alias("name"),
         F.coalesce("email", F.lit(NO_EMAIL)).alias("email"),
     )
+
+
+def shared_email_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the accounts that share a mailbox, so that a campaign writes to it only once.
+
+    Addresses are compared without case and surrounding spaces. The ``main_client_id`` of a mailbox
+    is its account with the most requests, the smallest id winning a tie.
+    """
+    tables = load_tables(spark, source)
+    requests = F.count_distinct("request_id").alias("requests")
+    accounts = (
+        tables["client"]
+        .join(tables["request"].groupBy("client_id").agg(requests), "client_id", "left")
+        .select(F.lower(F.trim("email")).alias("mailbox"), "client_id", *zero_filled("requests"))
+        .where(F.col("mailbox") != "")
+    )
+    mailboxes = accounts.groupBy("mailbox").agg(
+        F.count("*").alias("accounts"),
+        F.min_by("client_id", F.struct(-F.col("requests"), "client_id")).alias("main_client_id"),
+    )
+    return accounts.join(as_lookup(mailboxes.where(F.col("accounts") > 1)), "mailbox")

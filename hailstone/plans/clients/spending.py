@@ -8,6 +8,7 @@ from hailstone.functions.values import MONEY_TOTAL, mean_amount, ratio, versus_m
 from hailstone.operators.periods import distinct_periods, fill_grid
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, REQUESTED, rides
+from hailstone.sources.scratch import materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 # The two verdicts on a client's spend in a month.
@@ -117,13 +118,15 @@ def monthly_spend_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 def _monthly_spend(completed: DataFrame) -> DataFrame:
     """Per client and month: ``total``, the month's ``avg_fare`` and whether it ``reaches_mean``."""
-    spend = completed.groupBy("client_id", month_of("requested_at").alias("month")).agg(
-        F.sum("amount").alias("total"), F.count("amount").alias("fares")
+    client_months = completed.groupBy("client_id", month_of("requested_at").alias("month"))
+    spend = materialize(
+        client_months.agg(F.sum("amount").alias("total"), F.count("amount").alias("fares")),
+        "monthly-spend",
     )
     months = spend.groupBy(F.col("month").alias("whole_month")).agg(
         F.sum("total").alias("month_total"), F.sum("fares").alias("month_fares")
     )
-    reaches_mean = (F.col("fares") > 0) & (versus_mean("total", "month_total", "month_fares") >= 0)
+    reaches_mean = versus_mean("total", "month_total", "month_fares") >= 0
     # The calendar bounds the broadcast side: it has one row per month.
     return spend.join(F.broadcast(months), F.col("month").eqNullSafe(F.col("whole_month"))).select(
         "client_id",

@@ -23,7 +23,7 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 
 
 def driver_month_totals(spark: SparkSession, source: Source, *, year: int = 2014) -> DataFrame:
-    """Sum each driver's distance and fares by month of one year, over rides between known places."""
+    """Sum each driver's distance and fares by month of one year, between known places."""
     return (
         _measured_rides(load_tables(spark, source), in_year("requested_at", year))
         .groupBy("driver_id", "month")
@@ -78,7 +78,7 @@ def top_earning_drivers(spark: SparkSession, source: Source, *, k: int = 3) -> D
         .groupBy(month_of("requested_at").alias("month"), "driver_id")
         .agg(F.sum("amount").alias("billings"))
     )
-    return top_levels(totals, "billings", k, by=["month"]).select(*totals.columns, "level")
+    return top_levels(totals, "billings", k, "month").select(*totals.columns, "level")
 
 
 def driver_scorecard(spark: SparkSession, source: Source) -> DataFrame:

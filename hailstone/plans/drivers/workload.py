@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import day_of, micros
+from hailstone.functions.clock import day_of, elapsed, micros
 from hailstone.functions.values import zero_filled
 from hailstone.operators.days import consecutive_day_windows, day_streaks, value_days_earlier
-from hailstone.operators.intervals import gaps_to_next_start
+from hailstone.operators.intervals import gaps_to_next_start, merge_into_stretches
 from hailstone.operators.skew import repeat_rows
 from hailstone.plans.drivers.trips import TRIP, busy_drivers, driver_trips, is_short_break
-from hailstone.sources.scratch import materialize
+from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 
@@ -58,6 +58,23 @@ def long_day_streaks(spark: SparkSession, source: Source, *, hours: float = 12)
     return day_streaks(long_days, "driver_id", "day", "driving")
 
 
+def short_rests(
+    spark: SparkSession, source: Source, *, shift_gap_hours: float = 4, rest_hours: float = 8
+) -> DataFrame:
+    """List the shifts that a driver began after less than ``rest_hours`` of rest.
+
+    A shift ends when no trip is under way for more than ``shift_gap_hours``. This catches tired
+    drivers whose work straddles midnight and so never adds up to a long calendar day.
+    """
+    pause = timedelta(hours=shift_gap_hours)
+    previous_end = F.lag("end_ts").over(Window.partitionBy("driver_id").orderBy("start_ts"))
+    return (
+        merge_into_stretches(driver_trips(spark, source), TRIP, pause)
+        .select("driver_id", "start_ts", "end_ts", elapsed(previous_end, "start_ts").alias("rest"))
+        .where(F.col("rest") < micros(timedelta(hours=rest_hours)))
+    )
+
+
 def overworked_drivers(
     spark: SparkSession,
     source: Source,
@@ -75,7 +92,6 @@ def overworked_drivers(
     Equal rows are carried as one row with a count and are only multiplied out at the very end.
     """
     windows, breaks = _windows_and_breaks(load_tables(spark, source), days, hours)
-    breaks = materialize(breaks.groupBy("driver_id", "day", "gap").count(), "breaks")
     short = breaks.where(is_short_break(break_minutes)).groupBy("driver_id")
     choices = windows.join(short.agg(F.sum("count").alias("copies")), "driver_id")
     choices = choices.withColumn("breaks", F.lit(0).cast("long"))
@@ -105,13 +121,14 @@ def overworked_drivers_summary(
     hours: float = 12,
     break_minutes: float = 15,
 ) -> DataFrame:
-    """List each run of long days once, with total driving and breaks, for drivers with short breaks.
+    """List each run of long days once, with its total driving and breaks.
 
-    The short break may have been on any day, inside the run or not.
+    Only drivers who ever took a short break appear, whether it was inside the run or not.
     """
     windows, breaks = _windows_and_breaks(load_tables(spark, source), days, hours)
     daily = breaks.groupBy("driver_id", F.col("day").alias("start")).agg(
-        F.sum("gap").alias("rest"), F.bool_or(is_short_break(break_minutes)).alias("short")
+        F.sum(F.col("gap") * F.col("count")).alias("rest"),
+        F.bool_or(is_short_break(break_minutes)).alias("short"),
     )
     per_driver = Window.partitionBy("driver_id")
     run = per_driver.orderBy(F.unix_date("start")).rangeBetween(0, days - 1)
@@ -131,12 +148,14 @@ def _long_windows(daily: DataFrame, days: int, hours: float) -> DataFrame:
 
 
 def _windows_and_breaks(tables: RideTables, days: int, hours: float) -> tuple[DataFrame, DataFrame]:
-    """The runs of long days, and the breaks of just the drivers who have such a run."""
-    trips = driver_trips(tables.spark, tables)
-    windows = _long_windows(driving_by_day(trips), days, hours).drop("values")
-    windows = materialize(windows, "long-day-windows")
-    their_trips = trips.join(windows.select("driver_id"), "driver_id", "left_semi")
-    return windows, gaps_to_next_start(their_trips, TRIP, busy_drivers(tables))
+    """The runs of long days and, for just the drivers with a run, a ``count`` per day and gap."""
+    with Scratch(tables.spark) as scratch:
+        trips = scratch.keep(driver_trips(tables.spark, tables))
+        windows = _long_windows(driving_by_day(trips), days, hours).drop("values")
+        windows = materialize(windows, "long-day-windows")
+        their_trips = trips.join(windows.select("driver_id"), "driver_id", "left_semi")
+        breaks = gaps_to_next_start(their_trips, TRIP, busy_drivers(tables))
+        return windows, materialize(breaks.groupBy("driver_id", "day", "gap").count(), "breaks")
 
 
 def _window_columns() -> list[Column]:

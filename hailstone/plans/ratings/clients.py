@@ -36,7 +36,7 @@ def _reciprocity(rated: DataFrame) -> DataFrame:
             (F.avg("driver_rating") - F.avg("client_rating")).alias("difference"),
             F.count("client_rating").alias("count"),
         )
-        .orderBy(F.asc_nulls_last("difference"))
+        .orderBy(F.asc_nulls_last("difference"), "client_id")
     )
 
 
@@ -58,7 +58,7 @@ def _consistent_raters(tables: RideTables, having: Collection[str]) -> DataFrame
     return (
         with_evidence_for_all(meetings, "client_id", "driver_id", "has_driverrating")
         .join(tables["client"].select("client_id", "email"), "client_id", "left")
-        .orderBy(F.asc_nulls_last("email"))
+        .orderBy(F.asc_nulls_last("email"), "client_id")
     )
 
 

@@ -1,16 +1,21 @@
 """The ratings that drivers receive, and how they change with experience."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import day_of
-from hailstone.functions.ratings import HIGHEST_RATING, RATING_BUCKETS, rating_counts
+from hailstone.functions.clock import day_of, elapsed, micros
+from hailstone.functions.ratings import HIGHEST_RATING, RATING_BUCKETS, on_scale, rating_counts
 from hailstone.functions.values import ratio
 from hailstone.plans.rides import DRIVEN, rides
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 DAYS_IN_WEEK = 7
 
+# The minutes at which the bands of waiting time begin.
+WAIT_BANDS = [0, 5, 10, 15, 20, 30, 60]
+
 
 def ratings_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Count each driver's ratings by value, for drivers with at least one top rating."""
@@ -27,7 +32,7 @@ def ratings_histogram_all_drivers(spark: SparkSession, source: Source) -> DataFr
         .agg(*rating_counts("driver_rating"))
     )
     everyone = tables["driver"].select("driver_id").join(counts, "driver_id", "left")
-    return everyone.orderBy(*map(F.desc_nulls_first, RATING_BUCKETS))
+    return everyone.orderBy(*map(F.desc_nulls_first, RATING_BUCKETS), "driver_id")
 
 
 def driver_cutoffs(
@@ -115,6 +120,27 @@ def driver_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ratings_by_wait(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how the rating of a ride depends on the wait for its pickup, in bands of minutes.
+
+    Ratings off the scale and pickups before their request are ignored.
+    """
+    columns = ["requested_at", "pickup_ts", "driver_rating"]
+    minutes = elapsed("requested_at", "pickup_ts") / micros(timedelta(minutes=1))
+    band = F.greatest(*[F.when(F.col("minutes") >= start, start) for start in WAIT_BANDS])
+    return (
+        rides(load_tables(spark, source), *columns, having=["request", "pickup", "driverrating"])
+        .withColumn("minutes", minutes)
+        .where(on_scale("driver_rating") & (F.col("minutes") >= 0))
+        .groupBy(band.alias("from_minutes"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.avg("driver_rating").alias("mean_rating"),
+            F.avg((F.col("driver_rating") == HIGHEST_RATING).cast("int")).alias("top_share"),
+        )
+    )
+
+
 def _ratings_by_tenure(tables: RideTables) -> DataFrame:
     """Rating totals per driver and day, with the ``tenure`` in days since the driver's first ride.
 

@@ -51,7 +51,7 @@ _STAGE_OF_COLUMN = {
 
 def stage(tables: RideTables, name: str) -> DataFrame:
     """A stage table's raw rows, copies included, with the column names of a ride."""
-    return tables[name].withColumnsRenamed(STAGES[name])
+    return tables[name].withColumnsRenamed(STAGES[name]) if STAGES[name] else tables[name]
 
 
 def rides(
@@ -80,11 +80,13 @@ def rides(
         found = tables.assembled_rides.where(reached)
         return (prepare(found) if prepare else found).select("request_id", *columns)
 
-    facts = {name: stage(tables, name) for name in wanted}
-    if prepare:
-        facts["request"] = prepare(facts["request"])
-    facts = {name: rows.select("request_id", *wanted[name]) for name, rows in facts.items()}
-    return _join_stages(facts, having).select("request_id", *columns)
+    def fact(name: str) -> DataFrame:
+        rows = stage(tables, name)
+        rows = prepare(rows) if prepare and name == "request" else rows
+        return rows.selectExpr("request_id", *wanted[name])
+
+    joined = _join_stages({name: fact(name) for name in wanted}, having)
+    return joined.selectExpr("request_id", *columns)
 
 
 def _join_stages(facts: dict[str, DataFrame], having: Collection[str]) -> DataFrame:
@@ -96,7 +98,7 @@ def _join_stages(facts: dict[str, DataFrame], having: Collection[str]) -> DataFr
     others = {name: rows for name, rows in facts.items() if name != "request"}
     if not (others and "request" in having and "string" in dict(facts["request"].dtypes).values()):
         return merge_facts(facts, "request_id", having)
-    required = set(having) - {"request"}
+    required = [name for name in having if name != "request"]
     requests = merge_facts({"request": facts["request"]}, "request_id")
     joined = requests.join(
         merge_facts(others, "request_id", required), "request_id", "inner" if required else "left"

@@ -31,13 +31,13 @@ def approx_monthly_active_users(spark: SparkSession, source: Source) -> DataFram
 
 
 def approx_trailing_year_clients(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, sketch_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct clients over the trailing twelve months and all time, for each month.
 
-    One sketch per month is stored in ``output``, and the answer comes from those alone.
+    One sketch per month is stored in ``sketch_dir``, and the answer comes from those alone.
     """
-    sketches = StoredTable(spark, output or new_folder(spark, "client-sketches"))
+    sketches = StoredTable(spark, sketch_dir or new_folder(spark, "client-sketches"))
     sketches.replace(
         rides(load_tables(spark, source), "requested_at", "client_id", having=COMPLETED)
         .groupBy(month_of("requested_at").alias("month"))

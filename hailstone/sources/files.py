@@ -4,6 +4,7 @@ import uuid
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,7 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,14 +32,7 @@ class SharedPath:
 
     def first_data_file(self) -> FileVersion | None:
         """Some file at or below this path that Spark would read, without listing them all."""
-        root = self._files.makeQualified(self._path).toString()
-        listing = self._files.listFiles(self._path, True)
-        while listing.hasNext():
-            status = listing.next()
-            path = status.getPath().toString()
-            if not any(part.startswith(("_", ".")) for part in path.removeprefix(root).split("/")):
-                return FileVersion(path, status.getLen(), status.getModificationTime())
-        return None
+        return self._first_data_file(self._files.getFileStatus(self._path))
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
@@ -52,5 +46,20 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def remove_tree(self) -> None:
         self._files.delete(self._path, True)
+
+    def _first_data_file(self, status: JavaObject) -> FileVersion | None:
+        path = status.getPath()
+        if status.isFile():
+            return FileVersion(path.toString(), status.getLen(), status.getModificationTime())
+        children = self._files.listStatusIterator(path)
+        while children.hasNext():
+            child = children.next()
+            hidden = child.getPath().getName().startswith(("_", "."))
+            if not hidden and (file := self._first_data_file(child)):
+                return file
+        return None

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder, which is set here only if the session names none."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not folder:
+        context.setCheckpointDir(_fallback_folder(spark))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def _fallback_folder(spark: SparkSession) -> str:
+    """A temporary folder on a single machine; on a cluster, the warehouse if that is shared."""
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="hailstone-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlsplit(warehouse).scheme in ("", "file"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hailstone-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/_checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -31,6 +31,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self.folder = SharedPath(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
         return self._record(0).exists()
@@ -70,8 +71,13 @@ class StoredTable:
         self._log = CommitLog(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self._log.exists()
 
+    def begun(self) -> bool:
+        """Whether the path belongs to a stored table, even if its first write never finished."""
+        return self._log.folder.exists()
+
     def notes(self) -> Notes:
         """The notes of the latest write; empty before the first."""
         return self._log.latest()["notes"] if self.exists() else {}
@@ -164,6 +170,7 @@ class StoredTable:
         return rows.select(*schema.names)
 
     def _write_part(self, rows: DataFrame, tier: int, partition_by: Sequence[str] = ()) -> dict:
+        self._log.folder.make_folder()
         part = {"folder": f"rows-{uuid.uuid4().hex}", "tier": tier}
         rows.write.parquet(self._folder(part), partitionBy=list(partition_by) or None)
         return part

@@ -50,7 +50,7 @@ class RideTables:
         self._frames: dict[str, DataFrame] = {}
         for name, frame in (frames or {}).items():
             check_schema(name, frame.schema)
-            self._frames[name] = frame.select(*SCHEMAS[name].names)
+            self._frames[name] = _declared_columns(name, frame)
 
     def __getitem__(self, name: str) -> DataFrame:
         self._open(name)
@@ -71,16 +71,14 @@ class RideTables:
             return uuid.uuid4().hex
         paths = [path for name in SCHEMAS for path in self.locate(name).paths]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        versions = F.xxhash64("path", "length", "modificationTime")
+        return str(files.agg(F.bit_xor(versions)).first()[0])
 
     def locate(self, name: str) -> FoundTable:
         """Find a table and check its columns and types, without reading any row."""
         for location in self.search_path:
             for entry in (f"{name}.parquet", name):
-                path = f"{location.rstrip('/')}/{entry}"
-                if SharedPath(self.spark, path).exists():
-                    stored = StoredTable(self.spark, path)
-                    paths = stored.folders() if stored.exists() else [path]
+                if paths := self._content(f"{location.rstrip('/')}/{entry}"):
                     self._check(name, paths[0])
                     return FoundTable(location, paths)
         raise TableNotFoundError(f"table '{name}' is in none of {self.search_path}")
@@ -95,13 +93,20 @@ class RideTables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path).select(*SCHEMAS[name].names)
+        return _declared_columns(name, reader.parquet(path))
+
+    def _content(self, path: str) -> list[str]:
+        if not SharedPath(self.spark, path).exists():
+            return []
+        stored = StoredTable(self.spark, path)
+        if not stored.begun():
+            return [path]
+        return stored.folders() if stored.exists() else []
 
     def _open(self, name: str) -> None:
         if name not in self._frames:
-            schema = SCHEMAS[name]
-            rows = self.spark.read.schema(schema).parquet(*self.locate(name).paths)
-            self._frames[name] = rows.select(*schema.names)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*self.locate(name).paths)
+            self._frames[name] = _declared_columns(name, rows)
 
     def _check(self, name: str, path: str) -> None:
         table = SharedPath(self.spark, path)
@@ -110,6 +115,11 @@ class RideTables:
             check_schema(name, _file_schema(self.spark, file, path if table.is_folder() else None))
 
 
+def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    declared = SCHEMAS[name].names
+    return rows if rows.columns == declared else rows.select(*declared)
+
+
 @lru_cache(maxsize=256)
 def _file_schema(spark: SparkSession, file: FileVersion, folder: str | None) -> StructType:
     """The columns of a file, including those that partition the ``folder`` it lies in."""

@@ -14,7 +14,7 @@ from hailstone.plans.drivers.trips import as_trips
 from hailstone.plans.rides import STAGES, TIMED, furthest_status
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
-from hailstone.streaming.runner import run_stream, upsert_by
+from hailstone.streaming.runner import run_stream
 
 
 def stream_driver_trips(
@@ -50,7 +50,11 @@ def stream_ride_status(
     statuses = merge_facts(stages, "request_id").select(
         "request_id", furthest_status("billed"), "client_id", "driver_id", "amount"
     )
-    return run_stream(statuses, upsert_by("request_id"), output, every)
+
+    def update(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        table.upsert(batch, ["request_id"], notes=notes)
+
+    return run_stream(statuses, update, output, every)
 
 
 def stream_unserved_requests(

@@ -22,11 +22,6 @@ STATE_SETTINGS = {
 BatchWriter = Callable[[StoredTable, DataFrame, Notes], None]
 
 
-def upsert_by(*key: str) -> BatchWriter:
-    """A writer that inserts or updates each row of a micro-batch."""
-    return lambda table, batch, notes: table.upsert(batch, key, notes=notes)
-
-
 def run_stream(
     changes: DataFrame, write: BatchWriter, output: str | None, every: str | None
 ) -> DataFrame:

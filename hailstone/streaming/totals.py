@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import hour_start, month_of
 from hailstone.functions.ratings import on_scale, rating_counts
 from hailstone.jobs.incremental import add_to_totals, tables_for_batch
+from hailstone.operators.facts import merge_facts
 from hailstone.plans.drivers.workload import daily_driving, is_long_day
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
-from hailstone.streaming.runner import BatchWriter, run_stream, upsert_by
+from hailstone.streaming.runner import BatchWriter, run_stream
 
 DRIVER_DAY = ["driver_id", "day"]
 
@@ -27,12 +28,14 @@ def stream_hourly_requests(
     spark: SparkSession, source: Source, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep live counts of requests by hour and starting point."""
-    counts = (
-        _first_rows(load_tables(spark, source).stream("request"))
-        .groupBy(hour_start("datetime").alias("hour_start"), "source")
-        .agg(F.count("*").alias("requests"))
-    )
-    return run_stream(counts, upsert_by("hour_start", "source"), output, every)
+
+    def add_requests(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        hours = batch.groupBy(hour_start("datetime").alias("hour_start"), "source")
+        counts = hours.agg(F.count("*").alias("requests"))
+        add_to_totals(table, counts, ["hour_start", "source"], notes)
+
+    requests = load_tables(spark, source).stream("request").drop("client_id", "destination")
+    return run_stream(_first_rows(requests), add_requests, output, every)
 
 
 def stream_client_monthly_spend(
@@ -129,7 +132,7 @@ def _days_of_affected_runs(
 
 
 def _first_rows(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["request_id"])
+    return merge_facts({"row": stream}, "request_id", skip_copies=True).select(*stream.columns)
 
 
 def _with_lookups(

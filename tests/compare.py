@@ -4,10 +4,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hailstone.plain_sql import with_shared_relations
 from hailstone.sources.schemas import SCHEMAS
+from tests.fleet import arrow_table
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -18,6 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def select(statement: str, folder: str) -> pd.DataFrame:
+    """Run a statement that may use the relations shared by all plain SQL."""
+    return run_sql(with_shared_relations(statement), folder).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -39,3 +48,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def tuples(frame: DataFrame) -> list[tuple]:
     """The rows in the order delivered."""
     return [tuple(row) for row in frame.collect()]
+
+
+def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A small frame, passed through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -43,3 +43,9 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """The folder of ten tables without rows."""
     return Fleet().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def fleet() -> Fleet:
+    """Empty tables for a test to fill."""
+    return Fleet()

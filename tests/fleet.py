@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hailstone.sources.schemas import SCHEMAS
 
@@ -23,11 +24,14 @@ def moment(time: str | datetime) -> datetime:
     return datetime.fromisoformat(time) if isinstance(time, str) else time
 
 
-def write_table(path: Path, name: str, rows: list[tuple]) -> None:
-    schema = to_arrow_schema(SCHEMAS[name])
+def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
 
 
 class Fleet:
@@ -116,6 +120,9 @@ def awkward_fleet(seed: int = 7) -> Fleet:
         for _ in range(130):
             start = moment(first_day) + timedelta(minutes=30 * chance.randrange(7 * 48))
             add(start, [0, 15, 45, 360, 465, 720, -30, -600, 4000], [1, 2, 3], [1, 20, 21, 22])
+    # One booking made again and again, up to and just past a quarter of an hour apart.
+    for time in ("23:50", "23:50", "23:50", "23:35", "23:19:59.999999"):
+        fleet.ride(f"2014-08-01 {time}", client=4, destination="a", amount=12)
     for rows in list(fleet.rows.values())[3:]:
         rows += chance.sample(rows, 60) + [rows[0]] * 400
         chance.shuffle(rows)
