@@ -11,23 +11,28 @@ from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def tables_for_batch(
     tables: RideTables, name: str, batch: DataFrame, lookups: Collection[str]
 ) -> RideTables:
-    """Tables with ``batch`` as the stage ``name`` and the ``lookups`` cut down to its rides.
+    """Tables with ``batch`` as the stage ``name`` and the ``lookups`` cut down around its rides.
 
     Ride ids tend to rise with time, so the batch's range of ids lets Parquet skip most of a table.
-    The semi-join then keeps the remaining rides of that range out of the shuffle.
+    The ids of a small batch are also broadcast, to keep the other rides of that range out of the
+    shuffle. For a large batch those rides drop out when the stages are joined.
     """
     ids = batch.select("request_id")
-    in_range = F.col("request_id").between(
-        *ids.agg(F.min("request_id"), F.max("request_id")).first()
-    )
-    frames = {
-        other: tables[other].where(in_range).join(ids, "request_id", "left_semi")
-        for other in lookups
-    }
+    size, lowest, highest = ids.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+
+    def cut_down(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col("request_id").between(lowest, highest))
+        if size > MAX_BROADCAST_IDS:
+            return in_range
+        return in_range.join(F.broadcast(ids), "request_id", "left_semi")
+
+    frames = {other: cut_down(tables[other]) for other in lookups}
     return RideTables(tables.spark, frames={name: batch, **frames})
 
 

@@ -37,7 +37,7 @@ def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -
         ranked = _ranked_pools(requests, offsets.drivers, scratch)
         predicted = clip_to_scale(baseline + F.col("quality") + F.zeroifnull("leniency"))
         recommendations = (
-            _best_unmet(requests, ranked, k)
+            _best_unmet(requests, ranked, k, scratch)
             .join(offsets.clients, "client_id", "left")
             .select(*PAIR, "rank", predicted.alias("predicted_rating"), "nearby")
         )
@@ -89,7 +89,7 @@ def _ranked_pools(requests: DataFrame, drivers: DataFrame, scratch: Scratch) ->
     return timeline.with_running_sum("one", "standing").drop("one")
 
 
-def _best_unmet(requests: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+def _best_unmet(requests: DataFrame, ranked: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     homes = (
         requests.dropna(subset="place")
         .groupBy("client_id", "place")
@@ -97,7 +97,7 @@ def _best_unmet(requests: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
         .groupBy("client_id")
         .agg(F.min(F.struct(-F.col("count"), "place"))["place"].alias("place"))
     )
-    met = requests.select(*PAIR).distinct()
+    met = scratch.keep(requests.select(*PAIR).distinct())
     depths = met.groupBy("client_id").agg((F.count("driver_id") + k).alias("depth"))
     searches = _in_pools(homes.join(depths, "client_id"), depths).withColumn("top", F.lit(0))
     per_client = Window.partitionBy("client_id")

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.operators.skew import spread
+
 
 def distinct_periods(rows: DataFrame, period: Column) -> Column:
     """The months or years that occur in ``rows``, as one array that the calendar bounds."""
@@ -24,7 +26,8 @@ def fill_grid(
     cells = F.map_from_entries(F.collect_list(F.struct(period, F.struct(*measures))))
     packed = facts.groupBy(key).agg(cells.alias("_cells"))
     return (
-        entities.join(packed, key, "left")
+        spread(entities, key)
+        .join(packed, key, "left")
         .withColumn(period, F.explode(periods))
         .withColumn("_cell", F.try_element_at("_cells", period))
         .select(*entities.columns, period, "_cell.*")

@@ -29,19 +29,26 @@ def as_lookup(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply to the session's full number of tasks.
+
+    Adaptive execution would size those tasks by their small input and not by their output.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame:
     """One row for each integer ``name`` from ``start`` up to, but not including, ``stop``.
 
     Ranges are cut into chunks that are dealt out to all tasks before they are expanded, so a row
     with a huge range burdens no single task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.col(stop) - 1
     chunks = rows.where(F.col(start) <= last).withColumn(
         "_chunk", F.explode(F.sequence(start, last, F.lit(EXPANSION_CHUNK)))
     )
     chunk_last = F.least(F.col("_chunk") + (EXPANSION_CHUNK - 1), last)
-    return chunks.repartition(tasks).select(
+    return spread(chunks).select(
         *rows.columns, F.explode(F.sequence("_chunk", chunk_last)).alias(name)
     )
 

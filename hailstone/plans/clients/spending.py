@@ -95,9 +95,7 @@ def client_monthly_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the spend of each active client-month with that month's mean fare per ride."""
     tables = load_tables(spark, source)
     spend = _monthly_spend(rides(tables, "client_id", "requested_at", "amount", having=["dropoff"]))
-    return spend.select(
-        "client_id", spaced_month("month").alias("month"), "total", "avg_fare", _comparison()
-    )
+    return spend.select("client_id", "month", "total", "avg_fare", _comparison())
 
 
 def monthly_spend_comparison(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,12 +106,14 @@ def monthly_spend_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = load_tables(spark, source)
     spend = _monthly_spend(rides(tables, "client_id", "requested_at", "amount", having=COMPLETED))
-    months = distinct_periods(tables["request"], month_of("datetime"))
+    requested = tables["request"].select(month_of("datetime").alias("month")).distinct()
+    months = distinct_periods(requested, spaced_month("month"))
     clients = tables["client"].select("client_id")
-    grid = fill_grid(clients, "client_id", months, spend.drop("avg_fare"), "month")
-    return grid.select(
-        "client_id", spaced_month("month").alias("month"), *zero_filled("total"), _comparison()
-    ).orderBy("month", "total", "client_id")
+    return (
+        fill_grid(clients, "client_id", months, spend.drop("avg_fare"), "month")
+        .select("client_id", "month", *zero_filled("total"), _comparison())
+        .orderBy("month", "total", "client_id")
+    )
 
 
 def _monthly_spend(completed: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _monthly_spend(completed: DataFrame) -> DataFrame:
     # The calendar bounds the broadcast side: it has one row per month.
     return spend.join(F.broadcast(months), F.col("month").eqNullSafe(F.col("whole_month"))).select(
         "client_id",
-        "month",
+        spaced_month("month").alias("month"),
         "total",
         ratio("month_total", "month_fares").alias("avg_fare"),
         reaches_mean.alias("reaches_mean"),

@@ -95,7 +95,9 @@ def test_one_year_of_ride_facts_can_be_read_alone(spark, fleet, tmp_path):
     assert spark.read.parquet(f"{folder}/year=2014").count() == 2
 
 
-def test_batches_are_merged_once_and_wholly_or_not_at_all(spark, fleet, tmp_path, monkeypatch):
+@pytest.mark.parametrize("limit", [100, 0], ids=["ids broadcast", "ids too many to broadcast"])
+def test_a_batch_is_merged_once_and_wholly_or_not(spark, fleet, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("hailstone.jobs.incremental.MAX_BROADCAST_IDS", limit)
     fleet.ride("2014-01-10", amount=10)
     fleet.ride("2014-02-10")
     fleet.ride("2014-01-31", dropoff="2014-02-20", amount=5)
@@ -110,16 +112,16 @@ def test_batches_are_merged_once_and_wholly_or_not_at_all(spark, fleet, tmp_path
         merged = merge_driver_month_totals(spark, batch, batch=condition, output=totals.path)
         return sorted(tuples(merged))
 
-    after_first = merge("request_id <= 2")
+    after_first = merge("request_id IN (1, 4)")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(CommitLog, "commit", stop)
-        merge("request_id > 2")
+        merge("request_id IN (2, 3)")
     assert sorted(tuples(totals.read())) == after_first
     expected = [
         (1, date(2014, 1, 1), 2, 15, datetime(2014, 2, 20)),
         (1, date(2014, 2, 1), 1, 0, datetime(2014, 2, 10)),
         (2, date(2014, 3, 1), 1, 7, datetime(2014, 3, 10)),
     ]
-    assert merge("request_id > 2") == expected
-    assert merge("request_id <= 2") == expected
+    assert merge("request_id IN (2, 3)") == expected
+    assert merge("request_id IN (1, 4)") == expected
     assert merge("request_id > 99") == expected
