@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.jobs.parallel import for_each
+from hailstone.operators.profile import profile_columns
 from hailstone.plans.rides import REQUESTED, furthest_status, rides
+from hailstone.sources.literal import literal_frame
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import new_folder
 from hailstone.sources.stored import StoredTable
-from hailstone.sources.summary import summary_frame
 from hailstone.sources.tables import Source, load_tables
 
 
@@ -35,7 +36,7 @@ def ingest_ride_tables(
         read, written = raw[name].count(), copy.read().count()
         return name, read, written, read - written
 
-    return summary_frame(
+    return literal_frame(
         spark,
         for_each(spark, list(SCHEMAS), ingest),
         "table_name string, rows_read bigint, rows_written bigint, repeats_dropped bigint",
@@ -44,10 +45,11 @@ def ingest_ride_tables(
 
 def _verify_key(table: str, rows: DataFrame) -> None:
     key = rows.columns[0]
-    offender = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()
-    if offender:
+    (counts,) = profile_columns({table: rows.select(key)}).collect()
+    clashes = counts.row_count - counts.null_count - counts.distinct_count
+    if counts.null_count or clashes:
         raise KeyViolationError(
-            f"table '{table}' has {offender['count']} different row(s) with {key} {offender[key]}"
+            f"table '{table}': {key} is null in {counts.null_count} rows and reused by {clashes}"
         )
 
 

@@ -5,7 +5,6 @@ from dataclasses import asdict, dataclass
 from itertools import accumulate, islice
 from typing import Any, NamedTuple, Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -65,13 +64,11 @@ def fit_least_squares(rows: DataFrame, curves: Sequence[Curve], penalty: float)
 
 def fit_log_odds(rows: DataFrame, curves: Sequence[Curve], penalty: float) -> AdditiveModel:
     """Fit the log odds of ``label`` being 1 by ridge logistic regression."""
-    return _fit(LogisticRegression(family="binomial", regParam=penalty, tol=1e-4), rows, curves)
+    return _fit(GeneralizedLinearRegression(family="binomial", regParam=penalty), rows, curves)
 
 
 def _fit(
-    estimator: GeneralizedLinearRegression | LogisticRegression,
-    rows: DataFrame,
-    curves: Sequence[Curve],
+    estimator: GeneralizedLinearRegression, rows: DataFrame, curves: Sequence[Curve]
 ) -> AdditiveModel:
     features = F.concat(*[F.expr(curve.features()) for curve in curves])
     fitted = estimator.fit(rows.withColumn("features", array_to_vector(features)))

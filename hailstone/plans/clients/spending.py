@@ -64,7 +64,7 @@ def _period_totals(tables: RideTables, year: int) -> DataFrame:
         "requested_at",
         "amount",
         having=["request", "billed"],
-        prepare=lambda requests: requests.where(before_year("requested_at", year + 2)),
+        requested=before_year("requested_at", year + 2),
     )
     return billed.groupBy("client_id").agg(
         F.sum(F.when(before_year("requested_at", year), F.col("amount"))).alias("billed_before"),

@@ -67,7 +67,8 @@ def _measured_rides(tables: RideTables, requested: Column) -> DataFrame:
         "miles",
         "amount",
         having=DRIVEN,
-        prepare=lambda requests: with_miles(requests.where(requested), tables),
+        requested=requested,
+        prepare=lambda requests: with_miles(requests, tables),
     ).withColumn("month", F.month("requested_at"))
 
 

@@ -47,14 +47,13 @@ def route_year_deltas(
     spark: SparkSession, source: Source, *, base: int = 2014, other: int = 2015
 ) -> DataFrame:
     """Compare two years of rides and billings for every route, taking a missing year as zero."""
-    in_either = in_year("requested_at", base) | in_year("requested_at", other)
     completed = rides(
         load_tables(spark, source),
         *ROUTE,
         "requested_at",
         "amount",
         having=COMPLETED,
-        prepare=lambda requests: requests.where(in_either),
+        requested=in_year("requested_at", base) | in_year("requested_at", other),
     )
     return period_deltas(
         completed,

@@ -58,6 +58,7 @@ def rides(
     tables: RideTables,
     *columns: str,
     having: Collection[str] = (),
+    requested: Column | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per ride that has a row in every stage of ``having``: ``request_id`` and ``columns``.
@@ -65,28 +66,52 @@ def rides(
     A column of a stage that the ride did not reach is null, and ``has_<stage>`` tells whether it
     did. With nothing required, a ride is any id in one of the stages that ``columns`` come from.
 
-    ``prepare`` may filter the requests or add columns to them, row by row. It runs before the
-    shuffle, so filters reach the scan and long place names need not travel.
+    ``requested`` is a condition on ``requested_at``. ``prepare`` may filter the requests further or
+    add columns to them, row by row. Both apply before the shuffle.
     """
-    if prepare and "request" not in having:
-        raise ValueError("only rides that must have a request can be prepared")
-    wanted: dict[str, list[str]] = {name: [] for name in having}
-    for column in columns:
-        name = _STAGE_OF_COLUMN.get(column, "request")
-        wanted.setdefault(name, []).extend([] if column == f"has_{name}" else [column])
+    if (prepare or requested is not None) and "request" not in having:
+        raise ValueError("rides can be narrowed by their request only if they must have one")
 
+    def narrowed(requests: DataFrame) -> DataFrame:
+        requests = requests if requested is None else requests.where(requested)
+        return prepare(requests) if prepare else requests
+
+    wanted = _columns_by_stage(columns, having)
     if tables.assembled_rides is not None:
         reached = (" AND " if having else " OR ").join(f"has_{name}" for name in having or wanted)
-        found = tables.assembled_rides.where(reached)
-        return (prepare(found) if prepare else found).select("request_id", *columns)
+        return narrowed(tables.assembled_rides.where(reached)).select("request_id", *columns)
 
-    def fact(name: str) -> DataFrame:
+    nearby = None if requested is None else _in_id_range(stage(tables, "request").where(requested))
+    facts = {}
+    for name, kept in wanted.items():
         rows = stage(tables, name)
-        rows = prepare(rows) if prepare and name == "request" else rows
-        return rows.selectExpr("request_id", *wanted[name])
+        if name == "request":
+            rows = narrowed(rows)
+        elif nearby is not None:
+            rows = rows.where(nearby)
+        facts[name] = rows.selectExpr("request_id", *kept)
+    return _join_stages(facts, having).selectExpr("request_id", *columns)
+
+
+def _columns_by_stage(columns: Collection[str], having: Collection[str]) -> dict[str, list[str]]:
+    """The stages to read and what to take from each. ``prepare`` makes the unknown columns."""
+    wanted: dict[str, list[str]] = {name: [] for name in having}
+    for column in columns:
+        name = _STAGE_OF_COLUMN.get(column, "request")
+        kept = wanted.setdefault(name, [])
+        if column != f"has_{name}":
+            kept.append(column)
+    return wanted
 
-    joined = _join_stages({name: fact(name) for name in wanted}, having)
-    return joined.selectExpr("request_id", *columns)
+
+def _in_id_range(requests: DataFrame) -> Column:
+    """Whether a ride's id lies between the least and the greatest of ``requests``.
+
+    Ids tend to rise with time, so this keeps most rides of other periods out of the scan and the
+    shuffle of the later stages. Where they do not, it merely saves nothing.
+    """
+    least, greatest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    return F.col("request_id").between(least, greatest)
 
 
 def _join_stages(facts: dict[str, DataFrame], having: Collection[str]) -> DataFrame:
@@ -96,14 +121,16 @@ def _join_stages(facts: dict[str, DataFrame], having: Collection[str]) -> DataFr
     Both sides of the join come out partitioned by ``request_id``, so it adds no shuffle.
     """
     others = {name: rows for name, rows in facts.items() if name != "request"}
-    if not (others and "request" in having and "string" in dict(facts["request"].dtypes).values()):
+    if not (others and "request" in facts and "string" in dict(facts["request"].dtypes).values()):
         return merge_facts(facts, "request_id", having)
     required = [name for name in having if name != "request"]
+    if "request" in having:
+        how = "inner" if required else "left"
+    else:
+        how = "right" if required else "full"
     requests = merge_facts({"request": facts["request"]}, "request_id")
-    joined = requests.join(
-        merge_facts(others, "request_id", required), "request_id", "inner" if required else "left"
-    )
-    return joined.fillna(False, [f"has_{name}" for name in others])
+    joined = requests.join(merge_facts(others, "request_id", required), "request_id", how)
+    return joined.fillna(False, [f"has_{name}" for name in facts])
 
 
 @contextmanager
@@ -116,7 +143,7 @@ def assembled_once(tables: RideTables) -> Iterator[RideTables]:
     with Scratch(tables.spark) as scratch:
         facts = {name: stage(tables, name) for name in STAGES}
         shared = copy.copy(tables)
-        shared.assembled_rides = scratch.keep(merge_facts(facts, "request_id"))
+        shared.assembled_rides = scratch.keep(_join_stages(facts, having=()))
         yield shared
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hailstone.functions.ratings import on_scale
 from hailstone.operators.facts import stack
+from hailstone.operators.profile import profile_columns
 from hailstone.plans.rides import STAGES, rides
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import new_folder
@@ -24,31 +24,7 @@ LOOKUPS = [
 def input_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows, nulls and distinct values of every input column, repeated rows included."""
     tables = load_tables(spark, source)
-    return stack(_profile(name, tables[name]) for name in SCHEMAS)
-
-
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    profiles = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
-        for column in _leaf_columns(rows.schema)
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _leaf_columns(schema: StructType) -> list[str]:
-    names = []
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            names += [f"{field.name}.{leaf}" for leaf in _leaf_columns(field.dataType)]
-        else:
-            names.append(field.name)
-    return names
+    return profile_columns({name: tables[name] for name in SCHEMAS})
 
 
 def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

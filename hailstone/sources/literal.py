@@ -1,4 +1,4 @@
-"""The few rows with which a job reports on its own run."""
+"""Frames of a few rows, such as labels or a job's report on its own run."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def summary_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A frame of literal ``rows``. Unlike ``createDataFrame``, it starts no Python workers."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
     return spark.range(1, numPartitions=1).select(

@@ -83,7 +83,7 @@ class StoredTable:
         return self._log.latest()["notes"] if self.exists() else {}
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. Any other folder under the table's path is superseded."""
+        """The Parquet folders in use. The table's other ``rows-*`` folders are superseded."""
         return [self._folder(part) for part in self._log.latest()["parts"]]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:

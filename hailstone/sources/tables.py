@@ -90,7 +90,8 @@ class RideTables:
             # The file source takes a single file only in the form of a pattern.
             folder, _, file = path.rpartition("/")
             path = f"{folder}/{{{file}}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark skips a file that is dated more than a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _declared_columns(name, reader.parquet(path))

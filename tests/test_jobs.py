@@ -78,8 +78,8 @@ def test_a_copy_with_a_broken_key_is_not_published(spark, fleet, tmp_path):
     fleet.driver(None)
     with pytest.raises(ExceptionGroup) as failure:
         ingest_ride_tables(spark, fleet.write(tmp_path / "in"), output=f"{tmp_path}/out")
-    assert failure.group_contains(KeyViolationError, match="'dispatch'.*request_id 7")
-    assert failure.group_contains(KeyViolationError, match="'driver'.*driver_id None")
+    assert failure.group_contains(KeyViolationError, match="'dispatch': request_id .* reused by 1")
+    assert failure.group_contains(KeyViolationError, match="'driver': driver_id is null in 1 ")
     assert not StoredTable(spark, f"{tmp_path}/out/dispatch").exists()
     with pytest.raises(FileNotFoundError):
         load_tables(spark, tmp_path / "out")["dispatch"]

@@ -76,6 +76,7 @@ def test_the_year_and_the_columns_reach_the_scans(spark, sample):
     assert "GreaterThanOrEqual(datetime,2014-01-01" in request
     assert "LessThan(datetime,2015-01-01" in request
     assert "client_id" not in request
+    assert "GreaterThanOrEqual(request_id," in dropoff
     assert dropoff.endswith("ReadSchema: struct<request_id:bigint>")
 
 

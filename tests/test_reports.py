@@ -1,4 +1,7 @@
-"""Hand-worked cases that pin the limits and the surprises of the ten standard reports."""
+"""Hand-worked cases that pin the limits and the surprises of the ten standard reports.
+
+All names, addresses and rides are made up for the tests.
+"""
 
 from collections import Counter
 from datetime import date

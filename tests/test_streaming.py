@@ -1,5 +1,6 @@
 """Streams end in the same table for any order of arrival, split into batches and restart."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -103,6 +104,15 @@ def test_a_backlog_is_worked_off_in_limited_batches(spark, fleet, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/out").notes() == {"batch": 2}
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, fleet, tmp_path):
+    for count, modified in [(1, time.time()), (2, 1)]:
+        fleet.ride()
+        deliver(tmp_path, "request", fleet.rows["request"])
+        os.utime(tmp_path / f"request/{count - 1}.parquet", (modified, modified))
+        counts = totals.stream_hourly_requests(spark, tmp_path, output=f"{tmp_path}/out")
+        assert counts.first().requests == count
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     for name in ("request", "pickup"):
         (tmp_path / name).mkdir()
