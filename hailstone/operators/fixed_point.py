@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.session import session_settings
 from hailstone.sources.scratch import Scratch
 
 MAX_CYCLES = 200
@@ -26,6 +27,9 @@ REQUIRED_PROGRESS = 0.99
 # multiplied n times by M; these are the others.
 _ACTIVE, _SOLUTION, _TOLERANCE = -1, -2, -3
 
+# A short vector fans out to the whole matrix, so its partitions should not be merged into one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 class _Mix(NamedTuple):
     """The shares of a combination, and the length of the residual before and after it."""
@@ -49,7 +53,8 @@ def solve_fixed_point(
     state = nodes.selectExpr("node", "0D AS value", "constant AS residual", "tolerance")
     products, best = max_products, math.inf
     for _ in range(MAX_CYCLES):
-        vectors = scratch.keep(_residual_powers(state, steps, products))
+        with session_settings(nodes.sparkSession, _SMALL_TASKS):
+            vectors = scratch.keep(_residual_powers(state, steps, products))
         powers = [f"power_{n}" for n in range(products)]
         drops = [f"(power_{n} - power_{n + 1})" for n in range(products)]
         mix = _least_squares(vectors, drops, "power_0")

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is busy if it has more rows than the setting says and would fill over a quarter of a task.
 BUSY_KEY_SETTING = "spark.hailstone.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 1_000_000
-MAX_BUSY_KEYS = 100_000
+DEFAULT_BUSY_KEY_ROWS = 20_000
+BUSY_KEYS_PER_TASK = 4
+
 EXPANSION_CHUNK = 10_000
 
 
 def busy_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys with more rows than one task should sort, marked for broadcast.
 
-    The list decides only how work is split, never what comes out. It has at most
-    ``MAX_BUSY_KEYS`` rows, and a key beyond those holds under 1/``MAX_BUSY_KEYS`` of the data.
+    The list decides only how work is split, never what comes out. Since each of its keys holds a
+    fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition.
     """
-    limit = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    counts = rows.groupBy(key).count().where(F.col("count") > limit)
-    return F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).select(key))
+    least = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    share = rows.agg(F.count("*") / (BUSY_KEYS_PER_TASK * _shuffle_partitions(rows))).scalar()
+    counts = rows.groupBy(key).count()
+    return F.broadcast(counts.where(F.col("count") > F.greatest(share, F.lit(least))).select(key))
 
 
 def as_lookup(totals: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size those tasks by their small input and not by their output.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame:
@@ -57,3 +60,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column."""
     counted = rows.withColumn("_first", F.lit(0).cast("long"))
     return expand_range(counted, "_first", times, "_copy").drop("_first", "_copy", times)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

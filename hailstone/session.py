@@ -29,11 +29,12 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the session back as it was afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply ``settings`` inside the block and afterwards put back those that it changed."""
+    current = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in current.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

@@ -1,5 +1,6 @@
 """Running a stream into a stored table exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams in several threads take turns.
+_STARTING = threading.Lock()
+
 # Writes a micro-batch to the table in one commit that carries the given notes.
 BatchWriter = Callable[[StoredTable, DataFrame, Notes], None]
 
@@ -50,9 +54,10 @@ def run_stream(
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
-        query = writer.start()
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(spark, settings):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:

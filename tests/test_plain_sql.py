@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns what that statement returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -36,7 +38,25 @@ AS_IF_HUGE = {
     BUSY_KEY_SETTING: "80",
 }
 
-each_statement = pytest.mark.parametrize("name", STATEMENTS)
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables) -> dict[str, Future]:
+    """The selected queries, run side by side because one alone leaves most cores idle."""
+    folder = request.getfixturevalue(tables)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in selected})
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    settings = AS_IF_HUGE if tables == "awkward" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 def assert_sorted(result: pa.Table, order: list[str]) -> None:
@@ -46,25 +66,10 @@ def assert_sorted(result: pa.Table, order: list[str]) -> None:
     assert delivered.equals(delivered.sort_by(keys, null_placement=nulls))
 
 
-def check(spark, name: str, folder: str) -> int:
-    result = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(result, run_sql(STATEMENTS[name], folder))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(request, tables, results, name):
+    result = results[name].result()
+    assert_same_rows(result, run_sql(STATEMENTS[name], request.getfixturevalue(tables)))
+    assert result.num_rows > 0 or tables == "empty"
     if name in ORDERS:
         assert_sorted(result, ORDERS[name])
-    return result.num_rows
-
-
-@each_statement
-def test_sample(spark, sample, name):
-    assert check(spark, name, sample) > 0
-
-
-@each_statement
-def test_awkward_rows(spark, awkward, name):
-    with session_settings(spark, AS_IF_HUGE):
-        assert check(spark, name, awkward) > 0
-
-
-@each_statement
-def test_empty_tables(spark, empty, name):
-    check(spark, name, empty)
