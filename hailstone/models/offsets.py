@@ -38,8 +38,8 @@ def fit_offsets(pairs: DataFrame, scratch: Scratch, precision: Precision) -> Off
     ``pairs`` has a row per ``client_id`` and ``driver_id`` with the ``weight`` of their ratings
     and the weighted sum of the ratings' ``excess`` over a baseline. It is read several times.
 
-    Given the drivers' offsets, each client's is a shrunken mean, and the other way round. Putting
-    one rule into the other leaves a fixed-point equation in the drivers' offsets alone.
+    Given the drivers' offsets, each client's is a shrunken mean, and vice versa. Putting one rule
+    into the other leaves a fixed-point equation in the drivers' offsets alone.
     """
     room = F.sum("weight") + PENALTY
     clients = pairs.groupBy("client_id").agg(

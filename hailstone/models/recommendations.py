@@ -28,7 +28,7 @@ def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -
 
     Drivers who have served the client's usual starting point are ``nearby`` and are chosen first;
     the best of the whole fleet fill any remaining places. ``rank`` orders the chosen drivers by
-    their ``predicted_rating``.
+    their ``predicted_rating``. A driver with no rated ride is never recommended.
     """
     with Scratch(spark) as scratch:
         requests = scratch.keep(_requests(load_tables(spark, source)))

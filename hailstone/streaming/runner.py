@@ -1,5 +1,6 @@
 """Running a stream into a stored table exactly once."""
 
+import logging
 import threading
 from collections.abc import Callable
 
@@ -9,6 +10,8 @@ from hailstone.session import session_settings
 from hailstone.sources.scratch import new_folder
 from hailstone.sources.stored import Notes, StoredTable
 
+log = logging.getLogger(__name__)
+
 # State grows with the number of rides, so it goes to RocksDB rather than the executors' heap.
 # These apply only where the session has no setting of its own.
 STATE_SETTINGS = {
@@ -32,8 +35,8 @@ def run_stream(
     """Feed the stream ``changes`` to ``write`` and return the table at ``output`` when it ends.
 
     With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, until it has
-    caught up with its input. A later run with the same ``output`` resumes. The number of each
-    micro-batch is committed with its rows, so one that Spark replays is not applied again.
+    caught up with its input. A later run with the same ``output`` and parameters resumes. The
+    number of each micro-batch is committed with its rows, so a replay is not applied again.
     """
     spark = changes.sparkSession
     table = StoredTable(spark, output or new_folder(spark, "stream"))
@@ -44,6 +47,7 @@ def run_stream(
             raise RuntimeError(f"the checkpoint at {table.path} is older than the table")
         if number > applied:
             write(table, batch, {"batch": number})
+            log.info("applied batch %d to %s", number, table.path)
         else:
             # The state of a replayed batch is saved only if the batch is evaluated.
             batch.write.save(format="noop", mode="append")

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from hailstone import RideTables, load_tables
-from hailstone.catalog import SUBJECTS
+from hailstone.catalog import QUERIES, SUBJECTS
 from hailstone.functions.clock import before_year
+from hailstone.jobs.parallel import for_each
 from hailstone.models.anomalies import FareNorms, fare_anomalies
 from hailstone.models.demand import place_demand_forecast
 from hailstone.models.lapse import LapseModel, client_lapse_risk, client_years
@@ -30,9 +32,9 @@ def until_2015(spark, folder: str) -> RideTables:
     return RideTables(spark, [folder], {"request": requests})
 
 
-@pytest.mark.parametrize("model", SUBJECTS["models"], ids=lambda model: model.__name__)
-def test_empty_tables_give_no_rows(spark, empty, model):
-    assert tuples(model(spark, empty)) == []
+def test_empty_tables_give_no_rows(spark, empty):
+    names = [model.__name__ for model in SUBJECTS["models"]]
+    assert not any(for_each(spark, names, lambda name: tuples(QUERIES[name](spark, empty))))
 
 
 @pytest.mark.parametrize(
@@ -208,6 +210,13 @@ def test_each_of_a_few_distinct_points_gets_its_own_segment(spark, fleet, tmp_pa
     assert sorted(segment for _, segment in tuples(segmented)) == list(range(kinds))
 
 
+def test_centres_that_attract_nobody_are_replaced(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: np.zeros((5, 3)))
+    clients = frame(spark, [(n, 1, 1) for n in range(1, 20)], "rides int, spend int, idle_days int")
+    segmented = SegmentModel.fit(clients, segments=5, seed=1).predict(clients)
+    assert {row.segment for row in segmented.collect()} == set(range(5))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_the_forecast_beats_the_worse_plain_guess_without_seeing_the_year(spark, request, tables):
     statement = """

@@ -18,6 +18,7 @@ from hailstone.operators import days, intervals, ranking
 from hailstone.operators.components import component_roots
 from hailstone.operators.division import with_evidence_for_all
 from hailstone.operators.fixed_point import solve_fixed_point
+from hailstone.operators.profile import profile_columns
 from hailstone.operators.skew import EXPANSION_CHUNK, repeat_rows
 from hailstone.operators.timeline import SLICE_BITS, Timeline
 from hailstone.sources.scratch import Scratch
@@ -196,6 +197,14 @@ def test_relational_division(spark, rows):
     assert sorted(tuples(found)) == sorted({(row[0],) for row in rows if row[0] not in failing})
 
 
+@few_examples
+@given(st.lists(st.none() | st.integers(-130, 130) | st.integers(-(2**63), 2**63 - 1), min_size=80))
+def test_profile_counts_whole_numbers_exactly(spark, values):
+    profile = profile_columns({"numbers": frame(spark, [(value,) for value in values], "n long")})
+    counts = len(values), values.count(None), len(set(values) - {None})
+    assert tuples(profile) == [("numbers", "n", *counts)]
+
+
 def test_repeat_rows_across_chunk_edges(spark):
     times = [0, 1, EXPANSION_CHUNK - 1, EXPANSION_CHUNK, 3 * EXPANSION_CHUNK + 1]
     rows = frame(spark, [(n, n) for n in times], "label long, times long")
@@ -214,7 +223,10 @@ def test_components_of_long_chains_and_a_hub(spark):
         assert sorted(tuples(component_roots(edges, scratch))) == sorted(expected.items())
 
 
-def test_fixed_point_of_a_long_cycle_and_an_isolated_node(spark):
+@pytest.mark.parametrize("stalled", [False, True], ids=["combining", "plain repetition"])
+def test_fixed_point_of_a_long_cycle_and_an_isolated_node(spark, monkeypatch, stalled):
+    if stalled:
+        monkeypatch.setattr("hailstone.operators.fixed_point.REQUIRED_PROGRESS", 0)
     size = 30
     entries = [(node, (node + 1) % size, 0.6) for node in range(size)]
     constants = np.random.default_rng(1).normal(size=size + 1)
