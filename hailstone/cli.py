@@ -15,6 +15,7 @@ _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """List the queries, or run one and store or show its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

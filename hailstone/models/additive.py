@@ -45,6 +45,7 @@ class AdditiveModel:
     rises: Sequence[Sequence[float]] = ()
 
     def score(self) -> Column:
+        """The model's value for rows that have the columns of its curves."""
         heights = map(Curve.height, self.curves, self.rises)
         return F.expr(" + ".join([f"{self.intercept!r}D", *heights]))
 

@@ -83,11 +83,13 @@ class FareNorms:
         return F.when(F.expr(known), verdict.cast(_VERDICT))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the current one at ``path``."""
         typical = {basis: model.to_json() for basis, model in self.typical.items()}
         CommitLog(spark, path).commit({"typical": typical, "spread": self.spread})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last stored at ``path``."""
         record = CommitLog(spark, path).latest()
         typical = {basis: TypicalValue.from_json(one) for basis, one in record["typical"].items()}
         return cls(typical, record["spread"])
@@ -102,16 +104,18 @@ def fare_anomalies(
     if it lies more than ``threshold`` spreads from the expected fare, ``'free'`` if it is zero and
     ``'refund'`` if it is negative. The :class:`FareNorms` are stored in ``model_dir``.
     """
-    bills = materialize(_completed_bills(load_tables(spark, source)), "bills")
-    norms = FareNorms.fit(bills)
-    norms.save(spark, model_dir or new_folder(spark, "fare-norms"))
     reason = (
         F.when(F.col("amount") < 0, "refund")
         .when(F.col("amount") == 0, "free")
         .when(F.col("deviation") > threshold, "too_high")
         .when(F.col("deviation") < -threshold, "too_low")
     )
-    return norms.assess(bills).withColumn("reason", reason).where(F.isnotnull("reason"))
+    with Scratch(spark) as scratch:
+        bills = scratch.keep(_completed_bills(load_tables(spark, source)))
+        norms = FareNorms.fit(bills)
+        norms.save(spark, model_dir or new_folder(spark, "fare-norms"))
+        flagged = norms.assess(bills).withColumn("reason", reason).where(F.isnotnull("reason"))
+        return materialize(flagged, "fare-anomalies")
 
 
 def _completed_bills(tables: RideTables) -> DataFrame:

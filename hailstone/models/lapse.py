@@ -48,10 +48,12 @@ class LapseModel:
         return clients.withColumn("risk", 1 / (1 + F.exp(-self.log_odds.score())))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the current one at ``path``."""
         CommitLog(spark, path).commit(self.log_odds.to_json())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last stored at ``path``."""
         return cls(AdditiveModel.from_json(CommitLog(spark, path).latest()))
 
 

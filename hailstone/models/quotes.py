@@ -51,10 +51,12 @@ class QuoteModel:
         return requests.withColumns(request_inputs()).select(*requests.columns, estimate)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the current one at ``path``."""
         CommitLog(spark, path).commit(self.typical.to_json() if self.typical else {})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last stored at ``path``."""
         record = CommitLog(spark, path).latest()
         return cls(TypicalValue.from_json(record) if record else None)
 

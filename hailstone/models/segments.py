@@ -51,10 +51,12 @@ class SegmentModel:
         return placed.select(*clients.columns, _nearest(self.centres)["segment"].alias("segment"))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the current one at ``path``."""
         CommitLog(spark, path).commit(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last stored at ``path``."""
         return cls(**CommitLog(spark, path).latest())
 
     def _point(self) -> Column:

@@ -28,6 +28,7 @@ class TypicalValue:
     highest: float
 
     def log_estimate(self) -> Column:
+        """The logarithm of the typical value."""
         return F.least(F.greatest(self.model.score(), F.lit(self.lowest)), F.lit(self.highest))
 
     def to_json(self) -> dict[str, Any]:

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.sources.scratch import materialize
+from hailstone.sources.scratch import Scratch, materialize
 
 # Values are microseconds, so a bucket of 2**20 values is about a second.
 BUCKET_BITS = 20
@@ -47,27 +47,32 @@ def exact_percentiles(
     No key's values are sorted together. A histogram finds the bucket in which each wanted
     position lies, and only the distinct values of those buckets are ranked.
     """
-    values = materialize(rows.select(key, value), "percentile-values")
-    bucketed = values.withColumn("bucket", F.shiftright(value, BUCKET_BITS))
-    histogram = bucketed.groupBy(key, "bucket").agg(F.count("*").alias("rows"))
+    picks = [F.max(F.when(F.col("wanted") == name, F.col(value))).alias(name) for name in shares]
+    with Scratch(rows.sparkSession) as scratch:
+        values = scratch.keep(rows.select(key, value))
+        bucketed = values.withColumn("bucket", F.shiftright(value, BUCKET_BITS))
+        candidates = (
+            bucketed.join(scratch.keep(_wanted_buckets(bucketed, key, shares)), [key, "bucket"])
+            .groupBy(key, "count", "wanted", "position", value)
+            .agg(F.count("*").alias("rows"))
+        )
+        found = _keep_positions(candidates, key, value).groupBy(key, "count").agg(*picks)
+        return materialize(found, "percentiles")
+
+
+def _wanted_buckets(bucketed: DataFrame, key: str, shares: Mapping[str, Fraction]) -> DataFrame:
+    """Per key and ``wanted`` share: the ``bucket`` that holds it and its ``position`` in there."""
     positions = [
         F.struct(F.lit(name).alias("wanted"), _position(share, F.col("count")).alias("position"))
         for name, share in shares.items()
     ]
-    buckets = _keep_positions(
-        histogram.withColumn("count", F.sum("rows").over(Window.partitionBy(key))).select(
-            "*", F.inline(F.array(*positions))
-        ),
-        key,
-        "bucket",
-    )
-    candidates = (
-        bucketed.join(materialize(buckets, "percentile-buckets"), [key, "bucket"])
-        .groupBy(key, "count", "wanted", "position", value)
+    histogram = (
+        bucketed.groupBy(key, "bucket")
         .agg(F.count("*").alias("rows"))
+        .withColumn("count", F.sum("rows").over(Window.partitionBy(key)))
+        .select("*", F.inline(F.array(*positions)))
     )
-    picks = [F.max(F.when(F.col("wanted") == name, F.col(value))).alias(name) for name in shares]
-    return _keep_positions(candidates, key, value).groupBy(key, "count").agg(*picks)
+    return _keep_positions(histogram, key, "bucket")
 
 
 def _position(share: Fraction, count: Column) -> Column:

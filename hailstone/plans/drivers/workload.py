@@ -108,7 +108,7 @@ def overworked_drivers(
 
 
 def _merge_equal_choices(choices: DataFrame) -> DataFrame:
-    """Add up choices with the same sum, which also spreads one window's choices over all tasks."""
+    """Add up choices with the same sum. After this shuffle, Spark can split a crowded window."""
     same = choices.groupBy("driver_id", "start", "total", "breaks")
     return same.agg(F.sum("copies").alias("copies"))
 

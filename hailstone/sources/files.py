@@ -1,7 +1,8 @@
 """Small file operations on whatever file system the cluster uses: HDFS, object store or disk."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -49,8 +50,16 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def remove_tree(self) -> None:
-        self._files.delete(self._path, True)
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Make this folder for a ``with`` block and remove it afterwards. It must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self.make_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
 
     def _first_data_file(self, status: JavaObject) -> FileVersion | None:
         path = status.getPath()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import ExitStack
 from typing import Self
 from urllib.parse import urlsplit
 
@@ -56,12 +57,14 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> Self:
+        self._cleanup.enter_context(SharedPath(self._spark, self._folder).as_temporary_folder())
         return self
 
     def __exit__(self, *failure: object) -> None:
-        SharedPath(self._spark, self._folder).remove_tree()
+        self._cleanup.close()
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`, until the end of the block."""

@@ -5,6 +5,8 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hailstone.session import session_settings
 from hailstone.sources.scratch import new_folder
@@ -52,20 +54,28 @@ def run_stream(
             # The state of a replayed batch is saved only if the batch is evaluated.
             batch.write.save(format="noop", mode="append")
 
+    query = _start(changes, write_once, f"{table.path}/checkpoint", every)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not table.exists():
+        blanks = [F.lit(None).cast(data_type).alias(name) for name, data_type in changes.dtypes]
+        write(table, spark.range(0).select(*blanks), {"batch": -1})
+    return table.read()
+
+
+def _start(
+    changes: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    spark = changes.sparkSession
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(write_once)
-        .option("checkpointLocation", f"{table.path}/checkpoint")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _STARTING:
         settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         with session_settings(spark, settings):
-            query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not table.exists():
-        write(table, spark.createDataFrame([], changes.schema), {"batch": -1})
-    return table.read()
+            return writer.start()

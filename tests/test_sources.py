@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hailstone import RideTables, load_tables
 from hailstone.plans.service.volume import fares_above_average, named_view_session
+from hailstone.sources.files import SharedPath
 from hailstone.sources.schemas import SchemaError
 from hailstone.sources.scratch import CHECKPOINT_SETTING, Scratch, materialize, shared_folder
 from hailstone.sources.stored import FOLDERS_PER_TIER, CommitLog, StoredTable
@@ -129,6 +130,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_its_own_files(sp
     assert lasting.count() == 3
 
 
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), SharedPath(spark, str(tmp_path)).as_temporary_folder():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail
