@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from hailstone.jobs import incremental, ingest, reports
 from hailstone.models import anomalies, demand, lapse, quotes, ratings, recommendations, segments
-from hailstone.plans.clients import activity, contacts, spending
-from hailstone.plans.drivers import earnings, trips, workload
+from hailstone.plans.clients import activity, contacts, retention, spending
+from hailstone.plans.drivers import earnings, shifts, trips, workload
 from hailstone.plans.places import flow, routes, traffic
 from hailstone.plans.ratings import clients, drivers, rings
 from hailstone.plans.service import audits, quality, sketches, volume
@@ -25,8 +25,9 @@ SUBJECTS: dict[str, list[Query]] = {
         activity.frequent_riders_per_year,
         activity.year_round_clients,
         activity.dormant_clients,
-        activity.cohort_retention,
-        activity.client_growth_accounting,
+        retention.cohort_retention,
+        retention.client_growth_accounting,
+        retention.client_return_curve,
         contacts.shared_email_accounts,
         spending.client_period_totals,
         spending.declining_clients,
@@ -35,6 +36,7 @@ SUBJECTS: dict[str, list[Query]] = {
         spending.client_monthly_spend,
         spending.monthly_spend_comparison,
         spending.client_lifetime_summary,
+        spending.client_spend_deciles,
     ],
     "drivers": [
         trips.driver_trips,
@@ -47,9 +49,11 @@ SUBJECTS: dict[str, list[Query]] = {
         workload.day_over_day_driving,
         workload.long_day_windows,
         workload.long_day_streaks,
-        workload.short_rests,
         workload.overworked_drivers,
         workload.overworked_drivers_summary,
+        shifts.short_rests,
+        shifts.long_rolling_days,
+        shifts.driver_utilization,
         earnings.driver_month_totals,
         earnings.driver_year_over_year,
         earnings.top_earning_drivers,
@@ -62,6 +66,7 @@ SUBJECTS: dict[str, list[Query]] = {
         drivers.driver_cutoffs,
         drivers.early_late_ratings,
         drivers.driver_improvement,
+        drivers.training_effect,
         drivers.driver_learning_curve,
         drivers.ratings_by_wait,
         clients.rating_reciprocity,
@@ -75,10 +80,13 @@ SUBJECTS: dict[str, list[Query]] = {
         routes.ride_endpoints,
         routes.route_mileage,
         routes.route_year_deltas,
+        routes.billings_bridge,
         routes.approx_heavy_routes,
         traffic.place_month_grid,
         traffic.place_traffic,
         traffic.one_way_origins,
+        traffic.unmatched_place_names,
+        traffic.place_hourly_balance,
         traffic.pickup_wait_percentiles,
         flow.place_flow_rank,
     ],

@@ -9,6 +9,7 @@ from typing import Any
 
 from hailstone.catalog import QUERIES, SUBJECTS, Query
 from hailstone.session import build_session
+from hailstone.sources.scratch import working_storage
 from hailstone.sources.stored import StoredTable
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
@@ -30,13 +31,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hailstone").setLevel(logging.INFO)
 
     spark = build_session()
-    result = query(spark, arguments.source, **parameters)
-    if arguments.output and "output" not in parameters:
-        table = StoredTable(spark, arguments.output)
-        table.replace(result)
-        print(*table.folders())
-    else:
-        result.show(truncate=False)
+    with working_storage(spark):
+        result = query(spark, arguments.source, **parameters)
+        if arguments.output and "output" not in parameters:
+            table = StoredTable(spark, arguments.output)
+            table.replace(result)
+            print(*table.folders())
+        else:
+            result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

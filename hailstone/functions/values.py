@@ -8,8 +8,12 @@ ColumnOrName = Column | str
 # The type of a sum of amounts. Spark widens a sum of sums further, so those are cast back.
 MONEY_TOTAL = "decimal(22,2)"
 
+# Below this amount, a double tells every cent apart.
+EXACT_AS_DOUBLE = 1e13
+
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -31,3 +35,13 @@ def mean_amount(amount: ColumnOrName) -> Column:
 def versus_mean(value: ColumnOrName, total: ColumnOrName, count: ColumnOrName) -> Column:
     """A number with the sign of ``value - total / count``, exact because nothing is divided."""
     return as_column(value) * as_column(count) - as_column(total)
+
+
+def money_sort_keys(total: str) -> dict[str, Column]:
+    """Two columns that sort exactly as the sum ``total`` does, but faster.
+
+    Spark builds an object for every comparison of wide decimals. Here a double decides, and the
+    decimal is filled in only for sums too large for that.
+    """
+    rough = F.col(total).cast("double")
+    return {"_rough": rough, "_exact": F.when(F.abs(rough) >= EXACT_AS_DOUBLE, F.col(total))}

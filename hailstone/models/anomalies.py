@@ -11,7 +11,7 @@ from hailstone.functions.clock import elapsed, micros
 from hailstone.models.additive import Curve
 from hailstone.models.quotes import DISTANCE_EFFECT, TIME_EFFECTS, request_inputs
 from hailstone.models.typical import TrainingGrid, TypicalValue
-from hailstone.plans.rides import rides, with_miles
+from hailstone.plans.rides import COMPLETED, measured_rides
 from hailstone.sources.scratch import Scratch, materialize, new_folder
 from hailstone.sources.stored import CommitLog
 from hailstone.sources.tables import RideTables, Source, load_tables
@@ -119,16 +119,8 @@ def fare_anomalies(
 
 
 def _completed_bills(tables: RideTables) -> DataFrame:
-    completed = rides(
-        tables,
-        "requested_at",
-        "miles",
-        "pickup_ts",
-        "dropoff_ts",
-        "amount",
-        having=["request", "dropoff", "billed"],
-        prepare=lambda requests: with_miles(requests, tables, "left"),
-    )
+    columns = ["requested_at", "pickup_ts", "dropoff_ts", "amount"]
+    completed = measured_rides(tables, *columns, having=[*COMPLETED, "billed"], how="left")
     minutes = elapsed("pickup_ts", "dropoff_ts") / micros(timedelta(minutes=1))
     plausible = F.when(minutes > 0, minutes).alias("minutes")
     charged = completed.where(F.isnotnull("amount"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.operators.fixed_point import solve_fixed_point
-from hailstone.operators.skew import as_lookup
+from hailstone.operators.skew import join_totals
 from hailstone.sources.scratch import Scratch
 
 # Every offset is held back as if by this many further ratings that are exactly as expected.
@@ -46,9 +46,8 @@ def fit_offsets(pairs: DataFrame, scratch: Scratch, precision: Precision) -> Off
         room.alias("client_room"), (F.sum("excess") / room).alias("plain_leniency")
     )
     drivers = pairs.groupBy("driver_id").agg(room.alias("driver_room"))
-    links = scratch.keep(
-        pairs.join(as_lookup(clients), "client_id").join(as_lookup(drivers), "driver_id")
-    )
+    with_clients = join_totals(pairs, clients, "client_id")
+    links = scratch.keep(join_totals(with_clients, drivers, "driver_id"))
 
     def averaging(sender: str, receiver: str) -> DataFrame:
         return links.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import before_year, elapsed
 from hailstone.models.additive import Curve
 from hailstone.models.typical import TrainingGrid, TypicalValue
-from hailstone.plans.rides import COMPLETED, rides, with_miles
+from hailstone.plans.rides import COMPLETED, measured_rides
 from hailstone.sources.scratch import Scratch, materialize, new_folder
 from hailstone.sources.stored import CommitLog
 from hailstone.sources.tables import RideTables, Source, load_tables
@@ -85,14 +85,8 @@ def trip_time_estimate(
 
 
 def _located_rides(tables: RideTables, *columns: str) -> DataFrame:
-    return rides(
-        tables,
-        "requested_at",
-        "miles",
-        *columns,
-        having=COMPLETED,
-        prepare=lambda requests: with_miles(requests, tables),
-    ).where(F.isnotnull("miles"))
+    completed = measured_rides(tables, "requested_at", *columns, having=COMPLETED)
+    return completed.where(F.isnotnull("miles"))
 
 
 def _learn_and_test(

@@ -7,7 +7,7 @@ number of edges never grows, and even a long chain takes a logarithmic number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.operators.skew import as_lookup
+from hailstone.operators.skew import join_totals
 from hailstone.sources.scratch import Scratch
 
 
@@ -29,19 +29,19 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _lowest_neighbours(graph: DataFrame, as_end: str) -> DataFrame:
-    return as_lookup(graph.groupBy("high").agg(F.min("low")).toDF(as_end, "lowest"))
+    return graph.groupBy("high").agg(F.min("low")).toDF(as_end, "lowest")
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to its smallest neighbour."""
-    linked = graph.join(_lowest_neighbours(graph, "low"), "low", "left")
+    linked = join_totals(graph, _lowest_neighbours(graph, "low"), "low", "left")
     return linked.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    linked = graph.join(_lowest_neighbours(graph, "high"), "high")
+    linked = join_totals(graph, _lowest_neighbours(graph, "high"), "high")
     return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,32 +16,22 @@ def merge_facts(
     facts: Mapping[str, DataFrame],
     key: str,
     required: Collection[str] = (),
-    skip_copies: bool = False,
+    aggregates: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per ``key`` with the columns of all ``facts``, and ``has_<name>`` for each of them.
 
     This is an inner join on the ``required`` facts and a full outer join on the others. Rows of
-    one frame that share a key must be copies; they count once.
+    one frame that share a key count once. They must be copies, except in the columns for which
+    ``aggregates`` says how to combine them.
 
     A single aggregation over the stacked frames both removes the copies and joins, so the cost is
     one shuffle however many frames there are, and copies collapse before they are shuffled. On
     streams it keeps one state row per key and emits it again whenever a fact of that key arrives.
-
-    With ``skip_copies``, a micro-batch that brings only copies of a key's earlier facts emits
-    nothing for it. Unlike ``dropDuplicates`` on a stream, this also combines before the shuffle.
     """
     bits = {name: 1 << position for position, name in enumerate(facts)}
     rows = stack(frame.selectExpr("*", f"{bits[name]} AS _fact") for name, frame in facts.items())
-    columns = [f"max(`{name}`) AS `{name}`" for name in rows.columns if name not in (key, "_fact")]
-    columns += [f"(bit_or(_fact) & {bit}) != 0 AS has_{name}" for name, bit in bits.items()]
-    conditions = [f"has_{name}" for name in required]
-    if skip_copies:
-        # On a stream the current time is that of the micro-batch, which Spark keeps for replays.
-        # A fact is new if all its rows so far carry the time of this one.
-        rows = rows.withColumn("_batch", F.current_timestamp())
-        batches = [f"if(_fact = {bit}, _batch, NULL)" for bit in bits.values()]
-        only_batches = [f"if(min({batch}) = max({batch}), min({batch}), NULL)" for batch in batches]
-        columns.append(f"array({', '.join(only_batches)}) AS _only_batches")
-        conditions.append("array_contains(_only_batches, current_timestamp())")
-    merged = rows.groupBy(key).agg(*map(F.expr, columns))
-    return merged.where(" AND ".join(conditions) or "true").drop("_only_batches")
+    columns = {name: F.max(name) for name in rows.columns if name not in (key, "_fact")}
+    columns |= {f"has_{name}": F.expr(f"(bit_or(_fact) & {bit}) > 0") for name, bit in bits.items()}
+    columns |= aggregates or {}
+    merged = rows.groupBy(key).agg(*[column.alias(name) for name, column in columns.items()])
+    return merged.where(" AND ".join(f"has_{name}" for name in required)) if required else merged

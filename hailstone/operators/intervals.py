@@ -1,4 +1,4 @@
-"""Gaps, overlaps, stretches and concurrency of time intervals."""
+"""Gaps, overlaps, stretches, coverage and concurrency of time intervals."""
 
 from datetime import timedelta
 from typing import NamedTuple
@@ -129,6 +129,59 @@ def merge_into_stretches(rows: DataFrame, columns: IntervalColumns, pause: timed
     )
 
 
+def time_covered(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) -> DataFrame:
+    """What each interval adds to the time that its owner's earlier ones cover.
+
+    Returns owner, start, the newly ``covered`` time, and the ``idle`` time since all the earlier
+    intervals ended, which is null for the owner's first. Time that is shared thus counts once.
+    """
+    start, end, reached = F.col("_start"), F.col("_end"), F.col("_reached")
+    events = rows.select(
+        columns.owner,
+        columns.id,
+        columns.start,
+        instant(columns.start).alias("_start"),
+        instant(columns.end).alias("_end"),
+    ).where(end >= start)
+    timeline = Timeline(events, [columns.owner], ["_start", columns.id], busy)
+    new_from = F.greatest(start, reached)
+    return timeline.with_running_max("_end", "_reached").select(
+        columns.owner,
+        columns.start,
+        (F.greatest(end, new_from) - new_from).alias("covered"),
+        (new_from - reached).alias("idle"),
+    )
+
+
+def daily_peak_load(
+    rows: DataFrame, columns: IntervalColumns, span: timedelta, busy: DataFrame
+) -> DataFrame:
+    """Per owner and ``day``, the greatest ``load`` at the end of any interval on that day.
+
+    The load at a moment is the summed length of the intervals that ended less than ``span`` before.
+    Each interval enters a running sum when it ends and leaves it ``span`` later, so the work does
+    not depend on how many intervals a span holds.
+    """
+    length, leaves = elapsed(columns.start, columns.end), F.col("leaves")
+    events = (
+        rows.where(length > 0)
+        .withColumn("leaves", F.explode(F.lit([False, True])))
+        .select(
+            columns.owner,
+            day_of(columns.end).alias("day"),
+            (instant(columns.end) + F.when(leaves, micros(span)).otherwise(0)).alias("instant"),
+            F.when(leaves, -length).otherwise(length).alias("change"),
+        )
+    )
+    return (
+        Timeline(events, [columns.owner], ["instant", "change"], busy)
+        .with_running_sum("change", "before")
+        .where(F.col("change") > 0)
+        .groupBy(columns.owner, "day")
+        .agg(F.max(F.col("before") + F.col("change")).alias("load"))
+    )
+
+
 def daily_peak_concurrency(rows: DataFrame, columns: IntervalColumns) -> DataFrame:
     """The most intervals open at any start of each day: ``day``, ``starts``, ``peak``, ``peak_at``.
 

@@ -23,13 +23,24 @@ def busy_keys(rows: DataFrame, key: str) -> DataFrame:
     return F.broadcast(counts.where(F.col("count") > F.greatest(share, F.lit(least))).select(key))
 
 
-def as_lookup(totals: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its grouping key, with rows in which that key is hot.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` pass Spark's size check for a broadcast, so that a join moves no other row.
+
+    This reads no data. A frame of unknown size does not fit.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which ``key`` may be hot, with ``totals`` that were aggregated by it.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would get none, so it is spread out first.
+    aggregate is already partitioned by its key and would get none, so it is dealt out anew. That
+    goes by the key and not by turns: floating-point sums differ in their last digits when a lost
+    task is redone, and rows would then change places and be lost or doubled.
     """
-    return totals.hint("rebalance")
+    return rows.join(totals.repartition(F.xxhash64(key)), key, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,7 +62,7 @@ def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame
         "_chunk", F.explode(F.sequence(start, last, F.lit(EXPANSION_CHUNK)))
     )
     chunk_last = F.least(F.col("_chunk") + (EXPANSION_CHUNK - 1), last)
-    return spread(chunks).select(
+    return spread(chunks, *chunks.columns).select(
         *rows.columns, F.explode(F.sequence("_chunk", chunk_last)).alias(name)
     )
 

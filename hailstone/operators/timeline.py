@@ -1,38 +1,42 @@
 """Looking back along each key's events, without sorting a busy key in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailstone.operators.facts import stack
 
-# Positions are microseconds, so a slice of 2**26 positions is about a minute.
-SLICE_BITS = 26
+# 2**26 microseconds are about a minute.
+MINUTE_BITS = 26
 
 
 class Timeline:
-    """Events grouped by ``keys`` and put in order by the columns ``order``, the first a bigint.
+    """Events grouped by ``keys`` and put in order by the columns ``order``.
 
-    An ordinary key is one window partition. The keys listed in ``busy`` are cut into slices of
-    the first order column. Each slice is summarized, a window over the summaries works out what
+    An ordinary key is one window partition. The keys listed in ``busy`` are cut into ``slices``,
+    by a value that never falls along the order; by default that is the minute of a first order
+    column in microseconds. Each slice is summarized, a window over the summaries works out what
     precedes each slice, and that goes in front of the slice as seed rows. The result equals that
     of a single window, but a task sorts only one slice, or one key's few rows per slice. When no
     key is busy, adaptive execution drops the whole branch that makes the seeds.
     """
 
     def __init__(
-        self, events: DataFrame, keys: Sequence[str], order: Sequence[str], busy: DataFrame
+        self,
+        events: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        busy: DataFrame,
+        slices: Column | None = None,
     ):
+        slices = F.shiftright(order[0], MINUTE_BITS) if slices is None else slices
         self._columns = events.columns
         self._keys = list(keys)
         self._order = list(order)
         marked = events.join(busy.withColumn("_busy", F.lit(True)), busy.columns, "left")
         self._events = marked.withColumns(
-            {
-                "_slice": F.when(F.col("_busy"), F.shiftright(order[0], SLICE_BITS)),
-                "_seed": F.lit(0),
-            }
+            {"_slice": F.when(F.col("_busy"), slices), "_seed": F.lit(0)}
         )
         self._busy_events = self._events.where(F.col("_busy").isNotNull())
         self._per_key = Window.partitionBy(*keys)
@@ -41,11 +45,11 @@ class Timeline:
 
     def with_running_sum(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the key's earlier events, zero for the first."""
-        totals = self._busy_events.groupBy(*self._keys, "_slice").agg(F.sum(value).alias(value))
-        seeds = totals.withColumns(
-            {value: _sum_before(value, self._per_key.orderBy("_slice")), "_seed": F.lit(1)}
-        )
-        return self._evaluate(seeds, {name: _sum_before(value, self._seeds_first)})
+        return self._with_running(F.sum, value, name).withColumn(name, F.zeroifnull(name))
+
+    def with_running_max(self, value: str, name: str) -> DataFrame:
+        """Add ``name``: the greatest ``value`` of the key's earlier events, null for the first."""
+        return self._with_running(F.max, value, name)
 
     def with_previous(self, value: str, *names: str) -> DataFrame:
         """Add the nearest non-null values of ``value`` among the key's earlier events.
@@ -71,16 +75,21 @@ class Timeline:
         previous = _values_before(value, len(names), self._seeds_first)
         return self._evaluate(seeds, dict(zip(names, previous, strict=True)))
 
+    def _with_running(self, combine: Callable[[str], Column], value: str, name: str) -> DataFrame:
+        def so_far(window: WindowSpec) -> Column:
+            return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        totals = self._busy_events.groupBy(*self._keys, "_slice").agg(combine(value).alias(value))
+        seeds = totals.withColumns(
+            {value: so_far(self._per_key.orderBy("_slice")), "_seed": F.lit(1)}
+        )
+        return self._evaluate(seeds, {name: so_far(self._seeds_first)})
+
     def _evaluate(self, seeds: DataFrame, added: dict[str, Column]) -> DataFrame:
         seeded = stack([self._events, seeds]).withColumns(added)
         return seeded.where(F.col("_seed") == 0).select(*self._columns, *added)
 
 
-def _sum_before(value: str, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
 def _values_before(value: str, count: int, window: WindowSpec) -> list[Column]:
     return [
         F.expr(f"lag(`{value}`, {back}) IGNORE NULLS").over(window) for back in range(1, count + 1)

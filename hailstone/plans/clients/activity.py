@@ -6,17 +6,17 @@ rides reaches every join and window as a handful of rows.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import MONTHS_IN_YEAR, month_of, months_apart, padded, wall_clock
+from hailstone.functions.clock import MONTHS_IN_YEAR, month_of, padded, wall_clock
 from hailstone.functions.values import zero_filled
 from hailstone.operators.periods import distinct_periods, fill_grid
 from hailstone.operators.ranking import extreme_levels
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import materialize
-from hailstone.sources.tables import RideTables, Source, load_tables
+from hailstone.sources.tables import Source, load_tables
 
 
 def client_active_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,61 +117,3 @@ def dormant_clients(
         .join(latest, "client_id", "left")
         .where(last_request.isNull() | (last_request < wall_clock(since)))
     )
-
-
-def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Track how many clients of each starting month still ride in each later month."""
-    active = materialize(
-        _client_months(load_tables(spark, source))
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
-        .groupBy("cohort", months_apart("cohort", "month").alias("months_since"))
-        .agg(F.count("*").alias("active_clients")),
-        "cohort-months",
-    )
-    last_month = active.agg(F.max(F.add_months("cohort", "months_since"))).scalar()
-    cohorts = active.where(F.col("months_since") == 0).select(
-        "cohort", F.col("active_clients").alias("cohort_size"), last_month.alias("last_month")
-    )
-    ages = F.sequence(F.lit(0), months_apart("cohort", "last_month"))
-    return (
-        fill_grid(cohorts, "cohort", ages, active, "months_since")
-        .select("cohort", "months_since", "cohort_size", *zero_filled("active_clients"))
-        .withColumn("retention", F.col("active_clients") / F.col("cohort_size"))
-    )
-
-
-def client_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each month's active clients into new, retained and returned ones, and count the lost.
-
-    A client is lost in the first month without a ride after one with a ride. The change in
-    ``active`` from month to month is therefore ``new + returned - lost``.
-    """
-    in_order = Window.partitionBy("client_id").orderBy("month")
-    since, until = F.col("since"), F.col("until")
-    months = (
-        _client_months(load_tables(spark, source))
-        .withColumns(
-            {
-                "since": months_apart(F.lag("month").over(in_order), "month"),
-                "until": months_apart("month", F.lead("month").over(in_order)),
-            }
-        )
-        .withColumn("offset", F.explode(F.when(until == 1, F.lit([0])).otherwise(F.lit([0, 1]))))
-        .groupBy(F.add_months("month", "offset").alias("month"))
-    )
-    active = F.col("offset") == 0
-    totals = months.agg(
-        F.count_if(active).alias("active"),
-        F.count_if(active & since.isNull()).alias("new"),
-        F.count_if(active & (since == 1)).alias("retained"),
-        F.count_if(active & (since > 1)).alias("returned"),
-        F.count_if(~active).alias("lost"),
-    )
-    # The last row is the month after the data ends, in which nobody is known to be lost.
-    observed = F.lead("month").over(Window.orderBy("month")).isNotNull()
-    return totals.withColumn("observed", observed).where("observed").drop("observed")
-
-
-def _client_months(tables: RideTables) -> DataFrame:
-    completed = rides(tables, "client_id", "requested_at", having=COMPLETED)
-    return completed.select("client_id", month_of("requested_at").alias("month")).distinct()

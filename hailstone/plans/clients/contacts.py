@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.values import zero_filled
-from hailstone.operators.skew import as_lookup
+from hailstone.operators.skew import join_totals
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 # What a contact list shows for a client without an email address.
@@ -38,4 +38,4 @@ def shared_email_accounts(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("accounts"),
         F.min_by("client_id", F.struct(-F.col("requests"), "client_id")).alias("main_client_id"),
     )
-    return accounts.join(as_lookup(mailboxes.where(F.col("accounts") > 1)), "mailbox")
+    return join_totals(accounts, mailboxes.where(F.col("accounts") > 1), "mailbox")

@@ -1,11 +1,19 @@
 """What clients spend, and who is spending less than before."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import before_year, in_year, month_of, spaced_month
-from hailstone.functions.values import MONEY_TOTAL, mean_amount, ratio, versus_mean, zero_filled
+from hailstone.functions.values import (
+    MONEY_TOTAL,
+    mean_amount,
+    money_sort_keys,
+    ratio,
+    versus_mean,
+    zero_filled,
+)
 from hailstone.operators.periods import distinct_periods, fill_grid
+from hailstone.operators.timeline import Timeline
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, REQUESTED, rides
 from hailstone.sources.scratch import materialize
@@ -15,6 +23,11 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 AT_OR_ABOVE = "at or above"
 BELOW = "below"
 
+DECILES = 10
+
+# Yearly totals are ranked in bands that are each about one percent wide.
+BANDS_PER_LOG_UNIT = 100
+
 
 def client_period_totals(spark: SparkSession, source: Source, *, year: int = 2014) -> DataFrame:
     """Give each client's spend before ``year`` and their billed rides in it and the next.
@@ -109,10 +122,13 @@ def monthly_spend_comparison(spark: SparkSession, source: Source) -> DataFrame:
     requested = tables["request"].select(month_of("datetime").alias("month")).distinct()
     months = distinct_periods(requested, spaced_month("month"))
     clients = tables["client"].select("client_id")
+    by_total = money_sort_keys("total")
     return (
         fill_grid(clients, "client_id", months, spend.drop("avg_fare"), "month")
         .select("client_id", "month", *zero_filled("total"), _comparison())
-        .orderBy("month", "total", "client_id")
+        .withColumns(by_total)
+        .orderBy("month", *by_total, "client_id")
+        .drop(*by_total)
     )
 
 
@@ -173,3 +189,35 @@ def client_lifetime_summary(spark: SparkSession, source: Source) -> DataFrame:
         .join(totals, "client_id", "left")
         .select("client_id", *counted, "first_ride", "last_ride", "top_destination")
     )
+
+
+def client_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much of each year's billings comes from each tenth of its paying clients.
+
+    Decile 1 spends least. Clients who spent the same share a decile, so its size can deviate from
+    a tenth. The ranking is exact, but no task sorts more than a narrow band of totals.
+    """
+    levels = materialize(
+        rides(load_tables(spark, source), "client_id", "requested_at", "amount", having=COMPLETED)
+        .groupBy("client_id", F.year("requested_at").alias("year"))
+        .agg(F.sum("amount").alias("total"))
+        .where(F.col("total") > 0)
+        .groupBy("year", "total")
+        .agg(F.count("*").alias("clients"), F.sum("total").alias("spend")),
+        "spend-levels",
+    )
+    years = F.broadcast(levels.groupBy("year").agg(F.sum("clients").alias("all_clients")))
+    band = F.floor(F.log("total") * BANDS_PER_LOG_UNIT)
+    decile = F.call_function("div", F.col("below") * DECILES, F.col("all_clients")) + 1
+    return (
+        Timeline(levels, ["year"], ["total"], years.select("year"), slices=band)
+        .with_running_sum("clients", "below")
+        .join(years, "year")
+        .groupBy("year", decile.cast("int").alias("decile"))
+        .agg(
+            F.sum("clients").alias("clients"),
+            F.min("total").alias("least_total"),
+            F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
+        )
+        .withColumn("share", ratio("spend", F.sum("spend").over(Window.partitionBy("year"))))
+    )

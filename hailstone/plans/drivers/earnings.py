@@ -18,14 +18,14 @@ from hailstone.operators.periods import fill_grid, period_deltas
 from hailstone.operators.ranking import top_levels
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.drivers.trips import busy_drivers
-from hailstone.plans.rides import DRIVEN, TIMED, rides, with_locations, with_miles
+from hailstone.plans.rides import DRIVEN, TIMED, measured_rides, rides, with_locations
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 
 def driver_month_totals(spark: SparkSession, source: Source, *, year: int = 2014) -> DataFrame:
     """Sum each driver's distance and fares by month of one year, between known places."""
     return (
-        _measured_rides(load_tables(spark, source), in_year("requested_at", year))
+        _rides_with_month(load_tables(spark, source), in_year("requested_at", year))
         .groupBy("driver_id", "month")
         .agg(F.sum("miles").alias("mileage"), F.sum("amount").alias("billings"))
         .withColumn("month", padded("month", 2))
@@ -42,7 +42,7 @@ def driver_year_over_year(
     """
     tables = load_tables(spark, source)
     deltas = period_deltas(
-        _measured_rides(tables, in_year("requested_at", base) | in_year("requested_at", other)),
+        _rides_with_month(tables, in_year("requested_at", base) | in_year("requested_at", other)),
         keys=["driver_id", "month"],
         period=F.year("requested_at"),
         periods=(base, other),
@@ -58,18 +58,11 @@ def driver_year_over_year(
     )
 
 
-def _measured_rides(tables: RideTables, requested: Column) -> DataFrame:
+def _rides_with_month(tables: RideTables, requested: Column) -> DataFrame:
     """The driven rides between known places whose request meets the condition ``requested``."""
-    return rides(
-        tables,
-        "driver_id",
-        "requested_at",
-        "miles",
-        "amount",
-        having=DRIVEN,
-        requested=requested,
-        prepare=lambda requests: with_miles(requests, tables),
-    ).withColumn("month", F.month("requested_at"))
+    columns = ["driver_id", "requested_at", "amount"]
+    driven = measured_rides(tables, *columns, having=DRIVEN, requested=requested)
+    return driven.withColumn("month", F.month("requested_at"))
 
 
 def top_earning_drivers(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import day_of, elapsed, micros
+from hailstone.functions.clock import day_of, micros
 from hailstone.functions.values import zero_filled
 from hailstone.operators.days import consecutive_day_windows, day_streaks, value_days_earlier
-from hailstone.operators.intervals import gaps_to_next_start, merge_into_stretches
-from hailstone.operators.skew import repeat_rows
+from hailstone.operators.intervals import gaps_to_next_start
+from hailstone.operators.skew import fits_broadcast, repeat_rows
 from hailstone.plans.drivers.trips import TRIP, busy_drivers, driver_trips, is_short_break
 from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
@@ -58,23 +58,6 @@ def long_day_streaks(spark: SparkSession, source: Source, *, hours: float = 12)
     return day_streaks(long_days, "driver_id", "day", "driving")
 
 
-def short_rests(
-    spark: SparkSession, source: Source, *, shift_gap_hours: float = 4, rest_hours: float = 8
-) -> DataFrame:
-    """List the shifts that a driver began after less than ``rest_hours`` of rest.
-
-    A shift ends when no trip is under way for more than ``shift_gap_hours``. This catches tired
-    drivers whose work straddles midnight and so never adds up to a long calendar day.
-    """
-    pause = timedelta(hours=shift_gap_hours)
-    previous_end = F.lag("end_ts").over(Window.partitionBy("driver_id").orderBy("start_ts"))
-    return (
-        merge_into_stretches(driver_trips(spark, source), TRIP, pause)
-        .select("driver_id", "start_ts", "end_ts", elapsed(previous_end, "start_ts").alias("rest"))
-        .where(F.col("rest") < micros(timedelta(hours=rest_hours)))
-    )
-
-
 def overworked_drivers(
     spark: SparkSession,
     source: Source,
@@ -153,7 +136,11 @@ def _windows_and_breaks(tables: RideTables, days: int, hours: float) -> tuple[Da
         trips = scratch.keep(driver_trips(tables.spark, tables))
         windows = _long_windows(driving_by_day(trips), days, hours).drop("values")
         windows = materialize(windows, "long-day-windows")
-        their_trips = trips.join(windows.select("driver_id"), "driver_id", "left_semi")
+        drivers = windows.select("driver_id")
+        their_trips = trips.join(drivers, "driver_id", "left_semi")
+        if not fits_broadcast(drivers):
+            # Spark would keep the join's partitioning by driver, and a busy one would stay whole.
+            their_trips = scratch.keep(their_trips)
         breaks = gaps_to_next_start(their_trips, TRIP, busy_drivers(tables))
         return windows, materialize(breaks.groupBy("driver_id", "day", "gap").count(), "breaks")
 

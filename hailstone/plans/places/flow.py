@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.operators.fixed_point import solve_fixed_point
-from hailstone.operators.skew import as_lookup
+from hailstone.operators.skew import join_totals
 from hailstone.plans.places.routes import ROUTE
 from hailstone.plans.rides import COMPLETED, rides, with_locations
 from hailstone.sources.scratch import Scratch, materialize
@@ -30,7 +30,7 @@ def place_flow_rank(
     with Scratch(spark) as scratch:
         routes = scratch.keep(with_locations(traffic, tables).select(*traffic.columns))
         leaving = routes.groupBy("source").agg(F.sum("count").alias("leaving"))
-        flows = routes.join(as_lookup(leaving), "source").select(
+        flows = join_totals(routes, leaving, "source").select(
             F.col("source").alias("sender"),
             F.col("destination").alias("receiver"),
             (damping * F.col("count") / F.col("leaving")).alias("weight"),

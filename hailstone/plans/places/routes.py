@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import in_year
-from hailstone.functions.values import MONEY_TOTAL, mean_amount
+from hailstone.functions.values import MONEY_TOTAL, mean_amount, ratio
 from hailstone.operators.periods import period_deltas
 from hailstone.plans.rides import COMPLETED, DRIVEN, REQUESTED, rides, with_locations, with_miles
 from hailstone.sources.tables import Source, load_tables
@@ -64,6 +64,35 @@ def route_year_deltas(
     ).withColumn("billings_increase", F.col("billings_increase").cast(MONEY_TOTAL))
 
 
+def billings_bridge(
+    spark: SparkSession, source: Source, *, base: int = 2014, other: int = 2015
+) -> DataFrame:
+    """Explain each starting point's change in billings between two years by its causes.
+
+    ``increase`` is the sum of four parts: routes that are new, routes that were lost and, on the
+    routes of both years, more or fewer rides at the old fare (``volume``) and the rest (``price``).
+    """
+    rides_before, billed_before = F.col(f"rides_{base}"), F.col(f"billings_{base}")
+    new, lost = rides_before == 0, F.col(f"rides_{other}") == 0
+    increase = F.col("billings_increase")
+    volume = F.col("rides_increase") * ratio(billed_before, rides_before)
+
+    def total(routes: Column, part: Column) -> Column:
+        return F.sum(F.when(routes, part).otherwise(0))
+
+    return (
+        route_year_deltas(spark, source, base=base, other=other)
+        .groupBy("source")
+        .agg(
+            F.sum(increase).cast(MONEY_TOTAL).alias("increase"),
+            total(new, increase).cast(MONEY_TOTAL).alias("new_routes"),
+            total(lost, increase).cast(MONEY_TOTAL).alias("lost_routes"),
+            total(~new & ~lost, volume).alias("volume"),
+            total(~new & ~lost, increase - volume).alias("price"),
+        )
+    )
+
+
 def approx_heavy_routes(spark: SparkSession, source: Source, *, one_in: int = 1000) -> DataFrame:
     """Find the routes that carry at least one in ``one_in`` of all requests that have a route.
 

@@ -9,8 +9,8 @@ from hailstone.functions.clock import elapsed, iso_month, month_of, month_series
 from hailstone.functions.values import zero_filled
 from hailstone.operators.periods import fill_grid
 from hailstone.operators.ranking import exact_percentiles
-from hailstone.operators.skew import as_lookup
-from hailstone.plans.rides import REQUESTED, rides
+from hailstone.operators.skew import join_totals
+from hailstone.plans.rides import COMPLETED, REQUESTED, rides
 from hailstone.sources.tables import RideTables, Source, load_tables
 
 WAIT_SHARES = {"median_wait": Fraction(1, 2), "p90_wait": Fraction(9, 10), "max_wait": Fraction(1)}
@@ -56,14 +56,40 @@ def one_way_origins(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = load_tables(spark, source)
     uncertain = tables["request"].where(F.isnull("destination")).select("client_id").distinct()
-    return (
+    origins = (
         _visits(tables)
-        .join(as_lookup(uncertain), "client_id", "left_anti")
         .groupBy("client_id", F.col("name").alias("source"))
         .agg(F.count_if("departs").alias("departures"), F.count_if("arrives").alias("arrivals"))
         .where(F.col("arrivals") == 0)
         .drop("arrivals")
     )
+    return join_totals(origins, uncertain, "client_id", "left_anti")
+
+
+def unmatched_place_names(spark: SparkSession, source: Source) -> DataFrame:
+    """List the names in requests that are no place, and the place that each probably means.
+
+    Their rides are missing from every mileage report. ``candidates`` counts the places that differ
+    from a name only in case and white space, and a sole one is the ``suggestion``.
+    """
+    tables = load_tables(spark, source)
+    spelling = F.lower(F.trim(F.regexp_replace("name", r"\s+", " ")))
+    spellings = (
+        tables["place"]
+        .groupBy(spelling.alias("spelling"))
+        .agg(F.count("*").alias("candidates"), F.min("name").alias("place"))
+    )
+    unmatched = (
+        _visits(tables)
+        .groupBy("name")
+        .agg(F.count("*").alias("requests"))
+        .join(tables["place"], "name", "left_anti")
+        .withColumn("spelling", spelling)
+    )
+    suggestion = F.when(F.col("candidates") == 1, F.col("place")).alias("suggestion")
+    return join_totals(unmatched, spellings, "spelling", "left").select(
+        "name", "requests", *zero_filled("candidates"), suggestion
+    )
 
 
 def _visits(tables: RideTables) -> DataFrame:
@@ -82,6 +108,33 @@ def _visits(tables: RideTables) -> DataFrame:
     )
 
 
+def place_hourly_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Show where and at what hour of the day cars run short, to plan where idle ones should go.
+
+    A ride takes a car from its source in the hour of its pickup and frees one at its destination
+    in the hour of its drop-off. A negative ``surplus`` is met by cars that come empty.
+    """
+    tables = load_tables(spark, source)
+
+    def movement(place: str, time: str, cars: int) -> Column:
+        name, hour = F.col(place).alias("name"), F.hour(time).alias("hour")
+        return F.struct(name, hour, F.lit(cars).alias("cars"))
+
+    ends = F.array(movement("source", "pickup_ts", -1), movement("destination", "dropoff_ts", 1))
+    columns = ["source", "destination", "pickup_ts", "dropoff_ts"]
+    return (
+        rides(tables, *columns, having=[*COMPLETED, "pickup"])
+        .select(F.inline(ends))
+        .groupBy("name", "hour")
+        .agg(
+            F.count_if(F.col("cars") < 0).alias("departures"),
+            F.count_if(F.col("cars") > 0).alias("arrivals"),
+            F.sum("cars").alias("surplus"),
+        )
+        .join(tables["place"].select("name"), "name")
+    )
+
+
 def pickup_wait_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact median, 90th percentile and longest wait for a pickup at each place.
 

@@ -59,16 +59,14 @@ def early_late_ratings(
     """
     tenure = F.col("tenure")
     on_cutoff = (tenure == early_days) & F.col("at_midnight")
-    day_number = F.dense_rank().over(Window.partitionBy("driver_id").orderBy("day"))
     return (
         _ratings_by_tenure(load_tables(spark, source))
-        .withColumn("day_number", day_number)
         .groupBy("driver_id")
         .agg(
             _mean_rating(tenure < early_days).alias("early"),
             _mean_rating((tenure >= early_days) & ~on_cutoff).alias("late"),
             F.bool_or(F.col("rated") & ~on_cutoff).alias("rated"),
-            F.max("day_number").alias("days"),
+            F.count_distinct("day").alias("days"),
         )
         .where(F.col("rated") & (F.col("days") >= min_days))
         .select("driver_id", "early", "late")
@@ -97,6 +95,32 @@ def driver_improvement(
     )
 
 
+def training_effect(spark: SparkSession, source: Source, *, early_days: int = 4) -> DataFrame:
+    """Measure how much more trained drivers improve than untrained ones, and how sure that is.
+
+    A driver's gain is their later mean rating minus their early one. ``effect`` is the difference
+    between the two groups' mean gains; within twice its ``standard_error`` it may well be chance.
+    Drivers choose whether to train, so even a clear effect is not proof of a cause.
+    """
+    tables = load_tables(spark, source)
+    gain = F.col("late") - F.col("early")
+    gains = {
+        "trained": F.when(F.col("trained"), gain),
+        "untrained": F.when(~F.col("trained"), gain),
+    }
+    variance = sum(ratio(F.var_samp(group), F.count(group)) for group in gains.values())
+    return (
+        early_late_ratings(spark, tables, early_days=early_days)
+        .join(tables["driver"], "driver_id")
+        .agg(
+            *[F.count(group).alias(f"{name}_drivers") for name, group in gains.items()],
+            *[F.avg(group).alias(f"{name}_gain") for name, group in gains.items()],
+            (F.avg(gains["trained"]) - F.avg(gains["untrained"])).alias("effect"),
+            F.sqrt(variance).alias("standard_error"),
+        )
+    )
+
+
 def driver_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Follow the mean rating of trained and untrained drivers week by week from their first ride.
 

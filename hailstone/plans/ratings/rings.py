@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.ratings import HIGHEST_RATING
 from hailstone.operators.components import component_roots
-from hailstone.operators.skew import as_lookup
+from hailstone.operators.skew import join_totals
 from hailstone.plans.rides import rides
 from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
@@ -21,7 +21,7 @@ def mutual_rating_rings(spark: SparkSession, source: Source, *, min_rides: int =
     with Scratch(spark) as scratch:
         links = scratch.keep(_links(load_tables(spark, source), min_rides))
         clients = links.groupBy("client_id").agg(F.min("driver_id").alias("node"))
-        edges = links.join(as_lookup(clients), "client_id").select("driver_id", "node")
+        edges = join_totals(links, clients, "client_id").select("driver_id", "node")
         drivers = links.select("driver_id").distinct()
         members = materialize(
             drivers.select(F.lit("driver"), "driver_id", "driver_id")
@@ -32,7 +32,7 @@ def mutual_rating_rings(spark: SparkSession, source: Source, *, min_rides: int =
             "ring-members",
         )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return members.join(as_lookup(sizes), "ring_id").select(*members.columns, "ring_size")
+    return join_totals(members, sizes, "ring_id").select(*members.columns, "ring_size")
 
 
 def _links(tables: RideTables, min_rides: int) -> DataFrame:

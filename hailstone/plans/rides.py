@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.geo import great_circle_miles
 from hailstone.operators.facts import merge_facts
+from hailstone.operators.skew import fits_broadcast
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.tables import RideTables
@@ -172,3 +173,24 @@ def with_miles(requests: DataFrame, tables: RideTables, how: str = "inner") -> D
     """Add the ``miles`` between the two places, null without coordinates."""
     miles = great_circle_miles("source_location", "destination_location")
     return with_locations(requests, tables, how).select(*requests.columns, miles.alias("miles"))
+
+
+def measured_rides(
+    tables: RideTables,
+    *columns: str,
+    having: Collection[str],
+    requested: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`rides`, with the ``miles`` between the two places as in :func:`with_miles`.
+
+    Requests are measured before they meet the other stages, so that one number is shuffled and not
+    two names. If there are too many places to broadcast, the lookups shuffle the requests too, and
+    copies are then removed beforehand.
+    """
+    shuffles_copies = tables.assembled_rides is None and not fits_broadcast(tables["place"])
+
+    def measure(requests: DataFrame) -> DataFrame:
+        return with_miles(requests.distinct() if shuffles_copies else requests, tables, how)
+
+    return rides(tables, *columns, "miles", having=having, requested=requested, prepare=measure)

@@ -9,7 +9,7 @@ from hailstone.functions.clock import elapsed, instant, micros
 from hailstone.functions.values import ratio
 from hailstone.operators.skew import busy_keys
 from hailstone.operators.timeline import Timeline
-from hailstone.plans.rides import REQUESTED, rides, with_miles
+from hailstone.plans.rides import COMPLETED, REQUESTED, measured_rides, rides
 from hailstone.sources.tables import Source, load_tables
 
 
@@ -48,16 +48,8 @@ def implausible_speeds(spark: SparkSession, source: Source, *, max_mph: float =
 
     Either a clock or a place of such a ride is wrong, and it distorts driving time and mileage.
     """
-    tables = load_tables(spark, source)
-    timed = rides(
-        tables,
-        "driver_id",
-        "miles",
-        "pickup_ts",
-        "dropoff_ts",
-        having=["request", "pickup", "dropoff"],
-        prepare=lambda requests: with_miles(requests, tables),
-    )
+    columns = ["driver_id", "pickup_ts", "dropoff_ts"]
+    timed = measured_rides(load_tables(spark, source), *columns, having=[*COMPLETED, "pickup"])
     duration = elapsed("pickup_ts", "dropoff_ts").alias("duration")
     return (
         timed.select("request_id", "driver_id", "miles", duration)

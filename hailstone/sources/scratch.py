@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from typing import Self
 from urllib.parse import urlsplit
 
@@ -35,8 +35,21 @@ def _fallback_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder in shared storage. Those of one application lie together."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/hailstone-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def working_storage(spark: SparkSession) -> AbstractContextManager[None]:
+    """Wrap an application's work, so that its intermediate tables do not outlive it.
+
+    The block makes the application's folder and removes it at the end, so results must be read or
+    stored inside the block. A folder that was there before the block is left alone.
+    """
+    folder = SharedPath(spark, _application_folder(spark))
+    return nullcontext() if folder.exists() else folder.as_temporary_folder()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/hailstone-{spark.sparkContext.applicationId}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

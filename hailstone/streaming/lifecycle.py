@@ -14,6 +14,7 @@ from hailstone.plans.drivers.trips import as_trips
 from hailstone.plans.rides import STAGES, TIMED, furthest_status
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
+from hailstone.streaming.repeats import once_complete
 from hailstone.streaming.runner import run_stream
 
 
@@ -23,7 +24,7 @@ def stream_driver_trips(
     """Append each trip to a table as soon as its dispatch, pickup and drop-off have all arrived."""
     tables = load_tables(spark, source)
     stages = {name: _stage_stream(tables, name) for name in TIMED}
-    trips = as_trips(merge_facts(stages, "request_id", required=TIMED, skip_copies=True))
+    trips = as_trips(once_complete(stages, "request_id"))
 
     def append(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
         table.append(batch, notes=notes)

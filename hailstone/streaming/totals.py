@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import hour_start, month_of
 from hailstone.functions.ratings import on_scale, rating_counts
 from hailstone.jobs.incremental import add_to_totals, tables_for_batch
-from hailstone.operators.facts import merge_facts
 from hailstone.plans.drivers.workload import daily_driving, is_long_day
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
+from hailstone.streaming.repeats import first_deliveries
 from hailstone.streaming.runner import BatchWriter, run_stream
 
 DRIVER_DAY = ["driver_id", "day"]
@@ -35,7 +35,7 @@ def stream_hourly_requests(
         add_to_totals(table, counts, ["hour_start", "source"], notes)
 
     requests = load_tables(spark, source).stream("request").drop("client_id", "destination")
-    return run_stream(_first_rows(requests), add_requests, output, every)
+    return run_stream(first_deliveries(requests), add_requests, output, every)
 
 
 def stream_client_monthly_spend(
@@ -52,7 +52,7 @@ def stream_client_monthly_spend(
         )
         add_to_totals(table, spend, ["client_id", "month"], notes)
 
-    bills = _first_rows(tables.stream("billed").where(F.isnotnull("amount")))
+    bills = first_deliveries(tables.stream("billed").where(F.isnotnull("amount")))
     return run_stream(bills, _with_lookups(tables, "billed", COMPLETED, add_fares), output, every)
 
 
@@ -67,7 +67,7 @@ def stream_ratings_histogram(
         counts = rated.groupBy("driver_id").agg(*rating_counts("driver_rating"))
         add_to_totals(table, counts, ["driver_id"], notes)
 
-    ratings = _first_rows(tables.stream("driverrating").where(on_scale("rating")))
+    ratings = first_deliveries(tables.stream("driverrating").where(on_scale("rating")))
     write = _with_lookups(tables, "driverrating", ["dispatch"], add_ratings)
     return run_stream(ratings, write, output, every)
 
@@ -106,7 +106,7 @@ def stream_overwork_alerts(
             alerts.upsert(verdicts, ["driver_id", "start"], keep="overworked", notes=notes)
 
     write = _with_lookups(tables, "dropoff", ["dispatch", "pickup"], revise_alerts)
-    return run_stream(_first_rows(tables.stream("dropoff")), write, output, every)
+    return run_stream(first_deliveries(tables.stream("dropoff")), write, output, every)
 
 
 def _days_of_affected_runs(
@@ -131,10 +131,6 @@ def _days_of_affected_runs(
     )
 
 
-def _first_rows(stream: DataFrame) -> DataFrame:
-    return merge_facts({"row": stream}, "request_id", skip_copies=True).select(*stream.columns)
-
-
 def _with_lookups(
     tables: RideTables,
     streamed: str,

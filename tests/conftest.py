@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from hailstone import build_session
+from tests.compare import tuples
 from tests.fleet import Fleet, awkward_fleet
 
 
@@ -20,6 +21,13 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "2m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,3 +57,13 @@ def empty(tmp_path_factory) -> str:
 def fleet() -> Fleet:
     """Empty tables for a test to fill."""
     return Fleet()
+
+
+@pytest.fixture
+def run(spark, fleet, tmp_path_factory):
+    """Runs a query over the rows that the test has put into ``fleet`` so far."""
+
+    def run_query(query, **parameters):
+        return tuples(query(spark, fleet.write(tmp_path_factory.mktemp("case")), **parameters))
+
+    return run_query

@@ -4,6 +4,7 @@ import pytest
 
 from hailstone.catalog import QUERIES
 from hailstone.cli import main
+from hailstone.sources import scratch
 from hailstone.sources.stored import StoredTable
 from tests.compare import tuples
 
@@ -33,6 +34,19 @@ def test_a_job_stores_into_the_output_itself(spark, fleet, tmp_path, capsys):
     assert StoredTable(spark, output).read().count() == 3
 
 
+def test_a_run_removes_its_intermediate_tables_only(spark, awkward, tmp_path, monkeypatch):
+    shared, output = tmp_path / "shared", f"{tmp_path}/out"
+    (shared / "another-job").mkdir(parents=True)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
+    main(["run", "frequent_riders", awkward, "--output", output])
+    assert [entry.name for entry in shared.iterdir()] == ["another-job"]
+    assert StoredTable(spark, output).read().count() > 0
+
+    made_earlier = scratch.materialize(spark.range(3), "numbers")
+    main(["run", "dormant_clients", awkward])
+    assert made_earlier.count() == 3
+
+
 @pytest.mark.parametrize(("setting", "message"), [("top=1", "takes k"), ("k=many", "'many'")])
 def test_a_bad_parameter_is_refused(capsys, setting, message):
     with pytest.raises(SystemExit):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from hailstone.functions import clock
 from hailstone.functions.geo import great_circle_miles
 from hailstone.functions.ratings import clip_to_scale
-from hailstone.functions.values import versus_mean
+from hailstone.functions.values import money_sort_keys, versus_mean
 from hailstone.session import session_settings
+from tests.compare import frame, tuples
 from tests.fleet import MINUTE
 
 
@@ -87,3 +89,11 @@ def test_a_value_is_compared_with_the_unrounded_mean(spark):
 def test_clipping_a_rating_keeps_null(spark):
     clipped = [clip_to_scale(F.lit(value).cast("double")) for value in (-1, 2.5, 7, None)]
     assert evaluate(spark, *clipped) == (0, 2.5, 5, None)
+
+
+def test_money_sorts_exactly_even_where_doubles_tie(spark):
+    sizes = [sign * 10**digits for sign in (-1, 1) for digits in (0, 13, 16, 19)]
+    totals = [(size + Decimal(cents) / 100,) for size in sizes for cents in (1, -1, 0)]
+    keys = money_sort_keys("total")
+    in_order = frame(spark, totals, "total decimal(22,2)").withColumns(keys).orderBy(*keys)
+    assert tuples(in_order.select("total")) == sorted(totals)

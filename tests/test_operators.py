@@ -20,7 +20,7 @@ from hailstone.operators.division import with_evidence_for_all
 from hailstone.operators.fixed_point import solve_fixed_point
 from hailstone.operators.profile import profile_columns
 from hailstone.operators.skew import EXPANSION_CHUNK, repeat_rows
-from hailstone.operators.timeline import SLICE_BITS, Timeline
+from hailstone.operators.timeline import MINUTE_BITS, Timeline
 from hailstone.sources.scratch import Scratch
 from tests.compare import frame, tuples
 
@@ -116,6 +116,31 @@ def test_daily_peak_concurrency(spark, rows):
     assert sorted(tuples(found)) == expected
 
 
+@few_examples
+@given(spans())
+def test_time_covered_counts_every_second_once(spark, busy, rows):
+    second, expected = timedelta(seconds=1), []
+    for owner in sorted({row.owner for row in rows if row.end >= row.start}):
+        own = [row for row in rows if row.owner == owner and row.end >= row.start]
+        seconds = {r.start + n * second for r in own for n in range((r.end - r.start) // second)}
+        whole = max(row.end for row in own) - min(row.start for row in own)
+        covered = len(seconds) * second
+        expected.append((owner, micros(covered), micros(whole - covered)))
+    found = intervals.time_covered(span_frame(spark, rows), SPAN, busy)
+    assert sorted(tuples(found.fillna(0).groupBy("owner").sum("covered", "idle"))) == expected
+
+
+@few_examples
+@given(spans())
+def test_daily_peak_load(spark, busy, rows):
+    span, lasting, peaks = timedelta(minutes=2), [r for r in rows if r.end > r.start], Counter()
+    for row in lasting:
+        recent = [r for r in lasting if r.owner == row.owner and row.end - span < r.end <= row.end]
+        peaks |= {(row.owner, row.end.date()): sum(micros(r.end - r.start) for r in recent)}
+    found = intervals.daily_peak_load(span_frame(spark, rows), SPAN, span, busy)
+    assert {(owner, day): load for owner, day, load in tuples(found)} == peaks
+
+
 @few_examples
 @given(
     st.lists(
@@ -124,16 +149,18 @@ def test_daily_peak_concurrency(spark, rows):
     )
 )
 def test_a_sliced_timeline_equals_one_window(spark, busy, shapes):
-    quarter_slice = 2 ** (SLICE_BITS - 2)
+    quarter_slice = 2 ** (MINUTE_BITS - 2)
     rows = sorted((key, at * quarter_slice, n, value) for n, (key, at, value) in enumerate(shapes))
     events = frame(spark, rows, "owner long, position long, id long, value long")
     timeline = Timeline(events, ["owner"], ["position", "id"], busy)
-    sums, previous = [], []
+    sums, maxima, previous = [], [], []
     for index, row in enumerate(rows):
         earlier = [value for key, *_, value in rows[:index] if key == row[0] and value is not None]
         sums.append((*row, sum(earlier)))
+        maxima.append((*row, max(earlier, default=None)))
         previous.append((*row, *[*reversed(earlier), None, None, None][:3]))
     assert sorted(tuples(timeline.with_running_sum("value", "sum"))) == sums
+    assert sorted(tuples(timeline.with_running_max("value", "max"))) == maxima
     assert sorted(tuples(timeline.with_previous("value", "a", "b", "c"))) == previous
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailstone import load_tables
 from hailstone.catalog import SUBJECTS
-from hailstone.operators.skew import BUSY_KEY_SETTING, as_lookup
+from hailstone.operators.skew import BUSY_KEY_SETTING, join_totals
 from hailstone.plans.clients.activity import client_active_months_all
 from hailstone.plans.drivers.earnings import driver_month_totals, top_earning_drivers
 from hailstone.plans.drivers.trips import driver_breaks, driver_trips
@@ -42,7 +42,7 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 @pytest.mark.parametrize("query", BATCH_QUERIES, ids=lambda query: query.__name__)
-def test_no_step_has_a_cross_join_or_runs_python(spark, empty, monkeypatch, query):
+def test_no_step_cross_joins_runs_python_or_deals_by_turns(spark, empty, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments, **options):
@@ -51,7 +51,7 @@ def test_no_step_has_a_cross_join_or_runs_python(spark, empty, monkeypatch, quer
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     plans.append(plan_of(query(spark, empty)))
-    assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", "".join(plans))
+    assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|RoundRobin", "".join(plans))
 
 
 @pytest.mark.parametrize("query", [driver_trips, ride_endpoints])
@@ -115,6 +115,6 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(spark):
     }
     rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS key", "id")
     with session_settings(spark, tiny_limits):
-        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+        joined = join_totals(rows, rows.groupBy("key").count(), "key")
         joined.toArrow()
         assert "skew=true" in plan_of(joined)

@@ -12,22 +12,11 @@ import pytest
 from hailstone.plans.clients import activity, spending
 from hailstone.plans.drivers import earnings, trips, workload
 from hailstone.plans.ratings import clients, drivers
-from tests.compare import tuples
 from tests.fleet import ABSENT, HOUR, MINUTE, Fleet
 
 MILES_PER_DEGREE = 69.093182
 
 
-@pytest.fixture
-def run(spark, fleet, tmp_path_factory):
-    """Runs a query over the rows that the test has put into ``fleet`` so far."""
-
-    def run_query(query, **parameters):
-        return tuples(query(spark, fleet.write(tmp_path_factory.mktemp("case")), **parameters))
-
-    return run_query
-
-
 def add_shifts(fleet: Fleet, days: int, resume: str = "12:40", end: str = "19:00") -> None:
     """One trip from 06:00 to 12:30 and one from ``resume`` to ``end``, for some days in a row."""
     for day in range(1, days + 1):
