@@ -5,6 +5,6 @@ of Parquet tables, an ordered list of such folders, or a :class:`RideTables`.
 """
 
 from hailstone.session import build_session
-from hailstone.sources.tables import RideTables, load_tables
+from hailstone.sources.tables import RideTables, load_tables, tables_in_catalog
 
-__all__ = ["RideTables", "build_session", "load_tables"]
+__all__ = ["RideTables", "build_session", "load_tables", "tables_in_catalog"]

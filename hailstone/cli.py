@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from hailstone.catalog import QUERIES, SUBJECTS, Query
+from hailstone.plans.rides import assembled_at
 from hailstone.session import build_session
 from hailstone.sources.scratch import working_storage
 from hailstone.sources.stored import StoredTable
+from hailstone.sources.tables import RideTables, load_tables, tables_in_catalog
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
@@ -32,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     with working_storage(spark):
-        result = query(spark, arguments.source, **parameters)
+        result = query(spark, _input_tables(spark, arguments), **parameters)
         if arguments.output and "output" not in parameters:
             table = StoredTable(spark, arguments.output)
             table.replace(result)
@@ -48,11 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query, job, stream or model")
     run.add_argument("name", choices=QUERIES, metavar="NAME")
     run.add_argument("source", nargs="+", help="folders of input tables, searched in this order")
+    run.add_argument("--catalog", action="store_true", help="the sources are catalog namespaces")
+    run.add_argument("--assembled", help="folder that keeps the joined rides from run to run")
     run.add_argument("--output", help="folder to store into; without it, a few rows are shown")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     return parser
 
 
+def _input_tables(spark: SparkSession, arguments: argparse.Namespace) -> RideTables:
+    open_tables = tables_in_catalog if arguments.catalog else load_tables
+    tables = open_tables(spark, arguments.source)
+    return assembled_at(tables, arguments.assembled) if arguments.assembled else tables
+
+
 def _options(query: Query) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
     return {p.name: p for p in parameters if p.kind is p.KEYWORD_ONLY and p.name != "output"}

@@ -21,9 +21,8 @@ class Curve(NamedTuple):
 
     def features(self) -> str:
         """SQL for an array of how much of each piece lies below the column's value, from 0 to 1."""
-        covered = _clipped("position - piece", 1)
-        positions = f"array_repeat({self._position()}, {self.pieces})"
-        return f"transform({positions}, (position, piece) -> {covered})"
+        covered = (_clipped(f"{self._position()} - {piece}", 1) for piece in range(self.pieces))
+        return f"array({', '.join(covered)})"
 
     def height(self, rises: Sequence[float]) -> str:
         """SQL for the effect, given how much each piece rises. It looks the piece up in arrays."""

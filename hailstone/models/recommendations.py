@@ -16,10 +16,10 @@ from hailstone.plans.rides import rides
 from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
 
-# Drivers are ranked by their quality in steps of a thousandth of a rating point.
-QUALITY_STEPS = 1000
+# Drivers are ranked by their rounded quality, so that floating-point noise decides no place.
+QUALITY_DIGITS = 6
 
-POOL = ["nearby", "place"]
+POOL = ["place", "nearby"]
 PAIR = ["client_id", "driver_id"]
 
 
@@ -78,10 +78,8 @@ def _opinions(dispatched: DataFrame) -> tuple[float, DataFrame]:
 
 def _ranked_pools(requests: DataFrame, drivers: DataFrame, scratch: Scratch) -> DataFrame:
     """Each driver's ``standing``, from 0, in the whole fleet and at every place they served."""
-    steps = F.round(F.col("quality") * QUALITY_STEPS).cast("long")
-    # A hash settles ties, which also lets a busy pool be sliced between drivers of equal quality.
-    position = F.shiftleft(-steps, 32) + F.hash("driver_id")
-    drivers = drivers.withColumns({"quality": steps / QUALITY_STEPS, "position": position})
+    quality = F.round("quality", QUALITY_DIGITS)
+    drivers = drivers.withColumns({"quality": quality, "position": -quality})
     served = requests.select("place", "driver_id").dropna().distinct()
     pools = scratch.keep(_in_pools(served, drivers.select("driver_id")).join(drivers, "driver_id"))
     counted = pools.withColumn("one", F.lit(1))

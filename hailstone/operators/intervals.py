@@ -1,5 +1,9 @@
-"""Gaps, overlaps, stretches, coverage and concurrency of time intervals."""
+"""Gaps, overlaps, stretches, coverage and concurrency of time intervals.
 
+``busy`` lists the owners whose intervals are too many for one task; see :class:`Timeline`.
+"""
+
+from collections.abc import Collection
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -21,7 +25,7 @@ class IntervalColumns(NamedTuple):
     end: str
 
 
-def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) -> DataFrame:
+def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
     """The time from each interval's end to the owner's next start of another one that day.
 
     Returns id, owner, ``day`` and ``gap``; an interval with no such start has no row. This is a
@@ -37,7 +41,7 @@ def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: DataFram
         (-F.col("start_instant")).alias("own_start"),
         F.when(~F.col("is_end"), -F.col("instant")).alias("start"),
     )
-    timeline = Timeline(events, [columns.owner, "day"], ["position", "is_end"], busy)
+    timeline = Timeline(events, [columns.owner, "day"], ["position", "is_end", columns.id], busy)
     nearest = F.col("nearest")
     match = F.when(nearest == F.col("own_start"), F.col("second_nearest")).otherwise(nearest)
     return (
@@ -47,7 +51,7 @@ def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: DataFram
     )
 
 
-def overlapping_pairs(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) -> DataFrame:
+def overlapping_pairs(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
     """The pairs of one owner's intervals that share time: owner, id, ``other_<id>``, ``overlap``.
 
     The smaller id comes first. With an owner's intervals numbered in order of start, an interval
@@ -74,7 +78,7 @@ def overlapping_pairs(rows: DataFrame, columns: IntervalColumns, busy: DataFrame
     )
 
 
-def _rank_starts(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) -> DataFrame:
+def _rank_starts(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
     """Count the owner's starts before each interval's start (``rank``) and end (``reach``)."""
     events = _endpoints(rows, columns).select(
         columns.owner,
@@ -129,7 +133,7 @@ def merge_into_stretches(rows: DataFrame, columns: IntervalColumns, pause: timed
     )
 
 
-def time_covered(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) -> DataFrame:
+def time_covered(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
     """What each interval adds to the time that its owner's earlier ones cover.
 
     Returns owner, start, the newly ``covered`` time, and the ``idle`` time since all the earlier
@@ -154,7 +158,7 @@ def time_covered(rows: DataFrame, columns: IntervalColumns, busy: DataFrame) ->
 
 
 def daily_peak_load(
-    rows: DataFrame, columns: IntervalColumns, span: timedelta, busy: DataFrame
+    rows: DataFrame, columns: IntervalColumns, span: timedelta, busy: Collection
 ) -> DataFrame:
     """Per owner and ``day``, the greatest ``load`` at the end of any interval on that day.
 
@@ -168,13 +172,14 @@ def daily_peak_load(
         .withColumn("leaves", F.explode(F.lit([False, True])))
         .select(
             columns.owner,
+            columns.id,
             day_of(columns.end).alias("day"),
             (instant(columns.end) + F.when(leaves, micros(span)).otherwise(0)).alias("instant"),
             F.when(leaves, -length).otherwise(length).alias("change"),
         )
     )
     return (
-        Timeline(events, [columns.owner], ["instant", "change"], busy)
+        Timeline(events, [columns.owner], ["instant", "change", columns.id], busy)
         .with_running_sum("change", "before")
         .where(F.col("change") > 0)
         .groupBy(columns.owner, "day")

@@ -11,16 +11,16 @@ BUSY_KEYS_PER_TASK = 4
 EXPANSION_CHUNK = 10_000
 
 
-def busy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more rows than one task should sort, marked for broadcast.
+def busy_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that have more rows than one task should sort.
 
     The list decides only how work is split, never what comes out. Since each of its keys holds a
     fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition.
     """
     least = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    share = rows.agg(F.count("*") / (BUSY_KEYS_PER_TASK * _shuffle_partitions(rows))).scalar()
-    counts = rows.groupBy(key).count()
-    return F.broadcast(counts.where(F.col("count") > F.greatest(share, F.lit(least))).select(key))
+    share = rows.agg(F.count("*") / (BUSY_KEYS_PER_TASK * shuffle_partitions(rows))).scalar()
+    busy = rows.groupBy(key).count().where(F.col("count") > F.greatest(share, F.lit(least)))
+    return [row[key] for row in busy.collect()]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -48,7 +48,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size those tasks by their small input and not by their output.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame:
@@ -73,5 +73,6 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return expand_range(counted, "_first", times, "_copy").drop("_first", "_copy", times)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` gives to a large shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

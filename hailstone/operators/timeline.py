@@ -1,47 +1,44 @@
 """Looking back along each key's events, without sorting a busy key in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailstone.operators.facts import stack
+from hailstone.operators.skew import shuffle_partitions
+from hailstone.sources.scratch import materialize
 
-# 2**26 microseconds are about a minute.
-MINUTE_BITS = 26
+# Gives the columns to add to each event from a window over its key's events in order.
+LookBack = Callable[[WindowSpec], dict[str, Column]]
 
 
 class Timeline:
-    """Events grouped by ``keys`` and put in order by the columns ``order``.
-
-    An ordinary key is one window partition. The keys listed in ``busy`` are cut into ``slices``,
-    by a value that never falls along the order; by default that is the minute of a first order
-    column in microseconds. Each slice is summarized, a window over the summaries works out what
-    precedes each slice, and that goes in front of the slice as seed rows. The result equals that
-    of a single window, but a task sorts only one slice, or one key's few rows per slice. When no
-    key is busy, adaptive execution drops the whole branch that makes the seeds.
+    """Events grouped by ``keys`` and put in order by the columns ``order``, which leave no ties.
+
+    An ordinary key is one window partition. The events whose first key is in ``busy`` are cut into
+    ranges of equal size, one slice per task, however they cluster in time. Each slice is
+    summarized, a window over the summaries works out what precedes each slice, and that goes in
+    front of the slice as seed rows. The result equals that of a single window.
     """
 
     def __init__(
-        self,
-        events: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        busy: DataFrame,
-        slices: Column | None = None,
+        self, events: DataFrame, keys: Sequence[str], order: Sequence[str], busy: Collection
     ):
-        slices = F.shiftright(order[0], MINUTE_BITS) if slices is None else slices
-        self._columns = events.columns
-        self._keys = list(keys)
-        self._order = list(order)
-        marked = events.join(busy.withColumn("_busy", F.lit(True)), busy.columns, "left")
-        self._events = marked.withColumns(
-            {"_slice": F.when(F.col("_busy"), slices), "_seed": F.lit(0)}
-        )
-        self._busy_events = self._events.where(F.col("_busy").isNotNull())
+        self._keys, self._order = list(keys), list(order)
         self._per_key = Window.partitionBy(*keys)
         self._per_slice = Window.partitionBy(*keys, "_slice")
-        self._seeds_first = self._per_slice.orderBy(F.desc("_seed"), *order)
+        self._ordinary, self._sliced = events, None
+        if busy:
+            events = materialize(events, "events")
+            is_busy = F.col(keys[0]).isin(*busy).eqNullSafe(True)
+            ranges = events.where(is_busy).repartitionByRange(
+                shuffle_partitions(events), *keys, *order
+            )
+            self._ordinary = events.where(~is_busy)
+            # Spark draws the ranges from a sample, so they are stored for all readers to agree.
+            numbered = ranges.withColumn("_slice", F.spark_partition_id())
+            self._sliced = materialize(numbered, "slices")
 
     def with_running_sum(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the key's earlier events, zero for the first."""
@@ -56,41 +53,46 @@ class Timeline:
 
         The first of ``names`` gets the nearest, the second the one before that, and so on.
         """
-        latest_first = self._per_slice.orderBy(F.isnull(value), *map(F.desc, self._order))
-        tails = self._busy_events.withColumn("_rank", F.row_number().over(latest_first)).where(
-            F.col("_rank") <= len(names)
-        )
-        in_order = self._per_key.orderBy(*self._order)
-        openings = tails.select(
-            *self._keys,
-            "_slice",
-            (F.lag("_slice").over(in_order) != F.col("_slice")).alias("_opens_slice"),
-            F.array(*_values_before(value, len(names), in_order)).alias("_before"),
-        )
-        seeds = (
-            openings.where("_opens_slice")
-            .select(*self._keys, "_slice", F.posexplode("_before").alias("_seed", value))
-            .withColumn("_seed", F.col("_seed") + 1)
-        )
-        previous = _values_before(value, len(names), self._seeds_first)
-        return self._evaluate(seeds, dict(zip(names, previous, strict=True)))
+
+        def previous(window: WindowSpec) -> dict[str, Column]:
+            return {
+                name: F.expr(f"lag(`{value}`, {back}) IGNORE NULLS").over(window)
+                for back, name in enumerate(names, start=1)
+            }
+
+        def seeds(sliced: DataFrame) -> DataFrame:
+            latest_first = self._per_slice.orderBy(F.isnull(value), *map(F.desc, self._order))
+            in_order = self._per_key.orderBy(*self._order)
+            return (
+                sliced.withColumn("_rank", F.row_number().over(latest_first))
+                .where(F.col("_rank") <= len(names))
+                .withColumns({"_last_slice": F.lag("_slice").over(in_order), **previous(in_order)})
+                .where(F.col("_last_slice") != F.col("_slice"))
+                .select(*self._keys, "_slice", F.posexplode(F.array(*names)).alias("_seed", value))
+            )
+
+        return self._look_back(previous, seeds)
 
     def _with_running(self, combine: Callable[[str], Column], value: str, name: str) -> DataFrame:
         def so_far(window: WindowSpec) -> Column:
             return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        totals = self._busy_events.groupBy(*self._keys, "_slice").agg(combine(value).alias(value))
-        seeds = totals.withColumns(
-            {value: so_far(self._per_key.orderBy("_slice")), "_seed": F.lit(1)}
+        def seeds(sliced: DataFrame) -> DataFrame:
+            totals = sliced.groupBy(*self._keys, "_slice").agg(combine(value).alias(value))
+            carried = so_far(self._per_key.orderBy("_slice"))
+            return totals.withColumns({value: carried, "_seed": F.lit(0)})
+
+        return self._look_back(lambda window: {name: so_far(window)}, seeds)
+
+    def _look_back(self, added: LookBack, seeds: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        ordinary = self._ordinary.withColumns(added(self._per_key.orderBy(*self._order)))
+        if self._sliced is None:
+            return ordinary
+        seeds_first = self._per_slice.orderBy(F.desc_nulls_last("_seed"), *self._order)
+        return ordinary.union(
+            stack([self._sliced, seeds(self._sliced)])
+            .repartitionById(shuffle_partitions(ordinary), "_slice")
+            .withColumns(added(seeds_first))
+            .where(F.isnull("_seed"))
+            .select(*ordinary.columns)
         )
-        return self._evaluate(seeds, {name: so_far(self._seeds_first)})
-
-    def _evaluate(self, seeds: DataFrame, added: dict[str, Column]) -> DataFrame:
-        seeded = stack([self._events, seeds]).withColumns(added)
-        return seeded.where(F.col("_seed") == 0).select(*self._columns, *added)
-
-
-def _values_before(value: str, count: int, window: WindowSpec) -> list[Column]:
-    return [
-        F.expr(f"lag(`{value}`, {back}) IGNORE NULLS").over(window) for back in range(1, count + 1)
-    ]

@@ -13,6 +13,7 @@ from hailstone.functions.values import (
     zero_filled,
 )
 from hailstone.operators.periods import distinct_periods, fill_grid
+from hailstone.operators.skew import busy_keys
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, REQUESTED, rides
@@ -25,9 +26,6 @@ BELOW = "below"
 
 DECILES = 10
 
-# Yearly totals are ranked in bands that are each about one percent wide.
-BANDS_PER_LOG_UNIT = 100
-
 
 def client_period_totals(spark: SparkSession, source: Source, *, year: int = 2014) -> DataFrame:
     """Give each client's spend before ``year`` and their billed rides in it and the next.
@@ -195,7 +193,7 @@ def client_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much of each year's billings comes from each tenth of its paying clients.
 
     Decile 1 spends least. Clients who spent the same share a decile, so its size can deviate from
-    a tenth. The ranking is exact, but no task sorts more than a narrow band of totals.
+    a tenth. The ranking is exact, but a large year is not sorted in one task.
     """
     levels = materialize(
         rides(load_tables(spark, source), "client_id", "requested_at", "amount", having=COMPLETED)
@@ -206,13 +204,12 @@ def client_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("clients"), F.sum("total").alias("spend")),
         "spend-levels",
     )
-    years = F.broadcast(levels.groupBy("year").agg(F.sum("clients").alias("all_clients")))
-    band = F.floor(F.log("total") * BANDS_PER_LOG_UNIT)
+    years = levels.groupBy("year").agg(F.sum("clients").alias("all_clients"))
     decile = F.call_function("div", F.col("below") * DECILES, F.col("all_clients")) + 1
     return (
-        Timeline(levels, ["year"], ["total"], years.select("year"), slices=band)
+        Timeline(levels, ["year"], ["total"], busy_keys(levels, "year"))
         .with_running_sum("clients", "below")
-        .join(years, "year")
+        .join(F.broadcast(years), "year")
         .groupBy("year", decile.cast("int").alias("decile"))
         .agg(
             F.sum("clients").alias("clients"),

@@ -29,7 +29,7 @@ def as_trips(timed: DataFrame) -> DataFrame:
     return timed.select("driver_id", "request_id", "pickup_ts", "dropoff_ts", duration)
 
 
-def busy_drivers(tables: RideTables) -> DataFrame:
+def busy_drivers(tables: RideTables) -> list[int]:
     """The drivers, such as fleet accounts, whose trips are too many to sort in one task."""
     return busy_keys(tables["dispatch"], "driver_id")
 

@@ -5,7 +5,6 @@ each query names the stages that it requires and the columns that it wants, and
 are read.
 """
 
-import copy
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +16,7 @@ from hailstone.operators.facts import merge_facts
 from hailstone.operators.skew import fits_broadcast
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import Scratch
+from hailstone.sources.stored import StoredTable
 from hailstone.sources.tables import RideTables
 
 # The stage tables in the order of a ride's life, and the columns that are renamed in a ride.
@@ -142,10 +142,23 @@ def assembled_once(tables: RideTables) -> Iterator[RideTables]:
     queries then shuffles on ``request_id`` once, not once per query.
     """
     with Scratch(tables.spark) as scratch:
-        facts = {name: stage(tables, name) for name in STAGES}
-        shared = copy.copy(tables)
-        shared.assembled_rides = scratch.keep(_join_stages(facts, having=()))
-        yield shared
+        yield tables.with_assembled_rides(scratch.keep(_all_stages(tables)))
+
+
+def assembled_at(tables: RideTables, path: str) -> RideTables:
+    """Like :func:`assembled_once`, but the copy stays at ``path`` for later runs to use.
+
+    It is built anew only if an input file has changed. Until then no query shuffles on
+    ``request_id`` at all.
+    """
+    stored, notes = StoredTable(tables.spark, path), {"input": tables.fingerprint()}
+    if stored.notes() != notes:
+        stored.replace(_all_stages(tables), notes=notes)
+    return tables.with_assembled_rides(stored.read())
+
+
+def _all_stages(tables: RideTables) -> DataFrame:
+    return _join_stages({name: stage(tables, name) for name in STAGES}, having=())
 
 
 def furthest_status(last_stage: str) -> Column:

@@ -6,11 +6,17 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these settings. Adaptive execution is what splits the hot keys of a join.
+# No result depends on these settings.
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution is what splits the hot keys of a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same plans over and over; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every aggregate and sort of a task claims a page, and by default that is up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

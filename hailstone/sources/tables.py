@@ -1,5 +1,6 @@
 """Finding the input tables along a search path and reading them with their declared schemas."""
 
+import copy
 import os
 import uuid
 from collections.abc import Mapping, Sequence
@@ -62,6 +63,12 @@ class RideTables:
             self._open(name)
         return self
 
+    def with_assembled_rides(self, rides: DataFrame) -> Self:
+        """The same tables, carrying all their stages already joined, for queries to read."""
+        tables = copy.copy(self)
+        tables.assembled_rides = rides
+        return tables
+
     def fingerprint(self) -> str:
         """A value that changes whenever an input file is added, removed or rewritten.
 
@@ -138,6 +145,18 @@ def load_tables(spark: SparkSession, source: Source) -> RideTables:
     return RideTables(spark, [source] if isinstance(source, str | os.PathLike) else source)
 
 
+def tables_in_catalog(spark: SparkSession, namespaces: Sequence[str]) -> RideTables:
+    """Take each of the ten tables from the first of the catalog ``namespaces`` that holds it."""
+
+    def find(name: str) -> DataFrame:
+        for namespace in namespaces:
+            if spark.catalog.tableExists(f"{namespace}.{name}"):
+                return spark.table(f"{namespace}.{name}")
+        raise TableNotFoundError(f"table '{name}' is in none of {list(namespaces)}")
+
+    return RideTables(spark, frames={name: find(name) for name in SCHEMAS})
+
+
 def table_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each table which location of the search path it comes from, and its rows."""
     tables = load_tables(spark, source)

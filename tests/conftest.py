@@ -19,15 +19,13 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Toronto",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.buffer.pageSize": "2m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

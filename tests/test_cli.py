@@ -5,7 +5,9 @@ import pytest
 from hailstone.catalog import QUERIES
 from hailstone.cli import main
 from hailstone.sources import scratch
+from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.stored import StoredTable
+from hailstone.sources.tables import TableNotFoundError
 from tests.compare import tuples
 
 
@@ -34,6 +36,28 @@ def test_a_job_stores_into_the_output_itself(spark, fleet, tmp_path, capsys):
     assert StoredTable(spark, output).read().count() == 3
 
 
+def test_tables_come_from_the_first_namespace_that_holds_them(spark, fleet, empty, tmp_path):
+    fleet.client(7)
+    fleet.ride("2016-01-01", client=7)
+    held = {"fixes": (empty, ["request"]), "raw": (fleet.write(tmp_path / "in"), SCHEMAS)}
+    for namespace, (folder, names) in held.items():
+        spark.sql(f"CREATE NAMESPACE {namespace}")
+        for name in names:
+            spark.catalog.createTable(f"{namespace}.{name}", f"{folder}/{name}.parquet")
+    output = f"{tmp_path}/out"
+    main(["run", "dormant_clients", "fixes", "raw", "--catalog", "--output", output])
+    assert tuples(StoredTable(spark, output).read()) == [(7, "", "unknown", None)]
+    with pytest.raises(TableNotFoundError, match="client"):
+        main(["run", "dormant_clients", "fixes", "--catalog"])
+
+
+def test_a_run_can_keep_the_joined_rides(spark, fleet, tmp_path):
+    fleet.ride()
+    source, assembled = fleet.write(tmp_path / "in"), f"{tmp_path}/rides"
+    main(["run", "service_totals", source, "--assembled", assembled])
+    assert StoredTable(spark, assembled).read().count() == 1
+
+
 def test_a_run_removes_its_intermediate_tables_only(spark, awkward, tmp_path, monkeypatch):
     shared, output = tmp_path / "shared", f"{tmp_path}/out"
     (shared / "another-job").mkdir(parents=True)

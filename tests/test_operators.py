@@ -20,7 +20,7 @@ from hailstone.operators.division import with_evidence_for_all
 from hailstone.operators.fixed_point import solve_fixed_point
 from hailstone.operators.profile import profile_columns
 from hailstone.operators.skew import EXPANSION_CHUNK, repeat_rows
-from hailstone.operators.timeline import MINUTE_BITS, Timeline
+from hailstone.operators.timeline import Timeline
 from hailstone.sources.scratch import Scratch
 from tests.compare import frame, tuples
 
@@ -56,9 +56,9 @@ def span_frame(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def busy(spark):
+def busy():
     """Owner 0 is sliced and owner 1 is not, so that every test covers both paths."""
-    return frame(spark, [(0,)], "owner long")
+    return [0]
 
 
 @few_examples
@@ -149,8 +149,7 @@ def test_daily_peak_load(spark, busy, rows):
     )
 )
 def test_a_sliced_timeline_equals_one_window(spark, busy, shapes):
-    quarter_slice = 2 ** (MINUTE_BITS - 2)
-    rows = sorted((key, at * quarter_slice, n, value) for n, (key, at, value) in enumerate(shapes))
+    rows = sorted((key, at, n, value) for n, (key, at, value) in enumerate(shapes))
     events = frame(spark, rows, "owner long, position long, id long, value long")
     timeline = Timeline(events, ["owner"], ["position", "id"], busy)
     sums, maxima, previous = [], [], []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hailstone import load_tables
 from hailstone.catalog import SUBJECTS
 from hailstone.operators.skew import BUSY_KEY_SETTING, join_totals
+from hailstone.operators.timeline import Timeline
 from hailstone.plans.clients.activity import client_active_months_all
 from hailstone.plans.drivers.earnings import driver_month_totals, top_earning_drivers
 from hailstone.plans.drivers.trips import driver_breaks, driver_trips
@@ -84,6 +85,12 @@ def test_top_levels_are_limited_before_the_shuffle(spark, sample):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_earning_drivers(spark, sample)))
 
 
+def test_a_burst_of_events_at_one_instant_is_spread_over_the_tasks(spark):
+    events = spark.range(5000).selectExpr("1 AS owner", "0 AS instant", "id")
+    timeline = Timeline(events, ["owner"], ["instant", "id"], busy=[1])
+    assert largest_task_share(timeline.with_previous("id", "before")) < 0.2
+
+
 def test_a_busy_drivers_day_is_spread_over_the_tasks(spark, fleet, tmp_path):
     for minute in range(24 * 60):
         fleet.ride(f"2014-05-01 {minute // 60:02}:{minute % 60:02}")
@@ -94,7 +101,7 @@ def test_a_busy_drivers_day_is_spread_over_the_tasks(spark, fleet, tmp_path):
             assert largest_task_share(driver_breaks(spark, source)) < 0.2
 
 
-def test_slicing_drops_out_of_the_plan_when_no_driver_is_busy(spark, awkward):
+def test_one_window_is_enough_when_no_driver_is_busy(spark, awkward):
     breaks = driver_breaks(spark, awkward)
     breaks.collect()
     assert plan_of(breaks).count("- Window ") == 1

@@ -5,7 +5,7 @@ import pytest
 from hailstone import load_tables
 from hailstone.functions.clock import in_year
 from hailstone.plain_sql import with_shared_relations
-from hailstone.plans.rides import assembled_once, rides
+from hailstone.plans.rides import assembled_at, assembled_once, rides
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -42,3 +42,17 @@ def test_required_stages_decide_the_kind_of_join(tables, awkward, column, having
 def test_a_period_cannot_be_asked_of_rides_that_may_lack_a_request(tables):
     with pytest.raises(ValueError, match="request"):
         rides(tables, "amount", having=["billed"], requested=in_year("requested_at", 2014))
+
+
+def test_stored_rides_are_reused_until_the_input_changes(spark, fleet, tmp_path):
+    def requested():
+        tables = assembled_at(load_tables(spark, tmp_path / "in"), f"{tmp_path}/rides")
+        return rides(tables, having=["request"])
+
+    fleet.ride()
+    fleet.write(tmp_path / "in")
+    first = requested()
+    assert requested().inputFiles() == first.inputFiles()
+    fleet.ride()
+    fleet.write(tmp_path / "in")
+    assert (first.count(), requested().count()) == (1, 2)
