@@ -1,5 +1,6 @@
 """Keeping stored totals current batch by batch, at a cost that follows the size of the batch."""
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +15,31 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def tables_for_batch(
-    tables: RideTables, name: str, batch: DataFrame, lookups: Collection[str]
-) -> RideTables:
-    """Tables with ``batch`` as the stage ``name`` and the ``lookups`` cut down around its rides.
+class Batch:
+    """New ``rows`` of one ``stage``, by which other tables are cut down to the rides at hand.
 
     Ride ids tend to rise with time, so the batch's range of ids lets Parquet skip most of a table.
     The ids of a small batch are also broadcast, to keep the other rides of that range out of the
     shuffle. For a large batch those rides drop out when the stages are joined.
     """
-    ids = batch.select("request_id")
-    size, lowest, highest = ids.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
 
-    def cut_down(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col("request_id").between(lowest, highest))
-        if size > MAX_BROADCAST_IDS:
+    def __init__(self, stage: str, rows: DataFrame):
+        self._stage, self._rows = stage, rows
+        extent = rows.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+        self._size, self._lowest, self._highest = extent
+
+    def narrow(self, other: DataFrame) -> DataFrame:
+        """The rows of ``other`` that may belong to a ride of the batch."""
+        in_range = other.where(F.col("request_id").between(self._lowest, self._highest))
+        if self._size > MAX_BROADCAST_IDS:
             return in_range
-        return in_range.join(F.broadcast(ids), "request_id", "left_semi")
+        ids = F.broadcast(self._rows.select("request_id"))
+        return in_range.join(ids, "request_id", "left_semi")
 
-    frames = {other: cut_down(tables[other]) for other in lookups}
-    return RideTables(tables.spark, frames={name: batch, **frames})
+    def with_lookups(self, tables: RideTables, lookups: Collection[str]) -> RideTables:
+        """Tables that hold the batch as its stage, and the ``lookups`` narrowed to it."""
+        frames = {name: self.narrow(tables[name]) for name in lookups}
+        return RideTables(tables.spark, frames={self._stage: self._rows, **frames})
 
 
 def add_to_totals(
@@ -67,27 +73,37 @@ def merge_driver_month_totals(
     """Merge a batch of new drop-offs into stored rides and billings per driver and month.
 
     The ``dropoff`` table of ``source`` is the batch, so its folder goes first on the search path.
-    The name ``batch`` is committed together with the rows. A batch is thus applied wholly or not
-    at all, and one that is delivered again changes nothing. Different batches must not share a
-    ride. Returns the table.
+    The name ``batch`` and a folder of the rides that it added are committed together with the
+    totals. A batch is thus applied wholly or not at all, one that is delivered again is skipped,
+    and a ride that comes again in another batch is not counted twice. Returns the table.
     """
     tables, totals = load_tables(spark, source), StoredTable(spark, output)
-    applied = totals.notes().get("batches", [])
-    if batch not in applied:
-        lookups = ["request", "dispatch", "billed"]
-        additions = _driver_months(tables_for_batch(tables, "dropoff", tables["dropoff"], lookups))
-        notes = {"batches": [*applied, batch]}
-        add_to_totals(totals, additions, ["driver_id", "month"], notes, maxima=["last_dropoff"])
+    applied = totals.notes().get("batches", {})
+    if batch in applied:
+        return totals.read()
+    folder = f"rides-{uuid.uuid4().hex}"
+    added = _uncounted_rides(tables, [f"{output}/{earlier}" for earlier in applied.values()])
+    added.write.parquet(f"{output}/{folder}")
+    additions = _driver_months(spark.read.schema(added.schema).parquet(f"{output}/{folder}"))
+    notes = {"batches": {**applied, batch: folder}}
+    add_to_totals(totals, additions, ["driver_id", "month"], notes, maxima=["last_dropoff"])
     return totals.read()
 
 
-def _driver_months(tables: RideTables) -> DataFrame:
-    return (
-        rides(tables, "driver_id", "requested_at", "dropoff_ts", "amount", having=DRIVEN)
-        .groupBy("driver_id", month_of("requested_at").alias("month"))
-        .agg(
-            F.count("*").alias("rides"),
-            F.zeroifnull(F.sum("amount")).alias("billings"),
-            F.max("dropoff_ts").alias("last_dropoff"),
-        )
+def _uncounted_rides(tables: RideTables, counted: Sequence[str]) -> DataFrame:
+    """The driven rides of the ``dropoff`` table that are in none of the ``counted`` folders."""
+    dropoffs = Batch("dropoff", tables["dropoff"])
+    at_hand = dropoffs.with_lookups(tables, ["request", "dispatch", "billed"])
+    driven = rides(at_hand, "driver_id", "requested_at", "dropoff_ts", "amount", having=DRIVEN)
+    if not counted:
+        return driven
+    earlier = tables.spark.read.schema(driven.schema).parquet(*counted)
+    return driven.join(dropoffs.narrow(earlier), "request_id", "left_anti")
+
+
+def _driver_months(driven: DataFrame) -> DataFrame:
+    return driven.groupBy("driver_id", month_of("requested_at").alias("month")).agg(
+        F.count("*").alias("rides"),
+        F.zeroifnull(F.sum("amount")).alias("billings"),
+        F.max("dropoff_ts").alias("last_dropoff"),
     )

@@ -1,9 +1,10 @@
 """Spark session set-up."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these settings.
@@ -26,8 +27,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``.
+
+    ``settings`` go before those of ``spark-submit``, and those before the recommended ones.
+    """
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # The submitted settings become visible only once Python is connected to the waiting JVM.
+        SparkContext._ensure_initialized()
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("hailstone").config(conf=conf).getOrCreate()

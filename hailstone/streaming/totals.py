@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import hour_start, month_of
 from hailstone.functions.ratings import on_scale, rating_counts
-from hailstone.jobs.incremental import add_to_totals, tables_for_batch
+from hailstone.jobs.incremental import Batch, add_to_totals
 from hailstone.plans.drivers.workload import daily_driving, is_long_day
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import Scratch
@@ -141,6 +141,6 @@ def _with_lookups(
 
     def look_up_and_write(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
         with Scratch(tables.spark) as scratch:
-            write(table, tables_for_batch(tables, streamed, scratch.keep(batch), lookups), notes)
+            write(table, Batch(streamed, scratch.keep(batch)).with_lookups(tables, lookups), notes)
 
     return look_up_and_write

@@ -125,3 +125,13 @@ def test_a_batch_is_merged_once_and_wholly_or_not(spark, fleet, tmp_path, monkey
     assert merge("request_id IN (2, 3)") == expected
     assert merge("request_id IN (1, 4)") == expected
     assert merge("request_id > 99") == expected
+
+
+def test_a_ride_that_comes_again_in_a_later_batch_counts_once(spark, fleet, tmp_path):
+    for batch, amount in [("monday", 10), ("tuesday", 5)]:
+        fleet.ride(amount=amount)
+        every_ride_so_far = fleet.write(tmp_path / batch)
+        totals = merge_driver_month_totals(
+            spark, every_ride_so_far, batch=batch, output=f"{tmp_path}/totals"
+        )
+    assert tuples(totals.select("rides", "billings")) == [(2, 15)]
