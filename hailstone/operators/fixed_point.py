@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.session import session_copy
 from hailstone.sources.scratch import Scratch
 
 MAX_CYCLES = 200
@@ -26,6 +27,9 @@ REQUIRED_PROGRESS = 0.99
 # multiplied n times by M; these are the others.
 _ACTIVE, _SOLUTION, _TOLERANCE = -1, -2, -3
 
+# A short vector fans out to the whole matrix, so its partitions should not be merged into one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 class _Mix(NamedTuple):
     """The shares of a combination, and the length of the residual before and after it."""
@@ -36,25 +40,33 @@ class _Mix(NamedTuple):
 
 
 def solve_fixed_point(
-    nodes: DataFrame, factors: Sequence[DataFrame], scratch: Scratch, max_products: int = 8
+    nodes: DataFrame, factors: Sequence[DataFrame], scratch: Scratch, products: int = 8
 ) -> DataFrame:
     """Return the solution as ``node`` and ``value``. It lies in ``scratch``.
 
     ``nodes`` has the columns ``node``, ``constant`` and ``tolerance``; solving ends when no node's
     residual exceeds its tolerance. Multiplying by ``M`` means passing values along each of the
     ``factors`` in turn, whose columns are ``sender``, ``receiver`` and ``weight``. The powers of
-    ``M`` must tend to zero. A cycle has at most ``max_products`` multiplications.
+    ``M`` must tend to zero. A cycle has ``products`` multiplications.
     """
-    steps = [scratch.keep(_with_pass_through(factor, nodes)) for factor in factors]
-    state = nodes.selectExpr("node", "0D AS value", "constant AS residual", "tolerance")
-    products, best = max_products, math.inf
+    with Scratch(session_copy(nodes.sparkSession, _SMALL_TASKS)) as work:
+        start = work.keep(nodes.selectExpr("*", "0D AS value", "constant AS residual"))
+        steps = [work.keep(_with_pass_through(factor, start)) for factor in factors]
+        return scratch.keep(_iterate(start, steps, products, work))
+
+
+def _iterate(
+    state: DataFrame, steps: Sequence[DataFrame], products: int, scratch: Scratch
+) -> DataFrame:
+    """Run cycles until each node's ``residual`` is within its ``tolerance``."""
+    powers = [f"power_{n}" for n in range(products)]
+    drops = [f"(power_{n} - power_{n + 1})" for n in range(products)]
+    best = math.inf
     for _ in range(MAX_CYCLES):
         vectors = scratch.keep(_residual_powers(state, steps, products))
-        powers = [f"power_{n}" for n in range(products)]
-        drops = [f"(power_{n} - power_{n + 1})" for n in range(products)]
         mix = _least_squares(vectors, drops, "power_0")
-        progresses = mix.after < REQUIRED_PROGRESS * min(best, mix.before)
-        shares = mix.shares if progresses else [1.0] * products
+        best = min(best, mix.before)
+        shares = mix.shares if mix.after < REQUIRED_PROGRESS * best else [1.0] * products
         state = vectors.selectExpr(
             "node",
             f"value + {_combination(shares, powers)} AS value",
@@ -64,11 +76,6 @@ def solve_fixed_point(
         excess = state.selectExpr("max(abs(residual) / tolerance)").first()[0]
         if excess is None or excess <= 1:
             return state.select("node", "value")
-        if progresses:
-            at_this_rate = products * math.log(excess) / math.log(mix.before / mix.after)
-            products, best = min(math.ceil(at_this_rate) + 1, max_products), mix.after
-        else:
-            products = max_products
     raise ArithmeticError(f"no fixed point within the tolerance after {MAX_CYCLES} cycles")
 
 

@@ -42,6 +42,14 @@ def build_session(
     return SparkSession.builder.appName("hailstone").config(conf=conf).getOrCreate()
 
 
+def session_copy(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A copy of ``spark`` with ``defaults`` for unset settings. The original is unchanged."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in defaults.items():
+        copy.conf.set(name, spark.conf.get(name, value))
+    return copy
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and afterwards put back those that it changed."""

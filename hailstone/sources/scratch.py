@@ -65,6 +65,7 @@ class Scratch:
     """Materialized frames that are needed only inside a ``with`` block.
 
     The block gets a new folder of its own, and that folder alone is removed when the block ends.
+    The frames that it hands out belong to the session ``spark``.
     """
 
     def __init__(self, spark: SparkSession):
