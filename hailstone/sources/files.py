@@ -25,6 +25,10 @@ class SharedPath:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -40,10 +44,13 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that a reader sees all of it or none. It must not exist yet."""
         draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
