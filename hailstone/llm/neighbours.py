@@ -1,0 +1,201 @@
+"""Approximate nearest neighbours by cosine, with collision-counting hashing.
+
+The method is from Huang et al., "Query-Aware Locality-Sensitive Hashing" (VLDB 2015). Each hash
+table is the vectors sorted along one random direction. A vector collides with a query if it lies in
+a window centred on the query, and one that collides in enough tables is verified exactly. Widening
+the windows stands in for building tables for a larger radius, which is called virtual rehashing.
+
+The vectors are dealt by id into shards of bounded size, so a group of equal vectors is split like
+any other. Each block of queries visits each shard, and the shards' best are merged. Nothing is
+broadcast or collected.
+
+Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
+non-finite number. An id that is repeated counts once, with the least of its usable vectors. Vectors
+of different lengths are never compared. Ties go to the smaller id, and no rows give no result.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from statistics import NormalDist
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hailstone.llm.support.workers import ship_library
+from hailstone.operators.skew import spread
+from hailstone.sources.scratch import materialize
+
+SHARD_ROWS = 8192
+BLOCK_QUERIES = 2048
+
+# Half a window, in standard deviations of the projected offset of a vector at the search radius.
+# Collision counts tell distances apart best at about this width.
+_HALF_WINDOW = 1.4
+_FIRST_RADIUS = 0.25
+_GROWTH = math.sqrt(2)
+
+
+class CollisionIndex:
+    """Unit vectors, sorted along each of several directions."""
+
+    def __init__(self, vectors: np.ndarray, tables: int, miss_rate: float):
+        self._directions = _directions(vectors.shape[1], tables)
+        projected = self._directions @ vectors.T
+        order = np.argsort(projected, axis=1)
+        self._sorted = np.take_along_axis(projected, order, axis=1)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
+
+        # A vector at the radius stays under the threshold with a probability of ``miss_rate``.
+        chance = math.erf(_HALF_WINDOW / math.sqrt(2))
+        counts = NormalDist(tables * chance, math.sqrt(tables * chance * (1 - chance)))
+        self.threshold = math.floor(counts.inv_cdf(miss_rate))
+
+    def frequent(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """For each unit query, which vectors collide with it more often than the threshold."""
+        centres, reach = self._directions @ queries.T, _HALF_WINDOW * radii
+        starts, stops = self._bisect(centres - reach, "left"), self._bisect(centres + reach, "right")
+        counter = np.min_scalar_type(len(self._sorted))
+        for start, stop in zip(starts, stops):
+            # Places before the window wrap around to large numbers.
+            collides = self._places - start[:, None] < (stop - start)[:, None]
+            yield collides.view(np.uint8).sum(axis=0, dtype=counter) > self.threshold
+
+    def _bisect(self, edges: np.ndarray, side: str) -> np.ndarray:
+        places = [table.searchsorted(edge, side) for table, edge in zip(self._sorted, edges)]
+        return np.array(places, self._places.dtype).T
+
+
+class Vectors:
+    """The ``id`` and ``vector`` columns of one task, in the order of the ids."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("id")
+        values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        # Scaling by a power of two changes no cosine, and keeps the squares in range.
+        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
+        self._values = np.ldexp(values.astype(np.float64), -exponents)
+        self._norms = np.sqrt((self._values**2).sum(axis=1))
+        self.ids = rows["id"].to_numpy()
+        self.units = self._values / self._norms[:, None]
+
+    def best(
+        self, among: np.ndarray, queries: "Vectors", query: int, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact cosines of a query's ``k`` nearest among the marked other rows."""
+        rows = np.flatnonzero(among & (self.ids != queries.ids[query]))
+        products = (self._values[rows] * queries._values[query]).sum(axis=1)
+        cosines = products / (self._norms[rows] * queries._norms[query])
+        nearest = np.argsort(-cosines, kind="stable")[:k]
+        return self.ids[rows[nearest]], cosines[nearest]
+
+
+Search = Callable[[Vectors, Vectors, int], list[tuple[np.ndarray, np.ndarray]]]
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    tables: int = 192,
+    miss_rate: float = 0.05,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """For each query, its ``k`` nearest rows found: ``query_id, rank, vec_id, score``.
+
+    Both frames have a ``vec_id`` and an ``embedding``. A query never finds the row of its own id.
+    ``score`` is the exact cosine. A true neighbour is missed with a probability of about
+    ``miss_rate`` at most; more ``tables`` leave fewer candidates to verify.
+    """
+    search = partial(search_by_collisions, tables=tables, miss_rate=miss_rate)
+    return _search_all(vectors, queries, k, search, shard_rows)
+
+
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
+    """The share of the true neighbours, by brute force, that ``found`` holds; 1 if there is none."""
+    true = _search_all(vectors, queries, k, _search_exhaustively, SHARD_ROWS)
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    share = F.avg(F.coalesce("hit", F.lit(0)))
+    return true.join(hits, ["query_id", "vec_id"], "left").agg(F.coalesce(share, F.lit(1))).first()[0]
+
+
+def search_by_collisions(
+    shard: Vectors, queries: Vectors, k: int, tables: int, miss_rate: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Widen each query's radius until its ``k`` best verified rows lie within it."""
+    index = CollisionIndex(shard.units, tables, miss_rate)
+    radii, found = np.full(len(queries.ids), _FIRST_RADIUS), {}
+    while pending := [query for query in range(len(radii)) if query not in found]:
+        for query, frequent in zip(pending, index.frequent(queries.units[pending], radii[pending])):
+            ids, cosines = shard.best(frequent, queries, query, k)
+            needed = math.sqrt(max(2 - 2 * cosines[-1], 0)) if len(ids) == k else math.inf
+            if needed <= radii[query] or frequent.all():
+                found[query] = ids, cosines
+            radii[query] = min(radii[query] * _GROWTH, needed)
+    return [found[query] for query in range(len(radii))]
+
+
+def _search_exhaustively(
+    shard: Vectors, queries: Vectors, k: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    everything = np.ones(len(shard.ids), bool)
+    return [shard.best(everything, queries, query, k) for query in range(len(queries.ids))]
+
+
+def _search_all(
+    vectors: DataFrame, queries: DataFrame, k: int, search: Search, shard_rows: int
+) -> DataFrame:
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    ship_library(vectors.sparkSession)
+    indexed, asking = materialize(_usable(vectors), "index"), materialize(_usable(queries), "asked")
+    shards = max(1, math.ceil(indexed.count() / shard_rows))
+    blocks = max(1, math.ceil(asking.count() / BLOCK_QUERIES))
+
+    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
+        asked, ids, cosines = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        if len(shard) and len(block):
+            visitors = Vectors(block)
+            ids, cosines = zip(*search(Vectors(shard), visitors, k))
+            asked = [np.repeat(visitors.ids, list(map(len, ids)))]
+        columns = {"query_id": asked, "vec_id": ids, "score": cosines}
+        return pa.table({name: np.concatenate(parts) for name, parts in columns.items()})
+
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+        cell = ["size", "shard", "block"]
+        copies = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(own_count))).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
+        )
+        return spread(copies, *cell).groupBy(*cell)
+
+    found = (
+        dealt(indexed, "shard", shards, "block", blocks)
+        .cogroup(dealt(asking, "block", blocks, "shard", shards))
+        .applyInArrow(visit, "query_id long, vec_id long, score double")
+    )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    return (
+        rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
+        .groupBy(F.col("vec_id").cast("long").alias("id"))
+        .agg(F.min("embedding").alias("vector"))
+        .withColumn("size", F.size("vector"))
+    )
+
+
+def _directions(size: int, count: int) -> np.ndarray:
+    """Random directions on which a unit vector has variance 1.
+
+    They are orthogonal in groups, which makes collision counts steadier than independent ones do.
+    """
+    random, group = np.random.default_rng(0), min(size, count)
+    bases = [np.linalg.qr(random.standard_normal((size, group)))[0].T for _ in range(0, count, group)]
+    return np.vstack(bases)[:count] * math.sqrt(size)

@@ -1,10 +1,39 @@
 """Each operator applied, with its production parameters, to a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.llm import bpe, packing, rules
+from hailstone.llm import bpe, jaccard, lines, packing, passages, privacy, rules
+from hailstone.llm.neighbours import nearest_neighbours
+from hailstone.llm.quality import fit_quality
 from hailstone.llm.support.corpus import read_table
+from hailstone.llm.support.labels import in_fold
+from hailstone.llm.toxicity import fit_toxicity
+
+SURROGATE_KEY_SETTING = "spark.hailstone.surrogateSecret"
+SCORE_THRESHOLD = 0.3
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one it warns and gives a key that is public."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"set {SURROGATE_KEY_SETTING}, or anyone can test a guess at an original")
+    return key or "hailstone"
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the personal data and secrets in every document with surrogates."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return privacy.replace_with_surrogates(docs, surrogate_key(spark))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +67,39 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one has, and name those sources."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.col("removed")
+    n_bytes = F.aggregate(removed, F.lit(0), lambda total, s: total + s["end"] - s["begin"])
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id",
+        "text",
+        F.size(removed).alias("passages_removed"),
+        n_bytes.alias("bytes_removed"),
+        F.sort_array(F.array_distinct(removed["source"])).alias("source_doc_ids"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    model = fit_quality(docs, _training_labels(spark, folder, "quality", held_out))
+    return _predictions(model.score(docs), held_out)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by links of 85% Jaccard similarity over four-word shingles."""
+    return jaccard.similar_components(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    model = fit_toxicity(docs, _training_labels(spark, folder, "toxic", held_out))
+    return _predictions(model.score(docs), held_out)
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and say whether the standard policy keeps it."""
     verdicts = rules.apply_policy(rules.rule_ledger(read_table(spark, folder, "documents")))
@@ -54,3 +116,19 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "reasons",
         "policy",
     )
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete from every document the runs of two or more lines that have occurred before."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.delete_repeated_runs(docs)
+
+
+def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, folder, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
