@@ -70,14 +70,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_features: int = 65_536,
-    min_evidence: float = 25.0,
-    penalty: float = 0.003,
+    min_evidence: float = 15.0,
+    penalty: float = 8.0,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``label`` in ``labels``, where 1 means toxic.
 
     An n-gram becomes a feature if its G statistic against the labels reaches ``min_evidence``,
-    which about one in a million does by chance. Without that test the chance n-grams of a long
-    text would outvote its few telling ones. ``penalty`` is the weight of the L2 penalty.
+    which about one in ten thousand does by chance. Without that test the chance n-grams of a long
+    text would outvote its few telling ones. ``penalty`` weighs the L2 norm against the summed loss.
     """
     with workspace(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled_texts(docs, labels).select("label", "text"))
@@ -99,7 +99,10 @@ def fit_toxicity(
         if not (len(chosen) and clean and toxic):
             return model
         fitted = LogisticRegression(
-            regParam=penalty, standardization=False, tol=1e-4, maxIter=_MAX_ITERATIONS
+            regParam=penalty / (clean + toxic),
+            standardization=False,
+            tol=1e-4,
+            maxIter=_MAX_ITERATIONS,
         ).fit(scratch.keep(_scaled_vectors(examples, model)))
         if fitted.summary.totalIterations >= _MAX_ITERATIONS:
             raise RuntimeError("the regression did not converge; raise the penalty")
