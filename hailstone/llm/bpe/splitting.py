@@ -58,6 +58,8 @@ class WordSplitter:
         cuts = np.zeros(len(data) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         cuts[blanks] = self._opens_chunk[data[blanks + 1]]
+        # The word after a text's last blank belongs to the next text.
+        cuts[texts.offsets[1:] - 1] = False
         cuts[texts.offsets] = True
         return np.flatnonzero(cuts)
 
