@@ -103,7 +103,15 @@ def fare_anomalies(
     Every bill of a completed ride is assessed. Its ``reason`` is ``'too_high'`` or ``'too_low'``
     if it lies more than ``threshold`` spreads from the expected fare, ``'free'`` if it is zero and
     ``'refund'`` if it is negative. The :class:`FareNorms` are stored in ``model_dir``.
+
+    ``severity`` orders the review. It is ``'low'`` for free rides and refunds, which are mostly
+    deliberate, ``'high'`` beyond twice the threshold, and ``'medium'`` in between.
     """
+    severity = (
+        F.when(F.col("amount") <= 0, "low")
+        .when(F.abs("deviation") > 2 * threshold, "high")
+        .otherwise("medium")
+    )
     reason = (
         F.when(F.col("amount") < 0, "refund")
         .when(F.col("amount") == 0, "free")
@@ -115,7 +123,7 @@ def fare_anomalies(
         norms = FareNorms.fit(bills)
         norms.save(spark, model_dir or new_folder(spark, "fare-norms"))
         flagged = norms.assess(bills).withColumn("reason", reason).where(F.isnotnull("reason"))
-        return materialize(flagged, "fare-anomalies")
+        return materialize(flagged.withColumn("severity", severity), "fare-anomalies")
 
 
 def _completed_bills(tables: RideTables) -> DataFrame:

@@ -12,6 +12,10 @@ from hailstone.sources.scratch import Scratch
 # Every offset is held back as if by this many further ratings that are exactly as expected.
 PENALTY = 10.0
 
+# How far any offset may be from the exact one, and the solver's multiplications per cycle.
+TOLERANCE = 1e-6
+PRODUCTS = 8
+
 
 class Offsets(NamedTuple):
     """``client_id`` with ``leniency``, and ``driver_id`` with ``quality``."""
@@ -20,19 +24,7 @@ class Offsets(NamedTuple):
     drivers: DataFrame
 
 
-class Precision(NamedTuple):
-    """How far any offset may be from the exact one, and the solver's multiplications per cycle."""
-
-    tolerance: float
-    products: int
-
-
-EXACT = Precision(tolerance=1e-6, products=8)
-# One short cycle, after which the error is far below the noise in the ratings.
-ROUGH = Precision(tolerance=float("inf"), products=3)
-
-
-def fit_offsets(pairs: DataFrame, scratch: Scratch, precision: Precision) -> Offsets:
+def fit_offsets(pairs: DataFrame, scratch: Scratch) -> Offsets:
     """Fit one offset per client and per driver by ridge regression. They lie in ``scratch``.
 
     ``pairs`` has a row per ``client_id`` and ``driver_id`` with the ``weight`` of their ratings
@@ -60,10 +52,10 @@ def fit_offsets(pairs: DataFrame, scratch: Scratch, precision: Precision) -> Off
     nodes = links.groupBy(F.col("driver_id").alias("node")).agg(
         (F.sum(unexplained) / room).alias("constant"),
         # A residual can be amplified by at most room / PENALTY on its way into the solution.
-        (precision.tolerance * PENALTY / room).alias("tolerance"),
+        (TOLERANCE * PENALTY / room).alias("tolerance"),
     )
     factors = [averaging("driver", "client"), averaging("client", "driver")]
-    solution = solve_fixed_point(nodes, factors, scratch, precision.products)
+    solution = solve_fixed_point(nodes, factors, scratch, PRODUCTS)
     quality = solution.toDF("driver_id", "quality")
     leniency = F.sum(F.col("excess") - F.col("weight") * F.col("quality")) / room
     lenient = links.join(quality, "driver_id").groupBy("client_id").agg(leniency.alias("leniency"))

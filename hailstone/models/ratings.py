@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import before_year
 from hailstone.functions.ratings import clip_to_scale, on_scale
 from hailstone.functions.values import ratio
-from hailstone.models.offsets import EXACT, PENALTY, ROUGH, fit_offsets
+from hailstone.models.offsets import PENALTY, fit_offsets
 from hailstone.operators.facts import stack
 from hailstone.plans.rides import rides
 from hailstone.sources.scratch import Scratch, materialize, new_folder
@@ -24,7 +24,7 @@ def adjusted_driver_ratings(spark: SparkSession, source: Source) -> DataFrame:
     with Scratch(spark) as scratch:
         pairs = scratch.keep(_pair_totals(_rated_rides(load_tables(spark, source))))
         overall = F.lit(pairs.agg(mean_rating).first()[0]).cast("double")
-        offsets = fit_offsets(_with_excess(pairs, overall), scratch, EXACT)
+        offsets = fit_offsets(_with_excess(pairs, overall), scratch)
         adjusted = (
             pairs.groupBy("driver_id")
             .agg(F.sum("weight").alias("ratings"), mean_rating.alias("mean_rating"))
@@ -48,7 +48,7 @@ class RatingModel:
         with Scratch(self._table.spark) as scratch:
             pairs = scratch.keep(_with_training(_pair_totals(ratings), drivers))
             baselines = _fit_baselines(pairs)
-            offsets = fit_offsets(_with_excess(pairs, _baseline(baselines)), scratch, ROUGH)
+            offsets = fit_offsets(_with_excess(pairs, _baseline(baselines)), scratch)
             self._table.replace(stack(offsets), notes=baselines)
 
     def predict(self, pairs: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.ratings import clip_to_scale, on_scale
-from hailstone.models.offsets import ROUGH, fit_offsets
+from hailstone.models.offsets import fit_offsets
 from hailstone.operators.skew import busy_keys, expand_range
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.rides import rides
@@ -33,7 +33,7 @@ def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -
     with Scratch(spark) as scratch:
         requests = scratch.keep(_requests(load_tables(spark, source)))
         baseline, opinions = _opinions(requests.where(F.isnotnull("driver_id")))
-        offsets = fit_offsets(scratch.keep(opinions), scratch, ROUGH)
+        offsets = fit_offsets(scratch.keep(opinions), scratch)
         ranked = _ranked_pools(requests, offsets.drivers, scratch)
         predicted = clip_to_scale(baseline + F.col("quality") + F.zeroifnull("leniency"))
         recommendations = (

@@ -16,8 +16,9 @@ from hailstone.sources.tables import Source, load_tables
 
 MEASURES = ["rides", "spend", "idle_days"]
 
-# K-means stops when no centre moves by more than ``tol`` standard deviations.
-STOPPING_RULE = {"tol": 0.01, "maxIter": 100}
+# K-means stops when no centre moves by more than ``tol`` standard deviations. Reaching
+# ``maxIter`` first is an error.
+STOPPING_RULE = {"tol": 0.01, "maxIter": 1000}
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,8 @@ class SegmentModel:
             points = scratch.keep(clients.groupBy(model._point().alias("point")).count())
             k_means = KMeans(k=segments, weightCol="count", seed=seed, **STOPPING_RULE)
             found = k_means.fit(points.withColumn("features", array_to_vector("point")))
+            if found.summary.numIter >= k_means.getMaxIter():
+                raise ArithmeticError(f"k-means has not settled in {k_means.getMaxIter()} steps")
             centres = sorted(centre.tolist() for centre in found.clusterCenters())
             return replace(model, centres=_use_every_segment(points, centres, segments))
 

@@ -16,12 +16,14 @@ from hailstone.jobs.parallel import for_each
 from hailstone.models.anomalies import FareNorms, fare_anomalies
 from hailstone.models.demand import place_demand_forecast
 from hailstone.models.lapse import LapseModel, client_lapse_risk, client_years
+from hailstone.models.offsets import PENALTY, fit_offsets
 from hailstone.models.quotes import QuoteModel, fare_estimate, trip_time_estimate
 from hailstone.models.ratings import RatingModel, rating_prediction
 from hailstone.models.recommendations import driver_recommendations
-from hailstone.models.segments import MEASURES, SegmentModel, client_segments
+from hailstone.models.segments import MEASURES, STOPPING_RULE, SegmentModel, client_segments
 from hailstone.operators.skew import BUSY_KEY_SETTING
 from hailstone.session import session_settings
+from hailstone.sources.scratch import Scratch
 from tests.compare import frame, select, tuples
 from tests.fleet import ABSENT
 
@@ -275,3 +277,27 @@ def test_a_drivers_ratings_of_clients_stand_in_for_missing_ratings(spark, fleet,
     fleet.ride(client=1, driver=1, source=None)
     recommended = driver_recommendations(spark, fleet.write(tmp_path)).orderBy("rank")
     assert tuples(recommended.select("client_id", "driver_id")) == [(1, 3), (1, 2)]
+
+
+def test_offsets_along_a_chain_equal_the_dense_ridge_solution(spark):
+    size, weight, chance = 30, 100.0, random.Random(1)
+    links = [(client, client + step) for client in range(size - 1) for step in (0, 1)]
+    excess = np.array([weight * chance.uniform(-2, 2) for _ in links])
+    design = np.zeros((len(links), 2 * size))
+    for row, (client, driver) in enumerate(links):
+        design[row, [client, size + driver]] = 1
+    normal = weight * design.T @ design + PENALTY * np.eye(2 * size)
+    exact = np.linalg.solve(normal, design.T @ excess)
+    rows = [(*link, weight, value) for link, value in zip(links, excess)]
+    pairs = frame(spark, rows, "client_id long, driver_id long, weight double, excess double")
+    with Scratch(spark) as scratch:
+        clients, drivers = ([v for _, v in sorted(tuples(f))] for f in fit_offsets(pairs, scratch))
+    np.testing.assert_allclose(clients, exact[: size - 1], atol=1e-6)
+    np.testing.assert_allclose(drivers, exact[size:], atol=1e-6)
+
+
+def test_k_means_does_not_stop_silently_at_its_limit(spark, monkeypatch):
+    monkeypatch.setitem(STOPPING_RULE, "maxIter", 1)
+    clients = frame(spark, [(n, 1, 1) for n in range(1, 20)], "rides int, spend int, idle_days int")
+    with pytest.raises(ArithmeticError):
+        SegmentModel.fit(clients, segments=5, seed=1)
