@@ -17,10 +17,16 @@ def top_levels(rows: DataFrame, value: str, k: int, *periods: str) -> DataFrame:
     return _at_levels(rows, _levels(rows, value, F.desc(value), k, periods), "inner")
 
 
-def extreme_levels(rows: DataFrame, value: str, k: int, *periods: str) -> DataFrame:
-    """The rows at each calendar period's ``k`` greatest or least distinct values, each once."""
-    greatest = _levels(rows, value, F.desc(value), k, periods)
-    least = _levels(rows, value, F.asc(value), k, periods)
+def extreme_levels(
+    rows: DataFrame, value: str, k: int, *periods: str, values: DataFrame | None = None
+) -> DataFrame:
+    """The rows at each calendar period's ``k`` greatest or least distinct values, each once.
+
+    ``values`` may be a cheaper frame with the same periods and values; ``rows`` is then read once.
+    """
+    values = rows if values is None else values
+    greatest = _levels(values, value, F.desc(value), k, periods)
+    least = _levels(values, value, F.asc(value), k, periods)
     return _at_levels(rows, greatest.union(least), "left_semi").select(*rows.columns)
 
 

@@ -1,6 +1,6 @@
 """Tools for keys that hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is busy if it has more rows than the setting says and would fill over a quarter of a task.
@@ -11,16 +11,17 @@ BUSY_KEYS_PER_TASK = 4
 EXPANSION_CHUNK = 10_000
 
 
-def busy_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that have more rows than one task should sort.
+def busy_keys(rows: DataFrame, key: str, *within: Column) -> list:
+    """The values of ``key`` with more rows, ``within`` some period, than one task should sort.
 
     The list decides only how work is split, never what comes out. Since each of its keys holds a
     fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition.
     """
     least = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
     share = rows.agg(F.count("*") / (BUSY_KEYS_PER_TASK * shuffle_partitions(rows))).scalar()
-    busy = rows.groupBy(key).count().where(F.col("count") > F.greatest(share, F.lit(least)))
-    return [row[key] for row in busy.collect()]
+    counts = rows.groupBy(key, *within).count()
+    busy = counts.where(F.col("count") > F.greatest(share, F.lit(least)))
+    return list({row[key] for row in busy.collect()})
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -30,7 +30,6 @@ class Timeline:
         self._per_slice = Window.partitionBy(*keys, "_slice")
         self._ordinary, self._sliced = events, None
         if busy:
-            events = materialize(events, "events")
             is_busy = F.col(keys[0]).isin(*busy).eqNullSafe(True)
             ranges = events.where(is_busy).repartitionByRange(
                 shuffle_partitions(events), *keys, *order

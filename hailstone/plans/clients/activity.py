@@ -6,7 +6,7 @@ rides reaches every join and window as a handful of rows.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import MONTHS_IN_YEAR, month_of, padded, wall_clock
@@ -16,7 +16,7 @@ from hailstone.operators.ranking import extreme_levels
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import materialize
-from hailstone.sources.tables import Source, load_tables
+from hailstone.sources.tables import RideTables, Source, load_tables
 
 
 def client_active_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,28 +63,59 @@ def client_year_rides(spark: SparkSession, source: Source) -> DataFrame:
     request.
     """
     tables = load_tables(spark, source)
-    counts = (
-        rides(tables, "client_id", "requested_at", having=COMPLETED)
-        .groupBy("client_id", F.year("requested_at").alias("year"))
-        .agg(F.count("*").alias("rides"))
-    )
-    years = distinct_periods(tables["dropoff"], F.year("datetime"))
-    grid = fill_grid(tables["client"].select("client_id"), "client_id", years, counts, "year")
-    return grid.select("client_id", padded("year", 4).alias("year"), *zero_filled("rides"))
+    return _client_year_grid(tables, _year_counts(tables))
 
 
 def frequent_riders(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """List the client-years at the ``k`` highest and ``k`` lowest ride counts of all years."""
-    return _extreme_riders(client_year_rides(spark, source), k)
+    return _extreme_riders(load_tables(spark, source), k)
 
 
 def frequent_riders_per_year(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """List each year's clients at that year's ``k`` highest and ``k`` lowest ride counts."""
-    return _extreme_riders(client_year_rides(spark, source), k, "year")
+    return _extreme_riders(load_tables(spark, source), k, "year")
+
+
+def _year_counts(tables: RideTables) -> DataFrame:
+    return (
+        rides(tables, "client_id", "requested_at", having=COMPLETED)
+        .groupBy("client_id", F.year("requested_at").alias("year"))
+        .agg(F.count("*").alias("rides"))
+    )
+
+
+def _years(tables: RideTables) -> Column:
+    return distinct_periods(tables["dropoff"], F.year("datetime"))
+
+
+def _client_year_grid(tables: RideTables, counts: DataFrame) -> DataFrame:
+    clients = tables["client"].select("client_id")
+    grid = fill_grid(clients, "client_id", _years(tables), counts, "year")
+    return grid.select("client_id", padded("year", 4).alias("year"), *zero_filled("rides"))
 
 
-def _extreme_riders(client_years: DataFrame, k: int, *periods: str) -> DataFrame:
-    extremes = extreme_levels(materialize(client_years, "client-years"), "rides", k, *periods)
+def _extreme_riders(tables: RideTables, k: int, *periods: str) -> DataFrame:
+    """Take the levels from the filled cells, and zero for a year with fewer cells than clients.
+
+    A year of ``n`` rides has at most ``sqrt(2 n)`` distinct counts, so they fit one array.
+    """
+    known = _year_counts(tables).join(tables["client"], "client_id", "left_semi")
+    counts = materialize(known, "client-years")
+    filled = counts.groupBy("year").agg(
+        F.count("*").alias("cells"), F.collect_set("rides").alias("values")
+    )
+    found = F.coalesce("values", F.array())
+    with_zero = F.when(F.zeroifnull("cells") < F.col("clients"), F.concat(found, F.lit([0])))
+    values = (
+        tables["client"]
+        .agg(F.count("*").alias("clients"))
+        .withColumn("year", F.explode(_years(tables)))
+        .join(filled, "year", "left")
+        .select(padded("year", 4), F.explode(with_zero.otherwise(found)))
+        .toDF("year", "rides")
+    )
+    grid = _client_year_grid(tables, counts)
+    extremes = extreme_levels(grid, "rides", k, *periods, values=values)
     return extremes.orderBy(F.desc("rides"), "year", "client_id")
 
 

@@ -3,6 +3,7 @@
 A trip counts wholly toward the date of its drop-off. Durations are microseconds.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +13,9 @@ from hailstone.functions.clock import day_of, micros
 from hailstone.functions.values import zero_filled
 from hailstone.operators.days import consecutive_day_windows, day_streaks, value_days_earlier
 from hailstone.operators.intervals import gaps_to_next_start
-from hailstone.operators.skew import repeat_rows
-from hailstone.plans.drivers.trips import TRIP, busy_drivers, driver_trips, is_short_break
+from hailstone.operators.skew import busy_keys, expand_range, repeat_rows
+from hailstone.operators.timeline import Timeline
+from hailstone.plans.drivers.trips import TRIP, driver_trips, is_short_break
 from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
 
@@ -72,28 +74,41 @@ def overworked_drivers(
     day has none. Each row is repeated once per short break that the driver ever took. The result
     therefore grows much faster than the input; :func:`overworked_drivers_summary` does not.
 
-    Equal rows are carried as one row with a count and are only multiplied out at the very end.
+    A run's choices are numbered, and ranges of those numbers are dealt out to all tasks before any
+    row is made. Each digit of a number then picks one day's break. Equal rows are carried as one
+    row with a count and are only multiplied out at the very end.
     """
     windows, breaks = _windows_and_breaks(load_tables(spark, source), days, hours)
     short = breaks.where(is_short_break(break_minutes)).groupBy("driver_id")
-    choices = windows.join(short.agg(F.sum("count").alias("copies")), "driver_id")
-    choices = choices.withColumn("breaks", F.lit(0).cast("long"))
-    for offset in range(days):
-        if offset > 1:
-            choices = _merge_equal_choices(choices)
-        that_day = breaks.withColumn("start", F.date_sub("day", offset))
-        choices = choices.join(that_day, ["driver_id", "start"], "left").select(
+    bases = [F.greatest(F.col("options")[offset], F.lit(1)) for offset in range(days)]
+    zero = F.lit(0).cast("long")
+    runs = (
+        windows.join(short.agg(F.sum("count").alias("copies")), "driver_id")
+        .join(_options_by_day(breaks, days), ["driver_id", "start"], "left")
+        .withColumns({"first": zero, "choices": math.prod(bases)})
+    )
+    choices = expand_range(runs, "first", "choices", "choice").withColumn("breaks", zero)
+    for offset, base in enumerate(bases):
+        picked = {"day": F.date_add("start", offset), "number": F.col("choice") % base}
+        with_break = choices.withColumns(picked).join(breaks, ["driver_id", *picked], "left")
+        choices = with_break.select(
             *windows.columns,
+            "options",
+            F.call_function("div", F.col("choice"), base).alias("choice"),
             (F.col("breaks") + F.col("gap")).alias("breaks"),
             (F.col("copies") * F.coalesce("count", F.lit(1))).alias("copies"),
         )
     return repeat_rows(choices.select(*_window_columns(), "breaks", "copies"), "copies")
 
 
-def _merge_equal_choices(choices: DataFrame) -> DataFrame:
-    """Add up choices with the same sum. After this shuffle, Spark can split a crowded window."""
-    same = choices.groupBy("driver_id", "start", "total", "breaks")
-    return same.agg(F.sum("copies").alias("copies"))
+def _options_by_day(breaks: DataFrame, days: int) -> DataFrame:
+    """As ``options``, how many distinct gaps a driver has on each of ``days`` from ``start``."""
+    counts = [F.count_if(F.col("offset") == offset) for offset in range(days)]
+    return (
+        breaks.withColumn("offset", F.explode(F.lit(list(range(days)))))
+        .groupBy("driver_id", F.date_sub("day", "offset").alias("start"))
+        .agg(F.array(*counts).alias("options"))
+    )
 
 
 def overworked_drivers_summary(
@@ -131,14 +146,20 @@ def _long_windows(daily: DataFrame, days: int, hours: float) -> DataFrame:
 
 
 def _windows_and_breaks(tables: RideTables, days: int, hours: float) -> tuple[DataFrame, DataFrame]:
-    """The runs of long days and, for just the drivers with a run, a ``count`` per day and gap."""
+    """The runs of long days and, for just the drivers with a run, a ``count`` per day and gap.
+
+    Each gap has a ``number`` from 0 within its driver's day.
+    """
     with Scratch(tables.spark) as scratch:
         trips = scratch.keep(driver_trips(tables.spark, tables))
         windows = _long_windows(driving_by_day(trips), days, hours).drop("values")
         windows = materialize(windows, "long-day-windows")
         their_trips = trips.join(windows.select("driver_id"), "driver_id", "left_semi")
-        breaks = gaps_to_next_start(their_trips, TRIP, busy_drivers(tables))
-        return windows, materialize(breaks.groupBy("driver_id", "day", "gap").count(), "breaks")
+        busy = busy_keys(trips, "driver_id", day_of("dropoff_ts"))
+        gaps = gaps_to_next_start(their_trips, TRIP, busy).groupBy("driver_id", "day", "gap")
+        counted = gaps.agg(F.count("*").alias("count"), F.lit(1).alias("one"))
+        by_day = Timeline(counted, ["driver_id", "day"], ["gap"], busy)
+        return windows, materialize(by_day.with_running_sum("one", "number").drop("one"), "breaks")
 
 
 def _window_columns() -> list[Column]:
