@@ -50,6 +50,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def is_bare_date(time: ColumnOrName) -> Column:
+    """Whether the time is exactly midnight, which is how a booking by phone is stamped."""
+    return as_column(time) == day_of(time).cast("timestamp_ntz")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the calendar month."""
     return F.trunc(day_of(time), "month")

@@ -162,28 +162,41 @@ def daily_peak_load(
 ) -> DataFrame:
     """Per owner and ``day``, the greatest ``load`` at the end of any interval on that day.
 
-    The load at a moment is the summed length of the intervals that ended less than ``span`` before.
-    Each interval enters a running sum when it ends and leaves it ``span`` later, so the work does
-    not depend on how many intervals a span holds.
+    The load at a moment is how much of the ``span`` up to it the owner's intervals cover; time that
+    they share counts once. No span holds more than one that stops where an interval ends. It is
+    the difference of two readings of all time covered so far, so the work does not depend on how
+    many intervals a span holds.
     """
-    length, leaves = elapsed(columns.start, columns.end), F.col("leaves")
+    start, end = instant(columns.start), instant(columns.end)
+    sign, now, reached = F.col("_sign"), F.col("_now"), F.col("_reached")
+    moment = F.when(sign == 0, start).when(sign == 1, end).otherwise(end - micros(span))
     events = (
-        rows.where(length > 0)
-        .withColumn("leaves", F.explode(F.lit([False, True])))
+        rows.where(end > start)
+        .withColumn("_sign", F.explode(F.lit([-1, 0, 1])))
         .select(
             columns.owner,
             columns.id,
+            sign,
             day_of(columns.end).alias("day"),
-            (instant(columns.end) + F.when(leaves, micros(span)).otherwise(0)).alias("instant"),
-            F.when(leaves, -length).otherwise(length).alias("change"),
+            moment.alias("_now"),
+            F.when(sign == 0, end).alias("_end"),
         )
     )
+
+    def in_order(frame: DataFrame) -> Timeline:
+        return Timeline(frame, [columns.owner], ["_now", "_sign", columns.id], busy)
+
+    covered_until = F.greatest(now, reached)
+    added = F.greatest("_end", covered_until) - covered_until
+    growth = in_order(events).with_running_max("_end", "_reached").withColumn("_added", added)
+    reading = F.col("_covered") - (covered_until - now)
     return (
-        Timeline(events, [columns.owner], ["instant", "change", columns.id], busy)
-        .with_running_sum("change", "before")
-        .where(F.col("change") > 0)
+        in_order(growth)
+        .with_running_sum("_added", "_covered")
+        .groupBy(columns.owner, "day", columns.id)
+        .agg(F.sum(sign * reading).alias("load"))
         .groupBy(columns.owner, "day")
-        .agg(F.max(F.col("before") + F.col("change")).alias("load"))
+        .agg(F.max("load").alias("load"))
     )
 
 

@@ -40,12 +40,14 @@ def client_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's active clients into new, retained and returned ones, and count the lost.
 
     A client is lost in the first month without a ride after one with a ride. The change in
-    ``active`` from month to month is therefore ``new + returned - lost``.
+    ``active`` from month to month is therefore ``new + returned - lost``. The month of the
+    latest request is not over, so its ``lost`` is null and its other counts are those so far.
     """
+    tables = load_tables(spark, source)
     in_order = Window.partitionBy("client_id").orderBy("month")
     since, until = F.col("since"), F.col("until")
     months = (
-        _client_months(load_tables(spark, source))
+        _client_months(tables)
         .withColumns(
             {
                 "since": months_apart(F.lag("month").over(in_order), "month"),
@@ -63,9 +65,9 @@ def client_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(active & (since > 1)).alias("returned"),
         F.count_if(~active).alias("lost"),
     )
-    # The last row is the month after the data ends, in which nobody is known to be lost.
-    observed = F.lead("month").over(Window.orderBy("month")).isNotNull()
-    return totals.withColumn("observed", observed).where("observed").drop("observed")
+    current = tables["request"].agg(month_of(F.max("datetime"))).scalar()
+    lost = F.when(F.col("month") < current, F.col("lost"))
+    return totals.where(F.col("month") <= current).withColumn("lost", lost)
 
 
 def client_return_curve(spark: SparkSession, source: Source) -> DataFrame:

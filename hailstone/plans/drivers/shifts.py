@@ -16,25 +16,31 @@ from hailstone.sources.tables import Source, load_tables
 def short_rests(
     spark: SparkSession, source: Source, *, shift_gap_hours: float = 4, rest_hours: float = 8
 ) -> DataFrame:
-    """List the shifts that a driver began after less than ``rest_hours`` of rest.
+    """List the shifts that leave a driver less than ``rest_hours`` of rest.
 
-    A shift ends when no trip is under way for more than ``shift_gap_hours``. This catches tired
-    drivers whose work straddles midnight and so never adds up to a long calendar day.
+    A shift ends when no trip is under way for more than ``shift_gap_hours``, and ``rest`` is the
+    pause before it, null for a driver's first. The ``reason`` is ``'short_rest'`` if that pause was
+    too short. Otherwise it is ``'long_shift'``: the shift leaves no room for the rest within 24
+    hours, which is how a night's rest shows that was too short even to end the shift.
     """
-    pause = timedelta(hours=shift_gap_hours)
+    pause, rest = timedelta(hours=shift_gap_hours), timedelta(hours=rest_hours)
     previous_end = F.lag("end_ts").over(Window.partitionBy("driver_id").orderBy("start_ts"))
+    too_long = elapsed("start_ts", "end_ts") > micros(timedelta(days=1) - rest)
+    reason = F.when(F.col("rest") < micros(rest), "short_rest").when(too_long, "long_shift")
     return (
         merge_into_stretches(driver_trips(spark, source), TRIP, pause)
         .select("driver_id", "start_ts", "end_ts", elapsed(previous_end, "start_ts").alias("rest"))
-        .where(F.col("rest") < micros(timedelta(hours=rest_hours)))
+        .withColumn("reason", reason)
+        .dropna(subset="reason")
     )
 
 
 def long_rolling_days(spark: SparkSession, source: Source, *, hours: float = 12) -> DataFrame:
     """List the days on which a driver passed ``hours`` of driving within 24 hours on the clock.
 
-    ``driving`` is the day's worst total, taken at each drop-off over the trips that ended in the 24
-    hours up to it. Trips that do not end after they start are ignored.
+    ``driving`` is the most time with a passenger aboard in the 24 hours up to any of the day's
+    drop-offs. A trip counts only as far as it lies in those hours, and overlapping trips count
+    once. Trips that do not end after they start are ignored.
     """
     tables = load_tables(spark, source)
     trips, busy = driver_trips(spark, tables), busy_drivers(tables)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import day_of, elapsed, micros
+from hailstone.functions.clock import day_of, elapsed, is_bare_date, micros
 from hailstone.functions.ratings import HIGHEST_RATING, RATING_BUCKETS, on_scale, rating_counts
 from hailstone.functions.values import ratio
 from hailstone.plans.rides import DRIVEN, rides
@@ -144,19 +144,27 @@ def driver_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def ratings_by_wait(spark: SparkSession, source: Source) -> DataFrame:
+def ratings_by_wait(spark: SparkSession, source: Source, *, advance_hours: float = 6) -> DataFrame:
     """Show how the rating of a ride depends on the wait for its pickup, in bands of minutes.
 
-    Ratings off the scale and pickups before their request are ignored.
+    Only a ``booking`` that is ``'immediate'`` has a wait. Those by ``'phone'``, which carry a date
+    but no time, and those made ``advance_hours`` or more in ``'advance'`` get one row each, without
+    a band. Ratings off the scale and pickups before their request are ignored.
     """
     columns = ["requested_at", "pickup_ts", "driver_rating"]
     minutes = elapsed("requested_at", "pickup_ts") / micros(timedelta(minutes=1))
     band = F.greatest(*[F.when(F.col("minutes") >= start, start) for start in WAIT_BANDS])
+    booking = (
+        F.when(is_bare_date("requested_at"), "phone")
+        .when(F.col("minutes") >= 60 * advance_hours, "advance")
+        .otherwise("immediate")
+    )
     return (
         rides(load_tables(spark, source), *columns, having=["request", "pickup", "driverrating"])
         .withColumn("minutes", minutes)
         .where(on_scale("driver_rating") & (F.col("minutes") >= 0))
-        .groupBy(band.alias("from_minutes"))
+        .withColumn("booking", booking)
+        .groupBy("booking", F.when(F.col("booking") == "immediate", band).alias("from_minutes"))
         .agg(
             F.count("*").alias("ratings"),
             F.avg("driver_rating").alias("mean_rating"),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import elapsed, instant, micros
+from hailstone.functions.clock import elapsed, instant, is_bare_date, micros
 from hailstone.functions.values import ratio
 from hailstone.operators.skew import busy_keys
 from hailstone.operators.timeline import Timeline
@@ -17,14 +17,16 @@ def double_bookings(spark: SparkSession, source: Source, *, minutes: float = 15)
     """Find requests that repeat the client's previous one for the same route within ``minutes``.
 
     These have ids of their own, unlike repeated rows, so both may have been billed. Each is shown
-    with the earlier request, the microseconds between the two and both amounts.
+    with the earlier request, the microseconds between the two and both amounts. A booking by phone
+    has only a date, so it is timed by its pickup, and without one it is compared with nothing.
     """
     tables = load_tables(spark, source)
     booking = ["client_id", "source", "destination"]
+    time = F.when(is_bare_date("requested_at"), F.col("pickup_ts")).otherwise(F.col("requested_at"))
     requests = (
-        rides(tables, *booking, "requested_at", "amount", having=REQUESTED)
-        .dropna(subset=booking)
-        .withColumn("position", instant("requested_at"))
+        rides(tables, *booking, "requested_at", "pickup_ts", "amount", having=REQUESTED)
+        .withColumn("position", instant(time))
+        .dropna(subset=[*booking, "position"])
         .withColumn("booked", F.struct("request_id", "position", "amount"))
     )
     busy = busy_keys(tables["request"], "client_id")
@@ -47,12 +49,15 @@ def implausible_speeds(spark: SparkSession, source: Source, *, max_mph: float =
     """Find rides that would have covered the straight line between their places too fast.
 
     Either a clock or a place of such a ride is wrong, and it distorts driving time and mileage.
+    A ride that covers a distance in no time is listed with a null ``mph``. One that ends before it
+    starts has no speed, and is left to ``ride_integrity_check``.
     """
     columns = ["driver_id", "pickup_ts", "dropoff_ts"]
     timed = measured_rides(load_tables(spark, source), *columns, having=[*COMPLETED, "pickup"])
     duration = elapsed("pickup_ts", "dropoff_ts").alias("duration")
+    scaled_miles = F.col("miles") * micros(timedelta(hours=1))
     return (
         timed.select("request_id", "driver_id", "miles", duration)
-        .withColumn("mph", ratio(F.col("miles") * micros(timedelta(hours=1)), "duration"))
-        .where(F.col("mph") > max_mph)
+        .withColumn("mph", ratio(scaled_miles, "duration"))
+        .where((F.col("duration") >= 0) & (scaled_miles > float(max_mph) * F.col("duration")))
     )

@@ -1,4 +1,4 @@
 SELECT request_id, driver_id, miles, epoch_us(dropoff_ts) - epoch_us(pickup_ts) AS duration,
-       miles / (duration / 3.6e9) AS mph
+       miles / (nullif(duration, 0) / 3.6e9) AS mph
 FROM completed JOIN distance USING (source, destination)
-WHERE duration > 0 AND mph > 100
+WHERE mph > 100 OR (duration = 0 AND miles > 0)

@@ -7,11 +7,12 @@ from datetime import date
 
 from pytest import approx
 
-from hailstone.plans.clients import retention, spending
+from hailstone.plans.clients import contacts, retention, spending
 from hailstone.plans.drivers import shifts, workload
 from hailstone.plans.places import routes, traffic
 from hailstone.plans.ratings import drivers
-from tests.fleet import HOUR
+from hailstone.plans.service import audits
+from tests.fleet import ABSENT, HOUR, MINUTE, moment
 
 
 def test_a_night_shift_is_long_though_neither_calendar_day_is(fleet, run):
@@ -73,3 +74,91 @@ def test_a_place_is_suggested_only_if_no_other_fits(fleet, run):
         ("nowhere", 1, 0, None),
         ("quay", 1, 2, None),
     ]
+
+
+def test_a_trip_counts_only_as_far_as_it_lies_in_the_24_hours(fleet, run):
+    fleet.ride(pickup="2014-05-01 01:00", dropoff="2014-05-01 12:00")
+    fleet.ride(pickup="2014-05-01 02:00", dropoff="2014-05-01 08:00")
+    fleet.ride(pickup="2014-05-02 09:00", dropoff="2014-05-02 11:00")
+    assert run(shifts.long_rolling_days) == []
+    assert sorted(run(shifts.long_rolling_days, hours=0)) == [
+        (1, date(2014, 5, 1), 11 * HOUR),
+        (1, date(2014, 5, 2), 3 * HOUR),
+    ]
+
+
+def test_a_rest_too_short_to_end_the_shift_is_reported_too(fleet, run):
+    for driver, resumed in [(1, "02:30"), (2, "05:00"), (3, "07:00")]:
+        fleet.ride(driver=driver, pickup="2014-05-01 12:00", dropoff="2014-05-01 23:00")
+        fleet.ride(driver=driver, pickup=f"2014-05-02 {resumed}", dropoff="2014-05-02 13:00")
+    assert sorted(run(shifts.short_rests)) == [
+        (1, moment("2014-05-01 12:00"), moment("2014-05-02 13:00"), None, "long_shift"),
+        (2, moment("2014-05-02 05:00"), moment("2014-05-02 13:00"), 6 * HOUR, "short_rest"),
+    ]
+
+
+def test_a_distance_in_no_time_is_implausible(fleet, run):
+    fleet.place("A", 0.0, 0.0)
+    fleet.place("B", 0.0, 1.0)
+    for arrival in ("12:00", "12:30", "13:00", "11:00"):
+        fleet.ride("2014-05-01 12:00", dropoff=f"2014-05-01 {arrival}")
+    fleet.ride(destination="A")
+    miles = approx(69.093, abs=0.001)
+    assert sorted(run(audits.implausible_speeds)) == [
+        (1, 1, miles, 0, None),
+        (2, 1, miles, 30 * MINUTE, approx(138.186, abs=0.001)),
+    ]
+
+
+def test_nobody_is_lost_in_a_month_that_is_not_over(fleet, run):
+    for client, months in {1: [1, 2], 2: [1, 3], 3: [2]}.items():
+        for month in months:
+            fleet.ride(f"2014-0{month}-06", client=client)
+    assert sorted(run(retention.client_growth_accounting)) == [
+        (date(2014, 1, 1), 2, 2, 0, 0, 0),
+        (date(2014, 2, 1), 2, 1, 1, 0, 1),
+        (date(2014, 3, 1), 1, 0, 0, 1, None),
+    ]
+
+
+def test_phone_and_advance_bookings_are_not_long_waits(fleet, run):
+    fleet.ride("2014-05-03 11:53", pickup="2014-05-03 12:00", gave=5)
+    fleet.ride("2014-05-03 11:55", pickup="2014-05-03 12:00", gave=4)
+    fleet.ride("2014-05-03 10:30", pickup="2014-05-03 12:00", gave=1)
+    fleet.ride("2014-05-03 00:00", pickup="2014-05-03 12:00", gave=4)
+    fleet.ride("2014-05-01 09:00", pickup="2014-05-03 12:00", gave=5)
+    assert sorted(run(drivers.ratings_by_wait)) == [
+        ("advance", None, 1, 5.0, 1.0),
+        ("immediate", 5, 2, 4.5, 0.5),
+        ("immediate", 60, 1, 1.0, 0.0),
+        ("phone", None, 1, 4.0, 0.0),
+    ]
+
+
+def test_phone_bookings_are_double_only_if_their_pickups_are_close(fleet, run):
+    for pickup in ("2014-05-01 08:00", "2014-05-01 18:00", "2014-05-01 18:10", ABSENT):
+        fleet.ride("2014-05-01 00:00", pickup=pickup, amount=7)
+    fleet.ride("2014-05-02 09:00", amount=8)
+    fleet.ride("2014-05-02 09:15")
+    assert sorted(run(audits.double_bookings)) == [
+        (3, 2, 1, "A", "B", 10 * MINUTE, 7, 7),
+        (6, 5, 1, "A", "B", 15 * MINUTE, None, 8),
+    ]
+
+
+def test_the_busiest_account_of_a_mailbox_is_its_main_one(fleet, run):
+    for client, email in enumerate(["a@example.com", " A@Example.com", "b@example.com", "", ""]):
+        fleet.client(client, email)
+    fleet.ride(client=1)
+    assert sorted(run(contacts.shared_email_accounts)) == [
+        ("a@example.com", 0, 0, 2, 1),
+        ("a@example.com", 1, 1, 2, 1),
+    ]
+
+
+def test_a_car_leaves_in_the_hour_of_its_pickup_and_arrives_in_that_of_its_dropoff(fleet, run):
+    fleet.place("A", 0.0, 0.0)
+    for _ in range(2):
+        fleet.ride("2014-05-01 08:50", dropoff="2014-05-01 09:10")
+    fleet.ride("2014-05-02 07:50", dropoff="2014-05-02 08:10", source="B", destination="A")
+    assert run(traffic.place_hourly_balance) == [("A", 8, 2, 1, -1)]

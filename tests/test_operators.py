@@ -135,8 +135,10 @@ def test_time_covered_counts_every_second_once(spark, busy, rows):
 def test_daily_peak_load(spark, busy, rows):
     span, lasting, peaks = timedelta(minutes=2), [r for r in rows if r.end > r.start], Counter()
     for row in lasting:
-        recent = [r for r in lasting if r.owner == row.owner and row.end - span < r.end <= row.end]
-        peaks |= {(row.owner, row.end.date()): sum(micros(r.end - r.start) for r in recent)}
+        own, second = [r for r in lasting if r.owner == row.owner], timedelta(seconds=1)
+        moments = [row.end - span + n * second for n in range(span // second)]
+        covered = sum(any(r.start <= moment < r.end for r in own) for moment in moments)
+        peaks |= {(row.owner, row.end.date()): micros(covered * second)}
     found = intervals.daily_peak_load(span_frame(spark, rows), SPAN, span, busy)
     assert {(owner, day): load for owner, day, load in tuples(found)} == peaks
 
