@@ -1,13 +1,15 @@
-"""Keeping stored totals current batch by batch, at a cost that follows the size of the batch."""
+"""Keeping stored totals current batch by batch, touching only the keys that a batch changes."""
 
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import month_of
-from hailstone.plans.rides import DRIVEN, rides
+from hailstone.operators.facts import stack
+from hailstone.plans.rides import rides
+from hailstone.sources.clustering import clustered
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
 from hailstone.sources.tables import RideTables, Source, load_tables
@@ -52,19 +54,18 @@ def add_to_totals(
     """Add ``additions`` to the stored rows with the same ``key`` and insert the rest.
 
     Columns are summed, except those in ``maxima``. Rows that are not touched are not rewritten.
+    The table is clustered by ``key``, so with the period first a batch reads only its own periods.
     """
-    if not table.exists():
-        table.upsert(additions, key, notes=notes)
-        return
     merges = [
         (F.max if name in maxima else F.sum)(name).cast(data_type).alias(name)
         for name, data_type in additions.dtypes
         if name not in key
     ]
     with Scratch(table.spark) as scratch:
-        additions = scratch.keep(additions)
-        both = additions.unionByName(table.read(only=additions.select(*key)))
-        table.upsert(both.groupBy(*key).agg(*merges), key, notes=notes)
+        rows = scratch.keep(additions)
+        if table.exists():
+            rows = rows.unionByName(table.read(only=rows.select(*key))).groupBy(*key).agg(*merges)
+        table.upsert(clustered(rows.select(*additions.columns), key), key, notes=notes)
 
 
 def merge_driver_month_totals(
@@ -76,34 +77,65 @@ def merge_driver_month_totals(
     The name ``batch`` and a folder of the rides that it added are committed together with the
     totals. A batch is thus applied wholly or not at all, one that is delivered again is skipped,
     and a ride that comes again in another batch is not counted twice. Returns the table.
+
+    A ride whose request, dispatch or bill is missing stays pending. Every later batch looks it up
+    again and adds what has arrived since, so the order of arrival does not affect the totals.
     """
     tables, totals = load_tables(spark, source), StoredTable(spark, output)
-    applied = totals.notes().get("batches", {})
+    before = totals.notes()
+    applied = before.get("batches", {})
     if batch in applied:
         return totals.read()
-    folder = f"rides-{uuid.uuid4().hex}"
-    added = _uncounted_rides(tables, [f"{output}/{earlier}" for earlier in applied.values()])
-    added.write.parquet(f"{output}/{folder}")
-    additions = _driver_months(spark.read.schema(added.schema).parquet(f"{output}/{folder}"))
-    notes = {"batches": {**applied, batch: folder}}
-    add_to_totals(totals, additions, ["driver_id", "month"], notes, maxima=["last_dropoff"])
+    settled = [f"{output}/{folder}" for folder in applied.values()]
+    pending = spark.read.parquet(f"{output}/{before['pending']}") if "pending" in before else None
+    run = uuid.uuid4().hex
+    notes = {"batches": {**applied, batch: f"rides-{run}"}, "pending": f"pending-{run}"}
+    with Scratch(spark) as scratch:
+        known = scratch.keep(_open_rides(tables, _unsettled_dropoffs(tables, settled), pending))
+        is_settled = _is_driven() & F.col("has_billed")
+        counted = {"counted": _is_driven(), "counted_amount": F.when(_is_driven(), F.col("amount"))}
+        known.where(is_settled).select("request_id").write.parquet(f"{output}/rides-{run}")
+        known.where(~is_settled).withColumns(counted).write.parquet(f"{output}/pending-{run}")
+        key = ["month", "driver_id"]
+        add_to_totals(totals, _additions(known), key, notes, maxima=["last_dropoff"])
     return totals.read()
 
 
-def _uncounted_rides(tables: RideTables, counted: Sequence[str]) -> DataFrame:
-    """The driven rides of the ``dropoff`` table that are in none of the ``counted`` folders."""
-    dropoffs = Batch("dropoff", tables["dropoff"])
-    at_hand = dropoffs.with_lookups(tables, ["request", "dispatch", "billed"])
-    driven = rides(at_hand, "driver_id", "requested_at", "dropoff_ts", "amount", having=DRIVEN)
-    if not counted:
-        return driven
-    earlier = tables.spark.read.schema(driven.schema).parquet(*counted)
-    return driven.join(dropoffs.narrow(earlier), "request_id", "left_anti")
-
-
-def _driver_months(driven: DataFrame) -> DataFrame:
-    return driven.groupBy("driver_id", month_of("requested_at").alias("month")).agg(
-        F.count("*").alias("rides"),
-        F.zeroifnull(F.sum("amount")).alias("billings"),
-        F.max("dropoff_ts").alias("last_dropoff"),
+def _unsettled_dropoffs(tables: RideTables, settled: Sequence[str]) -> DataFrame:
+    """The rows of the ``dropoff`` table whose rides are in none of the ``settled`` folders."""
+    dropoffs = tables["dropoff"]
+    if not settled:
+        return dropoffs
+    earlier = tables.spark.read.schema("request_id bigint").parquet(*settled)
+    return dropoffs.join(Batch("dropoff", dropoffs).narrow(earlier), "request_id", "left_anti")
+
+
+def _open_rides(tables: RideTables, dropoffs: DataFrame, pending: DataFrame | None) -> DataFrame:
+    """All that is now known of new and pending rides, and how much of it was ``counted`` before."""
+    waiting = [] if pending is None else [pending]
+    again = [rows.selectExpr("request_id", "dropoff_ts AS datetime") for rows in waiting]
+    batch = Batch("dropoff", stack([dropoffs, *again]))
+    at_hand = batch.with_lookups(tables, ["request", "dispatch", "billed"])
+    facts = ["driver_id", "requested_at", "dropoff_ts", "amount", "has_billed"]
+    nothing = {"counted": F.lit(False), "counted_amount": F.when(F.lit(False), F.col("amount"))}
+    found = rides(at_hand, *facts, having=["dropoff"]).withColumns(nothing)
+    merged = [F.max(name).alias(name) for name in [*facts, *nothing]]
+    return stack([found, *waiting]).groupBy("request_id").agg(*merged)
+
+
+def _is_driven() -> Column:
+    return F.isnotnull("driver_id") & F.isnotnull("requested_at")
+
+
+def _additions(known: DataFrame) -> DataFrame:
+    """What the totals of each driver and month still lack of these rides."""
+    is_new, uncounted = ~F.col("counted"), F.when(F.isnull("counted_amount"), F.col("amount"))
+    return (
+        known.where(_is_driven() & (is_new | uncounted.isNotNull()))
+        .groupBy("driver_id", month_of("requested_at").alias("month"))
+        .agg(
+            F.count_if(is_new).alias("rides"),
+            F.zeroifnull(F.sum(uncounted)).alias("billings"),
+            F.max("dropoff_ts").alias("last_dropoff"),
+        )
     )

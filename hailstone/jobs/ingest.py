@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailstone.jobs.parallel import for_each
 from hailstone.operators.profile import profile_columns
 from hailstone.plans.rides import REQUESTED, furthest_status, rides
+from hailstone.sources.clustering import clustered
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import new_folder
@@ -32,7 +33,8 @@ def ingest_ride_tables(
 
     def ingest(name: str) -> tuple[str, int, int, int]:
         copy = StoredTable(spark, f"{output}/{name}")
-        copy.replace(raw[name].distinct(), verify=partial(_verify_key, name))
+        by_key = clustered(raw[name].distinct(), SCHEMAS[name].names[:1])
+        copy.replace(by_key, verify=partial(_verify_key, name))
         read, written = raw[name].count(), copy.read().count()
         return name, read, written, read - written
 

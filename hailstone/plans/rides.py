@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.geo import great_circle_miles
 from hailstone.operators.facts import merge_facts
 from hailstone.operators.skew import fits_broadcast
+from hailstone.sources.clustering import clustered
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import StoredTable
@@ -153,7 +154,7 @@ def assembled_at(tables: RideTables, path: str) -> RideTables:
     """
     stored, notes = StoredTable(tables.spark, path), {"input": tables.fingerprint()}
     if stored.notes() != notes:
-        stored.replace(_all_stages(tables), notes=notes)
+        stored.replace(clustered(_all_stages(tables), ["request_id"]), notes=notes)
     return tables.with_assembled_rides(stored.read())
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hailstone.sources.clustering import DAY, clustered, with_day, within_bounds
 from hailstone.sources.files import SharedPath
 
 # So many folders of one tier are merged into one of the next. Both the folders that a reader opens
@@ -89,12 +90,13 @@ class StoredTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame.
 
-        ``only`` holds the keys to look up. Other rows are then dropped before any shuffle.
+        ``only`` holds the keys to look up. Other rows are then dropped before any shuffle, and
+        of a table that is clustered by its key only the range of those keys is read.
         """
         record = self._log.latest()
         schema = StructType.fromJson(record["schema"])
         rows = self._read_parts(record["parts"], schema, record["key"], only)
-        return rows.where("_live").drop("_live") if record["key"] else rows
+        return rows.where("_live").drop("_live", DAY) if record["key"] else rows
 
     def replace(
         self,
@@ -127,6 +129,7 @@ class StoredTable:
         ``keep`` names a boolean column that is not stored. A row in which it is not true withdraws
         its key from the table.
         """
+        rows = with_day(rows, key[0])
         if keep:
             self._add(rows.withColumnRenamed(keep, "_live"), key, notes)
         else:
@@ -144,7 +147,8 @@ class StoredTable:
             tier = newest[0]["tier"]
             if tier != newest[-1]["tier"]:
                 break
-            parts = on_top_of(older, self._read_parts(newest, rows.schema, key), tier + 1)
+            merged = self._read_parts(newest, rows.schema, key)
+            parts = on_top_of(older, clustered(merged, key) if key else merged, tier + 1)
         self._commit(parts, rows.schema, key, notes)
 
     def _read_parts(
@@ -161,6 +165,8 @@ class StoredTable:
         )
         rows = reduce(DataFrame.union, numbered)
         if only is not None:
+            dated = with_day(only, key[0]) if DAY in rows.columns else only
+            rows = rows.where(within_bounds(dated))
             wanted = only.toDF(*[f"_wanted_{name}" for name in only.columns])
             matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in only.columns]
             rows = rows.join(wanted, matches, "left_semi")

@@ -21,7 +21,7 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 from hailstone.streaming.repeats import first_deliveries
 from hailstone.streaming.runner import BatchWriter, run_stream
 
-DRIVER_DAY = ["driver_id", "day"]
+DRIVER_DAY = ["day", "driver_id"]
 
 
 def stream_hourly_requests(
@@ -50,7 +50,7 @@ def stream_client_monthly_spend(
             .groupBy("client_id", month_of("requested_at").alias("month"))
             .agg(F.count("*").alias("fares"), F.sum("amount").alias("total"))
         )
-        add_to_totals(table, spend, ["client_id", "month"], notes)
+        add_to_totals(table, spend, ["month", "client_id"], notes)
 
     bills = first_deliveries(tables.stream("billed").where(F.isnotnull("amount")))
     return run_stream(bills, _with_lookups(tables, "billed", COMPLETED, add_fares), output, every)

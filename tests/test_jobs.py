@@ -1,6 +1,7 @@
 """Jobs that store their results: reruns, stops and bad input."""
 
 from datetime import date, datetime
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from hailstone.plans.drivers.earnings import driver_year_over_year
 from hailstone.sources.schemas import SchemaError
 from hailstone.sources.stored import CommitLog, StoredTable
 from tests.compare import assert_same_rows, run_sql, tuples
+from tests.fleet import Fleet
 
 
 def stop(*arguments):
@@ -135,3 +137,24 @@ def test_a_ride_that_comes_again_in_a_later_batch_counts_once(spark, fleet, tmp_
             spark, every_ride_so_far, batch=batch, output=f"{tmp_path}/totals"
         )
     assert tuples(totals.select("rides", "billings")) == [(2, 15)]
+
+
+@pytest.mark.parametrize("cumulative", [True, False], ids=["tables grow", "new rows only"])
+def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch, cumulative):
+    stages = ("request", "dispatch", "dropoff", "billed")
+    orders = {fleet.ride(driver=n, amount=50): way for n, way in enumerate(permutations(stages))}
+
+    def merge(step: int):
+        delivery, window = Fleet(), slice(0 if cumulative else step, step + 1)
+        for name in stages:
+            delivery.rows[name] = [r for r in fleet.rows[name] if name in orders[r[0]][window]]
+        source = delivery.write(tmp_path / str(step))
+        return merge_driver_month_totals(spark, source, batch=str(step), output=f"{tmp_path}/out")
+
+    merge(0)
+    merge(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitLog, "commit", stop)
+        merge(2)
+    merge(2)
+    assert tuples(merge(3).select("rides", "billings")) == [(1, 50)] * len(orders)
