@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hailstone.jobs import incremental, ingest, reports
+from hailstone.jobs.activity import refresh_activity
 from hailstone.models import anomalies, demand, lapse, quotes, ratings, recommendations, segments
 from hailstone.plans.clients import activity, contacts, retention, spending
 from hailstone.plans.drivers import earnings, shifts, trips, workload
-from hailstone.plans.places import flow, routes, traffic
+from hailstone.plans.places import flow, matching, routes, traffic
 from hailstone.plans.ratings import clients, drivers, rings
-from hailstone.plans.service import audits, quality, sketches, volume
+from hailstone.plans.service import audits, published, quality, sketches, volume
 from hailstone.sources import tables
 from hailstone.streaming import lifecycle, totals
 
@@ -89,10 +90,13 @@ SUBJECTS: dict[str, list[Query]] = {
         traffic.place_hourly_balance,
         traffic.pickup_wait_percentiles,
         flow.place_flow_rank,
+        matching.nearest_idle_driver,
+        matching.poolable_rides,
     ],
     "service": [
         volume.service_totals,
         volume.named_view_session,
+        published.publish_ride_views,
         volume.requests_by_calendar,
         volume.ride_funnel_monthly,
         volume.fares_above_average,
@@ -111,6 +115,7 @@ SUBJECTS: dict[str, list[Query]] = {
         ingest.ride_facts_table,
         reports.run_all_reports,
         incremental.merge_driver_month_totals,
+        refresh_activity,
     ],
     "streams": [
         lifecycle.stream_driver_trips,

@@ -3,12 +3,15 @@
 import copy
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import lru_cache, reduce
 from typing import NamedTuple, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hailstone.sources.files import FileVersion, SharedPath
@@ -23,7 +26,7 @@ class TableNotFoundError(FileNotFoundError):
 
 
 class FoundTable(NamedTuple):
-    """The entry of the search path that holds a table, and the table's files or folders."""
+    """The entry of the search path that holds a table, and its files, folders or full name."""
 
     location: str
     paths: list[str]
@@ -69,14 +72,14 @@ class RideTables:
         tables.assembled_rides = rides
         return tables
 
-    def fingerprint(self) -> str:
-        """A value that changes whenever an input file is added, removed or rewritten.
+    def fingerprint(self, names: Iterable[str] = SCHEMAS) -> str:
+        """A value that changes whenever a file of these tables is added, removed or rewritten.
 
         Tables given as frames have no files to go by and count as changed every time.
         """
         if self._has_given_frames:
             return uuid.uuid4().hex
-        paths = [path for name in SCHEMAS for path in self.locate(name).paths]
+        paths = [path for name in names for path in self.locate(name).paths]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         versions = F.xxhash64("path", "length", "modificationTime")
         return str(files.agg(F.bit_xor(versions)).first()[0])
@@ -97,11 +100,14 @@ class RideTables:
             # The file source takes a single file only in the form of a pattern.
             folder, _, file = path.rpartition("/")
             path = f"{folder}/{{{file}}}"
+        return _declared_columns(name, self._stream_reader().schema(SCHEMAS[name]).parquet(path))
+
+    def _stream_reader(self) -> DataStreamReader:
         # By default Spark skips a file that is dated more than a week before the newest one.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _declared_columns(name, reader.parquet(path))
+        return reader
 
     def _content(self, path: str) -> list[str]:
         if not SharedPath(self.spark, path).exists():
@@ -113,8 +119,10 @@ class RideTables:
 
     def _open(self, name: str) -> None:
         if name not in self._frames:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*self.locate(name).paths)
-            self._frames[name] = _declared_columns(name, rows)
+            self._frames[name] = _declared_columns(name, self._read(name))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self.locate(name).paths)
 
     def _check(self, name: str, path: str) -> None:
         table = SharedPath(self.spark, path)
@@ -123,6 +131,38 @@ class RideTables:
             check_schema(name, _file_schema(self.spark, file, path if table.is_folder() else None))
 
 
+class CatalogTables(RideTables):
+    """Input tables whose ``search_path`` lists namespaces of the session's catalog."""
+
+    def locate(self, name: str) -> FoundTable:
+        for namespace in self.search_path:
+            full_name = f"{namespace}.{name}"
+            if self.spark.catalog.tableExists(full_name):
+                self.spark.catalog.refreshTable(full_name)
+                check_schema(name, self.spark.table(full_name).schema)
+                return FoundTable(namespace, [full_name])
+        raise TableNotFoundError(f"table '{name}' is in none of {self.search_path}")
+
+    def stream(self, name: str) -> DataFrame:
+        """Read a table as a stream. Spark refuses, naming it, one whose format cannot stream."""
+        return _declared_columns(name, self._stream_reader().table(*self.locate(name).paths))
+
+    def fingerprint(self, names: Iterable[str] = SCHEMAS) -> str:
+        """A checksum of the tables' file versions, or of the rows of those that have no files."""
+
+        def hashes(name: str) -> DataFrame:
+            rows = self._read(name)
+            with suppress(AnalysisException):
+                file = rows.metadataColumn("_metadata")
+                rows = rows.select(file.file_path, file.file_size, file.file_modification_time)
+            return rows.select(F.xxhash64(F.lit(name), "*").cast("decimal(38, 0)").alias("hash"))
+
+        return str(reduce(DataFrame.union, map(hashes, names)).agg(F.sum("hash")).first()[0])
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.table(*self.locate(name).paths)
+
+
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     declared = SCHEMAS[name].names
     return rows if rows.columns == declared else rows.select(*declared)
@@ -146,15 +186,8 @@ def load_tables(spark: SparkSession, source: Source) -> RideTables:
 
 
 def tables_in_catalog(spark: SparkSession, namespaces: Sequence[str]) -> RideTables:
-    """Take each of the ten tables from the first of the catalog ``namespaces`` that holds it."""
-
-    def find(name: str) -> DataFrame:
-        for namespace in namespaces:
-            if spark.catalog.tableExists(f"{namespace}.{name}"):
-                return spark.table(f"{namespace}.{name}")
-        raise TableNotFoundError(f"table '{name}' is in none of {list(namespaces)}")
-
-    return RideTables(spark, frames={name: find(name) for name in SCHEMAS})
+    """Take each table, on first use, from the first of the catalog ``namespaces`` that holds it."""
+    return CatalogTables(spark, namespaces)
 
 
 def table_inventory(spark: SparkSession, source: Source) -> DataFrame:
