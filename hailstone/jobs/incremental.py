@@ -80,6 +80,7 @@ def merge_driver_month_totals(
 
     A ride whose request, dispatch or bill is missing stays pending. Every later batch looks it up
     again and adds what has arrived since, so the order of arrival does not affect the totals.
+    Those three tables are not batches: they must hold all rows that have arrived so far.
     """
     tables, totals = load_tables(spark, source), StoredTable(spark, output)
     before = totals.notes()

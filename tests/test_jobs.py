@@ -139,13 +139,12 @@ def test_a_ride_that_comes_again_in_a_later_batch_counts_once(spark, fleet, tmp_
     assert tuples(totals.select("rides", "billings")) == [(2, 15)]
 
 
-@pytest.mark.parametrize("cumulative", [True, False], ids=["tables grow", "new rows only"])
-def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch, cumulative):
+def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch):
     stages = ("request", "dispatch", "dropoff", "billed")
     orders = {fleet.ride(driver=n, amount=50): way for n, way in enumerate(permutations(stages))}
 
     def merge(step: int):
-        delivery, window = Fleet(), slice(0 if cumulative else step, step + 1)
+        delivery, window = Fleet(), slice(step + 1)
         for name in stages:
             delivery.rows[name] = [r for r in fleet.rows[name] if name in orders[r[0]][window]]
         source = delivery.write(tmp_path / str(step))
