@@ -15,6 +15,16 @@ KEY = ["doc", "version"]
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Rows of text or tokens are wide, and Spark's buffers for them lie partly outside the heap. These
+# keep the buffers and the working tables small, where the session has no setting of its own.
+_WIDE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.block.size": str(4 << 20),
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder on any file system that Spark can read."""
@@ -64,5 +74,6 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     A step's shuffle files are dropped as soon as its table is written, since nothing is ever
     recomputed from them. Local disks then hold one step at a time.
     """
-    with session_settings(spark, _FREE_SHUFFLES), Scratch(spark) as scratch:
+    settings = {name: spark.conf.get(name, value) for name, value in _WIDE_ROWS.items()}
+    with session_settings(spark, settings | _FREE_SHUFFLES), Scratch(spark) as scratch:
         yield scratch
