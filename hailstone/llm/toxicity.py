@@ -2,8 +2,8 @@
 
 The method is from Wang and Manning, "Baselines and Bigrams" (ACL 2012). A document's feature for an
 n-gram is that n-gram's log-count ratio if the document has it, and zero if not. A logistic
-regression on those features gives the score. Counting and fitting run on Spark over all labelled
-documents; only the model, whose size is a parameter, is held in one place.
+regression on those features gives the score. The n-grams are counted on Spark over all labelled
+documents. The regression is fitted in one place, to a sample whose bounds are parameters.
 
 Every row is scored by itself and in full, so null ids and repeated rows each get their own score. A
 null or empty text scores like one without any telling n-gram. With nothing to learn from, every
@@ -16,14 +16,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hailstone.llm.support.corpus import texts, workspace
-from hailstone.llm.support.labels import labelled_texts
+from hailstone.llm.support.labels import labelled_sample, labelled_texts
+from hailstone.llm.support.logistic import fit_logistic, sigmoid
 from hailstone.llm.support.ragged import Ragged
 from hailstone.llm.support.words import distinct_sorted
 from hailstone.llm.support.workers import map_batches, map_texts, text_slices
@@ -32,7 +30,6 @@ SHORTEST_GRAM, LONGEST_GRAM = 3, 7
 
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -56,8 +53,7 @@ class ToxicityModel:
     def _scores(self, batch: pa.Array) -> np.ndarray:
         features = self.features(batch)
         terms = (self.ratios * self.weights)[features.values]
-        margins = self.intercept + np.bincount(features.owners, terms, len(features))
-        return (1 + np.tanh(margins / 2)) / 2
+        return sigmoid(self.intercept + np.bincount(features.owners, terms, len(features)))
 
     @cached_property
     def _places(self) -> np.ndarray:
@@ -72,12 +68,15 @@ def fit_toxicity(
     max_features: int = 65_536,
     min_evidence: float = 15.0,
     penalty: float = 8.0,
+    max_documents: int = 16_000,
+    max_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``label`` in ``labels``, where 1 means toxic.
 
     An n-gram becomes a feature if its G statistic against the labels reaches ``min_evidence``,
     which about one in ten thousand does by chance. Without that test the chance n-grams of a long
     text would outvote its few telling ones. ``penalty`` weighs the L2 norm against the summed loss.
+    The regression sees a random sample of at most ``max_documents`` whole texts and ``max_bytes``.
     """
     with workspace(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled_texts(docs, labels).select("label", "text"))
@@ -92,21 +91,13 @@ def fit_toxicity(
             .limit(max_features)
             .toArrow()
         )
-        prior = float(np.log((toxic + 1) / (clean + 1)))
-        model = ToxicityModel(
-            chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(len(chosen)), prior
-        )
-        if not (len(chosen) and clean and toxic):
-            return model
-        fitted = LogisticRegression(
-            regParam=penalty / (clean + toxic),
-            standardization=False,
-            tol=1e-4,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(scratch.keep(_scaled_vectors(examples, model)))
-        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-            raise RuntimeError("the regression did not converge; raise the penalty")
-        return replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
+    prior = float(np.log((toxic + 1) / (clean + 1)))
+    model = ToxicityModel(
+        chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(len(chosen)), prior
+    )
+    if not len(chosen):
+        return model
+    return _with_weights(model, labelled_sample(docs, labels, max_documents, max_bytes), penalty)
 
 
 def hashed_grams(text: str) -> np.ndarray:
@@ -157,17 +148,19 @@ def _g_statistic(all_clean: int, all_toxic: int) -> Column:
     return 2 * (knowing - likelihood(F.lit(all_clean), F.lit(all_toxic)))
 
 
-def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for part in text_slices(batches):
-            places = model.features(part["text"])
-            sparse = {
-                "type": np.zeros(len(places), np.int8),
-                "size": np.full(len(places), len(model.grams), np.int32),
-                "indices": places.to_lists(),
-                "values": Ragged(model.ratios[places.values], places.offsets).to_lists(),
-            }
-            yield part["label"], pa.record_batch(sparse).to_struct_array()
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return map_batches(examples, vectors, schema)
+def _with_weights(model: ToxicityModel, sample: DataFrame, penalty: float) -> ToxicityModel:
+    """The model fitted to the sample, or unchanged if that lacks one of the two labels."""
+    place = np.min_scalar_type(len(model.grams) - 1)
+
+    def measure(batch: pa.Array) -> Sequence:
+        found = model.features(batch)
+        return [Ragged(found.values.astype(place), found.offsets).to_binary()]
+
+    rows = map_texts(sample, measure, "features binary").collect()
+    rows.sort(key=lambda row: (row.doc_id, row.version))
+    labels = np.array([row.label for row in rows])
+    if len(set(labels)) < 2:
+        return model
+    features = [np.frombuffer(row.features, place) for row in rows]
+    weights, intercept = fit_logistic(features, labels, model.ratios, penalty)
+    return replace(model, weights=weights, intercept=intercept)

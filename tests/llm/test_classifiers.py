@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hailstone.llm.quality import fit_quality
+from hailstone.llm.support.logistic import fit_logistic, sigmoid
 from hailstone.llm.toxicity import fit_toxicity
 from tests.compare import frame
 from tests.llm.corpus import documents, prose
@@ -26,3 +27,11 @@ def test_evidence_late_in_a_text_decides_held_out_documents(spark, fit, write):
     labels = frame(spark, list(enumerate(map(int, truth[:300]))), "doc_id long, label int")
     held_out = fit(docs, labels).score(docs).where("doc_id >= 300").collect()
     assert np.mean([(row.score >= 0.3) == truth[row.doc_id] for row in held_out]) >= 0.95
+
+
+def test_a_barely_penalized_regression_gives_each_group_its_share_of_labels():
+    rows = [np.array([0])] * 100 + [np.array([], int)] * 200
+    labels = np.array([1] * 80 + [0] * 20 + [1] * 20 + [0] * 180)
+    (weight,), intercept = fit_logistic(rows, labels, np.array([3.0]), penalty=1e-6)
+    shares = sigmoid(np.array([3 * weight + intercept, intercept]))
+    assert shares == pytest.approx([0.8, 0.1], abs=0.002)
