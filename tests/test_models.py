@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import functions as F
 
 from hailstone import RideTables, load_tables
 from hailstone.catalog import QUERIES, SUBJECTS
@@ -121,7 +122,9 @@ def test_planted_fare_anomalies_are_found_and_nothing_else(spark, fleet, tmp_pat
     assert dict(tuples(flagged.select("request_id", "reason"))) == planted
     bills = flagged.select("request_id", "requested_at", "miles", "minutes", "amount")
     again = FareNorms.load(spark, f"{tmp_path}/model").assess(bills)
-    assert sorted(tuples(again)) == sorted(tuples(flagged.drop("reason")))
+    assert sorted(tuples(again)) == sorted(tuples(flagged.drop("reason", "severity")))
+    for row in flagged.collect():
+        assert (row.severity == "low") == (row.reason in ("free", "refund"))
 
 
 def test_lapse_risk_ranks_later_lapses_without_seeing_them(spark, sample, tmp_path):
@@ -301,3 +304,18 @@ def test_k_means_does_not_stop_silently_at_its_limit(spark, monkeypatch):
     clients = frame(spark, [(n, 1, 1) for n in range(1, 20)], "rides int, spend int, idle_days int")
     with pytest.raises(ArithmeticError):
         SegmentModel.fit(clients, segments=5, seed=1)
+
+
+def test_clients_own_lists_foresee_more_good_matches_than_one_list_for_all(spark, sample):
+    statement = """
+        SELECT client_id, driver_id FROM ride WHERE requested AND driver_id IS NOT NULL GROUP BY ALL
+        HAVING min(year(requested_at)) >= 2015 AND avg(driver_rating) BETWEEN 4 AND 5
+    """
+    liked_later = select(statement, sample)
+    past = until_2015(spark, sample)
+    own = driver_recommendations(spark, past).toPandas()
+    nowhere = past["request"].withColumn("source", F.lit(None).cast("string"))
+    common = driver_recommendations(spark, RideTables(spark, [sample], {"request": nowhere}))
+    by_own_list = liked_later.merge(own).client_id.nunique()
+    by_one_list = liked_later.merge(common.toPandas()).client_id.nunique()
+    assert by_own_list > by_one_list
