@@ -38,7 +38,7 @@ _WITNESS_BOUND = -(2**62)
 def similar_components(
     docs: DataFrame, words: int = 5, percent: int = 80, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that it can reach."""
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id it can reach."""
     components = _components(docs, words, percent, block_sets)
     return components.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
@@ -169,7 +169,7 @@ class _Join:
         )
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
-        """Order the items of each set, leaving out those of no other set, which would come first."""
+        """Order the items of each set, without those of no other set, which would come first."""
         held = sets.select("node", F.explode("items").alias("shingle"))
         shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]

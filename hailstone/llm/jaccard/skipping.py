@@ -47,7 +47,7 @@ class SkippingJoin:
         return candidates[self.overlaps(row)[candidates] >= needed]
 
     def candidates(self, row: int) -> np.ndarray:
-        """Which sets share a prefix item with this one early enough in both to reach the overlap."""
+        """Which sets share a prefix item with this one early enough in both to link."""
         size, items = self._sizes[row], self._prefixes[row]
         smallest, largest = -(-size * self._percent // 100), size * 100 // self._percent
         firsts = self._blocks.searchsorted(_joined(items, smallest))

@@ -57,7 +57,8 @@ class CollisionIndex:
     def frequent(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
         """For each unit query, which vectors collide with it more often than the threshold."""
         centres, reach = self._directions @ queries.T, _HALF_WINDOW * radii
-        starts, stops = self._bisect(centres - reach, "left"), self._bisect(centres + reach, "right")
+        starts = self._bisect(centres - reach, "left")
+        stops = self._bisect(centres + reach, "right")
         counter = np.min_scalar_type(len(self._sorted))
         for start, stop in zip(starts, stops):
             # Places before the window wrap around to large numbers.
@@ -115,11 +116,11 @@ def nearest_neighbours(
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
-    """The share of the true neighbours, by brute force, that ``found`` holds; 1 if there is none."""
+    """The share of the brute-force neighbours that ``found`` holds; 1 if there is none."""
     true = _search_all(vectors, queries, k, _search_exhaustively, SHARD_ROWS)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    share = F.avg(F.coalesce("hit", F.lit(0)))
-    return true.join(hits, ["query_id", "vec_id"], "left").agg(F.coalesce(share, F.lit(1))).first()[0]
+    share = F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1))
+    return true.join(hits, ["query_id", "vec_id"], "left").agg(share).first()[0]
 
 
 def search_by_collisions(
@@ -197,5 +198,6 @@ def _directions(size: int, count: int) -> np.ndarray:
     They are orthogonal in groups, which makes collision counts steadier than independent ones do.
     """
     random, group = np.random.default_rng(0), min(size, count)
-    bases = [np.linalg.qr(random.standard_normal((size, group)))[0].T for _ in range(0, count, group)]
+    draws = [random.standard_normal((size, group)) for _ in range(0, count, group)]
+    bases = [np.linalg.qr(draw)[0].T for draw in draws]
     return np.vstack(bases)[:count] * math.sqrt(size)

@@ -45,9 +45,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row with its new ``text`` and the spans that were ``removed`` from the old one.
 
-    A span has its ``begin`` and ``end`` in bytes and, as ``source``, the least id of a document that
-    it repeats. Paragraphs of at least ``paragraph_words`` words link if their shingles of ``words``
-    words have a similarity of ``percent``; a pair at just that collides with probability ``recall``.
+    A span has its ``begin`` and ``end`` in bytes and, as ``source``, the least id of a document
+    that it repeats. Paragraphs of at least ``paragraph_words`` words link if their shingles of
+    ``words`` words have a similarity of ``percent``; a pair at just that collides with probability
+    ``recall``.
     """
     printer = Fingerprinter(words, percent, recall, paragraph_words, inset_words)
     texts = keyed(docs).select(*KEY, whole_text("row.text"))

@@ -49,7 +49,8 @@ class Layout:
         text = np.repeat(np.arange(len(texts)), np.diff(self.paragraph_offsets))
         is_last = stops == self.words.offsets[text + 1]
         self.paragraph_begins = self.begins[firsts]
-        self.paragraph_ends = np.where(is_last, self.n_bytes[text], np.append(self.begins, 0)[stops])
+        next_words = np.append(self.begins, 0)[stops]
+        self.paragraph_ends = np.where(is_last, self.n_bytes[text], next_words)
 
 
 class Fingerprinter:
@@ -87,7 +88,7 @@ class Fingerprinter:
         return layout.words.lengths, layout.n_bytes, self._anchors(layout.words), paragraphs
 
     def details(self, suspects: DataFrame) -> DataFrame:
-        """The shingle ``sets`` of paragraphs ``numbers``, and the ``runs`` around anchor ``places``."""
+        """The shingle ``sets`` of paragraphs ``numbers``, and the ``runs`` around ``places``."""
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for part in text_slices(batches):

@@ -58,7 +58,7 @@ def _each_character(text: Column, change: Callable[[Column, Column], Column]) ->
 
 
 def _scrambled(text: Column, seed: Column, alphabets: tuple[str, ...] = _ALPHABETS) -> Column:
-    """Another character of its alphabet for each letter and digit; a Latin one for other letters."""
+    """Another character of its alphabet for each letter and digit; Latin for other letters."""
 
     def change(character: Column, place: Column) -> Column:
         swaps = [F.when(F.lit(a).contains(character), one_of(a, seed, place)) for a in alphabets]

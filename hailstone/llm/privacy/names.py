@@ -85,10 +85,11 @@ SCRIPTS = (
         ),
         male=Forms(
             "Herr Monsieur Mr Señor Sir Sr",
-            "Ahmed Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David "
-            "Edward François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen "
-            "Kevin Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed Nicolas Omar Pablo Paul "
-            "Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
+            "Ahmed Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel "
+            "David Edward François George Hans Henry Jacques James Javier John José Joseph Juan "
+            "Jürgen Kevin Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed Nicolas Omar "
+            "Pablo Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas "
+            "William Wolfgang",
             "bert dric lando mund nald vin",
             "ford ley man nez rton son tti well",
         ),

@@ -90,7 +90,8 @@ class Linker:
         label = F.coalesce("root", "node").alias("label")
         labelled = crowded.join(roots, "node", "left").select("home", "node", "room", label)
         sizes = labelled.groupBy("home", "label").count()
-        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+        main = F.max(F.struct("count", "label"))["label"].alias("main")
+        largest = sizes.groupBy("home").agg(main)
         sided = join_totals(labelled, largest, "home").withColumn("open", F.expr("label != main"))
         sided = self.scratch.keep(sided)
         if sided.where("open").isEmpty():
@@ -99,12 +100,13 @@ class Linker:
         return component_roots(roots.union(more), self.scratch)
 
     def pairs(self, members: DataFrame) -> DataFrame:
-        """Every link once, as ``one`` node and a greater ``other``. This is quadratic in a group."""
+        """Every link once, as ``one`` node and a greater ``other``; quadratic in a group."""
         sided = self._with_room(members).withColumns({"label": F.col("node"), "open": F.lit(True)})
         return self._compare(self._block_pairs(self.scratch.keep(sided)), _all_links).distinct()
 
     def _with_room(self, members: DataFrame) -> DataFrame:
-        room = F.least(1 + F.floor(F.col("size") / _ITEMS_PER_SET), F.lit(self.block_sets // 8 or 1))
+        most = F.lit(self.block_sets // 8 or 1)
+        room = F.least(1 + F.floor(F.col("size") / _ITEMS_PER_SET), most)
         return members.join(self.sets.select("node", room.alias("room")), "node")
 
     def _blocks(self, among: Column) -> Column:
@@ -117,7 +119,8 @@ class Linker:
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which each block of ``open`` members meets every block of its home."""
         counts = members.groupBy("home").agg(
-            self._blocks(F.col("open")).alias("opened"), self._blocks(~F.col("open")).alias("closed")
+            self._blocks(F.col("open")).alias("opened"),
+            self._blocks(~F.col("open")).alias("closed"),
         )
         is_open, opened = F.col("open"), F.col("opened")
         own = F.when(is_open, self._block(2, "opened")).otherwise(opened + self._block(2, "closed"))
