@@ -40,8 +40,11 @@ class SharedPath:
         return self._first_data_file(self._files.getFileStatus(self._path))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
