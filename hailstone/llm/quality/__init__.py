@@ -10,16 +10,18 @@ their own score. A null or blank text is one empty passage. With no labels every
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hailstone.llm.quality.attention import GatedAttention
 from hailstone.llm.quality.passages import FEATURES, passage_features
 from hailstone.llm.support.corpus import texts
 from hailstone.llm.support.labels import labelled_sample
 from hailstone.llm.support.ragged import Ragged
+from hailstone.llm.support.weights import load_weights, save_weights
 from hailstone.llm.support.workers import map_texts
 
 
@@ -42,6 +44,16 @@ class QualityModel:
 
         return map_texts(texts(docs), work, "score double, attention array<float>")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, so that later documents are scored alike."""
+        save_weights(spark, path, self.network.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        network = GatedAttention(FEATURES)
+        network.weights = load_weights(spark, path)
+        return cls(network)
+
 
 def fit_quality(
     docs: DataFrame,

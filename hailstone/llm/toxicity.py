@@ -11,18 +11,20 @@ score is the smoothed share of toxic labels, which is one half if there are no l
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.llm.support.corpus import texts, workspace
 from hailstone.llm.support.labels import labelled_sample, labelled_texts
 from hailstone.llm.support.logistic import fit_logistic, sigmoid
 from hailstone.llm.support.ragged import Ragged
+from hailstone.llm.support.weights import load_weights, save_weights
 from hailstone.llm.support.words import distinct_sorted
 from hailstone.llm.support.workers import map_batches, map_texts, text_slices
 
@@ -45,6 +47,15 @@ class ToxicityModel:
         """The ``doc_id`` of each row and a ``score`` from 0 to 1, higher for toxic text."""
         return map_texts(texts(docs), lambda batch: [self._scores(batch)], "score double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, so that later documents are scored alike."""
+        save_weights(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        stored = load_weights(spark, path)
+        return cls(**stored | {"intercept": float(stored["intercept"])})
+
     def features(self, batch: pa.Array) -> Ragged:
         """For each text, the places in ``grams`` of those that it holds, in ascending order."""
         found = (self._places.take(hashed_grams(text)) for text in batch.to_pylist())

@@ -21,13 +21,18 @@ def clean_if(label: bool, seed: int) -> str:
 
 
 @pytest.mark.parametrize("fit, write", [(fit_toxicity, insulting_if), (fit_quality, clean_if)])
-def test_evidence_late_in_a_text_decides_held_out_documents(spark, fit, write):
+def test_evidence_late_in_a_text_decides_held_out_documents(spark, tmp_path, fit, write):
     truth = [doc_id % 3 == 0 for doc_id in range(400)]
     docs = documents(spark, [(n, write(label, n)) for n, label in enumerate(truth)])
     labels = frame(spark, list(enumerate(map(int, truth[:300]))), "doc_id long, label int")
-    held_out = fit(docs, labels).score(docs).where("doc_id >= 300").collect()
+    model = fit(docs, labels)
+    held_out = model.score(docs).where("doc_id >= 300").collect()
     assert np.mean([(row.score >= 0.3) == truth[row.doc_id] for row in held_out]) >= 0.95
 
+    model.save(spark, f"{tmp_path}/model.npz")
+    stored = type(model).load(spark, f"{tmp_path}/model.npz")
+    assert stored.score(docs).where("doc_id >= 300").collect() == held_out
+
 
 def test_a_barely_penalized_regression_gives_each_group_its_share_of_labels():
     rows = [np.array([0])] * 100 + [np.array([], int)] * 200
