@@ -23,6 +23,20 @@ def test_components_equal_those_of_all_pairs_also_in_crowded_tiles(spark):
     assert sorted(tuples(found)) == [(n, len(sets[n]), least[n]) for n in range(len(texts))]
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    texts = [edited(prose(n % 2), n // 2 * 7) for n in range(12)] + [prose(0), prose(0), prose(9)]
+    docs = documents(spark, list(enumerate(texts)))
+    links, members = jaccard.similar_pairs(docs, block_sets=3)
+    set_of, sets = dict(tuples(members)), [shingles_of(text, 5) for text in texts]
+    expected = {
+        tuple(sorted([set_of[a], set_of[b]]))
+        for a, b in combinations(range(len(texts)), 2)
+        if sets[a] != sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    assert expected and sorted(tuples(links)) == sorted(expected)
+    assert set_of[12] == set_of[13]
+
+
 def test_exactly_the_lines_of_later_copies_of_a_run_go(spark):
     chance = random.Random(2)
     texts = [chance.choices("abcdefghijklmnop", k=chance.randint(1, 12)) for _ in range(50)]

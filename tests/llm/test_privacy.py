@@ -33,6 +33,27 @@ def test_surrogates_keep_format_and_coreference_and_depend_on_the_key(spark):
     assert not set(new) & set(replaced(spark, texts, "another key"))
 
 
+def test_one_entity_in_several_spellings_gets_one_valid_surrogate(spark):
+    texts = [
+        "4111 1111 1111 1111",
+        "4111111111111111",
+        "DE89 3704 0044 0532 0130 00",
+        "kim@example.org",
+        "KIM@EXAMPLE.ORG",
+        "Mr. John Baker came. Baker told JOHN.",
+    ]
+    spaced, card, iban, email, shouted, story = replaced(spark, texts, "one key")
+    assert spaced.replace(" ", "") == card != texts[1]
+    weighted = "".join(str(int(digit) * (2 - place % 2)) for place, digit in enumerate(card))
+    assert sum(map(int, weighted)) % 10 == 0
+    rotated = (iban[4:] + iban[:4]).replace(" ", "")
+    assert iban != texts[2] and int("".join(str(int(sign, 36)) for sign in rotated)) % 97 == 1
+    assert email.upper() == shouted != texts[4]
+    first, last = re.match(r"Mr\. (\w+) (\w+)", story).groups()
+    assert first != "John" and last != "Baker"
+    assert story == f"Mr. {first} {last} came. {last} told {first.upper()}."
+
+
 def test_distinct_entities_stay_distinct_and_none_becomes_another(spark):
     addresses = [f"8.{a}.{b}.{c}" for a in range(8) for b in range(8) for c in range(1, 9)]
     surrogates = set(replaced(spark, addresses, "one key"))

@@ -2,12 +2,26 @@
 
 import hashlib
 import os
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pandas as pd
+import pytest
 from tokenizers import Tokenizer
 
 from hailstone.llm import queries
 from hailstone.llm.bpe import DEFAULT_TOKENIZER
+from hailstone.llm.cli import main
+from tests.compare import tuples
+from tests.llm.corpus import shingles_of, words_of
+
+
+@pytest.fixture(scope="module")
+def texts(sample) -> dict[int, str]:
+    """The text of each document, in the order of the ids."""
+    docs = pd.read_parquet(f"{sample}/documents.parquet")
+    return docs.set_index("doc_id").sort_index().text.fillna("").to_dict()
 
 
 def test_the_further_rules_keep_good_documents_and_reject_poor_ones(spark, sample):
@@ -18,15 +32,71 @@ def test_the_further_rules_keep_good_documents_and_reject_poor_ones(spark, sampl
     assert kept[1] >= 0.97 and kept[0] <= 0.5
 
 
-def test_token_digests_equal_those_of_the_library(spark, sample):
+def test_token_digests_equal_those_of_the_library(spark, sample, texts):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    texts = pd.read_parquet(f"{sample}/documents.parquet").set_index("doc_id").text.fillna("")
     rows = queries.token_digests(spark, sample).collect()
     assert len(rows) == len(texts)
     for doc_id, *found in rows:
         ids = library.encode(texts[doc_id], add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         assert found == [len(ids), digest(" ".join(map(str, ids))), digest(decoded)]
+
+
+def test_components_equal_those_of_an_unfiltered_join(spark, sample, texts):
+    sets = {doc_id: shingles_of(text, 4) for doc_id, text in texts.items()}
+    holders, least = defaultdict(list), {}
+    for doc_id, own in sets.items():
+        overlaps = Counter(other for shingle in own for other in holders[shingle])
+        joined = {doc_id} | {
+            least[other]
+            for other, shared in overlaps.items()
+            if 100 * shared >= 85 * (len(own) + len(sets[other]) - shared)
+        }
+        least[doc_id] = doc_id
+        least = {member: min(joined) if root in joined else root for member, root in least.items()}
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    found = sorted(tuples(queries.near_duplicate_components(spark, sample)))
+    assert found == [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in texts]
+
+
+def test_the_lines_left_are_those_in_no_pair_seen_before(spark, sample, texts):
+    left = {row.doc_id: row for row in queries.texts_without_repeated_lines(spark, sample).collect()}
+    seen = set()
+    for doc_id, text in texts.items():
+        lines, doomed = [line.strip() for line in text.split("\n") if words_of(line)], set()
+        for start, run in enumerate(pairwise(lines)):
+            doomed |= {start, start + 1} if run in seen else set()
+            seen.add(run)
+        kept = [line for number, line in enumerate(lines) if number not in doomed]
+        assert words_of(left[doc_id].text) == words_of(" ".join(kept))
+        assert left[doc_id].lines_deleted == len(doomed)
+
+
+def test_no_long_passage_stays_twice_and_original_documents_stay_whole(spark, sample, texts):
+    def runs(text: str, width: int) -> set[int]:
+        return {hash(run) for run in shingles_of(text, width) if len(run) == width}
+
+    result = queries.texts_without_repeated_passages(spark, sample)
+    left, seen = dict(tuples(result.select("doc_id", "text").fillna(""))), set()
+    for doc_id, text in texts.items():
+        short_runs = runs(text, 10)
+        assert seen.isdisjoint(runs(left[doc_id], 50))
+        assert left[doc_id] == text or not seen.isdisjoint(short_runs)
+        seen.update(short_runs, runs(text, 50))
+
+
+def test_no_personal_data_stays_and_documents_without_any_stay_whole(spark, sample, texts):
+    private = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|[\da-fA-F]{16,}")
+    for row in queries.surrogate_texts(spark, sample).fillna("").collect():
+        entities = [found for found in private.findall(texts[row.doc_id]) if not found.isalpha()]
+        assert not any(entity in row.text for entity in entities)
+        assert entities or row.text == texts[row.doc_id]
+
+
+def test_the_command_line_stores_a_result(spark, sample, texts, tmp_path):
+    main(["rule_verdicts", sample, "--output", f"{tmp_path}/verdicts"])
+    assert sorted(pd.read_parquet(tmp_path / "verdicts").doc_id) == list(texts)
