@@ -64,8 +64,8 @@ def test_components_equal_those_of_an_unfiltered_join(spark, sample, texts):
 
 
 def test_the_lines_left_are_those_in_no_pair_seen_before(spark, sample, texts):
-    left = {row.doc_id: row for row in queries.texts_without_repeated_lines(spark, sample).collect()}
-    seen = set()
+    result = queries.texts_without_repeated_lines(spark, sample)
+    left, seen = {row.doc_id: row for row in result.collect()}, set()
     for doc_id, text in texts.items():
         lines, doomed = [line.strip() for line in text.split("\n") if words_of(line)], set()
         for start, run in enumerate(pairwise(lines)):
