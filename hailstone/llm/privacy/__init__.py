@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.privacy import identifiers, names
 from hailstone.llm.privacy.kinds import by_kind
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, workspace
+from hailstone.llm.support.corpus import KEY, keyed, unkeyed, with_edits, workspace
 from hailstone.llm.support.expressions import let, once
 from hailstone.sources.scratch import Scratch, materialize
 
@@ -59,7 +59,7 @@ def replace_with_surrogates(docs: DataFrame, key: str, report: bool = True) -> D
     if report:
         changes["n_replaced"] = F.coalesce(F.array_size(found), F.lit(0))
         changes["entity_kinds"] = F.concat_ws(",", F.sort_array(F.array_distinct(found["kind"])))
-    return unkeyed(keyed(docs).join(edits, KEY, "left"), **changes)
+    return unkeyed(with_edits(docs, edits), **changes)
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:

@@ -53,6 +53,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every :func:`keyed` row beside the one row of ``edits`` for its ``KEY``, if there is one.
+
+    The edits grow with the corpus, so they are never broadcast. They are hashed one partition at a
+    time and the texts stream past them unsorted.
+    """
+    return keyed(docs).join(edits.hint("shuffle_hash"), KEY, "left")
+
+
 def unkeyed(rows: DataFrame, **changes: Column) -> DataFrame:
     """The documents of :func:`keyed` rows, with some columns replaced or added.
 
