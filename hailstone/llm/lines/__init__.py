@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.llm.lines.suffix_array import ranked, suffix_array, suffix_ranks
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, workspace
+from hailstone.llm.support.corpus import KEY, keyed, unkeyed, with_edits, workspace
 from hailstone.llm.support.expressions import let
-from hailstone.llm.support.ordering import with_sum_before
+from hailstone.llm.support.ordering import with_last_before
 from hailstone.operators.skew import join_totals
 from hailstone.sources.scratch import Scratch, materialize
 
@@ -37,7 +37,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, report: bool = Tru
     changes = {"text": F.when(lines.isNull(), text).otherwise(_without(text, lines))}
     if report:
         changes["lines_deleted"] = F.coalesce(F.array_size(lines), F.lit(0))
-    return unkeyed(keyed(docs).join(doomed, KEY, "left"), **changes)
+    return unkeyed(with_edits(docs, doomed), **changes)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -68,12 +68,13 @@ def _copies(docs: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
         raise ValueError("a run has at least one line")
     lines = scratch.keep(_stretches(_repeated_lines(docs, scratch), min_lines))
     suffixes = suffix_ranks(lines.select("at", "stop", "span", "rank"), scratch)
-    suffixes = suffixes.withColumn("length", F.col("stop") - F.col("at"))
 
+    # An interval is named after a place of the suffix that opens it.
     opens = F.col("common") < min_lines
+    name = F.when(opens, F.col("first"))
     slots = suffix_array(suffixes, scratch).where(F.col("length") >= min_lines)
-    slots = with_sum_before(slots, ["ranks"], opens.cast("long"), "interval", scratch)
-    slots = slots.withColumn("interval", F.col("interval") + opens.cast("long"))
+    slots = with_last_before(slots, ["ranks"], name, "interval")
+    slots = scratch.keep(slots.withColumn("interval", F.coalesce(name, "interval")))
     intervals = slots.groupBy("interval").agg(
         F.min("first").alias("original"),
         F.min(F.when(~opens, F.col("common"))).alias("depth"),

@@ -3,6 +3,10 @@
 A symbol is a row. ``at`` is its place, which is consecutive within a string, and ``stop`` is the
 place after its string's last symbol. Equal values are aggregated before they are sorted, so a very
 frequent symbol or a huge group of equal strings burdens no single task.
+
+A prefix is doubled by joining the names of its two halves, which happens within its string. Only
+turning the joined names into ranks needs a global sort, so that is done after every second
+doubling, as Dementiev et al. advise in "Better External Memory Suffix Array Construction" (2008).
 """
 
 from functools import reduce
@@ -10,9 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.llm.support.ordering import with_sum_before
+from hailstone.llm.support.ordering import in_ranges, with_last_before
 from hailstone.sources.scratch import Scratch
 
+_DOUBLINGS_PER_SORT = 2
+_GROWTH = 2**_DOUBLINGS_PER_SORT
+
 
 def ranked(distinct: DataFrame) -> DataFrame:
     """Add a ``rank`` that orders distinct rows. Ranks have gaps, and hold within one job only."""
@@ -21,40 +28,43 @@ def ranked(distinct: DataFrame) -> DataFrame:
 
 
 def suffix_ranks(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each suffix ``ranks``: those of its first 1, 2, 4, ... symbols, until it is used up.
+    """The ``at`` and ``length`` of each suffix, and ``ranks`` that sort as the suffixes do.
 
-    ``symbols`` also has each symbol's ``rank`` and its string's length as ``span``. Suffixes sort
-    as their ``ranks`` do. A string drops out as soon as the width covers it, so a few long strings
-    add rounds but little work.
+    ``symbols`` also has each symbol's ``rank`` and its string's length as ``span``. The ranks are
+    those of ever wider blocks that tile the suffix: four of one symbol, three of 4, three of 16 and
+    so on. A string drops out as soon as the width covers it, so a few long strings add passes but
+    little work.
     """
     longest = symbols.agg(F.max("span")).first()[0] or 0
-    active, width, finished = symbols.withColumn("ranks", F.array("rank")), 1, []
+    active = scratch.keep(_widened(symbols.withColumn("ranks", F.array("rank")), 1))
+    width, finished = _GROWTH, []
     while width < longest:
         finished.append(active.where(F.col("span") <= width))
-        active = scratch.keep(_doubled(active.where(F.col("span") > width), width))
-        width *= 2
-    return reduce(DataFrame.unionByName, [*finished, active]).select("at", "stop", "ranks")
+        longer = active.where(F.col("span") > width)
+        renamed = longer.join(ranked(longer.select("prefix").distinct()), "prefix")
+        active = scratch.keep(_widened(renamed, width))
+        width *= _GROWTH
+    length = (F.col("stop") - F.col("at")).alias("length")
+    return reduce(DataFrame.unionByName, [*finished, active]).select("at", length, "ranks")
 
 
 def suffix_array(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row for each distinct suffix, given the ``at``, ``length`` and ``ranks`` of all.
+    """One row for each distinct suffix of :func:`suffix_ranks`, in ranges of its ``ranks``.
 
-    It has the suffix's ``ranks`` and ``length``, the ``first`` place among its ``copies``, its
-    ``slot`` in sorted order, and the length of the prefix ``common`` to it and the slot before.
+    It has the suffix's ``length``, the ``first`` place among its ``copies``, and the length of the
+    prefix ``common`` to it and the suffix that sorts just before it.
     """
     distinct = suffixes.groupBy("ranks").agg(
         F.min("length").alias("length"), F.min("at").alias("first"), F.count("*").alias("copies")
     )
-    slots = with_sum_before(distinct, ["ranks"], F.lit(1), "slot", scratch)
-    neighbours = slots.alias("own").join(
-        slots.alias("other"), F.col("own.slot") == F.col("other.slot") + 1, "left"
-    )
+    slots = in_ranges(distinct, ["ranks"], scratch)
+    neighbours = with_last_before(slots, ["ranks"], F.struct("ranks", "length", "first"), "other")
     pairs = neighbours.select(
-        F.struct("own.*").alias("entry"),
+        F.struct(*slots.columns).alias("entry"),
         F.col("other.first").alias("other_first"),
-        F.least("own.length", "other.length").alias("room"),
+        F.least("length", "other.length").alias("room"),
         F.lit(0).cast("long").alias("common"),
-        _agreement("own.ranks", "other.ranks").alias("levels"),
+        _equal_blocks("ranks", "other.ranks").alias("blocks"),
     )
     finished = []
     while True:
@@ -65,26 +75,33 @@ def suffix_array(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         pairs = _compared_further(pairs.where("open"), suffixes)
 
 
-def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
-    """Rank prefixes of twice the width by the ranks of their halves. A missing half sorts first."""
-    second = F.lead("rank", width, -1).over(Window.partitionBy("stop").orderBy("at"))
-    halves = suffixes.withColumn("second", second).withColumnRenamed("rank", "first")
-    doubled = halves.join(ranked(halves.select("first", "second").distinct()), ["first", "second"])
-    longer = F.when(F.col("second") >= 0, F.concat("ranks", F.array("rank")))
-    return doubled.select("at", "stop", "span", "rank", F.coalesce(longer, "ranks").alias("ranks"))
+def _widened(suffixes: DataFrame, width: int) -> DataFrame:
+    """Double the prefixes of ``width`` symbols that ``rank`` orders, up to the next sort.
+
+    The new ``prefix`` lists the ranks of its parts. One that its string cuts short sorts first.
+    """
+    in_string = Window.partitionBy("stop").orderBy("at")
+    doubled = suffixes.withColumn("prefix", F.array("rank"))
+    for step in range(_DOUBLINGS_PER_SORT):
+        halves = F.concat("prefix", F.lead("prefix", width << step).over(in_string))
+        doubled = doubled.withColumn("prefix", F.coalesce(halves, "prefix"))
+    ranks = F.concat("ranks", F.slice("prefix", 2, _GROWTH - 1))
+    return doubled.select("at", "stop", "span", "prefix", ranks.alias("ranks"))
 
 
-def _agreement(ranks: str, other_ranks: str) -> Column:
-    """At how many widths two suffixes rank alike. They differ at all greater widths."""
-    alike = F.filter(F.zip_with(ranks, other_ranks, lambda a, b: a == b), lambda same: same)
-    return F.coalesce(F.array_size(alike), F.lit(0))
+def _equal_blocks(ranks: str, other_ranks: str) -> Column:
+    """In how many leading blocks two different suffixes agree."""
+    alike = F.zip_with(ranks, other_ranks, lambda own, other: own.eqNullSafe(other))
+    return F.zeroifnull(F.array_position(alike, False) - 1)
 
 
 def _advanced(pairs: DataFrame) -> DataFrame:
-    """Add the greatest width of agreement to ``common``: one binary digit of it in each round."""
-    step = F.expr("shiftleft(1L, levels) div 2")
-    moved = pairs.withColumn("common", F.least(F.col("common") + step, "room"))
-    return moved.withColumn("open", F.expr("levels > 1 AND common < room")).drop("levels")
+    """Add the equal ``blocks`` to ``common``. A pair is ``open`` if the next is wider than 1."""
+    later = F.col("blocks") - 1
+    width = F.pow(F.lit(_GROWTH), F.floor(later / (_GROWTH - 1))).cast("long")
+    common = F.least(F.col("common") + width * (later % (_GROWTH - 1) + 1), "room")
+    is_open = (width > 1) & (common < F.col("room"))
+    return pairs.withColumns({"common": common, "open": is_open}).drop("blocks")
 
 
 def _compared_further(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -92,4 +109,4 @@ def _compared_further(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     for side, start in (("own", "entry.first"), ("other", "other_first")):
         rest = suffixes.select("at", F.col("ranks").alias(side))
         pairs = pairs.withColumn("at", F.col(start) + F.col("common")).join(rest, "at")
-    return pairs.withColumn("levels", _agreement("own", "other")).drop("at", "own", "other")
+    return pairs.withColumn("blocks", _equal_blocks("own", "other")).drop("at", "own", "other")

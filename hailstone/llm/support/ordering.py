@@ -1,28 +1,48 @@
-"""Sums along a total order of any number of rows."""
+"""Sums and neighbours along a total order of any number of rows.
+
+The rows are cut into ranges of about equal size, and each range continues from a summary of those
+before it. Only the summaries, one for each shuffle partition, meet in one task and are broadcast.
+The ranges are stored because Spark samples their bounds anew in every job.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailstone.sources.scratch import Scratch
 
+RANGE = "_range"
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add the ``RANGE`` of each row. ``order`` must have no ties."""
+    return scratch.keep(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
 
 def with_sum_before(
     rows: DataFrame, order: Sequence[str], amount: Column, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over all earlier rows. ``order`` must have no ties.
-
-    The rows are cut into ranges of about equal size, and each range continues from the total of
-    those before it. Only those totals, one for each shuffle partition, meet in one task and are
-    broadcast. The ranges are stored because Spark samples their bounds anew in every job.
-    """
-    ranged = scratch.keep(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
-    earlier = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - amount
-    return ranged.join(
-        F.broadcast(totals.select("_range", earlier.alias("_earlier"))), "_range"
-    ).select(*rows.columns, (F.col("_earlier") + within).alias(name))
+    """Add ``name``: the sum of ``amount`` over all earlier rows. ``order`` must have no ties."""
+    ranged = in_ranges(rows, order, scratch)
+    totals = ranged.groupBy(RANGE).agg(F.sum(amount).alias("_total"))
+    earlier = F.sum("_total").over(Window.orderBy(RANGE)) - F.col("_total")
+    within = F.sum(amount).over(Window.partitionBy(RANGE).orderBy(*order)) - amount
+    continued = ranged.join(F.broadcast(totals.select(RANGE, earlier.alias("_earlier"))), RANGE)
+    return continued.select(*rows.columns, (F.col("_earlier") + within).alias(name))
+
+
+def with_last_before(
+    ranged: DataFrame, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name`` to rows :func:`in_ranges`: the last earlier ``value`` that is not null."""
+
+    def last_before(column: Column, window: WindowSpec) -> Column:
+        return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    last = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    ends = ranged.groupBy(RANGE).agg(last.alias("_last"))
+    earlier = last_before(F.col("_last"), Window.orderBy(RANGE))
+    within = last_before(value, Window.partitionBy(RANGE).orderBy(*order))
+    continued = ranged.join(F.broadcast(ends.select(RANGE, earlier.alias("_earlier"))), RANGE)
+    return continued.select(*ranged.columns, F.coalesce(within, "_earlier").alias(name))
