@@ -15,9 +15,6 @@ from hailstone.sources.scratch import Scratch
 INPUT_STEP = 0.125
 LABEL_STEP = 0.05
 
-# Cells are small to store but slow to fit, so Spark alone would give them too few tasks.
-FIT_TASKS = 16
-
 # A row whose logarithm misses a first fit by this much counts half in the second.
 HALF_WEIGHT_MISS = 0.25
 
@@ -53,7 +50,9 @@ class TrainingGrid:
         steps = [_snapped(F.col(name), INPUT_STEP).alias(name) for name in inputs]
         label = _snapped(F.log(target), LABEL_STEP).alias("label")
         cells = rows.groupBy(*steps, label).count()
-        self.cells = scratch.keep(cells.repartition(FIT_TASKS, *inputs))
+        # Cells are small to store but slow to fit, so Spark alone would give them too few tasks.
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        self.cells = scratch.keep(cells.repartition(tasks, *inputs))
         mean = ratio(F.sum(F.col("label") * F.col("count")), F.sum("count"))
         summary = self.cells.agg(F.sum("count"), mean, F.min("label"), F.max("label")).first()
         self.rows, self._mean, self._lowest, self._highest = summary
