@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.llm.support.forest import linked_roots
 from hailstone.llm.support.ragged import Ragged, offsets_of, ranges
 from hailstone.llm.support.workers import map_batches
-from hailstone.operators.components import component_roots
 from hailstone.operators.skew import join_totals, spread
 from hailstone.sources.scratch import Scratch
 
@@ -83,7 +83,7 @@ class Linker:
             crowded.select("home", "node", self._block(1), F.lit(1))
         )
         links = self._compare(tiles.withColumn("label", F.col("node")), _spanning_links)
-        roots = component_roots(links, self.scratch)
+        roots = linked_roots(links, self.scratch)
         if crowded.isEmpty():
             return roots
 
@@ -97,7 +97,7 @@ class Linker:
         if sided.where("open").isEmpty():
             return roots
         more = self._compare(self._block_pairs(sided), _spanning_links)
-        return component_roots(roots.union(more), self.scratch)
+        return linked_roots(roots.union(more), self.scratch)
 
     def pairs(self, members: DataFrame) -> DataFrame:
         """Every link once, as ``one`` node and a greater ``other``; quadratic in a group."""
