@@ -110,7 +110,7 @@ class _Join:
         rows = summaries.join(classes.select("digest", "node"), "digest", "left").select(
             *KEY, "doc_id", "size", F.coalesce("node", "number").alias("node")
         )
-        hopeful = self._not_ruled_out(classes, summaries)
+        hopeful = self.scratch.keep(self._not_ruled_out(classes, summaries))
         return rows, self.scratch.keep(self._rarest_first(self.scratch.keep(self._sets(hopeful))))
 
     def prefix_homes(self, sets: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ class _Join:
         """
         stated = summaries.select(F.col("number").alias("node"), "witnesses")
         lonely = (
-            stated.join(classes, "node", "left_semi")
+            stated.join(classes.hint("shuffle_hash"), "node", "left_semi")
             .select("node", F.explode("witnesses").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("node").alias("node"), F.count("*").alias("sets"))
