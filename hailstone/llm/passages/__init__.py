@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.passages.fingerprints import Fingerprinter
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, whole_text, workspace
+from hailstone.llm.support.corpus import KEY, keyed, unkeyed, whole_text, with_edits, workspace
 from hailstone.llm.support.expressions import let
 from hailstone.llm.support.linking import BLOCK_SETS, InvertedLists, Linker, homes
 from hailstone.llm.support.ragged import Ragged
@@ -78,7 +78,7 @@ def remove_repeated_passages(
     spans = F.col("spans")
     shortened = let(whole_text("row.text").cast("binary"), lambda data: _between(data, spans))
     return unkeyed(
-        keyed(docs).join(removals, KEY, "left"),
+        with_edits(docs, removals),
         text=F.when(spans.isNull(), F.col("row.text")).otherwise(shortened),
         removed=F.coalesce(spans, F.array().cast(_SPANS)),
     )
