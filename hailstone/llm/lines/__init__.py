@@ -4,7 +4,8 @@ Each document is a sequence of line ids. Suffixes that begin with the same ``min
 neighbours in the suffix array and form one interval of its longest-common-prefix values. The
 earliest suffix of an interval is the original, and the run that each later one shares is deleted.
 So a line goes exactly if it lies in a run of ``min_lines`` or more that also starts earlier, in the
-same document or in one with a smaller id. Everything here is built from SQL functions.
+same document or in one with a smaller id. By default a run of one line is deleted too, since a line
+is often a whole paragraph or footer. Everything here is built from SQL functions.
 
 Lines end at a line feed and are compared, by a 128-bit hash, without the white space around them.
 Blank lines neither count nor interrupt a run, and go with the line before them. A null text stays
@@ -26,7 +27,7 @@ from hailstone.sources.scratch import Scratch, materialize
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, report: bool = True) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_lines: int = 1, report: bool = True) -> DataFrame:
     """Every row with its new ``text``. ``report`` adds ``lines_deleted``, blank ones aside."""
     with workspace(docs.sparkSession) as scratch:
         copies = _copies(docs, min_lines, scratch).where(F.col("at") > F.col("original"))

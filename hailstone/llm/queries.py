@@ -119,7 +119,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete from every document the runs of two or more lines that have occurred before."""
+    """Delete from every document the lines that have occurred before, alone or in a run."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return lines.delete_repeated_runs(docs)
 

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from hailstone.llm import jaccard, lines, passages
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_of, words_of
@@ -37,20 +39,22 @@ def test_the_join_lists_every_link_between_different_sets(spark):
     assert set_of[12] == set_of[13]
 
 
-def test_exactly_the_lines_of_later_copies_of_a_run_go(spark):
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_exactly_the_lines_of_later_copies_of_a_run_go(spark, min_lines):
     chance = random.Random(2)
     texts = [chance.choices("abcdefghijklmnop", k=chance.randint(1, 12)) for _ in range(50)]
     texts += [texts[0], ["z"] * 19, ["unique", *texts[3], "single"]]
     seen, expected = set(), []
     for doc_id, text in enumerate(texts):
         doomed = set()
-        for start, run in enumerate(zip(text, text[1:])):
-            doomed |= {start, start + 1} if run in seen else set()
+        for start in range(len(text) - min_lines + 1):
+            run = tuple(text[start : start + min_lines])
+            doomed |= set(range(start, start + min_lines)) if run in seen else set()
             seen.add(run)
         kept = [line for number, line in enumerate(text) if number not in doomed]
         expected.append((doc_id, "\n".join(kept), len(doomed)))
     docs = documents(spark, list(enumerate(map("\n".join, texts))))
-    assert sorted(tuples(lines.delete_repeated_runs(docs))) == expected
+    assert sorted(tuples(lines.delete_repeated_runs(docs, min_lines))) == expected
 
 
 def test_copied_passages_go_from_later_documents_and_nothing_else_does(spark):

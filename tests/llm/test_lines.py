@@ -6,12 +6,12 @@ from os.path import commonprefix
 
 import pytest
 
-from hailstone.llm import lines
+from hailstone.llm import lines, queries
 from hailstone.llm.lines.suffix_array import suffix_array, suffix_ranks
 from hailstone.session import session_settings
 from hailstone.sources.scratch import Scratch
 from tests.compare import frame, tuples
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 
 SEVERAL_RANGES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -55,6 +55,23 @@ def test_blank_lines_and_padding_hide_no_run_and_shorter_runs_stay(spark):
     assert sorted(tuples(shortened)) == expected
 
 
+def test_later_copies_of_a_lone_line_and_of_a_one_line_document_go(spark, tmp_path):
+    # The boilerplate is made up for the test.
+    banner = "subscribe to our newsletter."
+    cases = [
+        (f"a\n{banner}\nb", f"a\n{banner}\nb", 0),
+        (f"c\n {banner}\r\n\nd", "c\nd", 1),
+        (prose(0), prose(0), 0),
+        (prose(0), "", 1),
+        (f"e\nf\ne\ng\n{banner}", "e\nf\ng", 2),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with session_settings(spark, SEVERAL_RANGES):
+        found = sorted(tuples(queries.texts_without_repeated_lines(spark, str(tmp_path))))
+    assert found == [(doc_id, *left) for doc_id, (_, *left) in enumerate(cases)]
+
+
 def test_a_run_needs_a_line(spark):
     with pytest.raises(ValueError, match="at least one line"):
         lines.delete_repeated_runs(documents(spark, []), min_lines=0)

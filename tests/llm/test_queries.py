@@ -4,7 +4,6 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -63,14 +62,14 @@ def test_components_equal_those_of_an_unfiltered_join(spark, sample, texts):
     assert found == [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in texts]
 
 
-def test_the_lines_left_are_those_in_no_pair_seen_before(spark, sample, texts):
+def test_the_lines_left_are_those_not_seen_before(spark, sample, texts):
     result = queries.texts_without_repeated_lines(spark, sample)
     left, seen = {row.doc_id: row for row in result.collect()}, set()
     for doc_id, text in texts.items():
         lines, doomed = [line.strip() for line in text.split("\n") if words_of(line)], set()
-        for start, run in enumerate(pairwise(lines)):
-            doomed |= {start, start + 1} if run in seen else set()
-            seen.add(run)
+        for number, line in enumerate(lines):
+            doomed |= {number} if line in seen else set()
+            seen.add(line)
         kept = [line for number, line in enumerate(lines) if number not in doomed]
         assert words_of(left[doc_id].text) == words_of(" ".join(kept))
         assert left[doc_id].lines_deleted == len(doomed)
