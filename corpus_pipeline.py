@@ -20,7 +20,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that are left without a word."""
+    """Delete every later copy of a line, and drop the documents that are left without a word."""
     shortened = lines.delete_repeated_runs(docs, report=False)
     return shortened.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 

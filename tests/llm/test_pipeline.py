@@ -12,6 +12,18 @@ from hailstone.session import session_settings
 from tests.llm.corpus import documents, edited, prose
 
 
+def ids(text: str) -> list[int]:
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    return [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
+def packed_ids(spark, folder, texts: list[str | None]) -> dict[int, list[int]]:
+    documents(spark, list(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    with session_settings(spark, {SURROGATE_KEY_SETTING: "made-up key"}):
+        pieces = corpus_pipeline.run(spark, str(folder)).collect()
+    return {piece.doc_id: np.frombuffer(piece.tokens, "<u4").tolist() for piece in pieces}
+
+
 def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
     footer = "all rights reserved.\nthank you for reading."
     texts = [
@@ -23,14 +35,19 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
         None,
         f"{prose(3)} kim.34@mail7.example.com",
     ]
-    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
-    with session_settings(spark, {SURROGATE_KEY_SETTING: "made-up key"}):
-        pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-
-    def ids(text: str) -> list[int]:
-        return [*library.encode(text, add_special_tokens=False).ids, 2]
-
-    packed = {piece.doc_id: np.frombuffer(piece.tokens, "<u4").tolist() for piece in pieces}
+    packed = packed_ids(spark, tmp_path, texts)
     assert packed.pop(6) != ids(texts[6])
     assert packed == {0: ids(texts[0]), 1: ids(prose(1)), 2: ids(texts[2])}
+
+
+def test_a_one_line_footer_and_a_one_line_passage_are_packed_once(spark, tmp_path):
+    # The footer is made up for the test.
+    footer, passage = "all rights reserved.", prose(10, 60)
+    texts = [
+        f"{prose(0)}\n{passage}\n{prose(1)}\n{footer}",
+        f"{prose(2)}\n{footer}",
+        f"{prose(3)}\n{passage}\n{prose(4)}",
+        passage,
+    ]
+    left = {0: texts[0], 1: prose(2), 2: f"{prose(3)}\n{prose(4)}"}
+    assert packed_ids(spark, tmp_path, texts) == {n: ids(text) for n, text in left.items()}
