@@ -53,6 +53,13 @@ def empty(tmp_path_factory) -> str:
     return Fleet().write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def selected_names(request) -> list[str]:
+    """The values of the parameter ``name`` among this module's tests that are going to run."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return sorted({item.callspec.params["name"] for item in own if "name" in item.fixturenames})
+
+
 @pytest.fixture
 def fleet() -> Fleet:
     """Empty tables for a test to fill."""

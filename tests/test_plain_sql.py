@@ -45,18 +45,16 @@ def tables(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tables) -> dict[str, Future]:
+def results(request, spark, tables, selected_names) -> dict[str, Future]:
     """The selected queries, run side by side because one alone leaves most cores idle."""
     folder = request.getfixturevalue(tables)
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
-    names = sorted({item.callspec.params["name"] for item in selected})
 
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, folder).toArrow()
 
     settings = AS_IF_HUGE if tables == "awkward" else {}
     with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in selected_names}
 
 
 def assert_sorted(result: pa.Table, order: list[str]) -> None:

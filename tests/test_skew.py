@@ -78,10 +78,8 @@ def lopsided(sample, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, lopsided) -> dict[str, Run]:
+def runs(spark, lopsided, selected_names) -> dict[str, Run]:
     """The selected queries, run side by side and told apart in the event log by a property."""
-    selected = (item for item in request.session.items if "runs" in item.fixturenames)
-    names = sorted({item.callspec.params["name"] for item in selected})
 
     def run(name: str) -> pa.Table:
         spark.sparkContext.setLocalProperty("query", name)
@@ -91,10 +89,10 @@ def runs(request, spark, lopsided) -> dict[str, Run]:
     with log.open() as events:
         events.seek(0, 2)
         with session_settings(spark, SCALED_DOWN), ThreadPoolExecutor(6) as pool:
-            results = dict(zip(names, pool.map(run, names), strict=True))
+            results = dict(zip(selected_names, pool.map(run, selected_names), strict=True))
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         heaviest = heaviest_tasks(events)
-    return {name: Run(results[name], heaviest[name]) for name in names}
+    return {name: Run(results[name], heaviest[name]) for name in selected_names}
 
 
 def heaviest_tasks(events: TextIO) -> Counter:
