@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.jaccard.skipping import SkippingJoin
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, whole_text, workspace
+from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, whole_text
 from hailstone.llm.support.linking import BLOCK_SETS, Linker, homes
 from hailstone.llm.support.ragged import Ragged
 from hailstone.llm.support.words import distinct_sorted, shingles, split_words
 from hailstone.llm.support.workers import map_texts
 from hailstone.operators.skew import join_totals
-from hailstone.sources.scratch import Scratch, materialize
+from hailstone.sources.scratch import Scratch
 
 # Shingles whose hash lies below this bound, a quarter of them, serve as witnesses.
 _WITNESS_BOUND = -(2**62)
@@ -58,18 +58,18 @@ def similar_pairs(
     ``set_id`` for each row. A group of n near copies has about n * n / 2 links, so prefer
     :func:`similar_components` unless the links themselves are needed.
     """
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         join = _Join(docs, words, percent, scratch)
         rows, sets = join.rows_and_sets()
         pairs = join.linker(sets, block_sets).pairs(join.prefix_homes(sets))
         return (
-            materialize(pairs.toDF("set_id", "other_set_id"), "links"),
-            materialize(rows.select("doc_id", F.col("node").alias("set_id")), "members"),
+            scratch.result(pairs.toDF("set_id", "other_set_id"), "links"),
+            scratch.result(rows.select("doc_id", F.col("node").alias("set_id")), "members"),
         )
 
 
 def _components(docs: DataFrame, words: int, percent: int, block_sets: int) -> DataFrame:
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         join = _Join(docs, words, percent, scratch)
         rows, sets = join.rows_and_sets()
         roots = join.linker(sets, block_sets).roots(join.prefix_homes(sets))
@@ -82,7 +82,7 @@ def _components(docs: DataFrame, words: int, percent: int, block_sets: int) -> D
             F.col("first.doc_id").alias("component_id"),
             (F.col("first").dropFields("doc_id") == F.struct(*KEY)).alias("leads"),
         )
-        return materialize(components, "components")
+        return scratch.result(components, "components")
 
 
 @dataclass(frozen=True)

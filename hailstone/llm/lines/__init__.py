@@ -18,22 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.llm.lines.suffix_array import ranked, suffix_array, suffix_ranks
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, with_edits, workspace
+from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, with_edits
 from hailstone.llm.support.expressions import let
 from hailstone.llm.support.ordering import with_last_before
 from hailstone.operators.skew import join_totals
-from hailstone.sources.scratch import Scratch, materialize
+from hailstone.sources.scratch import Scratch
 
 _BLANKS = " \t\x0b\x0c\r"
 
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = 1, report: bool = True) -> DataFrame:
     """Every row with its new ``text``. ``report`` adds ``lines_deleted``, blank ones aside."""
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         copies = _copies(docs, min_lines, scratch).where(F.col("at") > F.col("original"))
         runs = copies.groupBy(*KEY).agg(F.collect_list(F.struct("line", "shared")).alias("runs"))
         doomed = runs.select(*KEY, let(F.sort_array("runs"), _covered).alias("doomed"))
-        doomed = materialize(doomed, "deleted-lines")
+        doomed = scratch.result(doomed, "deleted-lines")
     text, lines = F.col("row.text"), F.col("doomed")
     changes = {"text": F.when(lines.isNull(), text).otherwise(_without(text, lines))}
     if report:
@@ -47,7 +47,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     ``doc_id`` and ``line``, counted from 0 without blank lines, locate the first of the ``copies``.
     ``n_lines`` is how far all of them agree.
     """
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         same_before = (F.min("before") == F.max("before")) & (F.count("before") == F.count("*"))
         intervals = (
             _copies(docs, min_lines, scratch)
@@ -60,7 +60,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                 same_before.alias("extends"),
             )
         )
-        return materialize(intervals.where("NOT extends").drop("original", "extends"), "runs")
+        return scratch.result(intervals.where("NOT extends").drop("original", "extends"), "runs")
 
 
 def _copies(docs: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:

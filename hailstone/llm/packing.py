@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.bpe import ENCODING_SLICE_BYTES, shared_codec
-from hailstone.llm.support.corpus import texts, workspace
+from hailstone.llm.support.corpus import Workspace, texts
 from hailstone.llm.support.ordering import with_sum_before
 from hailstone.llm.support.ragged import Ragged
 from hailstone.llm.support.workers import map_texts
-from hailstone.sources.scratch import materialize
 
 # Tokens are stored as little-endian unsigned integers of this many bytes.
 TOKEN_BYTES = 4
@@ -45,11 +44,11 @@ def pack(
     if length < 1:
         raise ValueError("a sequence must hold at least one token")
     order = ["curve_key", "doc_id", "checksum", "row"]
-    with workspace(docs.sparkSession) as scratch:
-        encoded = materialize(_encoded(docs, end_id, tokenizer), "tokens")
+    with Workspace(docs.sparkSession) as scratch:
+        encoded = scratch.result(_encoded(docs, end_id, tokenizer), "tokens")
         sizes = encoded.select(*order, "doc_tokens")
         placed = with_sum_before(sizes, order, F.col("doc_tokens"), "first", scratch)
-        layout = materialize(placed.select("row", "first"), "layout")
+        layout = scratch.result(placed.select("row", "first"), "layout")
 
     first, sequence_start = F.col("first"), F.col("sequence_id") * length
     spanned = F.expr(f"sequence(first div {length}, (first + doc_tokens - 1) div {length})")

@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.passages.fingerprints import Fingerprinter
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, whole_text, with_edits, workspace
+from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, whole_text, with_edits
 from hailstone.llm.support.expressions import let
 from hailstone.llm.support.linking import BLOCK_SETS, InvertedLists, Linker, homes
 from hailstone.llm.support.ragged import Ragged
 from hailstone.llm.support.workers import map_texts
 from hailstone.operators.skew import join_totals
-from hailstone.sources.scratch import materialize
 
 _SPANS = "array<struct<begin: int, end: int, source: bigint>>"
 
@@ -52,7 +51,7 @@ def remove_repeated_passages(
     """
     printer = Fingerprinter(words, percent, recall, paragraph_words, inset_words)
     texts = keyed(docs).select(*KEY, whole_text("row.text"))
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         prints = scratch.keep(map_texts(texts, printer.outline, printer.OUTLINE))
         paragraphs = prints.select(*KEY, F.posexplode("paragraphs").alias("number", "paragraph"))
         paragraphs = paragraphs.select(*KEY, "number", "paragraph.*")
@@ -73,7 +72,7 @@ def remove_repeated_passages(
             .unionByName(_whole_copies(prints, originals, inset_words))
         )
         gathered = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
-        removals = materialize(gathered.select(*KEY, _merged("spans").alias("spans")), "passages")
+        removals = scratch.result(gathered.select(*KEY, _merged("spans").alias("spans")), "passages")
 
     spans = F.col("spans")
     shortened = let(whole_text("row.text").cast("binary"), lambda data: _between(data, spans))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.privacy import identifiers, names
 from hailstone.llm.privacy.kinds import by_kind
-from hailstone.llm.support.corpus import KEY, keyed, unkeyed, with_edits, workspace
+from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, with_edits
 from hailstone.llm.support.expressions import let, once
-from hailstone.sources.scratch import Scratch, materialize
+from hailstone.sources.scratch import Scratch
 
 KINDS = (*identifiers.KINDS, *names.KINDS)
 
@@ -39,7 +39,7 @@ def replace_with_surrogates(docs: DataFrame, key: str, report: bool = True) -> D
     The result depends on ``key`` and, only where draws collide, on the rest of the corpus. Anyone
     who can read the job's query plans can recover the key, so protect its event logs alike.
     """
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(docs))
         entities = mentions.select(*_ENTITY).distinct()
         surrogates = assign_surrogates(entities, key, scratch)
@@ -50,7 +50,7 @@ def replace_with_surrogates(docs: DataFrame, key: str, report: bool = True) -> D
             .groupBy(*KEY)
             .agg(F.sort_array(F.collect_set("edit")).alias("edits"))
         )
-        edits = materialize(edits, "surrogates")
+        edits = scratch.result(edits, "surrogates")
 
     text, found = F.col("row.text"), F.col("edits")
     between = F.split(text, let(names.name_parts(text), _pattern))

@@ -1,13 +1,12 @@
 """Reading the corpus tables, and telling documents apart."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.session import session_settings
-from hailstone.sources.scratch import Scratch
+from hailstone.session import session_copy
+from hailstone.sources.scratch import Scratch, materialize
 
 # Rows that agree in both of these columns are one document. They also define the corpus order.
 KEY = ["doc", "version"]
@@ -76,13 +75,33 @@ def unkeyed(rows: DataFrame, **changes: Column) -> DataFrame:
     return docs
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Shared storage for the steps of one operator.
+class Workspace(Scratch):
+    """Shared storage for the steps of one operator, which run in a session of their own.
 
-    A step's shuffle files are dropped as soon as its table is written, since nothing is ever
-    recomputed from them. Local disks then hold one step at a time.
+    The caller's settings are never changed, so operators can run side by side. A step's shuffle
+    files are dropped as soon as its table is written, since nothing is ever recomputed from them.
+    Local disks then hold one step at a time.
     """
-    settings = {name: spark.conf.get(name, value) for name, value in _WIDE_ROWS.items()}
-    with session_settings(spark, settings | _FREE_SHUFFLES), Scratch(spark) as scratch:
-        yield scratch
+
+    def __init__(self, spark: SparkSession):
+        self._caller, self._own = spark, session_copy(spark, _WIDE_ROWS | _FREE_SHUFFLES)
+        super().__init__(self._own)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        return super().keep(_in_session(frame, self._own))
+
+    def result(self, frame: DataFrame, purpose: str) -> DataFrame:
+        """Like :meth:`keep`, but the table outlives the block and belongs to the caller."""
+        return _in_session(materialize(_in_session(frame, self._own), purpose), self._caller)
+
+
+def _in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run with the settings of another session."""
+    if frame.sparkSession is spark:
+        return frame
+    name = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

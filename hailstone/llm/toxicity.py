@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.llm.support.corpus import texts, workspace
+from hailstone.llm.support.corpus import Workspace, texts
 from hailstone.llm.support.labels import labelled_sample, labelled_texts
 from hailstone.llm.support.logistic import fit_logistic, sigmoid
 from hailstone.llm.support.ragged import Ragged
@@ -89,7 +89,7 @@ def fit_toxicity(
     text would outvote its few telling ones. ``penalty`` weighs the L2 norm against the summed loss.
     The regression sees a random sample of at most ``max_documents`` whole texts and ``max_bytes``.
     """
-    with workspace(docs.sparkSession) as scratch:
+    with Workspace(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled_texts(docs, labels).select("label", "text"))
         sizes = dict(examples.groupBy("label").count().collect())
         clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
