@@ -11,10 +11,7 @@ Every row is encoded by itself and in full, so null ids and repeated rows each g
 result. A null or empty text has no ids, and no ids decode to the empty text.
 """
 
-import os
 from collections.abc import Iterator, Sequence
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -24,8 +21,8 @@ from pyspark.sql import functions as F
 from hailstone.llm.bpe.codec import Codec
 from hailstone.llm.support.corpus import texts
 from hailstone.llm.support.ragged import Ragged
+from hailstone.llm.support.tokenizer_files import read_tokenizer_file
 from hailstone.llm.support.workers import map_batches, map_texts
-from hailstone.sources.files import SharedPath
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -35,9 +32,7 @@ ENCODING_SLICE_BYTES = 6 << 20
 
 def shared_codec(spark: SparkSession, tokenizer: str | None = None) -> Broadcast[Codec]:
     """Broadcast the codec of a local file or URI; by default, of the one in ``$TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    remote = urlsplit(path).scheme
-    definition = SharedPath(spark, path).read_text() if remote else Path(path).read_text("utf-8")
+    definition = read_tokenizer_file(spark, tokenizer, DEFAULT_TOKENIZER).decode()
     return spark.sparkContext.broadcast(Codec(definition))
 
 

@@ -17,8 +17,11 @@ JOBS = (
     queries.near_duplicate_components,
     queries.surrogate_texts,
     queries.token_digests,
+    queries.token_alignments,
     queries.packed_pieces,
+    queries.document_shards,
     queries.similar_embeddings,
+    queries.embedding_clusters,
 )
 
 

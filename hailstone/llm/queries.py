@@ -2,10 +2,12 @@
 
 import warnings
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.llm import bpe, jaccard, lines, packing, passages, privacy, rules
+from hailstone.llm import bpe, jaccard, lines, packing, passages, privacy, rules, sharding
+from hailstone.llm.alignment import align_tokens, summarize_alignments
+from hailstone.llm.centroids import cluster_vectors
 from hailstone.llm.neighbours import nearest_neighbours
 from hailstone.llm.quality import fit_quality
 from hailstone.llm.support.corpus import read_table
@@ -124,6 +126,49 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.delete_repeated_runs(docs)
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizations of every document, and measure how usual its links are."""
+    return summarize_alignments(align_tokens(read_table(spark, folder, "documents")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all documents in eight shards, and list where each lies and would lie with nine."""
+    shards = 8
+    stored = sharding.write_shards(read_table(spark, folder, "documents"), shards)
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return stored.select(
+        "doc_id",
+        (F.length(data).cast("long") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(stored, shards + 1).alias("grown_shard"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings of 64 components into eight clusters, and measure their spread."""
+    vectors = read_table(spark, folder, "embeddings")
+    centroids, assigned = cluster_vectors(vectors, clusters=8, dimensions=64, rounds=10, seed=3)
+    spelled = F.lit([",".join(map(str, point)) for point in centroids.points]).cast("array<string>")
+    # A distance that is null for its size makes every sum that holds it too large as well.
+    distance = F.coalesce(F.col("distance").cast("decimal(20, 0)"), F.expr("1e19BD"))
+    total = F.col("total")
+    clusters = (
+        assigned.groupBy("cluster")
+        .agg(F.sum(distance).alias("total"))
+        .select(
+            "cluster",
+            total.try_cast("long").alias("cluster_inertia"),
+            F.sum(total).over(Window.partitionBy()).try_cast("long").alias("inertia"),
+            F.sha2(spelled[F.col("cluster")], 256).alias("centroid_sha256"),
+        )
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select(*assigned.columns, *clusters.columns[1:])
+
+
 def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
     labels = read_table(spark, folder, "labels")
     return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
