@@ -3,9 +3,17 @@
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pytest import approx
 
-from hailstone.llm.neighbours import nearest_neighbours
+from hailstone.llm import neighbours, queries
+from hailstone.llm.neighbours import NeighbourIndex, build_index, measure_recall, nearest_neighbours
+from hailstone.llm.neighbours.cells import cells_in_reach
+from hailstone.llm.neighbours.collisions import CollisionSearch, Counters, sorted_tables
+from hailstone.llm.neighbours.vectors import Vectors
 from tests.compare import frame, tuples
 
 COLUMNS = "vec_id long, embedding array<double>"
@@ -34,3 +42,71 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_no_vectors_give_no_neighbours(spark):
     nothing = frame(spark, [], COLUMNS)
     assert nearest_neighbours(nothing, nothing).isEmpty()
+
+
+def in_one_task(points: np.ndarray) -> Vectors:
+    return Vectors(pa.table({"id": np.arange(len(points)), "vector": points.tolist()}))
+
+
+@settings(deadline=None)
+@given(st.integers(1, 70), st.floats(0, 1), st.integers(0, 99))
+def test_counters_add_up_what_the_windows_gain_step_by_step(tables, share, seed):
+    threshold = max(round(share * tables), 1)
+    entering = np.random.default_rng(seed).integers(4, size=(tables, 3, 128))
+    counters = Counters(queries=3, words=2, most=tables, threshold=threshold)
+    for step in range(4):
+        counters.add(np.packbits(entering == step, axis=-1).view(np.uint64))
+        frequent = np.unpackbits(counters.frequent.view(np.uint8), axis=-1)
+        assert np.array_equal(frequent, (entering <= step).sum(axis=0) >= threshold)
+
+
+def test_few_vectors_are_verified_even_if_a_third_are_copies_of_the_query():
+    points = np.random.default_rng(1).standard_normal((6_000, 64))
+    points[::3] = points[0]
+    shard, asking = in_one_task(points), in_one_task(points[:60])
+    search = CollisionSearch(shard, *sorted_tables(shard.units, 192), k=5, miss_rate=0.1)
+    found = search.search(asking, np.full(60, math.inf))
+    assert found[3].rows.tolist() == [0, 6, 9, 12, 15]
+    assert search.verified < 0.05 * 60 * len(points)
+
+
+def test_a_query_with_near_neighbours_visits_few_cells_and_finds_theirs():
+    chance = np.random.default_rng(2)
+    points = chance.standard_normal((300, 64))
+    asking = in_one_task(points).units
+    near = in_one_task(points + 0.25 * chance.standard_normal(points.shape)).units
+    homes = cells_in_reach(near, np.zeros(len(near)), depth=14)
+    visited = cells_in_reach(asking, np.linalg.norm(asking - near, axis=1), depth=14)
+    assert np.mean([home in cells for (home,), cells in zip(homes, visited)]) >= 0.98
+    assert visited.lengths.mean() < 0.1 * 2**14
+
+
+def test_a_stored_index_answers_later_queries_of_each_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
+    chance = np.random.default_rng(3)
+    points = [[1.0] * 8] * 200 + [chance.standard_normal(8 - n % 2).tolist() for n in range(400)]
+    vectors = frame(spark, list(enumerate(points)), COLUMNS)
+    build_index(vectors, f"{tmp_path}/index", shard_rows=50)
+    shards = spark.read.parquet(f"{tmp_path}/index/entries").dropna(subset="id").groupBy("shard")
+    assert max(size for _, size in tuples(shards.count())) < 80
+
+    asking = vectors.where("vec_id % 25 = 0").union(frame(spark, [(-1, [1.0])], COLUMNS))
+    found = NeighbourIndex(spark, f"{tmp_path}/index").search(asking, k=3)
+    assert sorted(row.vec_id for row in found.where("query_id = 175").collect()) == [0, 1, 2]
+    assert found.count() == 3 * 24
+    assert measure_recall(found.where("rank < 3"), vectors, asking, k=3) == approx(2 / 3, abs=0.05)
+
+
+def test_every_fiftieth_sample_vector_gets_its_five_nearest(spark, sample):
+    table = pd.read_parquet(f"{sample}/embeddings.parquet").set_index("vec_id").sort_index()
+    units = in_one_task(np.stack(table.embedding)).units
+    cosines = pd.DataFrame(units @ units.T - 3 * np.eye(len(units)), table.index, table.index)
+    found = queries.similar_embeddings(spark, sample)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
+    rows = sorted(found.collect())
+    assert [row[:2] for row in rows] == [
+        (query, rank) for query in table.index if query % 50 == 0 for rank in range(1, 6)
+    ]
+    assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
+    assert all(row.score == approx(cosines[row.query_id][row.vec_id], abs=1e-12) for row in rows)
+    assert np.mean([row.vec_id in cosines[row.query_id].nlargest(5) for row in rows]) >= 0.9
