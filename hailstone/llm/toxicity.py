@@ -76,7 +76,6 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 65_536,
     min_evidence: float = 15.0,
     penalty: float = 8.0,
     max_documents: int = 16_000,
@@ -86,8 +85,9 @@ def fit_toxicity(
 
     An n-gram becomes a feature if its G statistic against the labels reaches ``min_evidence``,
     which about one in ten thousand does by chance. Without that test the chance n-grams of a long
-    text would outvote its few telling ones. ``penalty`` weighs the L2 norm against the summed loss.
-    The regression sees a random sample of at most ``max_documents`` whole texts and ``max_bytes``.
+    text would outvote its few telling ones. All that pass are kept; their 2^22 hash buckets bound
+    the model. ``penalty`` weighs the L2 norm against the summed loss. The regression sees a random
+    sample of at most ``max_documents`` whole texts and ``max_bytes``.
     """
     with Workspace(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled_texts(docs, labels).select("label", "text"))
@@ -96,11 +96,10 @@ def fit_toxicity(
         counts = scratch.keep(_document_counts(examples))
         chosen = (
             _with_ratios(counts)
-            .withColumn("evidence", _g_statistic(clean, toxic))
-            .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "gram")
-            .limit(max_features)
+            .where(_g_statistic(clean, toxic) >= min_evidence)
+            .select("gram", "ratio")
             .toArrow()
+            .sort_by("gram")
         )
     prior = float(np.log((toxic + 1) / (clean + 1)))
     model = ToxicityModel(
