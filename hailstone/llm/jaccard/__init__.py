@@ -14,7 +14,6 @@ but names a component only if no member has an id. No documents give no rows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +118,7 @@ class _Join:
         return homes(sets.select(F.explode(prefix).alias("key"), "node"))
 
     def linker(self, sets: DataFrame, block_sets: int) -> Linker:
-        return Linker(sets, partial(SkippingJoin, percent=self.percent), self.scratch, block_sets)
+        return Linker(sets, SkippingJoin, self.percent, self.scratch, block_sets)
 
     def _slack(self) -> Column:
         """How many of a set's shingles a partner may lack."""

@@ -16,7 +16,6 @@ an id are ordered by a hash of their text, and null ids come last. No documents
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,13 +23,17 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.passages.fingerprints import Fingerprinter
 from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, whole_text, with_edits
-from hailstone.llm.support.expressions import let
+from hailstone.llm.support.expressions import spliced
 from hailstone.llm.support.linking import BLOCK_SETS, InvertedLists, Linker, homes
 from hailstone.llm.support.ragged import Ragged
 from hailstone.llm.support.workers import map_texts
+from hailstone.operators.facts import stack
 from hailstone.operators.skew import join_totals
 
-_SPANS = "array<struct<begin: int, end: int, source: bigint>>"
+# How a span was found: as a linked paragraph, as an inset, or as a copy of a whole text.
+METHODS = {"paragraph": 1, "inset": 2, "copy": 4}
+
+_SPANS = "array<struct<begin: int, end: int, source: bigint, methods: int>>"
 
 
 def remove_repeated_passages(
@@ -44,10 +47,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row with its new ``text`` and the spans that were ``removed`` from the old one.
 
-    A span has its ``begin`` and ``end`` in bytes and, as ``source``, the least id of a document
-    that it repeats. Paragraphs of at least ``paragraph_words`` words link if their shingles of
-    ``words`` words have a similarity of ``percent``; a pair at just that collides with probability
-    ``recall``.
+    A span has its ``begin`` and ``end`` in bytes, as ``source`` the least id of a document that it
+    repeats, and the bits of the ``methods`` that found it. Paragraphs of at least
+    ``paragraph_words`` words link if their shingles of ``words`` words have a similarity of
+    ``percent``; a pair at just that collides with probability ``recall``. A shorter paragraph is no
+    passage by itself, and goes only as part of an inset.
     """
     printer = Fingerprinter(words, percent, recall, paragraph_words, inset_words)
     texts = keyed(docs).select(*KEY, whole_text("row.text"))
@@ -65,17 +69,21 @@ def remove_repeated_passages(
         details = scratch.keep(printer.details(suspects))
 
         sets = details.select(F.inline("sets")).withColumn("size", F.size("items").cast("long"))
-        linker = Linker(sets, partial(_ExactJaccard, percent=percent), scratch, block_sets)
-        spans = (
-            _later_paragraphs(paragraphs, linker.roots(colliding))
-            .unionByName(_in_later_documents(details.select(*KEY, F.inline("runs")), "hash"))
-            .unionByName(_whole_copies(prints, originals, inset_words))
+        linker = Linker(sets, _ExactJaccard, percent, scratch, block_sets)
+        found = {
+            "paragraph": _later_paragraphs(paragraphs, linker.roots(colliding)),
+            "inset": _in_later_documents(details.select(*KEY, F.inline("runs")), "hash"),
+            "copy": _whole_copies(prints, originals, inset_words),
+        }
+        spans = stack(
+            rows.withColumn("span", F.col("span").withField("methods", F.lit(METHODS[method])))
+            for method, rows in found.items()
         )
         gathered = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
         removals = scratch.result(gathered.select(*KEY, _merged("spans").alias("spans")), "passages")
 
     spans = F.col("spans")
-    shortened = let(whole_text("row.text").cast("binary"), lambda data: _between(data, spans))
+    shortened = spliced(whole_text("row.text"), spans)
     return unkeyed(
         with_edits(docs, removals),
         text=F.when(spans.isNull(), F.col("row.text")).otherwise(shortened),
@@ -155,19 +163,9 @@ def _merged(spans: str) -> Column:
         done, last = state["done"], state["last"]
         wider = last.withField("end", F.greatest(last["end"], span["end"]))
         wider = wider.withField("source", F.least(last["source"], span["source"]))
+        wider = wider.withField("methods", last["methods"].bitwiseOR(span["methods"]))
         closed = F.struct(F.concat(done, F.array(last)).alias("done"), span.alias("last"))
         return F.when(span["begin"] > last["end"], closed).otherwise(state.withField("last", wider))
 
     start = F.struct(F.array().cast(_SPANS).alias("done"), F.col(spans)[0].alias("last"))
     return F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.array(s["last"])))
-
-
-def _between(data: Column, spans: Column) -> Column:
-    """The text of the bytes that no span covers."""
-
-    def gap(number: Column) -> Column:
-        begin = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
-        end = F.coalesce(F.get(spans, number)["begin"], F.length(data))
-        return F.substring(data, begin + 1, end - begin).cast("string")
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), gap), "")

@@ -18,3 +18,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """``value`` as a column of its own that no later filter or projection computes again."""
     return F.explode_outer(F.array(value))
+
+
+def spliced(text: Column, spans: Column, replacement: str | None = None) -> Column:
+    """The text without sorted spans of bytes from ``begin`` to ``end``, in time linear in both.
+
+    ``replacement`` names a field of the spans that takes their place.
+    """
+
+    def rebuild(data: Column) -> Column:
+        def piece(number: Column) -> Column:
+            begin = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(spans, number)["begin"], F.length(data))
+            kept = F.substring(data, begin + 1, end - begin).cast("string")
+            return F.concat_ws("", kept, F.get(spans, number)[replacement]) if replacement else kept
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), piece), "")
+
+    return let(text.cast("binary"), rebuild)

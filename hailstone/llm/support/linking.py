@@ -4,28 +4,48 @@ Sets are nodes. Those that share a key meet in a *home*, which is named after th
 a set with many keys in common with the same others is sent only once. A home that is too large for
 one task is cut into blocks. Pairs are never made as rows: a task gets a tile of one or two blocks
 and reports only what it found.
+
+Texts made from the same templates crowd a home without linking, and comparing its blocks with each
+other would send every set once per block. Such a home is first split by the sizes of its sets, then
+by the parts of their sketches, and then compared by those sketches (see ``sketches``). Only the
+sets that may still link after that are sent.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.support.forest import linked_roots
 from hailstone.llm.support.ragged import Ragged, offsets_of, ranges
+from hailstone.llm.support.sketches import SketchFilter, part_keys, sketch_sets
 from hailstone.llm.support.workers import map_batches
-from hailstone.operators.skew import join_totals, spread
+from hailstone.operators.facts import stack
+from hailstone.operators.skew import busy_keys, join_totals, spread
+from hailstone.operators.timeline import Timeline
 from hailstone.sources.scratch import Scratch
 
 BLOCK_SETS = 500
 
-# A set takes the room of one more for each so many items, but never over an eighth of a block.
+# A set takes the room of one more for each so many items, up to a whole block. Besides its last
+# set, a block thus holds under 2 MB of items.
 _ITEMS_PER_SET = 500
 
+# A block has room for so many times more sketches than sets.
+_SKETCHES_PER_SET = 4
+
+# Splitting a home by parts is tried only if it would otherwise send each member more often.
+_COPIES_WORTH_SPLITTING = 4
+
+# Members of a home with the same label are known to be connected.
+_MEMBER = ["home", "node", "room", "label"]
+
 
 class Comparer(Protocol):
     """Finds links within one tile."""
@@ -60,10 +80,14 @@ def homes(keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Linker:
-    """Links ``sets`` (``node``, ``size``, ``items``) by a comparer of a tile's sizes and items."""
+    """Links ``sets`` (``node``, ``size``, ``items``) that have a Jaccard similarity of ``percent``.
+
+    ``comparer`` does so within a tile, from its sizes and items.
+    """
 
     sets: DataFrame
-    comparer: Callable[[np.ndarray, Ragged], Comparer]
+    comparer: Callable[[np.ndarray, Ragged, int], Comparer]
+    percent: int
     scratch: Scratch
     block_sets: int = BLOCK_SETS
 
@@ -72,68 +96,107 @@ class Linker:
 
         First each block is compared within itself. A crowded home is cut in two independent ways,
         which ties a large group of near copies together at linear cost. Then whatever remains
-        outside a crowded home's largest component is compared with all of that home. No link that
-        would join two components is missed.
+        outside a crowded home's largest component is compared with all of that home that it may
+        link with. No link that would join two components is missed.
         """
-        rooms = self._with_room(members)
-        counts = rooms.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
-        rooms = self.scratch.keep(join_totals(rooms, counts, "home"))
-        crowded = rooms.where(F.col("blocks") > 1)
-        tiles = rooms.select("home", "node", self._block(0).alias("i"), F.lit(0).alias("j")).union(
-            crowded.select("home", "node", self._block(1), F.lit(1))
+        blocks = self.scratch.keep(self._in_blocks(self.scratch.keep(self._with_room(members)), 0))
+        overflowing = blocks.where(F.col("block") == 1).select("home").distinct()
+        crowded = self.scratch.keep(join_totals(blocks.drop("block"), overflowing, "home"))
+        tiles = stack(
+            cut.select("home", "node", F.col("block").alias("i"), F.lit(number).alias("j"))
+            for number, cut in enumerate([blocks, self._in_blocks(crowded, 1)])
         )
         links = self._compare(tiles.withColumn("label", F.col("node")), _spanning_links)
         roots = linked_roots(links, self.scratch)
         if crowded.isEmpty():
             return roots
 
-        label = F.coalesce("root", "node").alias("label")
-        labelled = crowded.join(roots, "node", "left").select("home", "node", "room", label)
-        sizes = labelled.groupBy("home", "label").count()
-        main = F.max(F.struct("count", "label"))["label"].alias("main")
-        largest = sizes.groupBy("home").agg(main)
-        sided = join_totals(labelled, largest, "home").withColumn("open", F.expr("label != main"))
-        sided = self.scratch.keep(sided)
-        if sided.where("open").isEmpty():
+        labelled = crowded.join(roots, "node", "left")
+        sided = self._sided(labelled.withColumn("label", F.coalesce("root", "node")))
+        most_blocks = sided.agg(F.max("opened")).first()[0]
+        if not most_blocks:
             return roots
+        sided = self._narrowed(sided) if most_blocks > 1 else sided
         more = self._compare(self._block_pairs(sided), _spanning_links)
         return linked_roots(roots.union(more), self.scratch)
 
     def pairs(self, members: DataFrame) -> DataFrame:
         """Every link once, as ``one`` node and a greater ``other``; quadratic in a group."""
-        sided = self._with_room(members).withColumns({"label": F.col("node"), "open": F.lit(True)})
-        return self._compare(self._block_pairs(self.scratch.keep(sided)), _all_links).distinct()
+        sided = self._sided(self._with_room(members).withColumn("label", F.col("node")))
+        return self._compare(self._block_pairs(self._narrowed(sided)), _all_links).distinct()
 
     def _with_room(self, members: DataFrame) -> DataFrame:
-        most = F.lit(self.block_sets // 8 or 1)
-        room = F.least(1 + F.floor(F.col("size") / _ITEMS_PER_SET), most)
+        room = F.least(1 + F.floor(F.col("size") / _ITEMS_PER_SET), F.lit(self.block_sets))
         return members.join(self.sets.select("node", room.alias("room")), "node")
 
-    def _blocks(self, among: Column) -> Column:
-        return F.ceil(F.sum(F.when(among, F.col("room")).otherwise(0)) / self.block_sets)
+    def _in_blocks(self, members: DataFrame, cut: int, *sides: str) -> DataFrame:
+        """Fill each home's blocks in a random order, which is another for every ``cut``."""
+        drawn = members.withColumn("draw", F.xxhash64("node", F.lit(cut)))
+        queue = Timeline(drawn, ["home", *sides], ["draw", "node"], busy_keys(members, "home"))
+        block = F.expr(f"filled div {self.block_sets} AS block")
+        return queue.with_running_sum("room", "filled").select(*members.columns, block)
 
-    @staticmethod
-    def _block(cut: int, blocks: str = "blocks") -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(cut)), F.col(blocks))
+    def _sided(self, members: DataFrame, *more: str) -> DataFrame:
+        """Mark as ``open`` all but the largest label of each home, and drop homes of one label.
 
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each block of ``open`` members meets every block of its home."""
-        counts = members.groupBy("home").agg(
-            self._blocks(F.col("open")).alias("opened"),
-            self._blocks(~F.col("open")).alias("closed"),
+        The two sides fill ``opened`` and ``closed`` blocks, and a member has to be sent to so many
+        ``tiles`` for each open block to meet every block.
+        """
+        rooms = members.groupBy("home", "label").agg(F.sum("room").alias("room"))
+        sides = rooms.groupBy("home").agg(
+            F.max(F.struct("room", "label"))["label"].alias("main"),
+            F.ceil((F.sum("room") - F.max("room")) / self.block_sets).alias("opened"),
+            F.ceil(F.max("room") / self.block_sets).alias("closed"),
+        )
+        return self.scratch.keep(
+            join_totals(members.select(*_MEMBER, *more), sides.where("opened > 0"), "home")
+            .withColumn("open", F.expr("label != main"))
+            .withColumn("tiles", F.expr("opened + if(open, closed, 0)"))
         )
-        is_open, opened = F.col("open"), F.col("opened")
-        own = F.when(is_open, self._block(2, "opened")).otherwise(opened + self._block(2, "closed"))
-        last = F.when(is_open, opened + F.col("closed")).otherwise(opened) - 1
+
+    def _narrowed(self, sided: DataFrame) -> DataFrame:
+        """Cut each home into the groups of labels between which the sketches allow links."""
+        wanted = self.sets.join(sided.select("node").distinct(), "node")
+        sketches = sketch_sets(wanted, self.percent).withColumnRenamed("node", "set")
+        sketches = self.scratch.keep(sketches.withColumn("node", F.xxhash64("set", "grade")))
+        block = self.block_sets * _SKETCHES_PER_SET
+        rough = Linker(sketches, SketchFilter, self.percent, self.scratch, block)
+        graded = sided.withColumnRenamed("node", "set").join(sketches, "set")
+        parts = rough._split(rough._sided(graded.withColumn("home", F.xxhash64("home", "grade"))))
+        allowed = rough._compare(rough._block_pairs(parts), _spanning_links)
+        groups = linked_roots(allowed, self.scratch).toDF("label", "group")
+        home = F.xxhash64("home", F.coalesce("group", "label"))
+        return self._sided(sided.join(groups, "label", "left").withColumn("home", home))
+
+    def _split(self, sided: DataFrame) -> DataFrame:
+        """Replace homes of sketches by those that agree in a part, while that halves their cost."""
+        done, tiles = [], F.sum("tiles").alias("tiles")
+        for level in count():
+            costly = sided.where(F.col("opened") > _COPIES_WORTH_SPLITTING)
+            if costly.isEmpty():
+                return stack([*done, sided])
+            wanted = self.sets.join(costly.select("node").distinct(), "node")
+            keyed = costly.join(part_keys(wanted, self.percent, level), "node")
+            keyed = keyed.select("*", F.col("home").alias("parent"), F.explode("keys").alias("key"))
+            keyed = keyed.withColumn("home", F.xxhash64("parent", "key")).select(*_MEMBER, "parent")
+            parts = self._sided(self.scratch.keep(keyed), "parent")
+            costs = costly.select("home", "tiles").union(parts.selectExpr("parent", "-2 * tiles"))
+            halved = self.scratch.keep(costs.groupBy("home").agg(tiles).where("tiles >= 0"))
+            done.append(sided.join(halved, "home", "left_anti"))
+            sided = parts.join(halved.toDF("parent", "saved"), "parent", "left_semi").drop("parent")
+
+    def _block_pairs(self, sided: DataFrame) -> DataFrame:
+        """Tiles in which each block of ``open`` members meets every block of its home."""
+        own = F.expr("block + if(open, 0, opened)")
         return (
-            join_totals(members, counts.where(opened > 0), "home")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            self._in_blocks(sided, 2, "open")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumns({"i": F.least(own, "other"), "j": F.greatest(own, "other")})
             .select("home", "node", "i", "j", "label")
         )
 
     def _compare(self, tiles: DataFrame, links: Callable) -> DataFrame:
-        comparer, tile = self.comparer, ["home", "i", "j"]
+        comparer, tile = partial(self.comparer, percent=self.percent), ["home", "i", "j"]
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in batches:
@@ -168,8 +231,9 @@ def _spanning_links(labels: np.ndarray, comparer: Comparer) -> np.ndarray:
         apart = merged != merged[row]
         if not apart.any():
             break
-        joined = np.append(merged[comparer.partners(row, apart)], merged[row])
-        merged[np.isin(merged, joined)] = joined.min()
+        if len(partners := comparer.partners(row, apart)):
+            joined = np.append(merged[partners], merged[row])
+            merged[np.isin(merged, joined)] = joined.min()
     return np.array([labels, merged])[:, labels != merged]
 
 

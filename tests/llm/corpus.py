@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,16 @@ def shingles_of(text: str | None, width: int) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def least_linked(sets: list[set], percent: int) -> list[int]:
+    """For each set, the first that it reaches by links, from comparing all pairs."""
+    least = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            joined = {least[a], least[b]}
+            least = [min(joined) if label in joined else label for label in least]
+    return least
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return frame(spark, rows, "doc_id long, text string")
 

@@ -7,7 +7,15 @@ import pytest
 
 from hailstone.llm import jaccard, lines, passages
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_of, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    least_linked,
+    prose,
+    shingles_of,
+    words_of,
+)
 
 
 def test_components_equal_those_of_all_pairs_also_in_crowded_tiles(spark):
@@ -15,11 +23,7 @@ def test_components_equal_those_of_all_pairs_also_in_crowded_tiles(spark):
     near = [edited(prose(n % 3), *chance.sample(range(80), n % 4)) for n in range(90)]
     texts = [*ODD_TEXTS, *near]
     sets = [shingles_of(text, 4) for text in texts]
-    least = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-            joined = {least[a], least[b]}
-            least = [min(joined) if label in joined else label for label in least]
+    least = least_linked(sets, 85)
     docs = documents(spark, list(enumerate(texts)))
     found = jaccard.similar_components(docs, words=4, percent=85, block_sets=8)
     assert sorted(tuples(found)) == [(n, len(sets[n]), least[n]) for n in range(len(texts))]
@@ -73,3 +77,21 @@ def test_copied_passages_go_from_later_documents_and_nothing_else_does(spark):
     assert [words_of(row.text) for row in rows] == list(map(words_of, left))
     sources = [[span.source for span in row.removed] for row in rows]
     assert sources == [[], [0], [0], [0], [], [4]]
+    methods = [passages.METHODS[name] for name in ("paragraph", "inset")]
+    assert [rows[n].removed[0].methods for n in (2, 3)] == methods
+
+
+def test_the_paragraphs_removed_are_those_that_all_pairs_link_to_an_earlier_document(spark):
+    chance = random.Random(4)
+    paragraphs = [
+        edited(prose(chance.randrange(12), 70), *chance.sample(range(70), chance.randrange(4)))
+        for _ in range(180)
+    ]
+    least = least_linked([shingles_of(paragraph, 5) for paragraph in paragraphs], 80)
+    kept = ["" if least[n] // 3 < n // 3 else text for n, text in enumerate(paragraphs)]
+    docs = documents(spark, [(n, "\n".join(paragraphs[3 * n : 3 * n + 3])) for n in range(60)])
+    cleaned = passages.remove_repeated_passages(docs, recall=0.99999, inset_words=999, block_sets=4)
+    assert [words_of(row.text) for row in sorted(cleaned.collect())] == [
+        words_of(" ".join(kept[3 * n : 3 * n + 3])) for n in range(60)
+    ]
+    assert 12 < len(set(least)) < len(set(paragraphs))
