@@ -1,5 +1,7 @@
 """Each operator applied, with its production parameters, to a folder of corpus tables."""
 
+import os
+import secrets
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +17,7 @@ from hailstone.llm.support.labels import in_fold
 from hailstone.llm.toxicity import fit_toxicity
 
 SURROGATE_KEY_SETTING = "spark.hailstone.surrogateSecret"
+SURROGATE_KEY_VARIABLE = "HAILSTONE_SURROGATE_SECRET"
 SCORE_THRESHOLD = 0.3
 
 
@@ -25,11 +28,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Without one it warns and gives a key that is public."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    """The key that the session or the environment names. Without one it warns and draws one."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or os.environ.get(SURROGATE_KEY_VARIABLE)
     if not key:
-        warnings.warn(f"set {SURROGATE_KEY_SETTING}, or anyone can test a guess at an original")
-    return key or "hailstone"
+        warnings.warn(f"set {SURROGATE_KEY_SETTING}, or every run gives other surrogates")
+    return key or secrets.token_hex()
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,12 +77,17 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     removed = F.col("removed")
     n_bytes = F.aggregate(removed, F.lit(0), lambda total, s: total + s["end"] - s["begin"])
+    methods = [
+        F.when(F.exists(removed["methods"], lambda bits: bits.bitwiseAND(bit) > 0), name)
+        for name, bit in passages.METHODS.items()
+    ]
     return passages.remove_repeated_passages(docs).select(
         "doc_id",
         "text",
         F.size(removed).alias("passages_removed"),
         n_bytes.alias("bytes_removed"),
         F.sort_array(F.array_distinct(removed["source"])).alias("source_doc_ids"),
+        F.concat_ws(",", *methods).alias("found_as"),
     )
 
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstone.llm.support.bloom import might_be_among
 from hailstone.session import session_copy
 from hailstone.sources.scratch import Scratch, materialize
 
@@ -55,10 +56,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Every :func:`keyed` row beside the one row of ``edits`` for its ``KEY``, if there is one.
 
-    The edits grow with the corpus, so they are never broadcast. They are hashed one partition at a
-    time and the texts stream past them unsorted.
+    The stored edits grow with the corpus, so they are never broadcast. They are hashed one
+    partition at a time and the texts stream past them unsorted. If a Bloom filter of their ids is
+    within its size limit, the texts that it rules out are not shuffled at all.
     """
-    return keyed(docs).join(edits.hint("shuffle_hash"), KEY, "left")
+    rows, edited = keyed(docs), might_be_among("doc", edits)
+    if edited is None:
+        return rows.join(edits.hint("shuffle_hash"), KEY, "left")
+    joined = rows.where(edited).join(edits.hint("shuffle_hash"), KEY, "left")
+    return joined.unionByName(rows.where(~edited), allowMissingColumns=True)
 
 
 def unkeyed(rows: DataFrame, **changes: Column) -> DataFrame:
