@@ -5,25 +5,28 @@ its grouping and passes the Luhn check, and a woman's name in Cyrillic becomes a
 from an HMAC of the entity, so it cannot be traced back without the key.
 
 - Coreference: all mentions of an entity get one surrogate throughout the corpus, however they are
-  formatted. That includes a bare first name or surname in a document that gives the name in full.
+  formatted or inflected. A person who has a title in one document is recognized in all others, and
+  a bare first name or surname in any document that gives the name in full (see ``persons``).
 - Distinctness: no two entities share a surrogate, and none gets a value that is an entity of the
   corpus. A draw that collides is drawn again.
 
-Everything here is built from SQL functions. Texts are read in full, and one without an entity, null
-or empty ones included, is returned as it is. Null ids and repeated rows are treated like any other,
-and no documents give no rows. Original values are stored only while the operator runs.
+Everything here is built from SQL functions. Mentions are rows with the offsets of their bytes, so
+the work is linear in a text however many it holds. Texts are read in full, and one without an
+entity, null or empty ones included, is returned as it is. Null ids and repeated rows are treated
+like any other, and no documents give no rows. Originals are stored only while the operator runs.
 """
 
 import hashlib
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.llm.privacy import identifiers, names
+from hailstone.llm.privacy import identifiers, names, persons
 from hailstone.llm.privacy.kinds import by_kind
-from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, with_edits
-from hailstone.llm.support.expressions import let, once
+from hailstone.llm.support.corpus import KEY, Workspace, keyed, unkeyed, whole_text, with_edits
+from hailstone.llm.support.expressions import let, once, spliced
 from hailstone.sources.scratch import Scratch
 
 KINDS = (*identifiers.KINDS, *names.KINDS)
@@ -32,36 +35,54 @@ _ENTITY = ["kind", "value"]
 _DRAWS_PER_ROUND = 8
 _MAX_ROUNDS = 32
 
+# So many characters around a word decide whether it is a name.
+_CONTEXT = 40
 
-def replace_with_surrogates(docs: DataFrame, key: str, report: bool = True) -> DataFrame:
+
+def replace_with_surrogates(
+    docs: DataFrame, key: str, report: bool = True, known_names: DataFrame | None = None
+) -> DataFrame:
     """Every row with its new ``text``. ``report`` adds ``n_replaced`` and their ``entity_kinds``.
 
-    The result depends on ``key`` and, only where draws collide, on the rest of the corpus. Anyone
-    who can read the job's query plans can recover the key, so protect its event logs alike.
+    ``known_names`` adds to the common names a table of any size, with a ``name`` and its ``kind``:
+    ``female_name``, ``male_name``, ``given_name`` or ``surname``.
+
+    The result depends on ``key``, and on the rest of the corpus where that names a person or draws
+    collide. Anyone who can read the job's query plans can use the key, so protect its event logs.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     with Workspace(docs.sparkSession) as scratch:
-        mentions = scratch.keep(_mentions(docs))
-        entities = mentions.select(*_ENTITY).distinct()
-        surrogates = assign_surrogates(entities, key, scratch)
+        mentions = scratch.keep(find_mentions(docs, scratch, known_names))
+        surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, scratch)
         written = by_kind(KINDS, lambda kind: kind.render(F.col("surface"), F.col("surrogate")))
         edits = (
             mentions.join(surrogates, _ENTITY)
-            .select(*KEY, F.struct("place", "kind", written.alias("written")).alias("edit"))
+            .select(*KEY, F.struct("begin", "end", "kind", written.alias("written")).alias("edit"))
             .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set("edit")).alias("edits"))
+            .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
         )
         edits = scratch.result(edits, "surrogates")
 
-    text, found = F.col("row.text"), F.col("edits")
-    between = F.split(text, let(names.name_parts(text), _pattern))
-    rebuilt = F.zip_with(between, found["written"], lambda kept, new: F.concat_ws("", kept, new))
-    changes = {"text": F.when(found.isNull(), text).otherwise(F.array_join(rebuilt, ""))}
+    found = F.col("edits")
+    rebuilt = spliced(whole_text("row.text"), found, "written")
+    changes = {"text": F.when(found.isNull(), F.col("row.text")).otherwise(rebuilt)}
     if report:
         changes["n_replaced"] = F.coalesce(F.array_size(found), F.lit(0))
         changes["entity_kinds"] = F.concat_ws(",", F.sort_array(F.array_distinct(found["kind"])))
     return unkeyed(with_edits(docs, edits), **changes)
 
 
+def find_mentions(
+    docs: DataFrame, scratch: Scratch, known_names: DataFrame | None = None
+) -> DataFrame:
+    """Each mention's document, ``begin`` and ``end``, ``surface``, ``kind`` and ``value``."""
+    spans, is_word = scratch.keep(_spans(docs)), F.col("is_word")
+    lexicon = scratch.keep(names.lexicon(docs.sparkSession, known_names))
+    people = persons.name_mentions(spans.where(is_word), lexicon, scratch)
+    return people.union(identifiers.identifier_mentions(spans.where(~is_word)).select(people.columns))
+
+
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own.
 
@@ -69,10 +90,10 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     nobody, and a contested one to the earliest draw. Each entity keeps the first draw that it wins.
     This raises an error if a format runs out of unused values, rather than merge two entities.
     """
-    settled, pending, draws = [], entities, range(1)
+    settled, pending, draws, drawn = [], entities, range(1), _drawing(key)
     taken = entities.select(F.col("value").alias("surrogate"))
     for _ in range(_MAX_ROUNDS):
-        claims = _draws(pending, draws, key).unionByName(taken, allowMissingColumns=True)
+        claims = drawn(pending, draws).unionByName(taken, allowMissingColumns=True)
         winners = (
             claims.groupBy("surrogate")
             .agg(F.min(F.struct("draw", *_ENTITY)).alias("winner"))
@@ -93,36 +114,56 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     raise RuntimeError(f"no unused surrogate is left for some {pending.first().kind}")
 
 
-def _pattern(parts: Column) -> Column:
-    """What to replace in a document that mentions these parts of names."""
-    return F.concat_ws("|", F.lit(identifiers.PATTERN), names.pattern_of(parts))
+def _spans(docs: DataFrame) -> DataFrame:
+    """Every identifier, and every capitalized word of a text that may hold a name, in its place."""
 
+    def of_text(text: Column) -> Column:
+        with_words = _matches(text, f"{identifiers.PATTERN}|{persons.WORD}")
+        return F.when(text.rlike(persons.HINT), with_words).otherwise(
+            _matches(text, identifiers.PATTERN)
+        )
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Each mention's ``place`` in its document, its ``surface`` as written, and its entity."""
-    text, surface, parts = F.col("row.text"), F.col("surface"), F.col("parts")
-
-    def classified(found: Column) -> Column:
-        kind = F.coalesce(names.kind_of(found, parts), identifiers.kind_of(found))
-        return F.struct(found.alias("surface"), kind.alias("kind"))
-
-    mentions = F.transform(F.regexp_extract_all(text, _pattern(parts), 0), classified)
+    size, is_word = F.octet_length("surface"), F.col("is_word")
+    end = F.sum(F.col("gap") + size).over(Window.partitionBy(*KEY).orderBy("place")).cast("int")
     return (
         keyed(docs.select("doc_id", "text"))
-        .withColumn("parts", once(names.name_parts(text)))
-        .select(*KEY, F.posexplode(mentions).alias("place", "mention"))
-        .select(*KEY, "place", "mention.*")
-        .withColumn("value", by_kind(KINDS, lambda kind: kind.canonical(surface)))
+        .select(*KEY, F.posexplode(let(whole_text("row.text"), of_text)).alias("place", "match"))
+        .select(*KEY, "place", "match.*")
+        .distinct()
+        .withColumns({"end": end, "is_word": F.col("surface").rlike(f"^{persons.WORD}$")})
+        .withColumns({side: F.when(is_word, F.col(side)) for side in ("before", "after")})
+        .withColumn("begin", F.col("end") - size)
     )
 
 
-def _draws(entities: DataFrame, draws: range, key: str) -> DataFrame:
-    message = F.concat_ws("\n", "draw", *_ENTITY).cast("binary")
-    value, seed, draw = F.col("value"), F.col("seed"), F.col("draw")
-    return (
+def _matches(text: Column, pattern: str) -> Column:
+    """Each match, the ``gap`` of bytes since the last, and some text ``before`` and ``after`` it."""
+
+    def between(gaps: Column, found: Column) -> Column:
+        return F.transform(
+            found,
+            lambda surface, number: F.struct(
+                surface.alias("surface"),
+                F.octet_length(gaps[number]).alias("gap"),
+                F.right(gaps[number], F.lit(_CONTEXT)).alias("before"),
+                F.left(gaps[number + 1], F.lit(_CONTEXT // 4)).alias("after"),
+            ),
+        )
+
+    def located(found: Column) -> Column:
+        return F.when(F.size(found) > 0, let(F.split(text, pattern), lambda g: between(g, found)))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+
+
+def _drawing(key: str) -> Callable[[DataFrame, range], DataFrame]:
+    """A function that gives entities a ``surrogate`` for each of some draws."""
+    seed = once(hmac_sha256(key, F.concat_ws("\n", "draw", *_ENTITY).cast("binary")))
+    invented = by_kind(KINDS, lambda kind: kind.invent(*map(F.col, ("value", "seed", "draw"))))
+    return lambda entities, draws: (
         entities.withColumn("draw", F.explode(F.lit(list(draws))))
-        .withColumn("seed", once(hmac_sha256(key, message)))
-        .withColumn("surrogate", by_kind(KINDS, lambda kind: kind.invent(value, seed, draw)))
+        .withColumn("seed", seed)
+        .withColumn("surrogate", invented)
         .drop("seed")
     )
 

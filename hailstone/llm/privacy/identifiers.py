@@ -1,16 +1,26 @@
-"""Entities that their format gives away: addresses, numbers and secrets."""
+"""Entities that their format or their label gives away: addresses, numbers, dates and secrets."""
 
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.llm.privacy.kinds import Kind, choice, one_of
+from hailstone.llm.privacy import dates
+from hailstone.llm.privacy.kinds import Kind, by_kind, choice, one_of
 from hailstone.llm.support.expressions import let
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIXES = r"AKIA|gh[pousr]_|sk-|xox[bp]-"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_NAME = r"\p{Lu}\p{Ll}++"
+
+# The words of a street address that say what kind of way it is.
+_ENGLISH_WAYS = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Street|St|Terrace|Way"
+_FRENCH_WAYS = "allée|avenue|boulevard|chemin|impasse|place|quai|rue"
+_GERMAN_WAYS = "allee|gasse|platz|strasse|straße|weg"
+_SPANISH_WAYS = "Avenida|Calle|Paseo|Plaza"
+_ARTICLES = "de[ls]?|du|l[ae]s?"
 
 # The format of each kind. Any sixteen digits count as a card, since a mistyped one is private too.
 _FORMATS = {
@@ -19,20 +29,47 @@ _FORMATS = {
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
-    r"|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ .-]?\d){7,12}",
+    r"|(?<!\d )\d{3} \d{3} \d{4}(?! \d)|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ .-]?\d){7,12}",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d[A-Z\d]{0,2})?",
-    "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+    rf"|(?=\p{{XDigit}}{{0,3}}\d)\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
+    "street": rf"\d{{1,5}}+[A-Z]? (?:(?:{_NAME}|\d{{1,3}}(?:st|nd|rd|th)) ){{1,3}}(?:{_ENGLISH_WAYS})"
+    rf"|\d{{1,4}}+,? (?:{_FRENCH_WAYS}) (?:(?:{_ARTICLES}) ){{0,2}}{_NAME}(?:[ -]{_NAME}){{0,2}}",
 }
+
+# Addresses that begin with a word and end with the number.
+_STREET_FIRST = (
+    rf"(?:(?:{_SPANISH_WAYS}) (?:(?:{_ARTICLES}) ){{0,2}}{_NAME}(?: {_NAME})?,?"
+    rf"|{_NAME}(?<={_GERMAN_WAYS})) \d{{1,4}}[a-z]?"
+)
+
+# The labels that give away what follows them, with its kind and its format.
+_LABELLED = (
+    (
+        r"(?i:born(?: on)?|birth(?:day| ?date)|date of birth|dob|geboren am|née? le):? ",
+        "birth_date",
+        dates.PATTERN,
+    ),
+    (
+        r"(?i:pass(?:phrase|wd|wor[dt])|pwd)[\"']? ?[:=] ?[\"']?",
+        "secret",
+        r"(?=[^\s\"']{0,127}[\p{L}\d])[^\s\"']*[^\s\"'.,;]",
+    ),
+    (r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----", "secret", r"(?:[^-]|-(?!----))++(?=-----END)"),
+)
 _SECRET = (
     r"(?=[\w+/-]{16})"
     rf"(?:(?<=(?i:token|key|secret|password)[\"']? ?[:=] ?[\"']?)|(?={_KEY_PREFIXES}))"
     r"(?=[A-Za-z_+/-]*+\d|[A-Z]{20})[\w+/-]++"
     r"|(?<=[\"'])\p{XDigit}{32,}+(?=[\"'])"
 )
-# A plain word before a space or comma starts no entity, and saying so first saves most of the work.
+_AFTER_LABEL = "|".join(f"{label}(?:{form})" for label, _, form in _LABELLED)
+
+# Ruling out most words by their first letters, before any format is tried, saves most of the work.
 PATTERN = (
-    r"(?<![A-Za-z\d])(?![A-Za-z]{0,15}+[ ,\n])"
-    rf"(?:{'|'.join([*_FORMATS.values(), _SECRET])})(?![A-Za-z\d])"
+    rf"(?<![A-Za-z\d])(?:(?=(?i:b[io]r|d[ao][bt]|geb|né|p[aw][ds]|--))(?:{_AFTER_LABEL})"
+    rf"|(?![A-Za-z]{{0,15}}+[ ,\n])(?:{'|'.join([*_FORMATS.values(), _SECRET])})"
+    rf"|(?=\p{{Lu}})(?<!\p{{L}}){_STREET_FIRST})(?![A-Za-z\d])"
 )
 
 # The characters that stand in for each other.
@@ -47,10 +84,25 @@ _ALPHABETS = (
 )
 
 
-def kind_of(surface: Column) -> Column:
-    """The kind of a match of ``PATTERN``."""
-    kinds = [F.when(surface.rlike(f"^(?:{form})$"), name) for name, form in _FORMATS.items()]
-    return F.coalesce(*kinds, F.lit("secret"))
+def identifier_mentions(spans: DataFrame) -> DataFrame:
+    """Add the ``kind`` and ``value`` to spans of ``PATTERN``, and take any label off them."""
+    surface, label = F.col("surface"), F.col("label")
+    labels = "|".join(pattern for pattern, _, _ in _LABELLED)
+    kinds = [
+        *[F.when(label.rlike(f"^{pattern}"), kind) for pattern, kind, _ in _LABELLED],
+        *[F.when(surface.rlike(f"^(?:{form})$"), kind) for kind, form in _FORMATS.items()],
+        F.when(surface.rlike(f"^{_STREET_FIRST}$"), "street").otherwise("secret"),
+    ]
+    unlabelled = {
+        "kind": F.coalesce(*kinds),
+        "begin": F.col("begin") + F.octet_length(label),
+        "surface": F.substr(surface, F.length(label) + 1),
+    }
+    return (
+        spans.withColumn("label", F.regexp_extract(surface, f"^(?:{labels})", 0))
+        .withColumns(unlabelled)
+        .withColumn("value", by_kind(KINDS, lambda kind: kind.canonical(surface)))
+    )
 
 
 def _each_character(text: Column, change: Callable[[Column, Column], Column]) -> Column:
@@ -92,9 +144,13 @@ def _in_same_case(surface: Column, value: Column) -> Column:
     return F.when(surface == F.upper(surface), F.upper(value)).otherwise(mixed)
 
 
+def _growth(draw: Column) -> Column:
+    return F.repeat(F.lit("x"), (draw / 16).cast("int"))
+
+
 def _email(value: Column, seed: Column, draw: Column) -> Column:
     """The top-level domain stays. An address too short to find room grows with the draws."""
-    longer = F.concat(F.repeat(F.lit("x"), (draw / 16).cast("int")), value)
+    longer = F.concat(_growth(draw), value)
     domain = F.regexp_extract(value, r"\.[^.]+$", 0)
     return F.concat(_scrambled(F.regexp_replace(longer, r"\.[^.]+$", ""), seed), domain)
 
@@ -137,13 +193,25 @@ def _ipv4(value: Column, seed: Column, draw: Column) -> Column:
 
 
 def _secret(value: Column, seed: Column, draw: Column) -> Column:
-    """An issuer's prefix stays, and hex stays hex."""
+    """An issuer's prefix stays, and hex stays hex. A short password grows with the draws."""
     prefix = F.regexp_extract(value, f"^(?:{_KEY_PREFIXES})", 0)
-    rest = F.substr(value, F.length(prefix) + 1)
+    rest = F.concat(F.substr(value, F.length(prefix) + 1), _growth(draw))
     as_hex = F.when(rest.rlike(r"^\p{XDigit}+$"), _scrambled(rest, seed, _HEX_ALPHABETS))
     return F.concat(prefix, as_hex.otherwise(_scrambled(rest, seed)))
 
 
+def _street(value: Column, seed: Column, draw: Column) -> Column:
+    """The kind of way stays, and the number does not begin with a zero."""
+    ways = "|".join([_ENGLISH_WAYS, _FRENCH_WAYS, _SPANISH_WAYS, _ARTICLES]).lower()
+    stays = rf"(?:(?<!\p{{L}})(?:{ways})|{_GERMAN_WAYS}|(?<=\d)(?:st|nd|rd|th))(?!\p{{L}})"
+
+    def renamed(piece: Column, number: Column) -> Column:
+        kept = F.get(F.regexp_extract_all(value, F.lit(stays), 0), number)
+        return F.concat_ws("", _scrambled(piece, F.concat(seed, number.cast("string"))), kept)
+
+    return F.regexp_replace(F.array_join(F.transform(F.split(value, stays), renamed), ""), r"\b0", "1")
+
+
 def _hex_digits(value: Column, seed: Column, draw: Column) -> Column:
     return _scrambled(value, seed, _HEX_ALPHABETS)
 
@@ -161,5 +229,7 @@ KINDS = (
     Kind("phone", _hex_digits, _national_number, _laid_out),
     Kind("iban", _iban, _bare, _laid_out),
     Kind("ipv6", _hex_digits, F.lower, _in_same_case),
+    Kind("street", _street, F.lower, _in_same_case),
     Kind("secret", _secret),
+    dates.KIND,
 )

@@ -1,37 +1,34 @@
-"""People's names in the Latin, Cyrillic and Greek scripts.
+"""The words of people's names in the Latin, Cyrillic and Greek scripts.
 
-A person is recognized by a title, or by a common first name before a capitalized word. Each part of
-the name is then an entity of its own wherever that document uses it.
+A word is a stem and an ending, and the ending shows its case and, in a surname, its gender. The
+entity is the stem. Its surrogate is a stem that declines alike and takes each mention's own ending,
+so all cases of a name stay one person, and a husband and wife stay one family.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.llm.privacy.kinds import Kind, one_of
+from hailstone.llm.support.expressions import let
+from hailstone.sources.literal import literal_frame
 
-
-@dataclass(frozen=True)
-class Forms:
-    """The words of one gender in one script, separated by spaces."""
-
-    titles: str
-    first_names: str
-    first_name_endings: str
-    surname_endings: str
+FEMALE, MALE, UNISEX, SURNAME = "female_name", "male_name", "given_name", "surname"
 
 
 @dataclass(frozen=True)
 class Script:
-    """What names in one script are recognized by and made up from."""
+    """What names in one script are known by and made up from. Words are separated by spaces."""
 
     letters: str
     syllables: str
-    feminine_surname: str
-    female: Forms
-    male: Forms
+    consonants: str
+    common: dict[str, str]
+    """Frequent names of each kind."""
+    suffixes: dict[str, str]
+    """What a made-up stem of each kind ends in, unless the original's declension dictates it."""
 
 
 # The last script also serves for letters of any other.
@@ -39,159 +36,135 @@ SCRIPTS = (
     Script(
         letters=r"\p{IsCyrillic}",
         syllables="бо ва ве го да до за ка ко ла ле ма ми но ра ро са се та то",
-        feminine_surname="[ая]$",
-        female=Forms(
-            "Госпожа госпожа г-жа",
-            "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-            "лина мила рина слава",
-            "вская лова нина рева",
-        ),
-        male=Forms(
-            "Господин господин г-н",
-            "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Михаил Николай Павел Пётр Сергей",
-            "дим мир слав тон",
-            "вский лов нин рев",
-        ),
+        consonants="в л м н р",
+        common={
+            FEMALE: "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана "
+            "Татьяна Юлия",
+            MALE: "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Михаил Николай Павел Пётр "
+            "Сергей",
+            SURNAME: "Иванов Кузнецов Петров Попов Смирнов Соколов",
+        },
+        suffixes={FEMALE: "лан мил слав", MALE: "дим мир слав тон", SURNAME: "вич ненко нец"},
     ),
     Script(
         letters=r"\p{IsGreek}",
         syllables="βα γα δη θε κα κο λα λι μα μι νι πα πε ρα ρο σα στα τα φω χα",
-        feminine_surname="[^ς]$",
-        female=Forms(
-            "Κυρία κυρία",
-            "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
-            "λένη νθία ρίνα",
-            "δάκη λίδου πούλου",
-        ),
-        male=Forms(
-            "Κύριος κύριος",
-            "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-            "κλής λάμπος νδρέας",
-            "δάκης λίδης πουλος",
-        ),
+        consonants="λ μ ν ρ τ",
+        common={
+            FEMALE: "Αικατερίνη Βασιλική Γεωργία Ειρήνη Ελένη Μαρία Σοφία",
+            MALE: "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
+            SURNAME: "Οικονόμου Παπαδάκης Παπαδόπουλος",
+        },
+        suffixes={FEMALE: "λεν νθ ριν", MALE: "κλ λαμπ νδρ", SURNAME: "δακ λιδ πουλ"},
     ),
     Script(
         letters=r"\p{L}",
         syllables="ba be ca co da de fa fe ga ha la le li ma me mo na ra re ro sa se ta te va wi",
-        feminine_surname="(?:ova|eva|ska)$",
-        female=Forms(
-            "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta",
-            "Aisha Alice Amanda Ana Angela Anna Anne Barbara Camille Carmen Carol Catherine Claire "
-            "Claudia Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica "
-            "Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy "
-            "Nathalie Olivia Patricia Petra Priya Sabine Sandra Sarah Sofia Sophie Susan Ursula",
-            "lina nette rissa ssia tha vella",
-            "kova leva nska",
-        ),
-        male=Forms(
-            "Herr Monsieur Mr Señor Sir Sr",
-            "Ahmed Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel "
-            "David Edward François George Hans Henry Jacques James Javier John José Joseph Juan "
-            "Jürgen Kevin Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed Nicolas Omar "
-            "Pablo Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas "
-            "William Wolfgang",
-            "bert dric lando mund nald vin",
-            "ford ley man nez rton son tti well",
-        ),
+        consonants="l m n r t",
+        common={
+            FEMALE: "Aisha Alice Amanda Amelia Ana Angela Ann Anna Anne Ava Barbara Camille Carmen "
+            "Carol Catherine Charlotte Chloe Claire Claudia Elena Elizabeth Emily Emma Fatima "
+            "Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Louise Lucía "
+            "Margaret Maria María Marie Mary Mia Monika Nancy Nathalie Olivia Patricia Petra Priya "
+            "Sabine Sandra Sarah Sofia Sophie Susan Ursula Zoe",
+            MALE: "Ahmed Andreas Andrew Anthony Antonio Benjamin Bob Brian Carlos Charles "
+            "Christopher Daniel David Edward Ethan François George Hans Henry Jacob Jacques James "
+            "Javier John José Joseph Juan Jürgen Kevin Klaus Liam Lucas Luis Manuel Matthew "
+            "Michael Michel Miguel Mohammed Nicolas Noah Oliver Omar Pablo Paul Pedro Peter "
+            "Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
+            UNISEX: "Alex Casey Chris Dominique Jamie Leslie Riley Sasha",
+            SURNAME: "Anderson Carter Chen Davis Dubois García González Johnson Khan Lopez Miller "
+            "Müller Nguyen Patel Robinson Rodriguez Rossi Schmidt Singh Smith Thompson Wang "
+            "Williams Wilson",
+        },
+        suffixes={
+            FEMALE: "lina nette rissa ssia tha vella",
+            MALE: "bert dric lando mund nald vin",
+            UNISEX: "den lyn ren ry",
+            SURNAME: "ford ley man nez rton son tti well",
+        },
     ),
 )
-_NEUTRAL_TITLES = "Dr Mx Prof"
-_DRAWS_OF_REAL_NAMES = 4
-
-
-def _words(field: str, *genders: str) -> list[str]:
-    forms = [getattr(script, gender) for script in SCRIPTS for gender in genders]
-    return [word for form in forms for word in getattr(form, field).split()]
 
-
-_TITLE = "|".join([*_words("titles", "female", "male"), *_NEUTRAL_TITLES.split()])
-_FIRST_NAME = "|".join(_words("first_names", "female", "male"))
-_PART = rf"(?!(?:{_TITLE})(?!\p{{L}}))(?:O['’])?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)?+"
-# Its groups are the title, the first name and the surname.
-_PERSON = (
-    r"(?=[^a-z ])(?<!\p{L})"
-    rf"(?:({_TITLE})\.? (?:(?:{_TITLE})\.? )?|(?=(?:{_FIRST_NAME}) (?:\p{{Lu}}\. )?{_PART}))"
-    rf"(?:({_PART}) (?:\p{{Lu}}\. |(?:{_FIRST_NAME}) )?)?({_PART})(?!\p{{L}})"
+# The endings of Slavic and Greek names, in lower case and without accents.
+_ENDING = (
+    r"(?<=..)(?:(?<=..[oe]v)a|(?<=sk)[aiy]"
+    r"|(?<=[сц]к)(?:ий|ого|ому|ими?|ая|ую|их|ие)|ыми?|ых|о[йм]|(?<=[аеиь])е[йм]|[аеийуыьюя]"
+    r"|ο[ισυ]?|[αη]σ?|ε)$"
 )
 
+# The last letters of a stem that decide which endings it takes.
+_DECLENSION = r"(?<=..)(?:[oe]v|sk|[ое]в|ин|[сц]к|[аеиьгкх]|ι)$"
 
-def name_parts(text: Column) -> Column:
-    """The distinct ``word`` and ``kind`` of the parts of all names that the text gives in full."""
-
-    def parts(person: Column) -> Column:
-        title, surname = (F.regexp_extract(person, _PERSON, group) for group in (1, 3))
-
-        def classified(word: Column) -> Column:
-            kind = (
-                F.when(word == surname, "surname")
-                .when(word.isin(_words("first_names", "female")), "female_name")
-                .when(word.isin(_words("first_names", "male")), "male_name")
-                .when(title.isin(_words("titles", "female")), "female_name")
-                .when(title.isin(_words("titles", "male")), "male_name")
-                .otherwise("surname")
-            )
-            return F.struct(word.alias("word"), kind.alias("kind"))
-
-        return F.transform(F.regexp_extract_all(person, F.lit(_PART), 0), classified)
-
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return F.array_distinct(F.flatten(F.transform(people, parts)))
+_DRAWS_OF_REAL_NAMES = 4
+_GREEK_VOWELS, _STRESSED_VOWELS = "αεηιουω", "άέήίόύώ"
 
 
-def pattern_of(parts: Column) -> Column:
-    """A pattern for the parts as whole words, as given or in capitals. Null if there are none."""
-    words = F.array_join(F.sort_array(parts["word"], asc=False), "|")
-    pattern = F.format_string(r"(?=\p{Lu})(?<!\p{L})(?:%s|%s)(?!\p{L})", words, F.upper(words))
-    return F.when(F.size(parts) > 0, pattern)
+def stem(word: Column) -> Column:
+    """What all cases and spellings of a name have in common."""
+    return F.regexp_replace(F.regexp_replace(_folded(word), _ENDING, ""), "^павл$", "павел")
 
 
-def kind_of(surface: Column, parts: Column) -> Column:
-    """The kind of a mention if it is one of the parts, and otherwise null."""
-    same = F.filter(parts, lambda part: F.upper(part["word"]) == F.upper(surface))
-    return F.get(same, 0)["kind"]
+def lexicon(spark: SparkSession, known: DataFrame | None) -> DataFrame:
+    """The ``stem`` of every common or ``known`` name, and the kind that it is ``listed`` as.
 
+    A word that is listed as several kinds counts as a first name of either gender.
+    """
+    lists = [entry for script in SCRIPTS for entry in script.common.items()]
+    listed = literal_frame(spark, lists, "kind string, names string")
+    listed = listed.select(F.explode(F.split("names", " ")).alias("name"), "kind")
+    if known is not None:
+        usable = F.col("kind").isin(FEMALE, MALE, UNISEX, SURNAME)
+        listed = listed.union(known.select("name", "kind").where(usable))
+    kind = F.when(F.min("kind") == F.max("kind"), F.min("kind")).otherwise(UNISEX)
+    return listed.groupBy(stem(F.col("name")).alias("stem")).agg(kind.alias("listed"))
 
-def _made_up(script: Script, endings: str, seed: Column, syllables: Column) -> Column:
-    steps = F.sequence(F.lit(1), syllables.cast("int"))
-    stem = F.transform(steps, lambda step: one_of(script.syllables.split(), seed, step))
-    return F.concat(F.array_join(stem, ""), one_of(endings.split(), seed, 0))
 
+def without_feminine_ending(word: Column) -> Column:
+    """A man's surname that only looks like a woman's, such as Casanova, in its masculine form."""
+    return F.regexp_replace(word, r"(?i)(?<=..[oe]v|sk)a$", "")
 
-def _first_name(value: Column, seed: Column, draw: Column, gender: str) -> Column:
-    """A real name if an early draw is free, and after that ever longer made-up ones."""
 
-    def in_script(script: Script) -> Column:
-        forms = getattr(script, gender)
-        real = one_of(forms.first_names.lower().split(), seed, 0)
-        made_up = _made_up(script, forms.first_name_endings, seed, 1 + draw / 8)
-        return F.when(draw < _DRAWS_OF_REAL_NAMES, real).otherwise(made_up)
+def _folded(word: Column) -> Column:
+    return F.translate(F.lower(F.upper(word)), f"ёς{_STRESSED_VOWELS}", f"еσ{_GREEK_VOWELS}")
 
-    return F.coalesce(*[F.when(value.rlike(s.letters), in_script(s)) for s in SCRIPTS])
 
+def _invented(value: Column, seed: Column, draw: Column, kind: str) -> Column:
+    """A real first name if an early draw is free, and otherwise ever longer made-up stems."""
 
-def _surname(value: Column, seed: Column, draw: Column) -> Column:
-    """A made-up surname, feminine if the original is. It also serves where no gender is known."""
+    def in_script(script: Script, declension: Column) -> Column:
+        steps = F.sequence(F.lit(1), (draw / 3).cast("int") + (2 if kind == SURNAME else 1))
+        start = F.transform(steps, lambda step: one_of(script.syllables.split(), seed, step))
+        suffix = one_of(script.suffixes.get(kind, script.suffixes[MALE]).split(), seed, 0)
+        alike = F.concat(one_of(script.consonants.split(), seed, 0), declension)
+        made_up = F.concat(F.array_join(start, ""), F.when(declension == "", suffix).otherwise(alike))
+        if kind == SURNAME or kind not in script.common:
+            return made_up
 
-    def in_script(script: Script) -> Column:
-        female, male = (
-            _made_up(script, forms.surname_endings, seed, 2 + draw / 4)
-            for forms in (script.female, script.male)
-        )
-        return F.when(value.rlike(script.feminine_surname), female).otherwise(male)
+        def if_fit(real: Column) -> Column:
+            fits = F.regexp_extract(real, _DECLENSION, 0) == declension
+            return F.when(fits & (draw < _DRAWS_OF_REAL_NAMES), real)
 
-    return F.coalesce(*[F.when(value.rlike(s.letters), in_script(s)) for s in SCRIPTS])
+        return F.coalesce(let(stem(one_of(script.common[kind].split(), seed, 0)), if_fit), made_up)
 
+    def in_own_script(declension: Column) -> Column:
+        return F.coalesce(*[F.when(value.rlike(s.letters), in_script(s, declension)) for s in SCRIPTS])
 
-def _folded(surface: Column) -> Column:
-    return F.lower(F.upper(surface))
+    return let(F.regexp_extract(value, _DECLENSION, 0), in_own_script)
 
 
-def _capitalized(surface: Column, value: Column) -> Column:
-    return F.when(surface == F.upper(surface), F.upper(value)).otherwise(F.initcap(value))
+def _inflected(surface: Column, value: Column) -> Column:
+    """The stem with the mention's ending and capitals. A Greek one is stressed on its last vowel."""
+    last_vowel = f"[{_GREEK_VOWELS}][^{_GREEK_VOWELS}]*$"
+    word = F.concat(
+        F.regexp_replace(value, last_vowel, ""),
+        F.translate(F.regexp_extract(value, last_vowel, 0), _GREEK_VOWELS, _STRESSED_VOWELS),
+        F.replace(F.regexp_extract(_folded(surface), _ENDING, 0), F.lit("σ"), F.lit("ς")),
+    )
+    return F.when(surface == F.upper(surface), F.upper(word)).otherwise(F.initcap(word))
 
 
-KINDS = (
-    Kind("female_name", partial(_first_name, gender="female"), _folded, _capitalized),
-    Kind("male_name", partial(_first_name, gender="male"), _folded, _capitalized),
-    Kind("surname", _surname, _folded, _capitalized),
+KINDS = tuple(
+    Kind(kind, partial(_invented, kind=kind), stem, _inflected)
+    for kind in (FEMALE, MALE, UNISEX, SURNAME)
 )

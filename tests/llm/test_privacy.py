@@ -2,10 +2,16 @@
 
 import hmac
 import re
+from datetime import datetime
+from itertools import pairwise, product
 
+import pytest
 from pyspark.sql import functions as F
 
-from hailstone.llm import privacy
+from hailstone.llm import privacy, queries
+from hailstone.llm.privacy import names
+from hailstone.llm.support.corpus import Workspace
+from tests.compare import frame, tuples
 from tests.llm.corpus import documents, prose
 
 FORMATS = {
@@ -63,3 +69,121 @@ def test_distinct_entities_stay_distinct_and_none_becomes_another(spark):
 def test_the_keyed_hash_is_the_standard_one(spark):
     digest = spark.range(1).select(privacy.hmac_sha256("key", F.lit(b"text"))).first()[0]
     assert digest == hmac.new(b"key", b"text", "sha256").hexdigest()
+
+
+# Each text, and what must become of it. A name in braces stands for one new word wherever it recurs.
+PEOPLE = {
+    "Mrs. Jordan Lee and Mr. Michael Jordan": "Mrs. {f1} {s1} and Mr. {m1} {s2}",
+    "Mr. Paul Thomas met Thomas Miller": "Mr. {m2} {s3} met {m3} {s4}",
+    "Mr. Paul Thomas came. Thomas saw Thomas Miller. THOMAS left": (
+        "Mr. {m2} {s3} came. {s3} saw {m3} {s4}. (?i:{m3}) left"
+    ),
+    "Mr. Casanova and Mrs. Casanova": "Mr. {s5} and Mrs. {s5}a",
+    "Mr. John van der Berg; later van der Berg": "Mr. {m4} van der {s6}; later van der {s6}",
+    "Yesterday John F. Miller came": r"Yesterday {m4} F\. {s4} came",
+    "Mary Ann Louise Smith": "{f2} {f3} {f4} {s7}",
+    "Zoe Carter, Liam Nguyen and Xiomara Smith": "{f5} {s8}, {m5} {s9} and {u1} {s7}",
+    "Иван Иванов и Ольга Иванова. Я видел Ивана Иванова с Ольгой": (
+        "{r1} {r2} и {r3}а {r2}а. Я видел {r1}а {r2}а с {r3}ой"
+    ),
+    "Ο Νίκος Παπαδάκης και το σπίτι του Νίκου": "Ο {g1}ος {g2}ης και το σπίτι του {g1}ου",
+    "Mrs. May left in May 2010, on 3 May. May said no": (
+        "Mrs. {s10} left in May 2010, on 3 May. {s10} said no"
+    ),
+    "Frau Dr. Ysolde Quill": "Frau Dr. {f6} {s11}",
+    "Ysolde Quill wrote. Quill signed": "{f6} {s11} wrote. {s11} signed",
+    "Quill And Ink, New York, May, Jordan": "Quill And Ink, New York, May, Jordan",
+    "Mary Smith Wins Another Great Prize": "{f2} {s7} Wins Another Great Prize",
+}
+
+
+def is_latin_name(word: str, kind: str) -> bool:
+    latin = names.SCRIPTS[-1]
+    return word in latin.common[kind].split() or word.endswith(tuple(latin.suffixes[kind].split()))
+
+
+def test_each_mention_of_a_name_keeps_its_part_its_gender_and_its_person(spark):
+    shapes, seen = "\n".join(PEOPLE.values()), set()
+
+    def group(name: re.Match) -> str:
+        is_new = name[1] not in seen
+        seen.add(name[1])
+        return rf"(?P<{name[1]}>\w+)" if is_new else f"(?P={name[1]})"
+
+    result = "\n".join(replaced(spark, list(PEOPLE), "one key"))
+    found = re.fullmatch(re.sub(r"\{(\w+)\}", group, shapes), result)
+    assert found, result
+    words = found.groupdict()
+    assert len(set(words.values())) == len(words)
+    assert set(words.values()).isdisjoint(re.findall(r"\w+", " ".join(PEOPLE)))
+    kinds = {"f": names.FEMALE, "m": names.MALE, "u": names.UNISEX, "s": names.SURNAME}
+    scripts = {"r": "[А-Я][а-я]+", "g": "[Α-Ω][α-ωά-ώ]+"}
+    for name, word in words.items():
+        if name[0] in scripts:
+            assert re.fullmatch(scripts[name[0]], word)
+        else:
+            assert is_latin_name(word, kinds[name[0]]) or (name == "s5" and word.endswith("ov"))
+
+
+IDENTIFIERS = {
+    "at 221B Baker Street, upstairs": r"at [1-9]\d\d[A-Z] [A-Z][a-z]{4} Street, upstairs",
+    "in der Lindenstraße 12 wohnt": r"in der [A-Z][a-z]{5}straße [1-9]\d wohnt",
+    "au 12 rue de la Paix": r"au [1-9]\d rue de la [A-Z][a-z]{3}",
+    "born on 29 February 1984.": r"born on (\d\d? [A-Z][a-z]+ 198\d)\.",
+    "DOB: 1984-02-29": r"DOB: (198\d-\d\d-\d\d)",
+    "geboren am 31.02.1990": r"geboren am \d\d\.\d\d\.19\d\d",
+    "call 555 123 4567 now": r"call \d{3} \d{3} \d{4} now",
+    "host 2001:db8::1 is up": r"host \d{4}:[a-f]{2}\d::\d is up",
+    "password: hunter2, then": r"password: [a-z]{6}\d, then",
+    "-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA+/\nbm90IGEga2V5==\n-----END RSA PRIVATE KEY-----": (
+        r"-----BEGIN RSA PRIVATE KEY-----\n\w{10}\+/\n\w{12}==\n-----END RSA PRIVATE KEY-----"
+    ),
+}
+HARMLESS = ["on 1984-02-29 at 10:30:15", "std::vector and a::b", "1 100 200 3000 4", "password: ***"]
+
+
+def test_addresses_birth_dates_and_secrets_keep_their_shape(spark):
+    new = replaced(spark, [*IDENTIFIERS, *HARMLESS], "one key")
+    assert new[len(IDENTIFIERS) :] == HARMLESS and set(new).isdisjoint(IDENTIFIERS)
+    found = [re.fullmatch(shape, text) for shape, text in zip(IDENTIFIERS.values(), new)]
+    assert all(found), new
+    in_words, in_numbers = (match[1] for match in found if match.groups())
+    assert datetime.strptime(in_words, "%d %B %Y") == datetime.fromisoformat(in_numbers)
+
+
+def test_draws_that_collide_in_a_small_space_are_settled_like_the_plain_version(spark):
+    # Forty of the hundred codes of two digits are in use, so most first draws are taken or contested.
+    codes = [f"{number:02}" for number in range(40)]
+    entities = frame(spark, [("national_id", code) for code in codes], "kind string, value string")
+    draws = privacy._drawing("one key")(entities, range(200)).select("draw", "value", "surrogate")
+    draws, expected = sorted(tuples(draws)), {}
+    for start, stop in pairwise([0, *range(1, 200, 8)]):
+        taken, pending = {*codes, *expected.values()}, set(codes) - set(expected)
+        for draw, value, surrogate in draws:
+            if start <= draw < stop and value in pending and surrogate not in taken:
+                taken.add(surrogate)
+                expected.setdefault(value, surrogate)
+    assert sum(expected[value] != first for draw, value, first in draws if draw == 0) > 10
+    with Workspace(spark) as scratch:
+        found = privacy.assign_surrogates(entities, "one key", scratch)
+        assert dict(tuples(found.drop("kind"))) == expected
+    assert len({*codes, *expected.values()}) == 2 * len(codes)
+
+
+def test_a_directory_of_fifty_thousand_people_keeps_them_all_apart(spark):
+    words = ["".join(letters).title() for letters in product("bdgkmp", "aeiou", repeat=3)]
+    firsts, lasts = words[:250], words[1000:1200]
+    known = frame(spark, [(first, names.FEMALE) for first in firsts], "name string, kind string")
+    people = [f"{first} {last}" for first in firsts for last in lasts]
+    docs = documents(spark, [(1, "\n".join(people))])
+    (row,) = privacy.replace_with_surrogates(docs, "one key", known_names=known).collect()
+    assert row.n_replaced == 100_000 and len(set(row.text.split("\n"))) == 50_000
+    assert set(row.text.split()).isdisjoint([*firsts, *lasts])
+
+
+def test_without_a_key_no_two_runs_share_one(spark, monkeypatch):
+    monkeypatch.delenv(queries.SURROGATE_KEY_VARIABLE, raising=False)
+    with pytest.warns(UserWarning, match=queries.SURROGATE_KEY_SETTING):
+        assert queries.surrogate_key(spark) != queries.surrogate_key(spark)
+    with pytest.raises(ValueError, match="secret key"):
+        privacy.replace_with_surrogates(documents(spark, []), "")
