@@ -46,11 +46,19 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise :class:`SchemaError`, naming each declared column that is absent or mistyped.
+def check_schema(table: str, found: StructType, file: str | None = None) -> None:
+    """Raise :class:`SchemaError` if there are any :func:`schema_problems`."""
+    if problems := schema_problems(table, found):
+        raise SchemaError(complaint(table, problems, file))
 
-    Further columns and another column order are allowed.
-    """
+
+def complaint(table: str, problems: list[str], file: str | None) -> str:
+    """A line of a :class:`SchemaError`."""
+    return f"table '{table}'" + (f", file {file}" if file else "") + f": {'; '.join(problems)}"
+
+
+def schema_problems(table: str, found: StructType) -> list[str]:
+    """Each declared column that is absent or mistyped. Further columns and any order are fine."""
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
     for field in SCHEMAS[table]:
@@ -59,5 +67,4 @@ def check_schema(table: str, found: StructType) -> None:
             problems.append(f"column '{field.name}' is missing")
         elif types[field.name] != declared:
             problems.append(f"column '{field.name}' is {types[field.name]}, not {declared}")
-    if problems:
-        raise SchemaError(f"table '{table}': {'; '.join(problems)}")
+    return problems

@@ -1,25 +1,31 @@
 """Finding the input tables along a search path and reading them with their declared schemas."""
 
 import copy
+import json
 import os
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from functools import lru_cache, reduce
+from itertools import islice
 from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hailstone.sources.files import FileVersion, SharedPath
-from hailstone.sources.schemas import SCHEMAS, check_schema
+from hailstone.sources.footers import NOT_PARQUET, file_layouts
+from hailstone.sources.schemas import SCHEMAS, SchemaError, check_schema, complaint, schema_problems
+from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import StoredTable
 
 FILES_PER_BATCH_SETTING = "spark.hailstone.filesPerBatch"
 
+_FAULTS_NAMED = 20
+
 
 class TableNotFoundError(FileNotFoundError):
     """No location on the search path holds the table."""
@@ -50,7 +56,7 @@ class RideTables:
         self.spark = spark
         self.search_path = [os.fspath(location) for location in search_path]
         self.assembled_rides: DataFrame | None = None
-        self._has_given_frames = bool(frames)
+        self._given = set(frames or ())
         self._frames: dict[str, DataFrame] = {}
         for name, frame in (frames or {}).items():
             check_schema(name, frame.schema)
@@ -60,12 +66,51 @@ class RideTables:
         self._open(name)
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        with suppress(TableNotFoundError):
+            self._open(name)
+        return name in self._frames
+
+    def comes_first(self, name: str) -> bool:
+        """Whether a table is one of the given frames or, if there are none, in the first place."""
+        if self._given:
+            return name in self._given
+        return name in self and self.locate(name).location == self.search_path[0]
+
     def open_all(self) -> Self:
-        """Open and check all ten tables now, so that a long job fails before it starts."""
+        """Open all ten tables and check every file, so that a long job fails before it starts."""
         for name in SCHEMAS:
             self._open(name)
+        self.check_files()
         return self
 
+    def check_files(self, names: Iterable[str] = SCHEMAS) -> None:
+        """Raise :class:`SchemaError`, naming the files, unless all have their declared columns.
+
+        Opening a table looks at one of its files. Here the executors read the footer of each.
+        """
+        owners = {
+            folder: name
+            for name in names
+            if name not in self._given
+            for folder in self._parquet_folders(name)
+        }
+
+        def fault(layout: Row) -> str | None:
+            name, problems = owners[layout.folder], [NOT_PARQUET]
+            if layout.layout != NOT_PARQUET:
+                reader = self.spark.read.option("basePath", layout.folder)
+                problems = schema_problems(name, reader.parquet(layout.example).schema)
+            files = layout.example + (f" and {layout.files - 1} more" if layout.files > 1 else "")
+            return complaint(name, problems, files) if problems else None
+
+        if owners:
+            with Scratch(self.spark) as scratch:
+                columns = {folder: SCHEMAS[name].names for folder, name in owners.items()}
+                layouts = file_layouts(self.spark, columns, scratch).toLocalIterator()
+                if faults := sorted(islice(filter(None, map(fault, layouts)), _FAULTS_NAMED)):
+                    raise SchemaError("\n".join(faults))
+
     def with_assembled_rides(self, rides: DataFrame) -> Self:
         """The same tables, carrying all their stages already joined, for queries to read."""
         tables = copy.copy(self)
@@ -77,7 +122,7 @@ class RideTables:
 
         Tables given as frames have no files to go by and count as changed every time.
         """
-        if self._has_given_frames:
+        if self._given:
             return uuid.uuid4().hex
         paths = [path for name in names for path in self.locate(name).paths]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
@@ -117,6 +162,9 @@ class RideTables:
             return [path]
         return stored.folders() if stored.exists() else []
 
+    def _parquet_folders(self, name: str) -> list[str]:
+        return [p for p in self.locate(name).paths if SharedPath(self.spark, p).is_folder()]
+
     def _open(self, name: str) -> None:
         if name not in self._frames:
             self._frames[name] = _declared_columns(name, self._read(name))
@@ -128,7 +176,8 @@ class RideTables:
         table = SharedPath(self.spark, path)
         file = table.first_data_file()
         if file:
-            check_schema(name, _file_schema(self.spark, file, path if table.is_folder() else None))
+            folder = path if table.is_folder() else None
+            check_schema(name, _file_schema(self.spark, file, folder), folder and file.path)
 
 
 class CatalogTables(RideTables):
@@ -159,6 +208,11 @@ class CatalogTables(RideTables):
 
         return str(reduce(DataFrame.union, map(hashes, names)).agg(F.sum("hash")).first()[0])
 
+    def _parquet_folders(self, name: str) -> list[str]:
+        (table,) = self.locate(name).paths
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        return [details["location"]] if details.get("provider", "").lower() == "parquet" else []
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.table(*self.locate(name).paths)
 
