@@ -1,47 +1,52 @@
 """Keeping stored totals current batch by batch, touching only the keys that a batch changes."""
 
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import month_of
+from hailstone.jobs.ledger import FACTS, RideLedger, Segment
 from hailstone.operators.facts import stack
-from hailstone.plans.rides import rides
+from hailstone.plans.rides import rides, stage_of
 from hailstone.sources.clustering import clustered
+from hailstone.sources.id_ranges import IdRanges
 from hailstone.sources.scratch import Scratch
 from hailstone.sources.stored import Notes, StoredTable
-from hailstone.sources.tables import RideTables, Source, load_tables
+from hailstone.sources.tables import RideTables, Source, TableNotFoundError, load_tables
 
 MAX_BROADCAST_IDS = 1_000_000
 
+# So many of the latest batches are skipped by their name. An older one is read, and adds nothing.
+REMEMBERED_BATCHES = 1000
+
+_COUNTED_STAGES = ("request", "dispatch", "dropoff", "billed")
+
 
 class Batch:
-    """New ``rows`` of one ``stage``, by which other tables are cut down to the rides at hand.
+    """New rows of some ``stages``, by which other tables are cut down to the rides at hand.
 
-    Ride ids tend to rise with time, so the batch's range of ids lets Parquet skip most of a table.
-    The ids of a small batch are also broadcast, to keep the other rides of that range out of the
+    Ride ids tend to rise with time, so the batch's ranges of ids let Parquet skip most of a table.
+    The ids of a small batch are also broadcast, to keep the other rides of those ranges out of the
     shuffle. For a large batch those rides drop out when the stages are joined.
     """
 
-    def __init__(self, stage: str, rows: DataFrame):
-        self._stage, self._rows = stage, rows
-        extent = rows.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-        self._size, self._lowest, self._highest = extent
+    def __init__(self, stages: Mapping[str, DataFrame]):
+        self.stages = stages
+        self._rides = stack(rows.select("request_id") for rows in stages.values())
+        self.ids = IdRanges.of(self._rides, "request_id")
 
     def narrow(self, other: DataFrame) -> DataFrame:
         """The rows of ``other`` that may belong to a ride of the batch."""
-        in_range = other.where(F.col("request_id").between(self._lowest, self._highest))
-        if self._size > MAX_BROADCAST_IDS:
+        in_range = other.where(self.ids.cover("request_id"))
+        if self.ids.rows > MAX_BROADCAST_IDS:
             return in_range
-        ids = F.broadcast(self._rows.select("request_id"))
-        return in_range.join(ids, "request_id", "left_semi")
+        return in_range.join(F.broadcast(self._rides), "request_id", "left_semi")
 
     def with_lookups(self, tables: RideTables, lookups: Collection[str]) -> RideTables:
-        """Tables that hold the batch as its stage, and the ``lookups`` narrowed to it."""
+        """Tables that hold the batch as its stages, and the ``lookups`` narrowed to it."""
         frames = {name: self.narrow(tables[name]) for name in lookups}
-        return RideTables(tables.spark, frames={self._stage: self._rows, **frames})
+        return RideTables(tables.spark, frames={**frames, **self.stages})
 
 
 def add_to_totals(
@@ -71,68 +76,86 @@ def add_to_totals(
 def merge_driver_month_totals(
     spark: SparkSession, source: Source, *, batch: str, output: str
 ) -> DataFrame:
-    """Merge a batch of new drop-offs into stored rides and billings per driver and month.
+    """Merge a batch of newly arrived rows into stored rides and billings per driver and month.
 
-    The ``dropoff`` table of ``source`` is the batch, so its folder goes first on the search path.
-    The name ``batch`` and a folder of the rides that it added are committed together with the
-    totals. A batch is thus applied wholly or not at all, one that is delivered again is skipped,
-    and a ride that comes again in another batch is not counted twice. Returns the table.
+    The batch is whichever of ``request``, ``dispatch``, ``dropoff`` and ``billed`` the first
+    location of ``source`` holds. Those that only a later location holds are looked up for the rides
+    of the batch. A ride counts once it has the first three stages, and its bill whenever that
+    comes. Until it has all four it is pending: it waits in a ledger, which is probed only by new
+    rows of that ride. So neither the order of arrival nor the length of the history matters. To
+    catch rows that were never part of a batch, deliver their whole table as one.
 
-    A ride whose request, dispatch or bill is missing stays pending. Every later batch looks it up
-    again and adds what has arrived since, so the order of arrival does not affect the totals.
-    Those three tables are not batches: they must hold all rows that have arrived so far.
+    The totals and the ledger are committed together, so a batch is applied wholly or not at all,
+    and rows that come again, in whatever batch, change nothing. Returns the table.
     """
     tables, totals = load_tables(spark, source), StoredTable(spark, output)
-    before = totals.notes()
-    applied = before.get("batches", {})
+    applied = totals.notes().get("batches", [])
     if batch in applied:
         return totals.read()
-    settled = [f"{output}/{folder}" for folder in applied.values()]
-    pending = spark.read.parquet(f"{output}/{before['pending']}") if "pending" in before else None
-    run = uuid.uuid4().hex
-    notes = {"batches": {**applied, batch: f"rides-{run}"}, "pending": f"pending-{run}"}
+    new_rows = {name: tables[name] for name in _COUNTED_STAGES if tables.comes_first(name)}
+    if not new_rows:
+        raise TableNotFoundError(f"the batch holds none of {', '.join(_COUNTED_STAGES)}")
+    ledger = _ledger(totals)
     with Scratch(spark) as scratch:
-        known = scratch.keep(_open_rides(tables, _unsettled_dropoffs(tables, settled), pending))
-        is_settled = _is_driven() & F.col("has_billed")
-        counted = {"counted": _is_driven(), "counted_amount": F.when(_is_driven(), F.col("amount"))}
-        known.where(is_settled).select("request_id").write.parquet(f"{output}/rides-{run}")
-        known.where(~is_settled).withColumns(counted).write.parquet(f"{output}/pending-{run}")
+        advanced = scratch.keep(_advanced_rides(Batch(new_rows), tables, ledger))
+        notes = {
+            "batches": [*applied, batch][-REMEMBERED_BATCHES:],
+            "ledger": ledger.with_entries(advanced).segments,
+        }
         key = ["month", "driver_id"]
-        add_to_totals(totals, _additions(known), key, notes, maxima=["last_dropoff"])
+        add_to_totals(totals, _additions(advanced), key, notes, maxima=["last_dropoff"])
     return totals.read()
 
 
-def _unsettled_dropoffs(tables: RideTables, settled: Sequence[str]) -> DataFrame:
-    """The rows of the ``dropoff`` table whose rides are in none of the ``settled`` folders."""
-    dropoffs = tables["dropoff"]
-    if not settled:
-        return dropoffs
-    earlier = tables.spark.read.schema("request_id bigint").parquet(*settled)
-    return dropoffs.join(Batch("dropoff", dropoffs).narrow(earlier), "request_id", "left_anti")
+def pending_rides(spark: SparkSession, output: str) -> DataFrame:
+    """The rides for which the totals at ``output`` still await a stage, and what is known."""
+    return _ledger(StoredTable(spark, output)).pending()
+
+
+def _ledger(totals: StoredTable) -> RideLedger:
+    notes = totals.notes()
+    if notes and "ledger" not in notes:
+        raise ValueError(f"the table at {totals.path} has no ledger of rides; use a new folder")
+    return RideLedger(totals.spark, totals.path, [Segment(*s) for s in notes.get("ledger", [])])
+
+
+def _advanced_rides(batch: Batch, tables: RideTables, ledger: RideLedger) -> DataFrame:
+    """The rides that gain a stage, with all their facts and what was ``counted`` of them before."""
+    at_hand = batch.with_lookups(tables, [name for name in _COUNTED_STAGES if name in tables])
+    delivered = [f"has_{name}" for name in batch.stages]
+    facts = [name for name in FACTS if stage_of(name) in at_hand]
+    arrived = rides(at_hand, *dict.fromkeys([*facts, *delivered])).where(" OR ".join(delivered))
+    before = {
+        "stages": _stages(),
+        "counted": _is_ride(),
+        "counted_amount": F.when(_is_ride(), F.col("amount")),
+    }
+    earlier = batch.narrow(ledger.probe(batch.ids)).withColumns(before)
+    return (
+        stack([earlier, arrived.select("request_id", *facts)])
+        .groupBy("request_id")
+        .agg(*[F.max(name).alias(name) for name in earlier.columns[1:]])
+        .fillna({"settled": False, "counted": False, "stages": 0})
+        .where(~F.col("settled") & (_stages() > F.col("stages")))
+        .withColumn("settled", _stages() == len(_COUNTED_STAGES))
+    )
 
 
-def _open_rides(tables: RideTables, dropoffs: DataFrame, pending: DataFrame | None) -> DataFrame:
-    """All that is now known of new and pending rides, and how much of it was ``counted`` before."""
-    waiting = [] if pending is None else [pending]
-    again = [rows.selectExpr("request_id", "dropoff_ts AS datetime") for rows in waiting]
-    batch = Batch("dropoff", stack([dropoffs, *again]))
-    at_hand = batch.with_lookups(tables, ["request", "dispatch", "billed"])
-    facts = ["driver_id", "requested_at", "dropoff_ts", "amount", "has_billed"]
-    nothing = {"counted": F.lit(False), "counted_amount": F.when(F.lit(False), F.col("amount"))}
-    found = rides(at_hand, *facts, having=["dropoff"]).withColumns(nothing)
-    merged = [F.max(name).alias(name) for name in [*facts, *nothing]]
-    return stack([found, *waiting]).groupBy("request_id").agg(*merged)
+def _stages() -> Column:
+    """How many of the counted stages a ride has."""
+    known = [F.isnotnull(name).cast("int") for name in ("requested_at", "driver_id", "dropoff_ts")]
+    return sum(known, F.col("has_billed").eqNullSafe(True).cast("int"))
 
 
-def _is_driven() -> Column:
-    return F.isnotnull("driver_id") & F.isnotnull("requested_at")
+def _is_ride() -> Column:
+    return F.isnotnull("requested_at") & F.isnotnull("driver_id") & F.isnotnull("dropoff_ts")
 
 
-def _additions(known: DataFrame) -> DataFrame:
+def _additions(advanced: DataFrame) -> DataFrame:
     """What the totals of each driver and month still lack of these rides."""
     is_new, uncounted = ~F.col("counted"), F.when(F.isnull("counted_amount"), F.col("amount"))
     return (
-        known.where(_is_driven() & (is_new | uncounted.isNotNull()))
+        advanced.where(_is_ride() & (is_new | uncounted.isNotNull()))
         .groupBy("driver_id", month_of("requested_at").alias("month"))
         .agg(
             F.count_if(is_new).alias("rides"),

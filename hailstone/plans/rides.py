@@ -51,6 +51,11 @@ _STAGE_OF_COLUMN = {
 }
 
 
+def stage_of(column: str) -> str:
+    """The stage table that a column of a ride comes from."""
+    return _STAGE_OF_COLUMN[column]
+
+
 def stage(tables: RideTables, name: str) -> DataFrame:
     """A stage table's raw rows, copies included, with the column names of a ride."""
     return tables[name].withColumnsRenamed(STAGES[name]) if STAGES[name] else tables[name]

@@ -141,6 +141,7 @@ def _with_lookups(
 
     def look_up_and_write(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
         with Scratch(tables.spark) as scratch:
-            write(table, Batch(streamed, scratch.keep(batch)).with_lookups(tables, lookups), notes)
+            new_rows = Batch({streamed: scratch.keep(batch)})
+            write(table, new_rows.with_lookups(tables, lookups), notes)
 
     return look_up_and_write

@@ -1,5 +1,9 @@
-"""Comparing Spark results with plain SQL run by DuckDB."""
+"""Comparing Spark results with plain SQL run by DuckDB, and looking at how they were made."""
 
+import io
+import json
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hailstone.plain_sql import with_shared_relations
+from hailstone.session import session_settings
 from hailstone.sources.schemas import SCHEMAS
 from tests.fleet import arrow_table
 
@@ -54,3 +59,24 @@ def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A small frame, passed through Arrow so that no Python worker has to start."""
     schema = StructType.fromDDL(columns)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; for a frame that has been collected, the one that ran."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with session_settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def task_metrics(spark, action: Callable[[], None]) -> list[dict]:
+    """What Spark's event log says of each task that ``action`` runs."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    with log.open() as events:
+        events.seek(0, 2)
+        action()
+        listeners.waitUntilEmpty()
+        ends = (line for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+        return [json.loads(line)["Task Metrics"] for line in ends if '"Task Metrics"' in line]

@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailstone import RideTables, load_tables
-from hailstone.jobs.incremental import merge_driver_month_totals
+from hailstone.jobs.incremental import merge_driver_month_totals, pending_rides
 from hailstone.jobs.ingest import KeyViolationError, ingest_ride_tables, ride_facts_table
 from hailstone.jobs.reports import REPORTS, run_all_reports
 from hailstone.plain_sql import plain_sql
 from hailstone.plans.drivers.earnings import driver_year_over_year
+from hailstone.sources.files import SharedPath
 from hailstone.sources.schemas import SchemaError
 from hailstone.sources.stored import CommitLog, StoredTable
+from hailstone.sources.tables import TableNotFoundError
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.fleet import Fleet
+from tests.fleet import ABSENT, write_table
 
 
 def stop(*arguments):
@@ -139,15 +141,16 @@ def test_a_ride_that_comes_again_in_a_later_batch_counts_once(spark, fleet, tmp_
     assert tuples(totals.select("rides", "billings")) == [(2, 15)]
 
 
-def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch):
+@pytest.mark.parametrize("repeated", [True, False], ids=["all rows so far", "new rows only"])
+def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch, repeated):
     stages = ("request", "dispatch", "dropoff", "billed")
     orders = {fleet.ride(driver=n, amount=50): way for n, way in enumerate(permutations(stages))}
 
     def merge(step: int):
-        delivery, window = Fleet(), slice(step + 1)
+        source, window = tmp_path / str(step), slice(0 if repeated else step, step + 1)
         for name in stages:
-            delivery.rows[name] = [r for r in fleet.rows[name] if name in orders[r[0]][window]]
-        source = delivery.write(tmp_path / str(step))
+            rows = [row for row in fleet.rows[name] if name in orders[row[0]][window]]
+            write_table(source / f"{name}.parquet", name, rows)
         return merge_driver_month_totals(spark, source, batch=str(step), output=f"{tmp_path}/out")
 
     merge(0)
@@ -157,3 +160,38 @@ def test_stages_may_arrive_in_any_order(spark, fleet, tmp_path, monkeypatch):
         merge(2)
     merge(2)
     assert tuples(merge(3).select("rides", "billings")) == [(1, 50)] * len(orders)
+    assert pending_rides(spark, f"{tmp_path}/out").isEmpty()
+
+
+def test_a_batch_may_hold_one_stage_and_a_ride_waits_for_the_rest(spark, fleet, tmp_path):
+    def merge(name: str, batch: str) -> list[tuple]:
+        write_table(tmp_path / batch / f"{name}.parquet", name, fleet.rows[name])
+        totals = merge_driver_month_totals(spark, tmp_path / batch, batch=batch, output=output)
+        return tuples(totals.select("rides", "billings"))
+
+    output = f"{tmp_path}/out"
+    fleet.ride(amount=7)
+    fleet.ride(amount=None)
+    unbilled, undispatched = fleet.ride(), fleet.ride(driver=ABSENT, amount=100)
+    assert [merge(name, name) for name in ("billed", "dropoff", "request")] == [[], [], []]
+    assert merge("dispatch", "dispatch") == [(3, 7)]
+    waiting = pending_rides(spark, output).select("request_id", "driver_id", "amount")
+    assert sorted(tuples(waiting)) == [(unbilled, 1, None), (undispatched, None, 100)]
+
+    fleet.rows["billed"].append((unbilled, 5))
+    assert merge("billed", "all bills again") == [(3, 12)]
+    with pytest.raises(TableNotFoundError, match="the batch holds none"):
+        merge("pickup", "pickup")
+
+
+def test_ingest_names_a_faulty_file_among_sound_ones(spark, fleet, tmp_path):
+    source = fleet.write(tmp_path / "raw")
+    for number in range(30):
+        write_table(tmp_path / "new" / "billed" / f"{number}.parquet", "billed", [(number, 1)])
+    folder = tmp_path / "new" / "billed"
+    looked_at = SharedPath(spark, str(folder)).first_data_file().path
+    faulty = next(file for file in folder.iterdir() if not looked_at.endswith(f"/{file.name}"))
+    pq.write_table(pa.table({"request_id": [1]}), faulty)
+    with pytest.raises(SchemaError, match=f"billed/{faulty.name}: column 'amount' is missing"):
+        ingest_ride_tables(spark, [tmp_path / "new", source], output=f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()

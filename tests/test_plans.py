@@ -1,8 +1,6 @@
 """The shapes of the physical plans, on which scaling depends."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -18,6 +16,7 @@ from hailstone.plans.drivers.trips import driver_breaks, driver_trips
 from hailstone.plans.places.routes import ride_endpoints
 from hailstone.plans.rides import assembled_once
 from hailstone.session import session_settings
+from tests.compare import plan_of
 
 BATCH_QUERIES = [
     query
@@ -29,14 +28,6 @@ BATCH_QUERIES = [
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan; for a frame that has been collected, the one that ran."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
-    with session_settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
-
-
 def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.select(F.spark_partition_id().alias("task")).toPandas()
     return tasks.task.value_counts(normalize=True).max()

@@ -1,38 +1,28 @@
 """How many rows single tasks read and make, according to Spark's event log."""
 
-import json
-from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from hailstone.jobs.incremental import add_to_totals
+from hailstone import RideTables
+from hailstone.jobs.incremental import add_to_totals, merge_driver_month_totals, pending_rides
 from hailstone.plans.drivers.trips import overlapping_trips
 from hailstone.plans.drivers.workload import overworked_drivers
 from hailstone.sources.stored import StoredTable
-from tests.compare import tuples
+from tests.compare import task_metrics, tuples
 
 
-def task_metrics(spark, action: Callable[[], None]) -> list[dict]:
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    with log.open() as events:
-        events.seek(0, 2)
-        action()
-        listeners.waitUntilEmpty()
-        ends = (line for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"'))
-        return [json.loads(line)["Task Metrics"] for line in ends if '"Task Metrics"' in line]
-
-
-def assert_made_by_many_tasks(spark, query, fleet, folder: Path, rows: int) -> None:
+def assert_made_by_many_tasks(spark, query, fleet, folder: Path, rows: int) -> int:
+    """Returns how many rows were shuffled in all."""
     source, output = fleet.write(folder / "in"), f"{folder}/out"
     tasks = task_metrics(spark, lambda: query(spark, source).write.parquet(output))
     assert spark.read.parquet(output).count() == rows
     for task in tasks:
         assert task["Output Metrics"]["Records Written"] <= rows / 4
         assert task["Shuffle Write Metrics"]["Shuffle Records Written"] <= rows / 4
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 def test_the_combinations_of_one_run_of_long_days_are_made_by_many_tasks(spark, fleet, tmp_path):
@@ -44,7 +34,8 @@ def test_the_combinations_of_one_run_of_long_days_are_made_by_many_tasks(spark,
     # The driver's only short break, so that each combination appears once.
     fleet.ride("2014-06-01 12:00")
     fleet.ride("2014-06-01 12:10")
-    assert_made_by_many_tasks(spark, overworked_drivers, fleet, tmp_path, 150**3)
+    shuffled = assert_made_by_many_tasks(spark, overworked_drivers, fleet, tmp_path, 150**3)
+    assert shuffled < 150**3 / 500
 
 
 def test_the_pairs_of_one_drivers_trips_are_made_by_many_tasks(spark, fleet, tmp_path):
@@ -64,3 +55,33 @@ def test_a_batch_of_one_row_reads_a_small_share_of_the_totals(spark, tmp_path, k
     tasks = task_metrics(spark, lambda: add_to_totals(table, counts(654_321, 654_322), key, {}))
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 50_000
     assert tuples(table.read().where("rides > 1").drop("period")) == [(321, 2)]
+
+
+def test_a_small_batch_reads_little_however_many_old_rides_are_pending(spark, tmp_path):
+    rides, output = 300_000, f"{tmp_path}/totals"
+    time = "timestamp_ntz'2012-01-01' + make_dt_interval(0, 0, int(id * 8)) AS datetime"
+    columns = {
+        "request": ["id % 999 AS client_id", time, "'A' AS source", "'B' AS destination"],
+        "dispatch": ["id % 200 AS driver_id"],
+        "dropoff": [time],
+        "billed": ["cast(10 AS decimal(12, 2)) AS amount"],
+    }
+
+    def stages(ids: str, *names: str) -> dict:
+        rows = spark.sql(f"SELECT bigint(id) AS id FROM {ids} AS ids (id)")
+        return {name: rows.selectExpr("id * 7 AS request_id", *columns[name]) for name in names}
+
+    def rows_read(batch: str, frames: dict) -> int:
+        source = RideTables(spark, frames=frames)
+        merge = partial(merge_driver_month_totals, spark, source, batch=batch, output=output)
+        return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, merge))
+
+    history = stages(f"range({rides})", *columns)
+    rows_read("history", history | {"billed": history["billed"].where("request_id % 30 > 0")})
+    limit = 0.02 * 3 * rides
+    assert rows_read("one ride", stages(f"VALUES ({rides})", *columns)) < limit
+    assert rows_read("two late bills", stages(f"VALUES (30), ({rides - 30})", "billed")) < limit
+    unbilled = rides // 30 - 2
+    assert pending_rides(spark, output).count() == unbilled
+    totals = StoredTable(spark, output).read().groupBy().sum("rides", "billings")
+    assert tuples(totals) == [(rides + 1, 10 * (rides + 1 - unbilled))]
