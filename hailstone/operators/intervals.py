@@ -28,9 +28,16 @@ class IntervalColumns(NamedTuple):
 def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
     """The time from each interval's end to the owner's next start of another one that day.
 
-    Returns id, owner, ``day`` and ``gap``; an interval with no such start has no row. This is a
-    forward as-of join: starts and ends are laid on one line with time running backwards, and
-    every end looks back for starts. It takes two, in case the nearest is the interval's own.
+    Returns id, owner, ``day`` and ``gap``; an interval with no such start has no row.
+    """
+    return lengths_and_gaps(rows, columns, busy).where(F.isnotnull("gap")).drop("length")
+
+
+def lengths_and_gaps(rows: DataFrame, columns: IntervalColumns, busy: Collection) -> DataFrame:
+    """Like :func:`gaps_to_next_start`, with every interval and its ``length``; gaps may be null.
+
+    This is a forward as-of join: starts and ends are laid on one line with time running backwards,
+    and every end looks back for starts. It takes two, in case the nearest is the interval's own.
     """
     events = _endpoints(rows, columns).select(
         columns.id,
@@ -46,8 +53,14 @@ def gaps_to_next_start(rows: DataFrame, columns: IntervalColumns, busy: Collecti
     match = F.when(nearest == F.col("own_start"), F.col("second_nearest")).otherwise(nearest)
     return (
         timeline.with_previous("start", "nearest", "second_nearest")
-        .where(F.col("is_end") & match.isNotNull())
-        .select(columns.id, columns.owner, "day", (F.col("position") - match).alias("gap"))
+        .where("is_end")
+        .select(
+            columns.id,
+            columns.owner,
+            "day",
+            (F.col("own_start") - F.col("position")).alias("length"),
+            (F.col("position") - match).alias("gap"),
+        )
     )
 
 

@@ -10,6 +10,9 @@ BUSY_KEYS_PER_TASK = 4
 
 EXPANSION_CHUNK = 10_000
 
+# Spark takes a source without statistics to hold some exabytes.
+_UNKNOWN_BYTES = 1 << 56
+
 
 def busy_keys(rows: DataFrame, key: str, *within: Column) -> list:
     """The values of ``key`` with more rows, ``within`` some period, than one task should sort.
@@ -24,16 +27,25 @@ def busy_keys(rows: DataFrame, key: str, *within: Column) -> list:
     return list({row[key] for row in busy.collect()})
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size that Spark plans with, if it knows one. This reads no data."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_BYTES else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` pass Spark's size check for a broadcast, so that a join moves no other row.
 
     This reads no data. A frame of unknown size does not fit.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = estimated_bytes(rows)
+    return size is not None and size <= limit
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, in which ``key`` may be hot, with ``totals`` that were aggregated by it.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
@@ -41,7 +53,8 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     goes by the key and not by turns: floating-point sums differ in their last digits when a lost
     task is redone, and rows would then change places and be lost or doubled.
     """
-    return rows.join(totals.repartition(F.xxhash64(key)), key, how)
+    columns = [key] if isinstance(key, str) else key
+    return rows.join(totals.repartition(F.xxhash64(*columns)), key, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -68,12 +81,6 @@ def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame
     )
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column."""
-    counted = rows.withColumn("_first", F.lit(0).cast("long"))
-    return expand_range(counted, "_first", times, "_copy").drop("_first", "_copy", times)
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session of ``rows`` gives to a large shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,21 +3,21 @@
 A trip counts wholly toward the date of its drop-off. Durations are microseconds.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import day_of, micros
-from hailstone.functions.values import zero_filled
 from hailstone.operators.days import consecutive_day_windows, day_streaks, value_days_earlier
-from hailstone.operators.intervals import gaps_to_next_start
-from hailstone.operators.skew import busy_keys, expand_range, repeat_rows
+from hailstone.operators.intervals import lengths_and_gaps
+from hailstone.operators.products import multiply_tiles, tile_side
 from hailstone.operators.timeline import Timeline
-from hailstone.plans.drivers.trips import TRIP, driver_trips, is_short_break
-from hailstone.sources.scratch import Scratch, materialize
-from hailstone.sources.tables import RideTables, Source, load_tables
+from hailstone.plans.drivers.trips import TRIP, busy_drivers, driver_trips, is_short_break
+from hailstone.sources.scratch import materialize
+from hailstone.sources.tables import Source, load_tables
+
+DRIVER_DAY = ["driver_id", "day"]
 
 
 def driving_by_day(trips: DataFrame) -> DataFrame:
@@ -74,41 +74,32 @@ def overworked_drivers(
     day has none. Each row is repeated once per short break that the driver ever took. The result
     therefore grows much faster than the input; :func:`overworked_drivers_summary` does not.
 
-    A run's choices are numbered, and ranges of those numbers are dealt out to all tasks before any
-    row is made. Each digit of a number then picks one day's break. Equal rows are carried as one
-    row with a count and are only multiplied out at the very end.
+    Each day's gaps are packed into short arrays, and a run gets a tile for each choice of one array
+    per day. Only the tiles are shuffled; the task that receives one multiplies it out.
     """
-    windows, breaks = _windows_and_breaks(load_tables(spark, source), days, hours)
-    short = breaks.where(is_short_break(break_minutes)).groupBy("driver_id")
-    bases = [F.greatest(F.col("options")[offset], F.lit(1)) for offset in range(days)]
-    zero = F.lit(0).cast("long")
-    runs = (
-        windows.join(short.agg(F.sum("count").alias("copies")), "driver_id")
-        .join(_options_by_day(breaks, days), ["driver_id", "start"], "left")
-        .withColumns({"first": zero, "choices": math.prod(bases)})
+    tables = load_tables(spark, source)
+    busy = busy_drivers(tables)
+    trips = lengths_and_gaps(driver_trips(spark, tables), TRIP, busy)
+    has_gap = F.isnotnull("gap")
+    by_day = Timeline(trips.withColumn("one", has_gap.cast("int")), DRIVER_DAY, [TRIP.id], busy)
+    number = F.when(has_gap, F.expr(f"earlier div {tile_side(days)}")).otherwise(0)
+    arrays = materialize(
+        by_day.with_running_sum("one", "earlier")
+        .groupBy(*DRIVER_DAY, number.alias("number"))
+        .agg(*_day_totals(break_minutes), F.collect_list("gap").alias("gaps")),
+        "gaps",
     )
-    choices = expand_range(runs, "first", "choices", "choice").withColumn("breaks", zero)
-    for offset, base in enumerate(bases):
-        picked = {"day": F.date_add("start", offset), "number": F.col("choice") % base}
-        with_break = choices.withColumns(picked).join(breaks, ["driver_id", *picked], "left")
-        choices = with_break.select(
-            *windows.columns,
-            "options",
-            F.call_function("div", F.col("choice"), base).alias("choice"),
-            (F.col("breaks") + F.col("gap")).alias("breaks"),
-            (F.col("copies") * F.coalesce("count", F.lit(1))).alias("copies"),
+    totals = [F.sum(name).alias(name) for name in ("driving", "rest", "short_breaks")]
+    tiles = _overworked_runs(arrays.groupBy(*DRIVER_DAY).agg(*totals), days, hours)
+    numbers, gaps = ([f"{name}_{offset}" for offset in range(days)] for name in ("number", "gap"))
+    for offset in range(days):
+        of_day = arrays.select(*DRIVER_DAY, "number", "gaps")
+        tiles = tiles.withColumn("day", F.date_add("start", offset)).join(
+            of_day.toDF(*DRIVER_DAY, numbers[offset], gaps[offset]), DRIVER_DAY
         )
-    return repeat_rows(choices.select(*_window_columns(), "breaks", "copies"), "copies")
-
-
-def _options_by_day(breaks: DataFrame, days: int) -> DataFrame:
-    """As ``options``, how many distinct gaps a driver has on each of ``days`` from ``start``."""
-    counts = [F.count_if(F.col("offset") == offset) for offset in range(days)]
-    return (
-        breaks.withColumn("offset", F.explode(F.lit(list(range(days)))))
-        .groupBy("driver_id", F.date_sub("day", "offset").alias("start"))
-        .agg(F.array(*counts).alias("options"))
-    )
+    tiles = tiles.select(*_run_columns(), "short_breaks", *numbers, *gaps)
+    rows = multiply_tiles(tiles, ["driver", "start", *numbers], gaps, "short_breaks")
+    return rows.select("driver", "start", "driving", sum(map(F.col, gaps)).alias("breaks"))
 
 
 def overworked_drivers_summary(
@@ -123,21 +114,10 @@ def overworked_drivers_summary(
 
     Only drivers who ever took a short break appear, whether it was inside the run or not.
     """
-    windows, breaks = _windows_and_breaks(load_tables(spark, source), days, hours)
-    daily = breaks.groupBy("driver_id", F.col("day").alias("start")).agg(
-        F.sum(F.col("gap") * F.col("count")).alias("rest"),
-        F.bool_or(is_short_break(break_minutes)).alias("short"),
-    )
-    per_driver = Window.partitionBy("driver_id")
-    run = per_driver.orderBy(F.unix_date("start")).rangeBetween(0, days - 1)
-    return (
-        windows.unionByName(daily, allowMissingColumns=True)
-        .withColumns(
-            {"breaks": F.sum("rest").over(run), "ever_short": F.bool_or("short").over(per_driver)}
-        )
-        .where(F.col("total").isNotNull() & F.col("ever_short"))
-        .select(*_window_columns(), *zero_filled("breaks"))
-    )
+    tables = load_tables(spark, source)
+    trips = lengths_and_gaps(driver_trips(spark, tables), TRIP, busy_drivers(tables))
+    daily = trips.groupBy(*DRIVER_DAY).agg(*_day_totals(break_minutes))
+    return _overworked_runs(daily, days, hours).select(*_run_columns(), "breaks")
 
 
 def _long_windows(daily: DataFrame, days: int, hours: float) -> DataFrame:
@@ -145,26 +125,35 @@ def _long_windows(daily: DataFrame, days: int, hours: float) -> DataFrame:
     return consecutive_day_windows(long_days, "driver_id", "day", "driving", days)
 
 
-def _windows_and_breaks(tables: RideTables, days: int, hours: float) -> tuple[DataFrame, DataFrame]:
-    """The runs of long days and, for just the drivers with a run, a ``count`` per day and gap.
-
-    Each gap has a ``number`` from 0 within its driver's day.
-    """
-    with Scratch(tables.spark) as scratch:
-        trips = scratch.keep(driver_trips(tables.spark, tables))
-        windows = _long_windows(driving_by_day(trips), days, hours).drop("values")
-        windows = materialize(windows, "long-day-windows")
-        their_trips = trips.join(windows.select("driver_id"), "driver_id", "left_semi")
-        busy = busy_keys(trips, "driver_id", day_of("dropoff_ts"))
-        gaps = gaps_to_next_start(their_trips, TRIP, busy).groupBy("driver_id", "day", "gap")
-        counted = gaps.agg(F.count("*").alias("count"), F.lit(1).alias("one"))
-        by_day = Timeline(counted, ["driver_id", "day"], ["gap"], busy)
-        return windows, materialize(by_day.with_running_sum("one", "number").drop("one"), "breaks")
-
-
-def _window_columns() -> list[Column]:
+def _day_totals(break_minutes: float) -> list[Column]:
     return [
-        F.col("driver_id").alias("driver"),
-        F.col("start").cast("string"),
-        F.col("total").alias("driving"),
+        F.sum("length").alias("driving"),
+        F.sum("gap").alias("rest"),
+        F.count_if(is_short_break(break_minutes)).alias("short_breaks"),
     ]
+
+
+def _overworked_runs(daily: DataFrame, days: int, hours: float) -> DataFrame:
+    """The runs of long days with their totals, for drivers who ever took ``short_breaks``."""
+    if days < 1:
+        raise ValueError(f"a run needs at least one day, not {days}")
+    per_driver = Window.partitionBy("driver_id")
+    run = per_driver.orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    return (
+        daily.where(is_long_day(hours) | (F.col("short_breaks") > 0))
+        .withColumn("short_breaks", F.sum("short_breaks").over(per_driver))
+        .where(is_long_day(hours) & (F.col("short_breaks") > 0))
+        .select(
+            "driver_id",
+            "short_breaks",
+            F.col("day").alias("start"),
+            F.count("*").over(run).alias("long_days"),
+            F.sum("driving").over(run).alias("driving"),
+            F.zeroifnull(F.sum("rest").over(run)).alias("breaks"),
+        )
+        .where(F.col("long_days") == days)
+    )
+
+
+def _run_columns() -> list[Column]:
+    return [F.col("driver_id").alias("driver"), F.col("start").cast("string"), F.col("driving")]

@@ -18,8 +18,9 @@ from hailstone.operators import days, intervals, ranking
 from hailstone.operators.components import component_roots
 from hailstone.operators.division import with_evidence_for_all
 from hailstone.operators.fixed_point import solve_fixed_point
+from hailstone.operators.products import TILE_ROWS, multiply_tiles
 from hailstone.operators.profile import profile_columns
-from hailstone.operators.skew import EXPANSION_CHUNK, repeat_rows
+from hailstone.operators.skew import EXPANSION_CHUNK, expand_range
 from hailstone.operators.timeline import Timeline
 from hailstone.sources.scratch import Scratch
 from tests.compare import frame, tuples
@@ -233,11 +234,20 @@ def test_profile_counts_whole_numbers_exactly(spark, values):
     assert tuples(profile) == [("numbers", "n", *counts)]
 
 
-def test_repeat_rows_across_chunk_edges(spark):
-    times = [0, 1, EXPANSION_CHUNK - 1, EXPANSION_CHUNK, 3 * EXPANSION_CHUNK + 1]
-    rows = frame(spark, [(n, n) for n in times], "label long, times long")
-    counts = repeat_rows(rows, "times").groupBy("label").count()
-    assert dict(tuples(counts)) == {n: n for n in times if n}
+def test_ranges_expand_across_chunk_edges(spark):
+    stops = [0, 1, EXPANSION_CHUNK - 1, EXPANSION_CHUNK, 3 * EXPANSION_CHUNK + 1]
+    rows = frame(spark, [(0, n) for n in stops], "start long, stop long")
+    counts = expand_range(rows, "start", "stop", "number").groupBy("stop").count()
+    assert dict(tuples(counts)) == {n: n for n in stops if n}
+
+
+def test_tiles_are_multiplied_out_across_the_edges_of_portions(spark):
+    portion = TILE_ROWS // 6
+    tiles = [(n, [1, 2], [3, 3, 4], n) for n in (0, 1, portion, portion + 1, 3 * portion - 1)]
+    rows = frame(spark, [*tiles, (2, [], [5], 2)], "id int, a array<int>, b array<int>, copies long")
+    counts = multiply_tiles(rows, ["id"], ["a", "b"], "copies").groupBy("id", "a", "b").count()
+    expected = {(n, a, b, n * bs.count(b)) for n, _, bs, _ in tiles[1:] for a in (1, 2) for b in bs}
+    assert set(tuples(counts)) == {*expected, (2, None, 5, 2)}
 
 
 def test_components_of_long_chains_and_a_hub(spark):
