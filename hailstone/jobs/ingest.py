@@ -1,5 +1,6 @@
 """Storing clean copies of the input: the tables without repeats, and one wide table of rides."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,18 @@ from pyspark.sql import functions as F
 
 from hailstone.jobs.parallel import for_each
 from hailstone.operators.profile import profile_columns
-from hailstone.plans.rides import REQUESTED, furthest_status, rides
+from hailstone.operators.skew import estimated_bytes, shuffle_partitions
+from hailstone.plans.rides import REQUESTED, STAGES, furthest_status, rides
+from hailstone.sources.bucketed import BucketedCopies
 from hailstone.sources.clustering import clustered
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.scratch import new_folder
 from hailstone.sources.stored import StoredTable
-from hailstone.sources.tables import Source, load_tables
+from hailstone.sources.tables import RideTables, Source, load_tables
+
+# One task joins one bucket of every stage, so this is about how much Parquet such a task reads.
+BUCKET_BYTES = 256 << 20
 
 
 class KeyViolationError(ValueError):
@@ -25,8 +31,8 @@ def ingest_ride_tables(
 ) -> DataFrame:
     """Store the ten tables with every repeated row once, and report the rows read and written.
 
-    A copy replaces the previous one only after its key has been found filled and unique.
-    ``output`` can then serve as the source of any query.
+    The columns of every file are checked first. A copy replaces the previous one only after its key
+    has been found filled and unique. ``output`` can then serve as the source of any query.
     """
     raw = load_tables(spark, source).open_all()
     output = output or new_folder(spark, "ingest")
@@ -45,6 +51,41 @@ def ingest_ride_tables(
     )
 
 
+def bucket_ride_tables(
+    spark: SparkSession,
+    source: Source,
+    *,
+    namespace: str = "bucketed_rides",
+    buckets: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the ten tables in the catalog, the stages bucketed by ride; report the rows written.
+
+    Queries over ``tables_in_catalog(spark, [namespace])`` then join the stages bucket by bucket,
+    and none shuffles on ``request_id``. Repeats are dropped and keys verified as on ingest, and a
+    rerun replaces the tables only once all ten are written. Unless ``buckets`` is given, their
+    number follows the size of the stages.
+    """
+    raw = load_tables(spark, source).open_all()
+    folder = output or new_folder(spark, "bucketed")
+    with BucketedCopies(spark, namespace, folder, buckets or _bucket_count(raw)) as copies:
+
+        def publish(name: str) -> tuple[str, int]:
+            written = copies.draft(name, raw[name], "request_id" if name in STAGES else None)
+            _verify_key(name, written)
+            return name, written.count()
+
+        counts = for_each(spark, list(SCHEMAS), publish)
+    return literal_frame(spark, counts, "table_name string, rows_written bigint")
+
+
+def _bucket_count(tables: RideTables) -> int:
+    """Enough for every task of a shuffle and for the stages' known sizes, within Spark's limit."""
+    size = sum(estimated_bytes(tables[name]) or 0 for name in STAGES)
+    wanted = max(math.ceil(size / BUCKET_BYTES), shuffle_partitions(tables["request"]))
+    return min(wanted, int(tables.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _verify_key(table: str, rows: DataFrame) -> None:
     key = rows.columns[0]
     (counts,) = profile_columns({table: rows.select(key)}).collect()

@@ -27,11 +27,17 @@ def merge_facts(
     A single aggregation over the stacked frames both removes the copies and joins, so the cost is
     one shuffle however many frames there are, and copies collapse before they are shuffled. On
     streams it keeps one state row per key and emits it again whenever a fact of that key arrives.
+    Frames that are all bucketed alike by ``key`` are not shuffled at all.
     """
     bits = {name: 1 << position for position, name in enumerate(facts)}
-    rows = stack(frame.selectExpr("*", f"{bits[name]} AS _fact") for name, frame in facts.items())
-    columns = {name: F.max(name) for name in rows.columns if name not in (key, "_fact")}
+    # Spark sees that stacked tables are bucketed alike only if the key bears no table's name.
+    rows = stack(
+        frame.withColumnRenamed(key, "_key").selectExpr("*", f"{bits[name]} AS _fact")
+        for name, frame in facts.items()
+    )
+    columns = {name: F.max(name) for name in rows.columns if name not in ("_key", "_fact")}
     columns |= {f"has_{name}": F.expr(f"(bit_or(_fact) & {bit}) > 0") for name, bit in bits.items()}
     columns |= aggregates or {}
-    merged = rows.groupBy(key).agg(*[column.alias(name) for name, column in columns.items()])
+    per_key = rows.groupBy(F.col("_key").alias(key))
+    merged = per_key.agg(*[column.alias(name) for name, column in columns.items()])
     return merged.where(" AND ".join(f"has_{name}" for name in required)) if required else merged
