@@ -1,6 +1,6 @@
 """Looking back along each key's events, without sorting a busy key in one task."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,11 +41,16 @@ class Timeline:
 
     def with_running_sum(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the key's earlier events, zero for the first."""
-        return self._with_running(F.sum, value, name).withColumn(name, F.zeroifnull(name))
+        return self.with_running_sums({value: name})
+
+    def with_running_sums(self, names: Mapping[str, str]) -> DataFrame:
+        """Like :meth:`with_running_sum`, for several values and the ``names`` of their sums."""
+        sums = self._with_running(F.sum, names)
+        return sums.withColumns({name: F.zeroifnull(name) for name in names.values()})
 
     def with_running_max(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the greatest ``value`` of the key's earlier events, null for the first."""
-        return self._with_running(F.max, value, name)
+        return self._with_running(F.max, {value: name})
 
     def with_previous(self, value: str, *names: str) -> DataFrame:
         """Add the nearest non-null values of ``value`` among the key's earlier events.
@@ -72,16 +77,21 @@ class Timeline:
 
         return self._look_back(previous, seeds)
 
-    def _with_running(self, combine: Callable[[str], Column], value: str, name: str) -> DataFrame:
-        def so_far(window: WindowSpec) -> Column:
+    def _with_running(
+        self, combine: Callable[[str], Column], names: Mapping[str, str]
+    ) -> DataFrame:
+        def so_far(value: str, window: WindowSpec) -> Column:
             return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
         def seeds(sliced: DataFrame) -> DataFrame:
-            totals = sliced.groupBy(*self._keys, "_slice").agg(combine(value).alias(value))
-            carried = so_far(self._per_key.orderBy("_slice"))
-            return totals.withColumns({value: carried, "_seed": F.lit(0)})
+            totals = sliced.groupBy(*self._keys, "_slice").agg(*[combine(v).alias(v) for v in names])
+            carried = {value: so_far(value, self._per_key.orderBy("_slice")) for value in names}
+            return totals.withColumns({**carried, "_seed": F.lit(0)})
+
+        def added(window: WindowSpec) -> dict[str, Column]:
+            return {name: so_far(value, window) for value, name in names.items()}
 
-        return self._look_back(lambda window: {name: so_far(window)}, seeds)
+        return self._look_back(added, seeds)
 
     def _look_back(self, added: LookBack, seeds: Callable[[DataFrame], DataFrame]) -> DataFrame:
         ordinary = self._ordinary.withColumns(added(self._per_key.orderBy(*self._order)))
