@@ -1,9 +1,11 @@
 """Small file operations on whatever file system the cluster uses: HDFS, object store or disk."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +19,12 @@ class FileVersion(NamedTuple):
     modified: int
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that makes Spark read just that file."""
+    scheme, host, path, _, _ = urlsplit(uri)
+    return f"{scheme}://{host}" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path))
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
@@ -39,6 +47,10 @@ class SharedPath:
         """Some file at or below this path that Spark would read, without listing them all."""
         return self._first_data_file(self._files.getFileStatus(self._path))
 
+    def names(self) -> list[str]:
+        """The entries of this folder."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
