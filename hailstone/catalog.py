@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hailstone.jobs import incremental, ingest, reports
+from hailstone.jobs import erasure, exports, incremental, ingest, reports
 from hailstone.jobs.activity import refresh_activity
 from hailstone.models import anomalies, demand, lapse, quotes, ratings, recommendations, segments
 from hailstone.plans.clients import activity, contacts, retention, spending
 from hailstone.plans.drivers import earnings, shifts, trips, workload
 from hailstone.plans.places import flow, matching, routes, traffic
 from hailstone.plans.ratings import clients, drivers, rings
-from hailstone.plans.service import audits, published, quality, sketches, volume
+from hailstone.plans.service import audits, published, quality, records, sketches, volume
 from hailstone.sources import tables
 from hailstone.streaming import lifecycle, totals
 
@@ -100,6 +100,7 @@ SUBJECTS: dict[str, list[Query]] = {
         volume.requests_by_calendar,
         volume.ride_funnel_monthly,
         volume.fares_above_average,
+        records.track_record_at_request,
         sketches.approx_monthly_active_users,
         sketches.approx_trailing_year_clients,
         sketches.approx_fare_percentiles,
@@ -111,11 +112,14 @@ SUBJECTS: dict[str, list[Query]] = {
         audits.implausible_speeds,
     ],
     "jobs": [
+        exports.load_text_exports,
         ingest.ingest_ride_tables,
+        ingest.bucket_ride_tables,
         ingest.ride_facts_table,
         reports.run_all_reports,
         incremental.merge_driver_month_totals,
         refresh_activity,
+        erasure.erase_closed_rides,
     ],
     "streams": [
         lifecycle.stream_driver_trips,

@@ -84,9 +84,15 @@ class StoredTable:
         return self._log.latest()["notes"] if self.exists() else {}
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. The table's other ``rows-*`` folders are superseded."""
+        """The Parquet folders in use."""
         return [self._folder(part) for part in self._log.latest()["parts"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and unfinished writes, which may go while no job is running."""
+        names = SharedPath(self.spark, self.path).names()
+        written = {f"{self.path}/{name}" for name in names if name.startswith("rows-")}
+        return sorted(written.difference(self.folders()))
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame.
 
