@@ -5,6 +5,8 @@ kept. All but the last return the columns of ``docs``, with ``n_chars`` kept tru
 rows are treated as each operator's module says, and no documents give no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from hailstone.llm.queries import piece_manifest, surrogate_key
 from hailstone.llm.support.corpus import read_table
 from hailstone.sources.scratch import Scratch, materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard policy rejects, which include null and empty texts."""
@@ -48,10 +52,20 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# Losing its unchanged lines can take a near copy under the similarity at which it is dropped. This
+# order drops near copies while they are whole, and applies the rules again to the shortened texts.
+WHOLE_COPIES_FIRST = [
+    ("quality_rules", apply_quality_rules),
+    ("near_duplicates", drop_near_duplicates),
+    ("line_dedup", delete_repeated_lines),
+    ("quality_rules_again", apply_quality_rules),
+    *STAGES[3:],
+]
+
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing each result for the next."""
-    *cleaning, (last_name, last_stage) = STAGES
+    *cleaning, (last_name, last_stage) = stages
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
