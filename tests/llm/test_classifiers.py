@@ -1,13 +1,23 @@
-"""Held-out accuracy of the two classifiers. The insults and the junk are made up for the test."""
+"""The two classifiers. The insults and the junk are made up for the tests."""
+
+import math
+import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from hailstone.llm import queries
 from hailstone.llm.quality import fit_quality
+from hailstone.llm.quality.attention import GatedAttention
+from hailstone.llm.quality.passages import PASSAGE_WORDS, passage_features
 from hailstone.llm.support.logistic import fit_logistic, sigmoid
-from hailstone.llm.toxicity import fit_toxicity
-from tests.compare import frame
-from tests.llm.corpus import documents, prose
+from hailstone.llm.support.ragged import Ragged, offsets_of
+from hailstone.llm.toxicity import LONGEST_GRAM, SHORTEST_GRAM, fit_toxicity
+from tests.compare import frame, tuples
+from tests.llm.corpus import documents, prose, words_of
 
 
 def insulting_if(label: bool, seed: int) -> str:
@@ -40,3 +50,98 @@ def test_a_barely_penalized_regression_gives_each_group_its_share_of_labels():
     (weight,), intercept = fit_logistic(rows, labels, np.array([3.0]), penalty=1e-6)
     shares = sigmoid(np.array([3 * weight + intercept, intercept]))
     assert shares == pytest.approx([0.8, 0.1], abs=0.002)
+
+
+def plain_buckets(text: str) -> set[int]:
+    padded, buckets = f" {text.lower()} ".replace("\n", " "), set()
+    for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
+        for start in range(len(padded) - size + 1):
+            hashed = 0
+            for character in padded[start : start + size]:
+                hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+            buckets.add(hashed >> 10)
+    return buckets
+
+
+def test_features_ratios_and_scores_equal_those_of_a_plain_count(spark):
+    texts = [f"{insulting_if(n % 3 == 0, n)}\nÉnd" for n in range(90)]
+    toxic, clean, grams = Counter(), Counter(), list(map(plain_buckets, texts))
+    for number, own in enumerate(grams):
+        (clean if number % 3 else toxic).update(own)
+    every_gram = toxic.keys() | clean.keys()
+    scale = (clean.total() + len(every_gram)) / (toxic.total() + len(every_gram))
+
+    def evidence(gram: int) -> float:
+        seen = np.array([[toxic[gram], 30 - toxic[gram]], [clean[gram], 60 - clean[gram]]])
+        by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / 90
+        return 2 * sum(n * math.log(n / m) for n, m in zip(seen.flat, by_chance.flat) if n)
+
+    telling = [gram for gram in every_gram if evidence(gram) >= 15]
+    ratios = {gram: math.log((toxic[gram] + 1) / (clean[gram] + 1) * scale) for gram in telling}
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label"))
+    assert ratios and dict(zip(model.grams, model.ratios)) == pytest.approx(ratios)
+    weights = dict(zip(model.grams, model.weights))
+    margins = np.array([sum(ratios[g] * weights[g] for g in own & ratios.keys()) for own in grams])
+    scores = [score for _, score in sorted(tuples(model.score(docs)))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-model.intercept - margins)))
+
+
+def test_no_gram_that_passes_the_evidence_test_is_dropped(spark):
+    text = prose(0, 12_000)
+    docs = documents(spark, [(0, ""), (1, text)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id AS label"), min_evidence=1)
+    assert len(model.grams) > 2**16 and set(model.grams) == plain_buckets(text)
+
+
+def test_the_forward_pass_equals_gated_attention_bag_by_bag():
+    chance, network = np.random.default_rng(7), GatedAttention(features=4, hidden=3, gates=2)
+    weights = network.weights = {n: chance.normal(size=w.shape) for n, w in network.weights.items()}
+    bags = Ragged(chance.normal(size=(8, 4)), offsets_of([1, 3, 4]))
+    for bag, score in zip(bags, network.forward(bags).scores, strict=True):
+        encoded = [np.tanh(row @ weights["encoder"] + weights["encoder_bias"]) for row in bag]
+        gates = [1 / (1 + np.exp(-h @ weights["gate"])) for h in encoded]
+        gated = [np.tanh(h @ weights["content"]) * gate for h, gate in zip(encoded, gates)]
+        pooled = np.average(encoded, axis=0, weights=np.exp(gated @ weights["attention"]))
+        margin = pooled @ weights["output"] + weights["output_bias"][0]
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_passages_cover_a_text_and_are_measured_like_plain_counts():
+    text = f"{prose(0, 70)} NOW A B a b {prose(0, 70)}"
+    words, (blank, measured) = words_of(text), passage_features(pa.array(["", text]))
+    triples = list(zip(*[words_of(text.lower())[skip:] for skip in range(3)]))
+    repeats = [triple in triples[:place] for place, triple in enumerate(triples)] + [False] * 2
+    assert len(blank) == 1 and not blank.any() and len(measured) == 3
+    for number, features in enumerate(measured**2):
+        part = slice(number * len(words) // 3, (number + 1) * len(words) // 3)
+        own, letters = words[part], "".join(words[part])
+        shares = [letters.count(chr(code)) / len(letters) for code in range(128)]
+        repeated = 1 - len({word.lower() for word in own}) / len(own)
+        expected = [*shares, repeated, np.mean(repeats[part]), len(own) / PASSAGE_WORDS]
+        assert [*features[:128], *features[-3:]] == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    "query, label, fold, folds",
+    [(queries.quality_scores, "quality", 0, 5), (queries.toxicity_scores, "toxic", 2, 4)],
+)
+def test_held_out_labels_are_predicted_and_never_seen(
+    spark, sample, tmp_path, query, label, fold, folds
+):
+    def is_held_out(doc_id: int) -> bool:
+        return zlib.crc32(str(doc_id).encode()) % folds == fold
+
+    docs, labels = (pd.read_parquet(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
+    scores = query(spark, sample).orderBy("doc_id").toPandas()
+    assert scores.doc_id.tolist() == sorted(docs.doc_id) and scores.score.between(0, 1).all()
+    assert scores.held_out.equals(scores.doc_id.map(is_held_out))
+    assert (scores.predicted == (scores.score >= 0.3)).all()
+    judged = scores[scores.held_out].merge(labels)
+    assert (judged.predicted == judged[label]).mean() >= 0.9
+
+    labels.loc[labels.doc_id.map(is_held_out), label] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    docs.assign(lang="xx", source="elsewhere").to_parquet(tmp_path / "documents.parquet")
+    again = query(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    assert again.score.tolist() == pytest.approx(scores.score.tolist(), abs=1e-6)

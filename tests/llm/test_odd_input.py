@@ -1,4 +1,4 @@
-"""Every operator and stage takes odd rows, no rows, and columns named like its own."""
+"""Every operator and stage takes odd rows, huge texts, no rows, and columns named like its own."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
-from hailstone.llm import bpe, jaccard, passages, rules
+from hailstone.llm import alignment, bpe, jaccard, passages, rules, sharding
 from hailstone.llm.quality import fit_quality
+from hailstone.llm.support.corpus import keyed
 from hailstone.llm.toxicity import fit_toxicity
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 CLASHING = ["row", "doc", "version", "size", "node", "doomed", "edits", "spans", "label", "tokens"]
 
@@ -29,46 +30,79 @@ OPERATORS = {
     "ledger": rules.rule_ledger,
     "components": jaccard.similar_components,
     "passages": passages.remove_repeated_passages,
+    "alignment": lambda docs: alignment.summarize_alignments(alignment.align_tokens(docs)),
+    "shards": partial(sharding.write_shards, shards=2),
     "quality": partial(scores, partial(fit_quality, steps=5)),
     "toxicity": partial(scores, fit_toxicity),
     **{name: partial(staged, stage) for name, stage in STAGES},
 }
 ROWS_LEFT = {"quality_rules": 4, "line_dedup": 10, "near_duplicates": 11}
 
+# Three megabytes that end in an address and a passage, both made up for the test. The passage comes
+# again under a null id, and twice under one id with different texts.
+PASSAGE, OTHER = prose(7, 300), prose(8, 300)
+HUGE = "\n".join([*(prose(seed, 500) for seed in range(100, 1100)), "kim@example.org", PASSAGE])
+TIED = [(5, f"{OTHER}\none"), (5, f"{OTHER}\ntwo")]
+INPUTS = {"odd": ODD_ROWS, "none": [], "huge": [(None, PASSAGE), (9, HUGE), *TIED]}
+
 
 @pytest.fixture(scope="module")
-def results(spark) -> dict[tuple[str, bool], Future]:
+def results(spark) -> dict[tuple[str, str], Future]:
     """All cases, run side by side because one alone leaves most cores idle."""
 
-    def run(name: str, filled: bool) -> list:
-        docs = documents(spark, ODD_ROWS if filled else [])
+    def run(name: str, rows: str) -> list:
+        docs = documents(spark, INPUTS[rows])
         return OPERATORS[name](docs.withColumns({n: F.lit("own") for n in CLASHING})).collect()
 
-    cases = [(name, filled) for name in OPERATORS for filled in (True, False)]
+    cases = [(name, rows) for name in OPERATORS for rows in INPUTS]
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case) for case in cases}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_documents_give_no_rows(results, name):
-    assert results[name, False].result() == []
+    assert results[name, "none"].result() == []
 
 
 @pytest.mark.parametrize("name", [name for name in OPERATORS if name != "packing"])
 def test_odd_rows_are_all_accounted_for(results, name):
-    assert len(results[name, True].result()) == ROWS_LEFT.get(name, len(ODD_ROWS))
+    assert len(results[name, "odd"].result()) == ROWS_LEFT.get(name, len(ODD_ROWS))
 
 
 def test_every_odd_row_is_packed(results):
-    assert sum(piece.start == 0 for piece in results["packing", True].result()) == len(ODD_ROWS)
+    assert sum(piece.start == 0 for piece in results["packing", "odd"].result()) == len(ODD_ROWS)
 
 
 @pytest.mark.parametrize("name", ["passages", *[name for name, _ in STAGES[:-1]]])
 def test_other_columns_pass_through(results, name):
-    for row in results[name, True].result():
+    for row in results[name, "odd"].result():
         assert {row[column] for column in CLASHING} == {"own"}
 
 
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_rows_score_between_zero_and_one(results, name):
-    assert all(0 <= row.score <= 1 for row in results[name, True].result())
+    assert all(0 <= row.score <= 1 for row in results[name, "odd"].result())
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_text_of_megabytes_gets_its_result(results, name):
+    assert 9 in {row.doc_id for row in results[name, "huge"].result()}
+
+
+def test_the_end_of_a_text_of_megabytes_is_read(results):
+    (text,) = [row.text for row in results["personal_data", "huge"].result() if row.doc_id == 9]
+    assert len(text) == len(HUGE) and "kim@example.org" not in text
+
+
+@pytest.mark.parametrize("name", ["passages", "line_dedup"])
+def test_null_ids_come_last_and_rows_of_one_id_go_by_the_hash_of_their_text(spark, results, name):
+    first = keyed(documents(spark, TIED)).orderBy("version").first().row.text
+    texts = [row.text for row in results[name, "huge"].result()]
+    assert [text for text in texts if PASSAGE in text] == [HUGE]
+    assert [text for text in texts if OTHER in text] == [first]
+
+
+def test_of_near_copies_with_one_id_the_first_by_the_hash_of_its_text_stays(spark, results):
+    first = keyed(documents(spark, TIED)).orderBy("version").first().row.text
+    rows = results["near_duplicates", "huge"].result()
+    assert [row.text for row in rows if row.doc_id == 5] == [first]

@@ -17,10 +17,10 @@ def ids(text: str) -> list[int]:
     return [*library.encode(text, add_special_tokens=False).ids, 2]
 
 
-def packed_ids(spark, folder, texts: list[str | None]) -> dict[int, list[int]]:
+def packed_ids(spark, folder, texts: list[str | None], **options) -> dict[int, list[int]]:
     documents(spark, list(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
     with session_settings(spark, {SURROGATE_KEY_SETTING: "made-up key"}):
-        pieces = corpus_pipeline.run(spark, str(folder)).collect()
+        pieces = corpus_pipeline.run(spark, str(folder), **options).collect()
     return {piece.doc_id: np.frombuffer(piece.tokens, "<u4").tolist() for piece in pieces}
 
 
@@ -51,3 +51,11 @@ def test_a_one_line_footer_and_a_one_line_passage_are_packed_once(spark, tmp_pat
     ]
     left = {0: texts[0], 1: prose(2), 2: f"{prose(3)}\n{prose(4)}"}
     assert packed_ids(spark, tmp_path, texts) == {n: ids(text) for n, text in left.items()}
+
+
+def test_the_other_order_drops_a_near_copy_of_several_lines_whole(spark, tmp_path):
+    lines = [prose(seed) for seed in range(5)]
+    near_copy = [*lines[:3], edited(lines[3], 40), edited(lines[4], 40)]
+    texts = ["\n".join(lines), "\n".join(near_copy), f"{lines[0]}\n{prose(9, 20)}"]
+    packed = packed_ids(spark, tmp_path, texts, stages=corpus_pipeline.WHOLE_COPIES_FIRST)
+    assert packed == {0: ids(texts[0])}

@@ -2,13 +2,15 @@
 
 import os
 import random
+import zlib
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from hailstone.llm import bpe, packing
+from hailstone.llm import bpe, packing, queries
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -50,6 +52,23 @@ def test_pieces_hold_every_token_once_and_fill_all_but_the_last_sequence(spark):
     assert {len(row.tokens) for row in full} == {256 * packing.TOKEN_BYTES}
 
 
+def test_the_sample_is_packed_along_the_curve_and_every_checksum_holds(spark, sample):
+    docs, library = pd.read_parquet(f"{sample}/documents.parquet"), Tokenizer.from_file(vocabulary())
+    encoded = library.encode_batch(docs.text.fillna("").tolist(), add_special_tokens=False)
+    ids = {doc_id: np.array([*own.ids, 2], "<u4") for doc_id, own in zip(docs.doc_id, encoded)}
+    pieces = queries.packed_pieces(spark, sample).orderBy("sequence_id", "offset").collect()
+    assert pieces == sorted(pieces, key=lambda piece: (piece.curve_key, piece.doc_id, piece.start))
+    packed, reached = dict.fromkeys(ids, 0), 0
+    for piece in pieces:
+        own = ids[piece.doc_id]
+        assert (piece.sequence_id, piece.offset) == divmod(reached, 4096)
+        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        packed[piece.doc_id] += piece.length
+        reached += piece.length
+    assert packed == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def test_the_curve_visits_every_cell_in_single_steps():
     cells = np.array(list(product(range(8), repeat=4)))
     keys = packing.hilbert_keys(cells, 3)
