@@ -165,7 +165,7 @@ def _summaries(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 pairs.lengths,
                 _row_sums(is_best.take(entries), pairs),
                 _row_sums(totals.take(entries), pairs),
-                [hashlib.sha256(text).hexdigest() if text else "" for text in found.spelled_groups()],
+                list(map(_digest, found.spelled_groups())),
                 pairs.where(entries < 0).to_lists(),
             )
 
@@ -173,6 +173,10 @@ def _summaries(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return map_batches(aligned, summarize, _beside_id(aligned, columns))
 
 
+def _digest(groups: memoryview) -> str:
+    return hashlib.sha256(groups).hexdigest() if groups else ""
+
+
 def _row_sums(values: np.ndarray, rows: Ragged) -> np.ndarray:
     return np.diff(offsets_of(values)[rows.offsets])
 

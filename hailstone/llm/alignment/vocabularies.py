@@ -61,8 +61,9 @@ class ByteLevel:
     @cached_property
     def _ranked(self) -> tiktoken.Encoding:
         ranks = {entry: rank for rank, entry in enumerate(self._entries)}
+        # Without any special token, ``encode`` would look for one at every character.
         unused = {"<|unused|>": len(self.spellings)}
-        return tiktoken.Encoding("own", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=unused)
+        return tiktoken.Encoding("a", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=unused)
 
     @cached_property
     def _library(self) -> Tokenizer:

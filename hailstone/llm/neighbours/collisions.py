@@ -89,7 +89,8 @@ class CollisionSearch:
         # With each table shifted beyond the one before, one bisection serves them all.
         self._extent = np.abs(edges).max() + 1
         self._shifts = 3 * self._extent * self._tables
-        self._lows, self._highs = (np.ravel(e + self._shifts) for e in (edges[:, :-1], edges[:, 1:]))
+        shifted = edges + self._shifts
+        self._lows, self._highs = shifted[:, :-1].ravel(), shifted[:, 1:].ravel()
         # Of many equal vectors, only the first can be among the nearest.
         self._needless = _bitmaps(shard.earlier_copies() > k)
 
@@ -101,7 +102,7 @@ class CollisionSearch:
     def search(self, queries: Vectors, limits: np.ndarray) -> list[Best]:
         """Widen each query's windows until its ``k`` best lie within them, or up to its limit.
 
-        A finite limit is a radius at which the query has found enough elsewhere, so it starts there.
+        A query with a finite limit has found enough at that radius elsewhere, and starts there.
         """
         at_once = max(_WINDOW_BYTES // self._before[:, 0].nbytes, 1)
         groups = np.split(np.arange(len(limits)), range(at_once, len(limits), at_once))
@@ -144,7 +145,9 @@ class CollisionSearch:
         return self._shard.best(rows, queries, query, self._k, so_far) if len(rows) else so_far
 
     def _radius_of(self, best: Best) -> float:
-        return math.sqrt(max(2 - 2 * best.cosines[-1], 0)) if len(best.rows) == self._k else math.inf
+        if len(best.rows) < self._k:
+            return math.inf
+        return math.sqrt(max(2 - 2 * best.cosines[-1], 0))
 
 
 def _bitmaps(marks: np.ndarray) -> np.ndarray:

@@ -80,7 +80,7 @@ def remove_repeated_passages(
             for method, rows in found.items()
         )
         gathered = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
-        removals = scratch.result(gathered.select(*KEY, _merged("spans").alias("spans")), "passages")
+        removals = scratch.result(gathered.withColumn("spans", _merged("spans")), "passages")
 
     spans = F.col("spans")
     shortened = spliced(whole_text("row.text"), spans)

@@ -80,7 +80,8 @@ def find_mentions(
     spans, is_word = scratch.keep(_spans(docs)), F.col("is_word")
     lexicon = scratch.keep(names.lexicon(docs.sparkSession, known_names))
     people = persons.name_mentions(spans.where(is_word), lexicon, scratch)
-    return people.union(identifiers.identifier_mentions(spans.where(~is_word)).select(people.columns))
+    others = identifiers.identifier_mentions(spans.where(~is_word))
+    return people.union(others.select(people.columns))
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -137,7 +138,7 @@ def _spans(docs: DataFrame) -> DataFrame:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match, the ``gap`` of bytes since the last, and some text ``before`` and ``after`` it."""
+    """Each match, the ``gap`` of bytes since the last, and some text ``before`` and ``after``."""
 
     def between(gaps: Column, found: Column) -> Column:
         return F.transform(

@@ -33,7 +33,8 @@ _FORMATS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d[A-Z\d]{0,2})?",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
     rf"|(?=\p{{XDigit}}{{0,3}}\d)\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
-    "street": rf"\d{{1,5}}+[A-Z]? (?:(?:{_NAME}|\d{{1,3}}(?:st|nd|rd|th)) ){{1,3}}(?:{_ENGLISH_WAYS})"
+    "street": rf"\d{{1,5}}+[A-Z]? (?:(?:{_NAME}|\d{{1,3}}(?:st|nd|rd|th)) ){{1,3}}"
+    rf"(?:{_ENGLISH_WAYS})"
     rf"|\d{{1,4}}+,? (?:{_FRENCH_WAYS}) (?:(?:{_ARTICLES}) ){{0,2}}{_NAME}(?:[ -]{_NAME}){{0,2}}",
 }
 
@@ -209,7 +210,8 @@ def _street(value: Column, seed: Column, draw: Column) -> Column:
         kept = F.get(F.regexp_extract_all(value, F.lit(stays), 0), number)
         return F.concat_ws("", _scrambled(piece, F.concat(seed, number.cast("string"))), kept)
 
-    return F.regexp_replace(F.array_join(F.transform(F.split(value, stays), renamed), ""), r"\b0", "1")
+    address = F.array_join(F.transform(F.split(value, stays), renamed), "")
+    return F.regexp_replace(address, r"\b0", "1")
 
 
 def _hex_digits(value: Column, seed: Column, draw: Column) -> Column:

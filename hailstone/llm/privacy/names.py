@@ -137,7 +137,8 @@ def _invented(value: Column, seed: Column, draw: Column, kind: str) -> Column:
         start = F.transform(steps, lambda step: one_of(script.syllables.split(), seed, step))
         suffix = one_of(script.suffixes.get(kind, script.suffixes[MALE]).split(), seed, 0)
         alike = F.concat(one_of(script.consonants.split(), seed, 0), declension)
-        made_up = F.concat(F.array_join(start, ""), F.when(declension == "", suffix).otherwise(alike))
+        end = F.when(declension == "", suffix).otherwise(alike)
+        made_up = F.concat(F.array_join(start, ""), end)
         if kind == SURNAME or kind not in script.common:
             return made_up
 
@@ -148,13 +149,14 @@ def _invented(value: Column, seed: Column, draw: Column, kind: str) -> Column:
         return F.coalesce(let(stem(one_of(script.common[kind].split(), seed, 0)), if_fit), made_up)
 
     def in_own_script(declension: Column) -> Column:
-        return F.coalesce(*[F.when(value.rlike(s.letters), in_script(s, declension)) for s in SCRIPTS])
+        choices = [F.when(value.rlike(s.letters), in_script(s, declension)) for s in SCRIPTS]
+        return F.coalesce(*choices)
 
     return let(F.regexp_extract(value, _DECLENSION, 0), in_own_script)
 
 
 def _inflected(surface: Column, value: Column) -> Column:
-    """The stem with the mention's ending and capitals. A Greek one is stressed on its last vowel."""
+    """The stem with the mention's ending and capitals. Greek is stressed on its last vowel."""
     last_vowel = f"[{_GREEK_VOWELS}][^{_GREEK_VOWELS}]*$"
     word = F.concat(
         F.regexp_replace(value, last_vowel, ""),

@@ -14,6 +14,7 @@ from hailstone.llm.privacy import names
 from hailstone.llm.privacy.dates import MONTH
 from hailstone.llm.privacy.names import FEMALE, MALE, SURNAME, UNISEX
 from hailstone.llm.support.corpus import KEY
+from hailstone.operators.facts import stack
 from hailstone.operators.skew import join_totals
 from hailstone.sources.scratch import Scratch
 
@@ -49,14 +50,16 @@ HINT = rf"{_WORD_START}(?:{_CAPITALIZED}|(?:{_TITLE})\.?) {_LINKS}\p{{Lu}}"
 
 # What stands before or after the name of a month when it means the month.
 _BEFORE_MONTH = (
-    r"(?i)(?:\b(?:during|early|every|in|last|late|mid|next|since|this|until|(?:end|month|\d+\w\w) of)"
-    r"|\d(?:\w\w)?)[ -]\z"
+    r"(?i)(?:\b(?:during|early|every|in|last|late|mid|next|since|this|until"
+    r"|(?:end|month|\d+\w\w) of)|\d(?:\w\w)?)[ -]\z"
 )
 _AFTER_MONTH = r"^(?:,? \d| (?:I|we|you)\b)"
 
 # A name takes all of its run if that ends within so many more words, and otherwise one more.
 _LONGEST_REST = 3
 
+_LEAST_SHARE_NAMED = 0.02
+
 
 def name_mentions(words: DataFrame, lexicon: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``kind`` and ``value`` of those spans of ``WORD`` that are part of a name."""
@@ -89,15 +92,22 @@ def name_mentions(words: DataFrame, lexicon: DataFrame, scratch: Scratch) -> Dat
 def known_persons(words: DataFrame) -> DataFrame:
     """The ``stem`` that each name of the corpus begins with, and each that can come ``next``.
 
-    ``person`` is the gender that the name's titles agree on, and unisex if they tell none.
+    ``person`` is the gender that the name's titles agree on, and unisex if they tell none. Words
+    that nearly always stand together without any sign of a name, as a town's do, are no person.
     """
-    gender = F.nullif("name.title", F.lit(UNISEX))
-    agreed = F.when(F.min(gender) == F.max(gender), F.min(gender)).otherwise(UNISEX)
-    return (
+    named = (
         _classed(words)
         .where(F.col("role").isNotNull() & (F.col("name.place") != F.col("place")))
-        .groupBy(F.col("name.stem").alias("stem"), F.col("stem").alias("next"))
-        .agg(agreed.alias("person"))
+        .select("name.stem", F.col("stem").alias("next"), "name.title", F.lit(True).alias("named"))
+    )
+    unnamed = words.where(F.col("next").isNotNull() & ~F.col("opens")).select("stem", "next")
+    gender = F.nullif("title", F.lit(UNISEX))
+    agreed = F.when(F.min(gender) == F.max(gender), F.min(gender)).otherwise(UNISEX)
+    return (
+        stack([named, unnamed])
+        .groupBy("stem", "next")
+        .agg(F.when(F.count("named") >= _LEAST_SHARE_NAMED * F.count("*"), agreed).alias("person"))
+        .dropna(subset="person")
     )
 
 
@@ -112,11 +122,8 @@ def _in_runs(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     ]
     followed = F.lead("continues").over(in_text)
     starts_sentence = before.rlike(r"(?:^|[.!?:\n])[^\p{L}\d,]*\z") & ~F.col("continues")
-    opens = (
-        F.col("title").isNotNull()
-        | (followed & (listed != SURNAME))
-        | (followed & (F.lead(listed).over(in_text) == SURNAME) & listed.isNull() & ~starts_sentence)
-    )
+    before_surname = listed.isNull() & (F.lead(listed).over(in_text) == SURNAME) & ~starts_sentence
+    opens = F.col("title").isNotNull() | (followed & ((listed != SURNAME) | before_surname))
     return (
         words.withColumn("stem", names.stem(F.col("surface")))
         .join(lexicon, "stem", "left")
@@ -144,13 +151,12 @@ def _classed(words: DataFrame) -> DataFrame:
         .when(F.col("begins"), F.col("name.gender"))
         .otherwise(F.coalesce(listed, "name.gender"))
     )
+    first_word = F.struct(place, "stem", "title", gender)
     role = F.struct(kind.alias("kind"), "name.gender")
     return (
         words.repartition(*KEY)
         .withColumn("begins", begins)
-        .withColumn(
-            "name", _latest(F.when(F.col("begins"), F.struct(place, "stem", "title", gender)), in_run)
-        )
+        .withColumn("name", _latest(F.when(F.col("begins"), first_word), in_run))
         .withColumn("role", F.when((place - opened <= 1) | ends_soon, role))
     )
 

@@ -43,6 +43,5 @@ def might_be_among(key: str, rows: DataFrame) -> Column | None:
         .agg(F.unhex(F.array_join(in_order, "")))
     )
     stored = F.conv(F.hex(F.substring(whole.scalar(), word * 4 + 1, 4)), 16, 10).cast("long")
-    one = F.lit(1).cast("long")
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, b.cast("int")) for b in bits])
+    mask = reduce(lambda found, bit: found.bitwiseOR(F.pow(2, bit).cast("long")), bits, F.lit(0))
     return stored.bitwiseAND(mask) == mask

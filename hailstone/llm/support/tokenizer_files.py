@@ -12,4 +12,4 @@ from hailstone.sources.files import SharedPath
 def read_tokenizer_file(spark: SparkSession, path: str | None, default: str) -> bytes:
     """The content of a local file or URI; without one, of ``default`` in ``$TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], default)
-    return SharedPath(spark, path).read_bytes() if urlsplit(path).scheme else Path(path).read_bytes()
+    return (SharedPath(spark, path) if urlsplit(path).scheme else Path(path)).read_bytes()

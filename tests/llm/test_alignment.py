@@ -1,4 +1,4 @@
-"""Token alignment against a plain version that compares the byte ranges of the libraries' tokens."""
+"""Token alignment against a plain version that compares the tokens' byte ranges."""
 
 import hashlib
 import json
@@ -22,7 +22,7 @@ from hailstone.llm import alignment, queries
 from hailstone.llm.alignment.vocabularies import ByteLevel, Pieces
 from hailstone.llm.alignment.windows import WindowAligner
 from tests.compare import tuples
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents
 
 TRICKY = ["<s> </s><unk> <0x41>", "a  b   c\n\n d\t", " lead", "under▁score", "½ ﬁ 𝔘 ١٢٣ we'll"]
 

@@ -82,6 +82,7 @@ def test_components_of_templated_texts_equal_those_of_all_pairs(spark, tiles):
     chosen = [sorted(chance.sample(sentences, chance.choice([4, 8, 9]))) for _ in range(250)]
     texts = list(map(" ".join, chosen))
     least = least_linked([shingles_of(text, 4) for text in texts], 85)
-    found = jaccard.similar_components(documents(spark, list(enumerate(texts))), 4, 85, block_sets=3)
+    docs = documents(spark, list(enumerate(texts)))
+    found = jaccard.similar_components(docs, words=4, percent=85, block_sets=3)
     assert [row.component_id for row in sorted(found.collect())] == least
     assert 50 < len(set(least)) < 200 and tiles["sketches"]

@@ -71,7 +71,7 @@ def test_the_keyed_hash_is_the_standard_one(spark):
     assert digest == hmac.new(b"key", b"text", "sha256").hexdigest()
 
 
-# Each text, and what must become of it. A name in braces stands for one new word wherever it recurs.
+# Each text, and what must become of it. A name in braces is the same new word wherever it recurs.
 PEOPLE = {
     "Mrs. Jordan Lee and Mr. Michael Jordan": "Mrs. {f1} {s1} and Mr. {m1} {s2}",
     "Mr. Paul Thomas met Thomas Miller": "Mr. {m2} {s3} met {m3} {s4}",
@@ -92,6 +92,8 @@ PEOPLE = {
     ),
     "Frau Dr. Ysolde Quill": "Frau Dr. {f6} {s11}",
     "Ysolde Quill wrote. Quill signed": "{f6} {s11} wrote. {s11} signed",
+    "Mr. New York": "Mr. {m6} {s12}",
+    "New York, " * 60: "New York, " * 60,
     "Quill And Ink, New York, May, Jordan": "Quill And Ink, New York, May, Jordan",
     "Mary Smith Wins Another Great Prize": "{f2} {s7} Wins Another Great Prize",
 }
@@ -135,11 +137,11 @@ IDENTIFIERS = {
     "call 555 123 4567 now": r"call \d{3} \d{3} \d{4} now",
     "host 2001:db8::1 is up": r"host \d{4}:[a-f]{2}\d::\d is up",
     "password: hunter2, then": r"password: [a-z]{6}\d, then",
-    "-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA+/\nbm90IGEga2V5==\n-----END RSA PRIVATE KEY-----": (
-        r"-----BEGIN RSA PRIVATE KEY-----\n\w{10}\+/\n\w{12}==\n-----END RSA PRIVATE KEY-----"
+    "-----BEGIN EC PRIVATE KEY-----\nTWFkZSB1cA+/\nbm90IGEga2V5==\n-----END EC PRIVATE KEY-----": (
+        r"-----BEGIN EC PRIVATE KEY-----\n\w{10}\+/\n\w{12}==\n-----END EC PRIVATE KEY-----"
     ),
 }
-HARMLESS = ["on 1984-02-29 at 10:30:15", "std::vector and a::b", "1 100 200 3000 4", "password: ***"]
+HARMLESS = ["on 1984-02-29 at 10:30:15", "std::map and a::b", "1 100 200 3000 4", "password: ***"]
 
 
 def test_addresses_birth_dates_and_secrets_keep_their_shape(spark):
@@ -152,7 +154,7 @@ def test_addresses_birth_dates_and_secrets_keep_their_shape(spark):
 
 
 def test_draws_that_collide_in_a_small_space_are_settled_like_the_plain_version(spark):
-    # Forty of the hundred codes of two digits are in use, so most first draws are taken or contested.
+    # Forty of the hundred codes of two digits are in use, so many first draws collide.
     codes = [f"{number:02}" for number in range(40)]
     entities = frame(spark, [("national_id", code) for code in codes], "kind string, value string")
     draws = privacy._drawing("one key")(entities, range(200)).select("draw", "value", "surrogate")
