@@ -75,7 +75,8 @@ def _period_totals(tables: RideTables, year: int) -> DataFrame:
         "requested_at",
         "amount",
         having=["request", "billed"],
-        requested=before_year("requested_at", year + 2),
+        # Nearly all of history is wanted, so finding its range of ids would not pay for its scan.
+        prepare=lambda requests: requests.where(before_year("requested_at", year + 2)),
     )
     return billed.groupBy("client_id").agg(
         F.sum(F.when(before_year("requested_at", year), F.col("amount"))).alias("billed_before"),
