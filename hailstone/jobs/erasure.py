@@ -21,11 +21,11 @@ def erase_closed_rides(spark: SparkSession, source: Source) -> DataFrame:
     """Erase every stage of the rides whose client is gone from the stored tables; report the rows.
 
     The seven ride tables of ``source`` must be stored tables, such as the ingest job writes. The
-    ids of the rides are committed to ``erased_rides`` beside them before any table changes, and each
-    table is then replaced whole, once its new rows have been verified. A stopped run is therefore
-    completed by the next, although the requests that named the rides may be gone by then, and rows
-    that arrive late for an erased ride go as well. A run that finds nothing to erase changes nothing
-    and repeats the last report.
+    ids of the rides are committed to ``erased_rides`` beside them before any table changes, and
+    each table is then replaced whole, once its new rows have been verified. A stopped run is
+    therefore completed by the next, although the requests that named the rides may be gone by then,
+    and rows that arrive late for an erased ride go as well. A run that finds nothing to erase
+    changes nothing and repeats the last report.
 
     Readers no longer see the rows, but the job deletes no file. The erasure is complete once the
     owner of the storage has removed the :func:`folders_to_purge`.
@@ -42,7 +42,10 @@ def erase_closed_rides(spark: SparkSession, source: Source) -> DataFrame:
         # A step of a stopped run took effect if its table has changed since.
         taken = [step for step in steps if step["before"] != copies[step["table"]].folders()]
         steps = [] if last["finished"] else taken
-        steps += [{"table": name, "before": copies[name].folders(), **found[name]} for name in found]
+        steps += [
+            {"table": name, "before": copies[name].folders(), **counts}
+            for name, counts in found.items()
+        ]
         journal.commit({"steps": steps, "finished": False})
 
     def erase(name: str) -> None:
@@ -92,7 +95,7 @@ def _doomed_rides(tables: RideTables, requests: StoredTable, listed: StoredTable
 def _matches(tables: Mapping[str, DataFrame], doomed: DataFrame) -> dict[str, dict[str, int]]:
     """For the tables that hold any of the rides, how many ``rows`` and ``rides`` those are."""
     rides = stack(
-        rows.join(doomed, "request_id", "left_semi").select(F.lit(name).alias("table"), "request_id")
+        rows.select(F.lit(name).alias("table"), "request_id").join(doomed, "request_id", "semi")
         for name, rows in tables.items()
     )
     counts = rides.groupBy("table").agg(F.count("*"), F.count_distinct("request_id"))

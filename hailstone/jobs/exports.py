@@ -24,11 +24,11 @@ def load_text_exports(
 ) -> DataFrame:
     """Store the ten tables from comma-separated exports, set bad input aside, and profile them.
 
-    A file that lacks a declared column is rejected whole, and listed in ``<output>/rejected_files``.
+    A file that lacks a declared column is rejected whole and listed in ``<output>/rejected_files``.
     A row that does not fit goes to ``<output>/rejected_rows`` with its file and the reason. All
     other rows, repeats included, keep their values. A rerun replaces the tables and both lists, and
-    ``output`` can serve as the source of any query. The result is the tables' ``input_profile`` with
-    their numbers of ``rejected_files`` and ``rejected_rows``.
+    ``output`` can serve as the source of any query. The result is the tables' ``input_profile``
+    with their numbers of ``rejected_files`` and ``rejected_rows``.
     """
     locations, names = load_tables(spark, source).search_path, list(SCHEMAS)
     output, reading = output or new_folder(spark, "imported"), session_copy(spark, _WHOLE_ROWS)

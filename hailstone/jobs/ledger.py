@@ -32,7 +32,7 @@ _PAGE_RIDES = 1024
 
 
 class Segment(NamedTuple):
-    """A folder of ``rides`` entries. An entry's bucket is its id without the last ``shift`` bits."""
+    """A folder of ``rides`` entries. An entry's bucket is its id shifted by ``shift`` bits."""
 
     folder: str
     rides: int

@@ -84,7 +84,8 @@ class Timeline:
             return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
         def seeds(sliced: DataFrame) -> DataFrame:
-            totals = sliced.groupBy(*self._keys, "_slice").agg(*[combine(v).alias(v) for v in names])
+            combined = [combine(value).alias(value) for value in names]
+            totals = sliced.groupBy(*self._keys, "_slice").agg(*combined)
             carried = {value: so_far(value, self._per_key.orderBy("_slice")) for value in names}
             return totals.withColumns({**carried, "_seed": F.lit(0)})
 

@@ -33,10 +33,11 @@ _COORDINATE = r"(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)?"
 
 
 class TextExport:
-    """The files of one table: ``<name>.csv`` or a folder ``<name>`` in the first of ``locations``."""
+    """A table's ``<name>.csv`` or folder ``<name>``, from the first location that has either."""
 
     def __init__(self, spark: SparkSession, locations: Sequence[str], name: str):
-        paths = (f"{folder.rstrip('/')}/{name}{end}" for folder in locations for end in (".csv", ""))
+        entries = (f"{name}.csv", name)
+        paths = (f"{folder.rstrip('/')}/{entry}" for folder in locations for entry in entries)
         self._path = next((path for path in paths if SharedPath(spark, path).exists()), None)
         if self._path is None:
             raise TableNotFoundError(f"table '{name}' is in none of {list(locations)}")
@@ -56,10 +57,11 @@ class TextExport:
         """The typed rows of all other files.
 
         A row with a value that does not fit, or with the wrong number of fields, also has its
-        ``file``, the ``reason``, and its ``record`` as it was written. Those are null in the others.
+        ``file``, the ``reason``, and its ``record`` as written. Those are null in the others.
         """
         sound = [header for header in self._files_by_header if not self._missing(header)]
-        blanks = [F.lit(None).cast("string").alias(n) for n in [*self._declared.names, "_bad", "file"]]
+        columns = [*self._declared.names, "_bad", "file"]
+        blanks = [F.lit(None).cast("string").alias(name) for name in columns]
         texts = stack([*map(self._texts, sound), self._spark.range(0).select(*blanks)])
         typed, reasons = [], []
         for field in self._declared:

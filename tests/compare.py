@@ -69,12 +69,16 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def event_log(spark: SparkSession) -> Path:
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
+    return log
+
+
 def task_metrics(spark, action: Callable[[], None]) -> list[dict]:
     """What Spark's event log says of each task that ``action`` runs."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
-    with log.open() as events:
+    with event_log(spark).open() as events:
         events.seek(0, 2)
         action()
         listeners.waitUntilEmpty()

@@ -280,7 +280,7 @@ def test_the_profile_counts_raw_rows_and_tells_empty_text_from_null(fleet, answe
 
 def test_empty_miles_lie_between_the_trips_of_one_day(fleet, answer):
     add_places(fleet)
-    for time, source in [("01 08:00", "A"), ("01 09:00", "A"), ("01 10:00", "C"), ("02 08:00", "A")]:
+    for time, source in zip(["01 08:00", "01 09:00", "01 10:00", "02 08:00"], "AACA"):
         trip(fleet, time, time, source=source)
     assert answer("empty_miles_between_trips") == [(1, 4, 2, 1, DEGREE)]
 

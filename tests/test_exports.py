@@ -15,8 +15,10 @@ from hailstone.sources.text_exports import TextExport
 from tests.compare import tuples
 
 FILES = {
-    "client/a.csv": 'client_id,firstname,surname,email\n1,,"", x \n2,"a,""b""\r\nc\\",Zoe\u0308,NULL\n',
-    "client/b [2]%.csv": '\ufeffemail,note,"surname",firstname,client_id\r\n#,-,"\r\n",,3\r\n,-,,4\r\n',
+    "client/a.csv": "client_id,firstname,surname,email\n"
+    '1,,"", x \n2,"a,""b""\r\nc\\",Zoe\u0308,NULL\n',
+    "client/b [2]%.csv": '\ufeffemail,note,"surname",firstname,client_id\r\n'
+    '#,-,"\r\n",,3\r\n,-,,4\r\n',
     "driver.csv": "driver_id,trained\n1,t\n2,f\n3,\n4,yes\n9223372036854775808,t\n5.0,t\n",
     "place.csv": 'name,location\nA,"(1.5,-2e-3)"\nB,"(,Infinity)"\nC,"(,)"\nD,\nE,(1)\n',
     "pickup.csv": "request_id,datetime\n1,2014-03-09 02:30:00.000001\n2,2014-03-09 02:30:00+01\n"
@@ -41,7 +43,8 @@ def write_exports(folder: Path, files: dict[str, str]) -> Path:
 def loaded(spark, tmp_path_factory) -> tuple[str, list]:
     """The folder and the report of an import that has replaced an earlier one."""
     output = str(tmp_path_factory.mktemp("imported"))
-    for files in ({"dropoff/old.csv": "datetime\n", "billed.csv": "request_id,amount\n9,9\nx,1"}, FILES):
+    earlier = {"dropoff/old.csv": "datetime\n", "billed.csv": "request_id,amount\n9,9\nx,1"}
+    for files in (earlier, FILES):
         exports = write_exports(tmp_path_factory.mktemp("exports"), files)
         report = load_text_exports(spark, exports, output=output)
     return output, report.collect()
@@ -63,14 +66,15 @@ def test_values_arrive_as_they_were_written(spark, loaded):
 
 
 def test_what_does_not_fit_is_set_aside_with_its_file_and_reason(spark, loaded):
-    files, rows = (StoredTable(spark, f"{loaded[0]}/rejected_{n}").read() for n in ("files", "rows"))
+    files = StoredTable(spark, f"{loaded[0]}/rejected_files").read()
+    rows = StoredTable(spark, f"{loaded[0]}/rejected_rows").read()
     assert sorted((Path(file).name, missing) for _, file, missing in tuples(files)) == [
         ("short.csv", "datetime"),
         ("void.csv", "request_id, datetime"),
     ]
     found = [(Path(row.file).name, row.reason, row.record) for row in rows.collect()]
-    pending = ("billed.csv", "amount is not a decimal(12,2)", '{"request_id":"3","amount":"pending"}')
-    assert found.count(pending) == 2
+    pending = '{"request_id":"3","amount":"pending"}'
+    assert found.count(("billed.csv", "amount is not a decimal(12,2)", pending)) == 2
     assert ("pickup.csv", "wrong number of fields", "6,,") in found
 
 

@@ -244,7 +244,8 @@ def test_ranges_expand_across_chunk_edges(spark):
 def test_tiles_are_multiplied_out_across_the_edges_of_portions(spark):
     portion = TILE_ROWS // 6
     tiles = [(n, [1, 2], [3, 3, 4], n) for n in (0, 1, portion, portion + 1, 3 * portion - 1)]
-    rows = frame(spark, [*tiles, (2, [], [5], 2)], "id int, a array<int>, b array<int>, copies long")
+    columns = "id int, a array<int>, b array<int>, copies long"
+    rows = frame(spark, [*tiles, (2, [], [5], 2)], columns)
     counts = multiply_tiles(rows, ["id"], ["a", "b"], "copies").groupBy("id", "a", "b").count()
     expected = {(n, a, b, n * bs.count(b)) for n, _, bs, _ in tiles[1:] for a in (1, 2) for b in bs}
     assert set(tuples(counts)) == {*expected, (2, None, 5, 2)}

@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from typing import NamedTuple, TextIO
 
 import duckdb
@@ -15,7 +14,7 @@ from hailstone.operators.skew import BUSY_KEY_SETTING
 from hailstone.plain_sql import plain_sql
 from hailstone.session import session_settings
 from hailstone.sources.schemas import SCHEMAS
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, event_log, run_sql
 
 # The results of these two are combinations of a driver's trips, too many for a hot driver.
 COMBINATORIAL = {"overworked_drivers", "overlapping_trips"}
@@ -85,8 +84,7 @@ def runs(spark, lopsided, selected_names) -> dict[str, Run]:
         spark.sparkContext.setLocalProperty("query", name)
         return QUERIES[name](spark, lopsided).toArrow()
 
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    with log.open() as events:
+    with event_log(spark).open() as events:
         events.seek(0, 2)
         with session_settings(spark, SCALED_DOWN), ThreadPoolExecutor(6) as pool:
             results = dict(zip(selected_names, pool.map(run, selected_names), strict=True))
