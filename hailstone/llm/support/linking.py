@@ -19,7 +19,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.llm.support.forest import linked_roots
@@ -27,8 +27,7 @@ from hailstone.llm.support.ragged import Ragged, offsets_of, ranges
 from hailstone.llm.support.sketches import SketchFilter, part_keys, sketch_sets
 from hailstone.llm.support.workers import map_batches
 from hailstone.operators.facts import stack
-from hailstone.operators.skew import busy_keys, join_totals, spread
-from hailstone.operators.timeline import Timeline
+from hailstone.operators.skew import join_totals, shuffle_partitions, spread
 from hailstone.sources.scratch import Scratch
 
 BLOCK_SETS = 500
@@ -130,11 +129,19 @@ class Linker:
         return members.join(self.sets.select("node", room.alias("room")), "node")
 
     def _in_blocks(self, members: DataFrame, cut: int, *sides: str) -> DataFrame:
-        """Fill each home's blocks in a random order, which is another for every ``cut``."""
-        drawn = members.withColumn("draw", F.xxhash64("node", F.lit(cut)))
-        queue = Timeline(drawn, ["home", *sides], ["draw", "node"], busy_keys(members, "home"))
-        block = F.expr(f"filled div {self.block_sets} AS block")
-        return queue.with_running_sum("room", "filled").select(*members.columns, block)
+        """Fill each home's blocks in a random order, which is another for every ``cut``.
+
+        Members are dealt into a lane for each task, and only the lanes' totals meet by home.
+        """
+        draw, room = F.xxhash64("node", F.lit(cut)), F.col("room")
+        dealt = members.withColumn("lane", F.pmod(draw, F.lit(shuffle_partitions(members))))
+        lane = ["home", *sides, "lane"]
+        by_lane = Window.partitionBy("home", *sides).orderBy("lane")
+        lanes = dealt.groupBy(*lane).agg(F.sum(room).alias("room"))
+        lanes = lanes.select(*lane, (F.sum(room).over(by_lane) - room).alias("earlier"))
+        in_lane = F.sum(room).over(Window.partitionBy(*lane).orderBy(draw, "node")) - room
+        block = F.expr(f"(earlier + within) div {self.block_sets} AS block")
+        return dealt.withColumn("within", in_lane).join(lanes, lane).select(*members.columns, block)
 
     def _sided(self, members: DataFrame, *more: str) -> DataFrame:
         """Mark as ``open`` all but the largest label of each home, and drop homes of one label.
