@@ -3,7 +3,7 @@
 The method is from Wang and Manning, "Baselines and Bigrams" (ACL 2012). A document's feature for an
 n-gram is that n-gram's log-count ratio if the document has it, and zero if not. A logistic
 regression on those features gives the score. The n-grams are counted on Spark over all labelled
-documents. The regression is fitted in one place, to a sample whose bounds are parameters.
+documents. The regression chooses and weighs its features by a sample whose bounds are parameters.
 
 Every row is scored by itself and in full, so null ids and repeated rows each get their own score. A
 null or empty text scores like one without any telling n-gram. With nothing to learn from, every
@@ -83,31 +83,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``label`` in ``labels``, where 1 means toxic.
 
-    An n-gram becomes a feature if its G statistic against the labels reaches ``min_evidence``,
-    which about one in ten thousand does by chance. Without that test the chance n-grams of a long
-    text would outvote its few telling ones. All that pass are kept; their 2^22 hash buckets bound
-    the model. ``penalty`` weighs the L2 norm against the summed loss. The regression sees a random
-    sample of at most ``max_documents`` whole texts and ``max_bytes``.
+    The ratios come from all those documents. The regression sees a random sample of at most
+    ``max_documents`` whole texts and ``max_bytes``, and ``penalty`` weighs its L2 norm against its
+    summed loss. Its features are all n-grams whose G statistic against the sample's labels reaches
+    ``min_evidence``, which about one in ten thousand does by chance. Without that test the chance
+    n-grams of a long text would outvote its few telling ones.
     """
     with Workspace(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled_texts(docs, labels).select("label", "text"))
-        sizes = dict(examples.groupBy("label").count().collect())
-        clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-        counts = scratch.keep(_document_counts(examples))
-        chosen = (
-            _with_ratios(counts)
-            .where(_g_statistic(clean, toxic) >= min_evidence)
-            .select("gram", "ratio")
-            .toArrow()
-            .sort_by("gram")
+        ratios = _with_ratios(scratch.keep(_document_counts(examples))).select("gram", "ratio")
+        sample = scratch.keep(labelled_sample(docs, labels, max_documents, max_bytes))
+        evidence = _g_statistic(*_class_sizes(sample))
+        telling = _document_counts(sample).where(evidence >= min_evidence)
+        chosen = ratios.join(telling, "gram", "left_semi").toArrow().sort_by("gram")
+        clean, toxic = _class_sizes(examples)
+        prior = float(np.log((toxic + 1) / (clean + 1)))
+        model = ToxicityModel(
+            chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(len(chosen)), prior
         )
-    prior = float(np.log((toxic + 1) / (clean + 1)))
-    model = ToxicityModel(
-        chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(len(chosen)), prior
-    )
-    if not len(chosen):
-        return model
-    return _with_weights(model, labelled_sample(docs, labels, max_documents, max_bytes), penalty)
+        return _with_weights(model, sample, penalty) if len(chosen) else model
 
 
 def hashed_grams(text: str) -> np.ndarray:
@@ -121,6 +115,11 @@ def hashed_grams(text: str) -> np.ndarray:
     return np.concatenate(found) >> 32 - _BUCKET_BITS
 
 
+def _class_sizes(examples: DataFrame) -> tuple[int, int]:
+    sizes = dict(examples.groupBy("label").count().collect())
+    return sizes.get(0, 0), sizes.get(1, 0)
+
+
 def _document_counts(examples: DataFrame) -> DataFrame:
     """In how many ``clean`` and ``toxic`` documents each ``gram`` occurs. Tasks count first."""
 

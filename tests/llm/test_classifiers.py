@@ -79,13 +79,18 @@ def test_features_ratios_and_scores_equal_those_of_a_plain_count(spark):
     telling = [gram for gram in every_gram if evidence(gram) >= 15]
     ratios = {gram: math.log((toxic[gram] + 1) / (clean[gram] + 1) * scale) for gram in telling}
     docs = documents(spark, list(enumerate(texts)))
-    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label")
+    model = fit_toxicity(docs, labels)
     assert ratios and dict(zip(model.grams, model.ratios)) == pytest.approx(ratios)
     weights = dict(zip(model.grams, model.weights))
     margins = np.array([sum(ratios[g] * weights[g] for g in own & ratios.keys()) for own in grams])
     scores = [score for _, score in sorted(tuples(model.score(docs)))]
     assert scores == pytest.approx(1 / (1 + np.exp(-model.intercept - margins)))
 
+    sampled = fit_toxicity(docs, labels, min_evidence=8, max_documents=40)
+    of_all = [math.log((toxic[gram] + 1) / (clean[gram] + 1) * scale) for gram in sampled.grams]
+    assert of_all and sampled.ratios == pytest.approx(of_all)
+
 
 def test_no_gram_that_passes_the_evidence_test_is_dropped(spark):
     text = prose(0, 12_000)
