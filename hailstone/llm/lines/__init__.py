@@ -28,7 +28,11 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = 1, report: bool = True) -> DataFrame:
-    """Every row with its new ``text``. ``report`` adds ``lines_deleted``, blank ones aside."""
+    """Every row with its new ``text``.
+
+    ``report`` adds ``lines_deleted``, blank ones aside, the unbroken ``runs_deleted`` that those
+    form, and the lines of the ``longest_run``.
+    """
     with Workspace(docs.sparkSession) as scratch:
         copies = _copies(docs, min_lines, scratch).where(F.col("at") > F.col("original"))
         runs = copies.groupBy(*KEY).agg(F.collect_list(F.struct("line", "shared")).alias("runs"))
@@ -37,7 +41,9 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 1, report: bool = Tru
     text, lines = F.col("row.text"), F.col("doomed")
     changes = {"text": F.when(lines.isNull(), text).otherwise(_without(text, lines))}
     if report:
-        changes["lines_deleted"] = F.coalesce(F.array_size(lines), F.lit(0))
+        changes["lines_deleted"] = F.zeroifnull(F.array_size(lines))
+        changes["runs_deleted"] = F.zeroifnull(F.array_size(_run_lengths(lines)))
+        changes["longest_run"] = F.zeroifnull(F.array_max(_run_lengths(lines)))
     return unkeyed(with_edits(docs, doomed), **changes)
 
 
@@ -140,6 +146,19 @@ def _covered(runs: Column) -> Column:
     return F.flatten(F.transform(runs, own_lines))
 
 
+def _run_lengths(lines: Column) -> Column:
+    """The lengths of the runs of consecutive numbers among sorted ``lines``."""
+
+    def if_last(line: Column, index: Column) -> Column:
+        return F.when(~F.get(lines, index + 1).eqNullSafe(line + 1), index + 1)
+
+    def lengths(stops: Column) -> Column:
+        return F.transform(stops, lambda stop, run: stop - F.coalesce(F.get(stops, run - 1), zero))
+
+    zero = F.lit(0)
+    return let(F.filter(F.transform(lines, if_last), F.isnotnull), lengths)
+
+
 def _without(text: Column, doomed: Column) -> Column:
     """The text without the lines of these numbers, which count only lines that are not blank."""
 

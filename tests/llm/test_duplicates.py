@@ -56,7 +56,9 @@ def test_exactly_the_lines_of_later_copies_of_a_run_go(spark, min_lines):
             doomed |= set(range(start, start + min_lines)) if run in seen else set()
             seen.add(run)
         kept = [line for number, line in enumerate(text) if number not in doomed]
-        expected.append((doc_id, "\n".join(kept), len(doomed)))
+        runs = "".join(" x"[number in doomed] for number in range(len(text))).split()
+        longest = max(map(len, runs), default=0)
+        expected.append((doc_id, "\n".join(kept), len(doomed), len(runs), longest))
     docs = documents(spark, list(enumerate(map("\n".join, texts))))
     assert sorted(tuples(lines.delete_repeated_runs(docs, min_lines))) == expected
 

@@ -52,18 +52,19 @@ def test_blank_lines_and_padding_hide_no_run_and_shorter_runs_stay(spark):
     texts = ["a\nb\nc", "new\n a \n\nb\r\nc\n\nend", "a\nb\nother", None]
     shortened = lines.delete_repeated_runs(documents(spark, list(enumerate(texts))), min_lines=3)
     expected = [(0, texts[0], 0), (1, "new\nend", 3), (2, texts[2], 0), (3, None, 0)]
-    assert sorted(tuples(shortened)) == expected
+    assert sorted(tuples(shortened.drop("runs_deleted", "longest_run"))) == expected
 
 
 def test_later_copies_of_a_lone_line_and_of_a_one_line_document_go(spark, tmp_path):
     # The boilerplate is made up for the test.
     banner = "subscribe to our newsletter."
     cases = [
-        (f"a\n{banner}\nb", f"a\n{banner}\nb", 0),
-        (f"c\n {banner}\r\n\nd", "c\nd", 1),
-        (prose(0), prose(0), 0),
-        (prose(0), "", 1),
-        (f"e\nf\ne\ng\n{banner}", "e\nf\ng", 2),
+        (f"a\n{banner}\nb", f"a\n{banner}\nb", 0, 0, 0),
+        (f"c\n {banner}\r\n\nd", "c\nd", 1, 1, 1),
+        (prose(0), prose(0), 0, 0, 0),
+        (prose(0), "", 1, 1, 1),
+        (f"e\nf\ne\ng\n{banner}", "e\nf\ng", 2, 2, 1),
+        (f"h\na\n{banner}\nb", "h", 3, 1, 3),
     ]
     docs = documents(spark, [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
