@@ -127,6 +127,7 @@ SUBJECTS: dict[str, list[Query]] = {
         lifecycle.stream_unserved_requests,
         totals.stream_hourly_requests,
         totals.stream_client_monthly_spend,
+        totals.stream_driver_month_totals,
         totals.stream_ratings_histogram,
         totals.stream_overwork_alerts,
     ],

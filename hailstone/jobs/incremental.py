@@ -20,7 +20,7 @@ MAX_BROADCAST_IDS = 1_000_000
 # So many of the latest batches are skipped by their name. An older one is read, and adds nothing.
 REMEMBERED_BATCHES = 1000
 
-_COUNTED_STAGES = ("request", "dispatch", "dropoff", "billed")
+COUNTED_STAGES = ("request", "dispatch", "dropoff", "billed")
 
 
 class Batch:
@@ -90,21 +90,22 @@ def merge_driver_month_totals(
     """
     tables, totals = load_tables(spark, source), StoredTable(spark, output)
     applied = totals.notes().get("batches", [])
-    if batch in applied:
-        return totals.read()
-    new_rows = {name: tables[name] for name in _COUNTED_STAGES if tables.comes_first(name)}
+    if batch not in applied:
+        merge_new_stages(totals, tables, {"batches": [*applied, batch][-REMEMBERED_BATCHES:]})
+    return totals.read()
+
+
+def merge_new_stages(totals: StoredTable, tables: RideTables, notes: Notes) -> None:
+    """Commit the ``totals`` with the stages that come first in ``tables``, and their new ledger."""
+    new_rows = {name: tables[name] for name in COUNTED_STAGES if tables.comes_first(name)}
     if not new_rows:
-        raise TableNotFoundError(f"the batch holds none of {', '.join(_COUNTED_STAGES)}")
+        raise TableNotFoundError(f"the batch holds none of {', '.join(COUNTED_STAGES)}")
     ledger = _ledger(totals)
-    with Scratch(spark) as scratch:
+    with Scratch(totals.spark) as scratch:
         advanced = scratch.keep(_advanced_rides(Batch(new_rows), tables, ledger))
-        notes = {
-            "batches": [*applied, batch][-REMEMBERED_BATCHES:],
-            "ledger": ledger.with_entries(advanced).segments,
-        }
+        notes = {**notes, "ledger": ledger.with_entries(advanced).segments}
         key = ["month", "driver_id"]
         add_to_totals(totals, _additions(advanced), key, notes, maxima=["last_dropoff"])
-    return totals.read()
 
 
 def pending_rides(spark: SparkSession, output: str) -> DataFrame:
@@ -121,7 +122,7 @@ def _ledger(totals: StoredTable) -> RideLedger:
 
 def _advanced_rides(batch: Batch, tables: RideTables, ledger: RideLedger) -> DataFrame:
     """The rides that gain a stage, with all their facts and what was ``counted`` of them before."""
-    at_hand = batch.with_lookups(tables, [name for name in _COUNTED_STAGES if name in tables])
+    at_hand = batch.with_lookups(tables, [name for name in COUNTED_STAGES if name in tables])
     delivered = [f"has_{name}" for name in batch.stages]
     facts = [name for name in FACTS if stage_of(name) in at_hand]
     arrived = rides(at_hand, *dict.fromkeys([*facts, *delivered])).where(" OR ".join(delivered))
@@ -137,7 +138,7 @@ def _advanced_rides(batch: Batch, tables: RideTables, ledger: RideLedger) -> Dat
         .agg(*[F.max(name).alias(name) for name in earlier.columns[1:]])
         .fillna({"settled": False, "counted": False, "stages": 0})
         .where(~F.col("settled") & (_stages() > F.col("stages")))
-        .withColumn("settled", _stages() == len(_COUNTED_STAGES))
+        .withColumn("settled", _stages() == len(COUNTED_STAGES))
     )
 
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.sources.id_ranges import Cell, IdRanges
+
 DAY = "_day"
 
 
@@ -22,11 +24,26 @@ def with_day(rows: DataFrame, column: str) -> DataFrame:
 
 
 def within_bounds(keys: DataFrame) -> Column:
-    """A filter for the scan: each column is null, or between its least and greatest in ``keys``."""
-    # The bounds travel as text, which no time zone can shift.
-    extents = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns]
-    tests = [
-        F.isnull(name) | F.col(name).between(*[F.lit(bound).cast(data_type) for bound in bounds])
-        for (name, data_type), bounds in zip(keys.dtypes, keys.agg(*extents).first(), strict=True)
-    ]
+    """A filter for the scan: each column is null, or between its least and greatest in ``keys``.
+
+    Dates, which the calendar bounds, get several ranges, so that one late row does not bring in all
+    the periods since.
+    """
+
+    def extent(name: str, data_type: str) -> Column:
+        if data_type == "date":
+            return F.collect_set(F.unix_date(name))
+        # The bounds travel as text, which no time zone can shift.
+        return F.array(F.min(name), F.max(name)).cast("array<string>")
+
+    def test(name: str, data_type: str, found: list) -> Column:
+        if data_type == "date":
+            days = IdRanges.of_cells([Cell(day, day, 1) for day in sorted(found)]).ranges
+            ranges = [[F.date_from_unix_date(F.lit(day)) for day in ends] for ends in days]
+        else:
+            ranges = [[F.lit(bound).cast(data_type) for bound in found]]
+        return reduce(operator.or_, [F.col(name).between(*ends) for ends in ranges], F.isnull(name))
+
+    extents = keys.agg(*[extent(*column) for column in keys.dtypes]).first()
+    tests = [test(*column, found) for column, found in zip(keys.dtypes, extents, strict=True)]
     return reduce(operator.and_, tests)

@@ -1,5 +1,6 @@
 """Describing any number of integer ids by a few ranges, which a scan can use to skip the rest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -45,6 +46,10 @@ class IdRanges:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         _, cells = finest_cells(rows, column, _MAX_CELLS)
+        return cls.of_cells(cells)
+
+    @classmethod
+    def of_cells(cls, cells: Sequence[Cell]) -> Self:
         by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].greatest - cells[n].least)
         cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(cells)})
         ranges = [(cells[start].least, cells[stop - 1].greatest) for start, stop in pairwise(cuts)]

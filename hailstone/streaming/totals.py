@@ -1,4 +1,4 @@
-"""Running totals over one stream.
+"""Running totals over streams.
 
 The state store lets each ride's first row through and holds back its repeats. Fixed tables are
 looked up batch by batch for just the rides at hand, where a stream-static join would read and
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import hour_start, month_of
 from hailstone.functions.ratings import on_scale, rating_counts
-from hailstone.jobs.incremental import Batch, add_to_totals
+from hailstone.jobs.incremental import COUNTED_STAGES, Batch, add_to_totals, merge_new_stages
+from hailstone.operators.facts import stack
 from hailstone.plans.drivers.workload import daily_driving, is_long_day
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import Scratch
@@ -56,6 +57,27 @@ def stream_client_monthly_spend(
     return run_stream(bills, _with_lookups(tables, "billed", COMPLETED, add_fares), output, every)
 
 
+def stream_driver_month_totals(
+    spark: SparkSession, source: Source, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each driver's monthly rides and billings current as any of their four stages arrives.
+
+    No table is taken as fixed, and there is no state store: the ledger beside the totals holds the
+    rides that await a stage and knows the repeats of the others.
+    """
+
+    def merge(totals: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        with Scratch(spark) as scratch:
+            rows = scratch.keep(batch)
+            stages = {name: rows.where(F.col("stage") == name) for name in COUNTED_STAGES}
+            merge_new_stages(totals, RideTables(spark, frames=stages), notes)
+
+    tables = load_tables(spark, source)
+    arrivals = stack(tables.stream(n).withColumn("stage", F.lit(n)) for n in COUNTED_STAGES)
+    unread = dict.fromkeys(["source", "destination"], F.lit(None).cast("string"))
+    return run_stream(arrivals.withColumns(unread), merge, output, every)
+
+
 def stream_ratings_histogram(
     spark: SparkSession, source: Source, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:

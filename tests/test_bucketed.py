@@ -12,6 +12,7 @@ from hailstone.jobs.reports import REPORTS
 from hailstone.plain_sql import plain_sql
 from hailstone.sources.schemas import SCHEMAS
 from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.fleet import ABSENT
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,16 @@ def test_a_bucket_is_one_file(bucketed):
     assert len(bucketed["request"].inputFiles()) == 3
 
 
+def test_rows_inserted_later_join_their_rides_without_a_shuffle(spark, fleet, tmp_path):
+    for _ in range(20):
+        fleet.ride(dropoff=ABSENT)
+    bucket_ride_tables(spark, fleet.write(tmp_path), namespace="growing", buckets=4)
+    spark.table("growing.pickup").write.insertInto("growing.dropoff")
+    trips = QUERIES["driver_trips"](spark, tables_in_catalog(spark, ["growing"]))
+    assert "Exchange" not in plan_of(trips) and trips.count() == 20
+    spark.sql("DROP NAMESPACE growing CASCADE")
+
+
 def test_a_rerun_replaces_all_tables_or_none_and_only_its_own(spark, fleet, tmp_path):
     def publish(delivery: str, buckets: int) -> None:
         fleet.ride()

@@ -27,6 +27,7 @@ STREAMED = {
     "stream_unserved_requests": ["request", "pickup"],
     "stream_hourly_requests": ["request"],
     "stream_client_monthly_spend": ["billed"],
+    "stream_driver_month_totals": ["request", "dispatch", "dropoff", "billed"],
     "stream_ratings_histogram": ["driverrating"],
     "stream_overwork_alerts": ["dropoff"],
 }

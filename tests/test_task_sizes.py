@@ -56,6 +56,11 @@ def test_a_batch_of_one_row_reads_a_small_share_of_the_totals(spark, tmp_path, k
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 50_000
     assert tuples(table.read().where("rides > 1").drop("period")) == [(321, 2)]
 
+    with_straggler = counts(5, 6).union(counts(999_990, 999_991))
+    tasks = task_metrics(spark, lambda: add_to_totals(table, with_straggler, key, {}))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 100_000
+    assert table.read().where("rides > 1").count() == 3
+
 
 def test_a_small_batch_reads_little_however_many_old_rides_are_pending(spark, tmp_path):
     rides, output = 300_000, f"{tmp_path}/totals"
