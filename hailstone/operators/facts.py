@@ -31,13 +31,14 @@ def merge_facts(
     """
     bits = {name: 1 << position for position, name in enumerate(facts)}
     # Spark sees that stacked tables are bucketed alike only if the key bears no table's name.
+    bare_key = f"{key}_"
     rows = stack(
-        frame.withColumnRenamed(key, "_key").selectExpr("*", f"{bits[name]} AS _fact")
+        frame.withColumnRenamed(key, bare_key).selectExpr("*", f"{bits[name]} AS _fact")
         for name, frame in facts.items()
     )
-    columns = {name: F.max(name) for name in rows.columns if name not in ("_key", "_fact")}
+    columns = {name: F.max(name) for name in rows.columns if name not in (bare_key, "_fact")}
     columns |= {f"has_{name}": F.expr(f"(bit_or(_fact) & {bit}) > 0") for name, bit in bits.items()}
     columns |= aggregates or {}
-    per_key = rows.groupBy(F.col("_key").alias(key))
+    per_key = rows.groupBy(F.col(bare_key).alias(key))
     merged = per_key.agg(*[column.alias(name) for name, column in columns.items()])
     return merged.where(" AND ".join(f"has_{name}" for name in required)) if required else merged

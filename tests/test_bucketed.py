@@ -14,6 +14,8 @@ from hailstone.sources.schemas import SCHEMAS
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.fleet import ABSENT
 
+RIDE_SHUFFLE = re.compile(r"Exchange \w+\(request_id")
+
 
 @pytest.fixture(scope="module")
 def bucketed(spark, awkward):
@@ -35,10 +37,14 @@ def test_a_report_gives_the_same_rows_and_shuffles_no_ride(
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     result = QUERIES[name](spark, bucketed)
     steps = "".join([*plans, plan_of(result)])
-    assert "Bucketed: true" in steps and not re.search(r"Exchange \w+\(request_id", steps)
+    assert "Bucketed: true" in steps and not RIDE_SHUFFLE.search(steps)
     assert_same_rows(result.toArrow(), run_sql(plain_sql()[name], awkward))
 
 
+def test_the_plain_tables_do_need_that_shuffle(spark, awkward):
+    assert RIDE_SHUFFLE.search(plan_of(QUERIES["declining_clients"](spark, awkward)))
+
+
 def test_a_bucket_is_one_file(bucketed):
     assert len(bucketed["request"].inputFiles()) == 3
 

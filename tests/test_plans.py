@@ -52,7 +52,7 @@ def test_stage_rows_are_combined_and_then_shuffled_once(spark, sample, query):
     shuffles = [number for number, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert len(shuffles) == (1 if query is driver_trips else 2)
     for number in shuffles:
-        assert re.search(r"hashpartitioning\(request_id#\d+L, \d+\)", lines[number])
+        assert re.search(r"hashpartitioning\(request_id_?#\d+L, \d+\)", lines[number])
         assert "partial_" in lines[number + 1]
 
 
