@@ -77,9 +77,9 @@ def find_mentions(
     docs: DataFrame, scratch: Scratch, known_names: DataFrame | None = None
 ) -> DataFrame:
     """Each mention's document, ``begin`` and ``end``, ``surface``, ``kind`` and ``value``."""
-    spans, is_word = scratch.keep(_spans(docs)), F.col("is_word")
     lexicon = scratch.keep(names.lexicon(docs.sparkSession, known_names))
-    people = persons.name_mentions(spans.where(is_word), lexicon, scratch)
+    spans, is_word = scratch.keep(persons.in_runs(_spans(docs), lexicon)), F.col("is_word")
+    people = persons.name_mentions(spans.where(is_word), scratch)
     others = identifiers.identifier_mentions(spans.where(~is_word))
     return people.union(others.select(people.columns))
 
@@ -128,9 +128,11 @@ def _spans(docs: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap") + size).over(Window.partitionBy(*KEY).orderBy("place")).cast("int")
     return (
         keyed(docs.select("doc_id", "text"))
-        .select(*KEY, F.posexplode(let(whole_text("row.text"), of_text)).alias("place", "match"))
+        .select(*KEY, once(let(whole_text("row.text"), of_text)).alias("matches"))
+        .dropna(subset="matches")
+        .dropDuplicates(KEY)
+        .select(*KEY, F.posexplode("matches").alias("place", "match"))
         .select(*KEY, "place", "match.*")
-        .distinct()
         .withColumns({"end": end, "is_word": F.col("surface").rlike(f"^{persons.WORD}$")})
         .withColumns({side: F.when(is_word, F.col(side)) for side in ("before", "after")})
         .withColumn("begin", F.col("end") - size)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from hailstone.llm.privacy import names
 from hailstone.llm.privacy.dates import MONTH
 from hailstone.llm.privacy.names import FEMALE, MALE, SURNAME, UNISEX
+from hailstone.llm.support.bloom import might_be_among
 from hailstone.llm.support.corpus import KEY
-from hailstone.operators.facts import stack
-from hailstone.operators.skew import join_totals
 from hailstone.sources.scratch import Scratch
 
 # The titles that tell each kind of first name.
@@ -58,21 +57,23 @@ _AFTER_MONTH = r"^(?:,? \d| (?:I|we|you)\b)"
 # A name takes all of its run if that ends within so many more words, and otherwise one more.
 _LONGEST_REST = 3
 
-_LEAST_SHARE_NAMED = 0.02
+# Two words are a person unless they stand together so many times more often without being named.
+_UNNAMED_PER_NAMED = 50
 
+_PAIR = ["stem", "next"]
 
-def name_mentions(words: DataFrame, lexicon: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``kind`` and ``value`` of those spans of ``WORD`` that are part of a name."""
-    words = scratch.keep(_in_runs(words, lexicon))
-    inner = F.col("next").isNotNull()
-    recognized = join_totals(words.where(inner), known_persons(words), ["stem", "next"], "left")
-    recognized = recognized.withColumns(
-        {
-            "opens": F.col("opens") | F.col("person").isNotNull(),
-            "title": F.coalesce(F.nullif("title", F.lit(UNISEX)), "person"),
-        }
-    )
-    classed = _classed(recognized.drop("person").unionByName(words.where(~inner)))
+
+def name_mentions(words: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``kind`` and ``value`` of those stored words :func:`in_runs` that are part of a name."""
+    recognized = words.join(known_persons(words, scratch), _PAIR).select(*KEY, "place", "person")
+    recognized = scratch.keep(recognized)
+    if (has_person := might_be_among("doc", recognized)) is not None:
+        words = words.where(F.col("has_name") | has_person)
+    as_known = {
+        "opens": F.col("opens") | F.col("person").isNotNull(),
+        "title": F.coalesce(F.nullif("title", F.lit(UNISEX)), "person"),
+    }
+    classed = _classed(words.join(recognized, [*KEY, "place"], "left").withColumns(as_known))
 
     role, surface = F.col("role"), F.col("surface")
     same_word = Window.partitionBy(*KEY, "stem").orderBy("begin")
@@ -89,33 +90,33 @@ def name_mentions(words: DataFrame, lexicon: DataFrame, scratch: Scratch) -> Dat
     )
 
 
-def known_persons(words: DataFrame) -> DataFrame:
+def known_persons(words: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``stem`` that each name of the corpus begins with, and each that can come ``next``.
 
     ``person`` is the gender that the name's titles agree on, and unisex if they tell none. Words
     that nearly always stand together without any sign of a name, as a town's do, are no person.
     """
-    named = (
-        _classed(words)
-        .where(F.col("role").isNotNull() & (F.col("name.place") != F.col("place")))
-        .select("name.stem", F.col("stem").alias("next"), "name.title", F.lit(True).alias("named"))
-    )
-    unnamed = words.where(F.col("next").isNotNull() & ~F.col("opens")).select("stem", "next")
-    gender = F.nullif("title", F.lit(UNISEX))
+    gender = F.nullif("name.title", F.lit(UNISEX))
     agreed = F.when(F.min(gender) == F.max(gender), F.min(gender)).otherwise(UNISEX)
-    return (
-        stack([named, unnamed])
-        .groupBy("stem", "next")
-        .agg(F.when(F.count("named") >= _LEAST_SHARE_NAMED * F.count("*"), agreed).alias("person"))
-        .dropna(subset="person")
+    named = scratch.keep(
+        _classed(words.where("has_name"))
+        .where(F.col("role").isNotNull() & (F.col("name.place") != F.col("place")))
+        .groupBy(F.col("name.stem").alias("stem"), F.col("stem").alias("next"))
+        .agg(agreed.alias("person"), F.count("*").alias("named"))
     )
+    unnamed = words.where(~F.col("opens")).join(named, _PAIR).groupBy(*_PAIR, "named").count()
+    ordinary = unnamed.where(F.col("count") > _UNNAMED_PER_NAMED * F.col("named"))
+    return scratch.keep(named.drop("named").join(ordinary, _PAIR, "left_anti"))
 
 
-def _in_runs(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add each word's ``run``, the ``next`` stem in it, its ``title``, and if a name ``opens``."""
+def in_runs(spans: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add each word's ``run``, the ``next`` stem in it, its ``title``, and if a name ``opens``.
+
+    ``has_name`` says whether one opens anywhere in the document.
+    """
     in_text = Window.partitionBy(*KEY).orderBy("place")
     before, place, listed = F.col("before"), F.col("place"), F.col("listed")
-    continues = before.rlike(rf"^ {_LINKS}\z") & F.lag(place).over(in_text).eqNullSafe(place - 1)
+    continues = before.rlike(rf"^ {_LINKS}\z") & F.lag("is_word").over(in_text)
     titles = [
         F.when(before.rlike(rf"(?<!\p{{L}})(?:{title})\.? (?:(?:{_TITLE})\.? )*{_LINKS}\z"), kind)
         for kind, title in _TITLES.items()
@@ -125,9 +126,9 @@ def _in_runs(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     before_surname = listed.isNull() & (F.lead(listed).over(in_text) == SURNAME) & ~starts_sentence
     opens = F.col("title").isNotNull() | (followed & ((listed != SURNAME) | before_surname))
     return (
-        words.withColumn("stem", names.stem(F.col("surface")))
+        spans.withColumn("stem", F.when(F.col("is_word"), names.stem(F.col("surface"))))
         .join(lexicon, "stem", "left")
-        .withColumns({"continues": continues, "title": F.coalesce(*titles)})
+        .withColumns({"continues": continues.eqNullSafe(True), "title": F.coalesce(*titles)})
         .withColumns(
             {
                 "run": _latest(F.when(~F.col("continues"), place), in_text),
@@ -135,6 +136,7 @@ def _in_runs(words: DataFrame, lexicon: DataFrame) -> DataFrame:
                 "opens": opens.eqNullSafe(True),
             }
         )
+        .withColumn("has_name", F.bool_or("opens").over(Window.partitionBy(*KEY)))
     )
 
 
