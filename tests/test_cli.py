@@ -1,5 +1,7 @@
 """The command line."""
 
+from functools import partial
+
 import pytest
 
 from hailstone.catalog import QUERIES
@@ -36,12 +38,13 @@ def test_a_job_stores_into_the_output_itself(spark, fleet, tmp_path, capsys):
     assert StoredTable(spark, output).read().count() == 3
 
 
-def test_tables_come_from_the_first_namespace_that_holds_them(spark, fleet, empty, tmp_path):
+def test_tables_come_from_the_first_namespace_that_has_them(spark, request, fleet, empty, tmp_path):
     fleet.client(7)
     fleet.ride("2016-01-01", client=7)
     held = {"fixes": (empty, ["request"]), "raw": (fleet.write(tmp_path / "in"), SCHEMAS)}
     for namespace, (folder, names) in held.items():
         spark.sql(f"CREATE NAMESPACE {namespace}")
+        request.addfinalizer(partial(spark.sql, f"DROP NAMESPACE {namespace} CASCADE"))
         for name in names:
             spark.catalog.createTable(f"{namespace}.{name}", f"{folder}/{name}.parquet")
     output = f"{tmp_path}/out"
