@@ -39,27 +39,25 @@ def lengths_and_gaps(rows: DataFrame, columns: IntervalColumns, busy: Collection
     This is a forward as-of join: starts and ends are laid on one line with time running backwards,
     and every end looks back for starts. It takes two, in case the nearest is the interval's own.
     """
-    events = _endpoints(rows, columns).select(
+    events = _endpoints(rows, columns).selectExpr(
         columns.id,
         columns.owner,
         "is_end",
-        day_of("time").alias("day"),
-        (-F.col("instant")).alias("position"),
-        (-F.col("start_instant")).alias("own_start"),
-        F.when(~F.col("is_end"), -F.col("instant")).alias("start"),
+        "date(time) AS day",
+        "-instant AS position",
+        "-start_instant AS own_start",
+        "if(is_end, NULL, -instant) AS start",
     )
     timeline = Timeline(events, [columns.owner, "day"], ["position", "is_end", columns.id], busy)
-    nearest = F.col("nearest")
-    match = F.when(nearest == F.col("own_start"), F.col("second_nearest")).otherwise(nearest)
     return (
         timeline.with_previous("start", "nearest", "second_nearest")
         .where("is_end")
-        .select(
+        .selectExpr(
             columns.id,
             columns.owner,
             "day",
-            (F.col("own_start") - F.col("position")).alias("length"),
-            (F.col("position") - match).alias("gap"),
+            "own_start - position AS length",
+            "position - if(nearest = own_start, second_nearest, nearest) AS gap",
         )
     )
 

@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hailstone.operators.skew import spread
 
@@ -25,13 +24,14 @@ def multiply_tiles(
     The value takes the place of its array, and an empty array offers one null. ``key`` tells the
     tiles apart. A tile's copies are cut into portions, which are dealt out to all tasks.
     """
-    choices = math.prod(F.greatest(F.size(name), F.lit(1)) for name in factors)
-    portion = F.greatest(F.floor(TILE_ROWS / choices), F.lit(1))
-    firsts = F.sequence(F.lit(1), F.col(copies), portion)
-    portions = tiles.where(F.col(copies) > 0).withColumn("_first", F.explode(firsts))
-    last = F.least(F.col("_first") + portion - 1, copies)
-    rows = spread(portions.withColumn("_last", last), *key, "_first")
-    rows = rows.withColumn("_copy", F.explode(F.sequence("_first", "_last")))
+    choices = " * ".join(f"greatest(size({name}), 1)" for name in factors)
+    portion = f"greatest({TILE_ROWS} div ({choices}), 1)"
+    portions = tiles.where(f"{copies} > 0").selectExpr(
+        "*", f"explode(sequence(0, {copies} - 1, {portion})) AS _made"
+    )
+    rows = spread(portions, *key, "_made").selectExpr(
+        "*", f"explode(sequence(1, least({portion}, {copies} - _made))) AS _copy"
+    )
     for name in factors:
-        rows = rows.withColumn(name, F.explode_outer(name))
-    return rows.drop(copies, "_first", "_last", "_copy")
+        rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode_outer({name}) AS {name}")
+    return rows.drop(copies, "_made", "_copy")

@@ -21,10 +21,11 @@ def busy_keys(rows: DataFrame, key: str, *within: Column) -> list:
     fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition.
     """
     least = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    share = rows.agg(F.count("*") / (BUSY_KEYS_PER_TASK * shuffle_partitions(rows))).scalar()
-    counts = rows.groupBy(key, *within).count()
-    busy = counts.where(F.col("count") > F.greatest(share, F.lit(least)))
-    return list({row[key] for row in busy.collect()})
+    most = BUSY_KEYS_PER_TASK * shuffle_partitions(rows)
+    counts = rows.groupBy(key, *within).count().where(f"count > {least}")
+    largest = counts.orderBy(F.desc("count")).limit(most).collect()
+    total = rows.count() if largest else 0
+    return list({row[key] for row in largest if row["count"] * most > total})
 
 
 def estimated_bytes(rows: DataFrame) -> int | None:

@@ -5,7 +5,7 @@ A trip counts wholly toward the date of its drop-off. Durations are microseconds
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import day_of, micros
@@ -19,6 +19,8 @@ from hailstone.sources.tables import Source, load_tables
 
 DRIVER_DAY = ["driver_id", "day"]
 
+_RUN_COLUMNS = ["driver_id AS driver", "string(start) AS start", "driving"]
+
 
 def driving_by_day(trips: DataFrame) -> DataFrame:
     """``driver_id``, ``day`` and ``driving`` from a batch or a stream of trips."""
@@ -80,26 +82,25 @@ def overworked_drivers(
     tables = load_tables(spark, source)
     busy = busy_drivers(tables)
     trips = lengths_and_gaps(driver_trips(spark, tables), TRIP, busy)
-    has_gap = F.isnotnull("gap")
-    by_day = Timeline(trips.withColumn("one", has_gap.cast("int")), DRIVER_DAY, [TRIP.id], busy)
-    number = F.when(has_gap, F.expr(f"earlier div {tile_side(days)}")).otherwise(0)
+    counted = trips.selectExpr("*", "nvl2(gap, 1, 0) AS one")
     arrays = materialize(
-        by_day.with_running_sum("one", "earlier")
-        .groupBy(*DRIVER_DAY, number.alias("number"))
-        .agg(*_day_totals(break_minutes), F.collect_list("gap").alias("gaps")),
+        Timeline(counted, DRIVER_DAY, [TRIP.id], busy)
+        .with_running_sum("one", "earlier")
+        .groupBy(*DRIVER_DAY, F.expr(f"nvl2(gap, earlier div {tile_side(days)}, 0) AS number"))
+        .agg(*_day_totals(break_minutes), F.expr("collect_list(gap) AS gaps")),
         "gaps",
     )
-    totals = [F.sum(name).alias(name) for name in ("driving", "rest", "short_breaks")]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("driving", "rest", "short_breaks")]
     tiles = _overworked_runs(arrays.groupBy(*DRIVER_DAY).agg(*totals), days, hours)
+    of_day = arrays.select(*DRIVER_DAY, "number", "gaps")
     numbers, gaps = ([f"{name}_{offset}" for offset in range(days)] for name in ("number", "gap"))
     for offset in range(days):
-        of_day = arrays.select(*DRIVER_DAY, "number", "gaps")
-        tiles = tiles.withColumn("day", F.date_add("start", offset)).join(
+        tiles = tiles.withColumn("day", F.expr(f"start + {offset}")).join(
             of_day.toDF(*DRIVER_DAY, numbers[offset], gaps[offset]), DRIVER_DAY
         )
-    tiles = tiles.select(*_run_columns(), "short_breaks", *numbers, *gaps)
+    tiles = tiles.selectExpr(*_RUN_COLUMNS, "short_breaks", *numbers, *gaps)
     rows = multiply_tiles(tiles, ["driver", "start", *numbers], gaps, "short_breaks")
-    return rows.select("driver", "start", "driving", sum(map(F.col, gaps)).alias("breaks"))
+    return rows.selectExpr("driver", "start", "driving", f"{' + '.join(gaps)} AS breaks")
 
 
 def overworked_drivers_summary(
@@ -117,7 +118,7 @@ def overworked_drivers_summary(
     tables = load_tables(spark, source)
     trips = lengths_and_gaps(driver_trips(spark, tables), TRIP, busy_drivers(tables))
     daily = trips.groupBy(*DRIVER_DAY).agg(*_day_totals(break_minutes))
-    return _overworked_runs(daily, days, hours).select(*_run_columns(), "breaks")
+    return _overworked_runs(daily, days, hours).selectExpr(*_RUN_COLUMNS, "breaks")
 
 
 def _long_windows(daily: DataFrame, days: int, hours: float) -> DataFrame:
@@ -137,23 +138,22 @@ def _overworked_runs(daily: DataFrame, days: int, hours: float) -> DataFrame:
     """The runs of long days with their totals, for drivers who ever took ``short_breaks``."""
     if days < 1:
         raise ValueError(f"a run needs at least one day, not {days}")
-    per_driver = Window.partitionBy("driver_id")
-    run = per_driver.orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    run = (
+        "(PARTITION BY driver_id ORDER BY unix_date(day)"
+        f" RANGE BETWEEN CURRENT ROW AND {days - 1} FOLLOWING)"
+    )
+    is_long, any_short = is_long_day(hours), F.expr("short_breaks > 0")
     return (
-        daily.where(is_long_day(hours) | (F.col("short_breaks") > 0))
-        .withColumn("short_breaks", F.sum("short_breaks").over(per_driver))
-        .where(is_long_day(hours) & (F.col("short_breaks") > 0))
-        .select(
+        daily.where(is_long | any_short)
+        .withColumn("short_breaks", F.expr("sum(short_breaks) OVER (PARTITION BY driver_id)"))
+        .where(is_long & any_short)
+        .selectExpr(
             "driver_id",
             "short_breaks",
-            F.col("day").alias("start"),
-            F.count("*").over(run).alias("long_days"),
-            F.sum("driving").over(run).alias("driving"),
-            F.zeroifnull(F.sum("rest").over(run)).alias("breaks"),
+            "day AS start",
+            f"count(*) OVER {run} AS long_days",
+            f"sum(driving) OVER {run} AS driving",
+            f"zeroifnull(sum(rest) OVER {run}) AS breaks",
         )
-        .where(F.col("long_days") == days)
+        .where(f"long_days = {days}")
     )
-
-
-def _run_columns() -> list[Column]:
-    return [F.col("driver_id").alias("driver"), F.col("start").cast("string"), F.col("driving")]
