@@ -1,15 +1,17 @@
 """Finding what is near in space or in time, without comparing everything with everything."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import micros
 from hailstone.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, is_located
 from hailstone.operators.facts import stack
+from hailstone.operators.skew import busy_keys
+from hailstone.operators.timeline import Timeline
 
 # Cells are this many miles wider than the reach, so that rounding loses no neighbour.
 _CELL_MARGIN = 0.001
@@ -50,6 +52,7 @@ def with_open_spells(
     No probe is paired with a spell. Each spell is cut at the roundest binary number within it. One
     piece then runs to the end of an aligned block of time and the other from the start of the
     next, so a running aggregate through a block, forwards or backwards, answers all its probes.
+    A crowded block is sorted in slices by all tasks.
     """
     top = micros(longest).bit_length()
     side, level, moment = F.col("_side"), F.col("_level"), F.col("instant")
@@ -68,59 +71,63 @@ def with_open_spells(
         F.col("id").alias("_id"),
     )
     era = block(F.col("_block"), top - level).alias("_era")
-    asked = (
-        probes.withColumn("_era", block(moment, F.lit(top)))
-        .join(pieces.select(key, era, level, side).distinct(), [key, "_era"])
-        .withColumns({"_block": block(moment, level), "_position": side * moment})
-    )
-    so_far = Window.partitionBy(key, level, side, "_block").orderBy("_position")
-    summary = {"spells": F.count("_id").over(so_far), "least_id": F.min("_id").over(so_far)}
-    return (
-        stack([pieces, asked])
-        .withColumns(summary)
-        .where(moment.isNotNull() & (F.col("spells") > 0))
-        .select(*probes.columns, *summary)
+    dated = probes.withColumn("_era", block(moment, F.lit(top)))
+    begun = spells.select(key, block(F.col("since"), F.lit(top)))
+    busy = busy_keys(dated.select(key, "_era").union(begun), key, F.col("_era"))
+    asked = dated.join(pieces.select(key, era, level, side).distinct(), [key, "_era"])
+    placed = asked.withColumns({"_block": block(moment, level), "_position": side * moment})
+    line = stack([pieces.withColumn("_one", F.lit(1).cast("long")), placed])
+    timeline = Timeline(
+        line.withColumn("_is_probe", moment.isNotNull()),
+        [key, "_level", "_side", "_block"],
+        ["_position", "_is_probe", "_id"],
+        busy,
     )
+    summary = {"spells": (F.sum, "_one"), "least_id": (F.min, "_id")}
+    answered = timeline.with_running(summary).where("_is_probe AND spells > 0")
+    return answered.select(*probes.columns, *summary)
 
 
 def events_within(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: timedelta
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: timedelta, busy: Collection
 ) -> DataFrame:
-    """Per ``asker``, the ``total`` weight of the events in reach and the ``nearest`` other one.
+    """Per ``asker``, the ``total`` weight of the other events in reach and the ``nearest`` of them.
 
     An event has ``keys``, an ``instant`` that is unique for them, an ``id`` and a ``weight``. An
     asker is the id of an event, and has a probe with its ``instant`` for each value of ``keys`` to
     search. ``nearest`` is the least ``gap`` and ``id``, and is null if no other event is in reach.
 
-    No probe is paired with an event: the total is the difference of a running sum at the two ends
-    of the reach, and the nearest event is next to the probe in time order.
+    No probe is paired with an event. Time is walked forwards and backwards, and either way a probe
+    comes just before its asker's event. The total is what a running sum gains within the reach, and
+    the nearest event is the last one passed. Keys that start with a ``busy`` value are sorted in
+    slices by all tasks.
     """
-    sign, width = F.col("_sign"), micros(reach)
-    shift = F.when(sign < 0, -width - 1).otherwise(sign.cast("long") * width)
-    marks = probes.withColumn("_sign", F.explode(F.lit([-1, 0, 1])))
-    line = stack(
-        [
-            events.select(*keys, "instant", "weight", F.struct("instant", "id").alias("_event")),
-            marks.select(*keys, (F.col("instant") + shift).alias("instant"), "asker", sign),
-        ]
-    )
-    in_order = Window.partitionBy(*keys).orderBy("instant", F.isnull("weight"))
+    side, sign, position, width = F.col("_side"), F.col("_sign"), F.col("_position"), micros(reach)
 
-    def candidate(name: str) -> Column:
-        event = F.col(name)
-        gap = F.abs(event["instant"] - F.col("instant"))
-        fits = (sign == 0) & (gap <= width) & (event["id"] != F.col("asker"))
-        return F.when(fits, F.struct(gap.alias("gap"), event["id"].alias("id")))
+    def both_ways(rows: DataFrame, tie: str) -> DataFrame:
+        mirrored = F.when(side > 0, F.col(tie)).otherwise(F.bitwise_not(tie))
+        sides = rows.withColumn("_side", F.explode(F.lit([1, -1])))
+        return sides.withColumns({"_position": side * F.col("instant"), "_tie": mirrored})
 
-    # The event just before a probe may be the asker's own, so two are taken on that side.
-    beside = {"_last": "lag(_event)", "_earlier": "lag(_event, 2)", "_next": "lead(_event)"}
-    columns = {name: F.expr(f"{call} IGNORE NULLS").over(in_order) for name, call in beside.items()}
+    passed = both_ways(events, "id").select(
+        *keys, side, position, "_tie", "weight", F.struct(position, "id").alias("_event")
+    )
+    ends = both_ways(probes, "asker").withColumn("_sign", F.explode(F.lit([1, -1])))
+    marks = ends.select(
+        *keys,
+        side,
+        F.when(sign > 0, position).otherwise(position - width).alias("_position"),
+        # Null at the far end of the reach, which so comes before every event of its instant.
+        F.when(sign > 0, F.col("_tie")).alias("_tie"),
+        "asker",
+        sign,
+    )
+    line = Timeline(stack([passed, marks]), [*keys, "_side"], ["_position", "_tie", "weight"], busy)
+    gap = position - F.col("_last._position")
+    nearest = F.when((sign > 0) & (gap <= width), F.struct(gap.alias("gap"), "_last.id"))
     return (
-        line.withColumns({"_so_far": F.sum("weight").over(in_order), **columns})
+        line.with_running({"_so_far": (F.sum, "weight"), "_last": (F.max, "_event")})
         .where(sign.isNotNull())
         .groupBy("asker")
-        .agg(
-            F.sum(sign * F.zeroifnull("_so_far")).alias("total"),
-            F.min(F.least(*map(candidate, beside))).alias("nearest"),
-        )
+        .agg(F.sum(sign * F.zeroifnull("_so_far")).alias("total"), F.min(nearest).alias("nearest"))
     )

@@ -14,17 +14,19 @@ EXPANSION_CHUNK = 10_000
 _UNKNOWN_BYTES = 1 << 56
 
 
-def busy_keys(rows: DataFrame, key: str, *within: Column) -> list:
+def busy_keys(rows: DataFrame, key: str, *within: Column | str, weight: str | None = None) -> list:
     """The values of ``key`` with more rows, ``within`` some period, than one task should sort.
 
     The list decides only how work is split, never what comes out. Since each of its keys holds a
-    fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition.
+    fixed share of the rows, it has fewer than ``BUSY_KEYS_PER_TASK`` per shuffle partition. Where
+    a row stands for several, ``weight`` names the column with their number.
     """
     least = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
     most = BUSY_KEYS_PER_TASK * shuffle_partitions(rows)
-    counts = rows.groupBy(key, *within).count().where(f"count > {least}")
+    size = (F.sum(weight) if weight else F.count("*")).alias("count")
+    counts = rows.groupBy(key, *within).agg(size).where(f"count > {least}")
     largest = counts.orderBy(F.desc("count")).limit(most).collect()
-    total = rows.count() if largest else 0
+    total = rows.agg(size).first()["count"] if largest else 0
     return list({row[key] for row in largest if row["count"] * most > total})
 
 

@@ -12,6 +12,9 @@ from hailstone.sources.scratch import materialize
 # Gives the columns to add to each event from a window over its key's events in order.
 LookBack = Callable[[WindowSpec], dict[str, Column]]
 
+# An aggregate that also combines its own results, as a sum or a minimum does, and its column.
+Running = tuple[Callable[[str], Column], str]
+
 
 class Timeline:
     """Events grouped by ``keys`` and put in order by the columns ``order``, which leave no ties.
@@ -45,12 +48,30 @@ class Timeline:
 
     def with_running_sums(self, names: Mapping[str, str]) -> DataFrame:
         """Like :meth:`with_running_sum`, for several values and the ``names`` of their sums."""
-        sums = self._with_running(F.sum, names)
+        sums = self.with_running({name: (F.sum, value) for value, name in names.items()})
         return sums.withColumns({name: F.zeroifnull(name) for name in names.values()})
 
     def with_running_max(self, value: str, name: str) -> DataFrame:
         """Add ``name``: the greatest ``value`` of the key's earlier events, null for the first."""
-        return self._with_running(F.max, {value: name})
+        return self.with_running({name: (F.max, value)})
+
+    def with_running(self, aggregates: Mapping[str, Running]) -> DataFrame:
+        """Add the named ``aggregates`` of the key's earlier events. No two may share a column."""
+        combine = {value: function for function, value in aggregates.values()}
+
+        def so_far(value: str, window: WindowSpec) -> Column:
+            return combine[value](value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        def seeds(sliced: DataFrame) -> DataFrame:
+            combined = [function(value).alias(value) for value, function in combine.items()]
+            totals = sliced.groupBy(*self._keys, "_slice").agg(*combined)
+            carried = {value: so_far(value, self._per_key.orderBy("_slice")) for value in combine}
+            return totals.withColumns({**carried, "_seed": F.lit(0)})
+
+        def added(window: WindowSpec) -> dict[str, Column]:
+            return {name: so_far(value, window) for name, (_, value) in aggregates.items()}
+
+        return self._look_back(added, seeds)
 
     def with_previous(self, value: str, *names: str) -> DataFrame:
         """Add the nearest non-null values of ``value`` among the key's earlier events.
@@ -77,23 +98,6 @@ class Timeline:
 
         return self._look_back(previous, seeds)
 
-    def _with_running(
-        self, combine: Callable[[str], Column], names: Mapping[str, str]
-    ) -> DataFrame:
-        def so_far(value: str, window: WindowSpec) -> Column:
-            return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        def seeds(sliced: DataFrame) -> DataFrame:
-            combined = [combine(value).alias(value) for value in names]
-            totals = sliced.groupBy(*self._keys, "_slice").agg(*combined)
-            carried = {value: so_far(value, self._per_key.orderBy("_slice")) for value in names}
-            return totals.withColumns({**carried, "_seed": F.lit(0)})
-
-        def added(window: WindowSpec) -> dict[str, Column]:
-            return {name: so_far(value, window) for value, name in names.items()}
-
-        return self._look_back(added, seeds)
-
     def _look_back(self, added: LookBack, seeds: Callable[[DataFrame], DataFrame]) -> DataFrame:
         ordinary = self._ordinary.withColumns(added(self._per_key.orderBy(*self._order)))
         if self._sliced is None:

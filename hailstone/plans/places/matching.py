@@ -9,7 +9,7 @@ from hailstone.functions.clock import MICROSECOND, instant, micros
 from hailstone.functions.geo import is_located
 from hailstone.functions.values import zero_filled
 from hailstone.operators.proximity import events_within, near_places, with_open_spells
-from hailstone.operators.skew import join_totals
+from hailstone.operators.skew import busy_keys, join_totals
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.drivers.trips import busy_drivers
 from hailstone.plans.places.routes import ROUTE
@@ -36,7 +36,7 @@ def nearest_idle_driver(
     )
     with Scratch(spark) as scratch:
         unserved, spells = scratch.keep(unserved), scratch.keep(_idle_spells(tables, patience))
-        near = near_places(tables["place"], miles).toDF(*ROUTE, "miles")
+        near = scratch.keep(near_places(tables["place"], miles)).toDF(*ROUTE, "miles")
         probes = unserved.select("moment", "moment.*").distinct().join(near, "source")
         nearest = F.min(F.struct("miles", F.col("least_id").alias("driver_id")))
         found = (
@@ -91,9 +91,11 @@ def poolable_rides(
         alike = located.groupBy("moment").agg(F.min("request_id"), F.count("*"))
         moments = scratch.keep(alike.toDF("moment", "id", "weight"))
         events = moments.select("moment.*", "id", "weight").withColumn("bucket", bucket)
-        links = _matching_slots(events, scratch.keep(near_places(tables["place"], miles)))
+        near = scratch.keep(near_places(tables["place"], miles))
+        links = scratch.keep(_matching_slots(events, near))
         probes = events.join(links, SLOT).select("other.*", "instant", F.col("id").alias("asker"))
-        found = events_within(probes, events, SLOT, reach).withColumnRenamed("asker", "id")
+        busy = busy_keys(links.select("other.*", "count"), *SLOT, weight="count")
+        found = events_within(probes, events, SLOT, reach, busy).withColumnRenamed("asker", "id")
         members = located.join(moments, "moment").select("request_id", "id")
         return materialize(_with_partners(members, found), "poolable-rides")
 
@@ -101,30 +103,33 @@ def poolable_rides(
 def _matching_slots(events: DataFrame, near: DataFrame) -> DataFrame:
     """For each route and bucket of time with a ride, every ``other`` one that may hold a match.
 
-    The places and the calendar bound their number, however many rides there are.
+    The places and the calendar bound their number, however many rides there are. ``count`` is the
+    number of events that will search the other one.
     """
-    slots = events.select(*SLOT).distinct()
+    slots = events.groupBy(*SLOT).count()
     others = ["other_source", "other_destination", "other_bucket"]
     starts, ends = (near.drop("miles").toDF(end, f"other_{end}") for end in ROUTE)
+    other = F.struct(*[F.col(f"other_{name}").alias(name) for name in SLOT])
     return (
         slots.join(starts, "source")
         .withColumn("other_bucket", F.explode(F.expr("sequence(bucket - 1, bucket + 1)")))
-        .join(slots.toDF(*others), ["other_source", "other_bucket"])
+        .join(slots.select(*SLOT).toDF(*others), ["other_source", "other_bucket"])
         .join(ends, ends.columns, "left_semi")
-        .select(*SLOT, F.struct(*[F.col(f"other_{n}").alias(n) for n in SLOT]).alias("other"))
+        .select(*SLOT, "count", other.alias("other"))
     )
 
 
 def _with_partners(members: DataFrame, found: DataFrame) -> DataFrame:
     """Give each ride what was found for its moment, whose ``id`` is that of its first ride."""
     is_first = F.col("request_id") == F.col("id")
-    seconds = members.where(~is_first).groupBy("id").agg(F.min("request_id").alias("second"))
+    later = members.where(~is_first).groupBy("id")
+    seconds = later.agg(F.min("request_id").alias("second"), F.count("*").alias("twins"))
     twin = F.when(is_first, F.col("second")).otherwise(F.col("id"))
     at_once = F.struct(F.lit(0).cast("long").alias("gap"), twin.alias("id"))
     partner = F.least("nearest", F.when(twin.isNotNull(), at_once))
     return join_totals(members, found.join(seconds, "id", "left"), "id").select(
         "request_id",
-        (F.col("total") - 1).alias("matches"),
+        (F.col("total") + F.zeroifnull("twins")).alias("matches"),
         partner["id"].alias("partner_id"),
         partner["gap"].alias("gap"),
     )

@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pytest import approx
 
+from hailstone.operators.skew import BUSY_KEY_SETTING
 from hailstone.plain_sql import plain_sql
 from hailstone.plans.places.matching import nearest_idle_driver, poolable_rides
+from hailstone.session import session_settings
 from tests.compare import assert_same_rows, run_sql
 from tests.fleet import ABSENT, MINUTE, Fleet
 
@@ -55,10 +57,13 @@ def test_rides_pool_up_to_a_quarter_of_an_hour_apart_and_across_midnight(fleet,
 
 
 @pytest.mark.parametrize("query", [nearest_idle_driver, poolable_rides])
-def test_a_crowded_night_matches_the_comparison_of_all_pairs(spark, fleet, tmp_path, query):
+@pytest.mark.parametrize(("minutes", "busy_rows"), [(200, 9999), (20, 5)], ids=["whole", "sliced"])
+def test_a_crowded_night_matches_the_comparison_of_all_pairs(
+    spark, fleet, tmp_path, query, minutes, busy_rows
+):
     chance = random.Random(5)
     for _ in range(600):
-        start = datetime(1970, 1, 1) + timedelta(minutes=chance.randrange(-200, 200))
+        start = datetime(1970, 1, 1) + timedelta(minutes=chance.randrange(-minutes, minutes))
         fleet.ride(
             start,
             driver=chance.choice([*range(60), *[ABSENT] * 20]),
@@ -67,4 +72,6 @@ def test_a_crowded_night_matches_the_comparison_of_all_pairs(spark, fleet, tmp_p
             destination=chance.choice([*"ABCD", "far", None]),
         )
     folder = fleet.write(tmp_path)
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(plain_sql()[query.__name__], folder))
+    with session_settings(spark, {BUSY_KEY_SETTING: str(busy_rows)}):
+        result = query(spark, folder).toArrow()
+    assert_same_rows(result, run_sql(plain_sql()[query.__name__], folder))

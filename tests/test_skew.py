@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple, TextIO
 
 import duckdb
@@ -54,6 +55,20 @@ HOT_VALUES = {
 }
 HOT_ROWS = 9000
 
+# A crowd leaves one place within ten minutes, each ride with a driver of its own.
+RUSH = "TIMESTAMP '2014-05-01 12:00' + to_microseconds((hash(request_id) % 600000000)::BIGINT)"
+IN_RUSH = f"if({HOT}, {RUSH}, datetime) AS datetime"
+RUSH_VALUES = {
+    "request": f"""
+        if({HOT}, mode(source) OVER (), source) AS source,
+        if({HOT}, mode(source) OVER (), destination) AS destination,
+        {IN_RUSH}
+    """,
+    "dispatch": f"if({HOT}, request_id, driver_id) AS driver_id",
+    "pickup": IN_RUSH,
+    "dropoff": IN_RUSH,
+}
+
 
 class Run(NamedTuple):
     """A query's result, and the most rows of a task that had far more than its stage's others."""
@@ -64,11 +79,19 @@ class Run(NamedTuple):
 
 @pytest.fixture(scope="module")
 def lopsided(sample, tmp_path_factory) -> str:
+    return altered(sample, tmp_path_factory.mktemp("lopsided"), HOT_VALUES)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, lopsided, selected_names) -> dict[str, Run]:
+    return measured(spark, lopsided, selected_names)
+
+
+def altered(sample: str, folder: Path, values: dict[str, str]) -> str:
     """The sample with a third of its rides alike, and one ride delivered as many times."""
-    folder = tmp_path_factory.mktemp("lopsided")
     with duckdb.connect() as database:
         for name, schema in SCHEMAS.items():
-            changes = f"REPLACE ({HOT_VALUES[name]})" if name in HOT_VALUES else ""
+            changes = f"REPLACE ({values[name]})" if name in values else ""
             rows = f"SELECT * {changes} FROM '{sample}/{name}.parquet'"
             if "request_id" in schema.names:
                 rows += f" UNION ALL SELECT one.* FROM ({rows} LIMIT 1) one, range({HOT_ROWS})"
@@ -76,21 +99,20 @@ def lopsided(sample, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def runs(spark, lopsided, selected_names) -> dict[str, Run]:
-    """The selected queries, run side by side and told apart in the event log by a property."""
+def measured(spark, folder: str, names: list[str]) -> dict[str, Run]:
+    """The named queries, run side by side and told apart in the event log by a property."""
 
     def run(name: str) -> pa.Table:
         spark.sparkContext.setLocalProperty("query", name)
-        return QUERIES[name](spark, lopsided).toArrow()
+        return QUERIES[name](spark, folder).toArrow()
 
     with event_log(spark).open() as events:
         events.seek(0, 2)
         with session_settings(spark, SCALED_DOWN), ThreadPoolExecutor(6) as pool:
-            results = dict(zip(selected_names, pool.map(run, selected_names), strict=True))
+            results = dict(zip(names, pool.map(run, names), strict=True))
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         heaviest = heaviest_tasks(events)
-    return {name: Run(results[name], heaviest[name]) for name in selected_names}
+    return {name: Run(results[name], heaviest[name]) for name in names}
 
 
 def heaviest_tasks(events: TextIO) -> Counter:
@@ -120,3 +142,10 @@ def test_no_task_gets_half_of_the_hot_rows(runs, name):
 @pytest.mark.parametrize("name", [name for name in NAMES if name in plain_sql()])
 def test_splitting_hot_keys_changes_no_result(runs, lopsided, name):
     assert_same_rows(runs[name].result, run_sql(plain_sql()[name], lopsided))
+
+
+def test_no_task_gets_half_of_a_rush_at_one_place(spark, sample, tmp_path):
+    counted = {"nearest_idle_driver": "idle_drivers", "poolable_rides": "matches"}
+    for name, run in measured(spark, altered(sample, tmp_path, RUSH_VALUES), [*counted]).items():
+        assert max(run.result[counted[name]].to_pylist()) > HOT_ROWS / 2, name
+        assert run.heaviest_task < HOT_ROWS / 2, name
