@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import month_of
 from hailstone.jobs.ledger import FACTS, RideLedger, Segment
 from hailstone.operators.facts import stack
+from hailstone.operators.sizing import in_small_tasks
 from hailstone.plans.rides import rides, stage_of
 from hailstone.sources.clustering import clustered
 from hailstone.sources.id_ranges import IdRanges
@@ -97,6 +98,8 @@ def merge_driver_month_totals(
 
 def merge_new_stages(totals: StoredTable, tables: RideTables, notes: Notes) -> None:
     """Commit the ``totals`` with the stages that come first in ``tables``, and their new ledger."""
+    tables = in_small_tasks(tables, *COUNTED_STAGES)
+    totals = StoredTable(tables.spark, totals.path)
     new_rows = {name: tables[name] for name in COUNTED_STAGES if tables.comes_first(name)}
     if not new_rows:
         raise TableNotFoundError(f"the batch holds none of {', '.join(COUNTED_STAGES)}")

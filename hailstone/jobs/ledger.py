@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.operators.facts import stack
-from hailstone.sources.clustering import clustered
 from hailstone.sources.id_ranges import IdRanges, finest_cells
 
 # The facts of a pending ride. A settled one needs only its id, by which its repeats are known.
@@ -30,6 +29,9 @@ _FEWEST_BUCKETS = 8
 # Within a bucket, a probe reads whole pages of so many rides.
 _PAGE_RIDES = 1024
 
+# One task writes about so many entries of a segment.
+_TASK_RIDES = 250_000
+
 
 class Segment(NamedTuple):
     """A folder of ``rides`` entries. An entry's bucket is its id shifted by ``shift`` bits."""
@@ -80,8 +82,10 @@ class RideLedger:
         buckets = max(math.ceil(rides / BUCKET_RIDES), _FEWEST_BUCKETS)
         shift, _ = finest_cells(entries, "request_id", buckets)
         segment = Segment(f"ledger-{uuid.uuid4().hex}", rides, shift)
-        bucketed = _combined(entries).withColumn("bucket", F.shiftright("request_id", shift))
-        writer = clustered(bucketed, ["bucket", "request_id"]).write.partitionBy("bucket")
+        # A ride has few entries, so one shuffle by ranges both combines and clusters them.
+        ranges = entries.repartitionByRange(math.ceil(rides / _TASK_RIDES), "request_id")
+        bucketed = _combined(ranges).withColumn("bucket", F.shiftright("request_id", shift))
+        writer = bucketed.sortWithinPartitions("bucket", "request_id").write.partitionBy("bucket")
         writer.option("parquet.page.row.count.limit", _PAGE_RIDES).parquet(self._folder(segment))
         return replace(self, segments=[*older, segment])
 

@@ -80,11 +80,11 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._cleanup.close()
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Like :func:`materialize`, until the end of the block."""
-        return _copy_to(f"{self._folder}/{uuid.uuid4().hex}", frame, self._spark)
+    def keep(self, frame: DataFrame, **options: int | str) -> DataFrame:
+        """Like :func:`materialize`, until the end of the block. ``options`` go to the writer."""
+        return _copy_to(f"{self._folder}/{uuid.uuid4().hex}", frame, self._spark, **options)
 
 
-def _copy_to(folder: str, frame: DataFrame, reader: SparkSession) -> DataFrame:
-    frame.write.parquet(folder)
+def _copy_to(folder: str, frame: DataFrame, reader: SparkSession, **options: object) -> DataFrame:
+    frame.write.options(**options).parquet(folder)
     return reader.read.schema(frame.schema).parquet(folder)

@@ -53,7 +53,7 @@ class RideTables:
         search_path: Sequence[str | os.PathLike] = (),
         frames: Mapping[str, DataFrame] | None = None,
     ):
-        self.spark = spark
+        self.spark = self._checking_session = spark
         self.search_path = [os.fspath(location) for location in search_path]
         self.assembled_rides: DataFrame | None = None
         self._given = set(frames or ())
@@ -117,6 +117,20 @@ class RideTables:
         tables.assembled_rides = rides
         return tables
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same tables, to be read and queried with the settings of a copy of their session."""
+
+        def handed_over(rows: DataFrame) -> DataFrame:
+            # A union belongs to the session of its first part.
+            return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)
+
+        tables = copy.copy(self)
+        tables.spark = spark
+        tables._frames = {name: handed_over(self._frames[name]) for name in self._given}
+        if self.assembled_rides is not None:
+            tables.assembled_rides = handed_over(self.assembled_rides)
+        return tables
+
     def fingerprint(self, names: Iterable[str] = SCHEMAS) -> str:
         """A value that changes whenever a file of these tables is added, removed or rewritten.
 
@@ -177,7 +191,8 @@ class RideTables:
         file = table.first_data_file()
         if file:
             folder = path if table.is_folder() else None
-            check_schema(name, _file_schema(self.spark, file, folder), folder and file.path)
+            schema = _file_schema(self._checking_session, file, folder)
+            check_schema(name, schema, folder and file.path)
 
 
 class CatalogTables(RideTables):

@@ -14,6 +14,7 @@ from hailstone.functions.clock import hour_start, month_of
 from hailstone.functions.ratings import on_scale, rating_counts
 from hailstone.jobs.incremental import COUNTED_STAGES, Batch, add_to_totals, merge_new_stages
 from hailstone.operators.facts import stack
+from hailstone.operators.sizing import small_task_session
 from hailstone.plans.drivers.workload import daily_driving, is_long_day
 from hailstone.plans.rides import COMPLETED, rides
 from hailstone.sources.scratch import Scratch
@@ -24,6 +25,9 @@ from hailstone.streaming.runner import BatchWriter, run_stream
 
 DRIVER_DAY = ["day", "driver_id"]
 
+# A backlog comes as one micro-batch. It is set down in files of so many rows for tasks to share.
+BATCH_FILE_ROWS = 250_000
+
 
 def stream_hourly_requests(
     spark: SparkSession, source: Source, *, output: str | None = None, every: str | None = None
@@ -67,8 +71,8 @@ def stream_driver_month_totals(
     """
 
     def merge(totals: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        with Scratch(spark) as scratch:
-            rows = scratch.keep(batch)
+        with Scratch(small_task_session(spark)) as scratch:
+            rows = scratch.keep(batch, maxRecordsPerFile=BATCH_FILE_ROWS)
             stages = {name: rows.where(F.col("stage") == name) for name in COUNTED_STAGES}
             merge_new_stages(totals, RideTables(spark, frames=stages), notes)
 

@@ -8,10 +8,13 @@ import pytest
 
 from hailstone import RideTables
 from hailstone.jobs.incremental import add_to_totals, merge_driver_month_totals, pending_rides
+from hailstone.plain_sql import plain_sql
 from hailstone.plans.drivers.trips import overlapping_trips
 from hailstone.plans.drivers.workload import overworked_drivers
+from hailstone.session import session_settings
 from hailstone.sources.stored import StoredTable
-from tests.compare import task_metrics, tuples
+from hailstone.streaming.totals import stream_driver_month_totals
+from tests.compare import assert_same_rows, run_sql, task_metrics, tuples
 
 
 def assert_made_by_many_tasks(spark, query, fleet, folder: Path, rows: int) -> int:
@@ -90,3 +93,32 @@ def test_a_small_batch_reads_little_however_many_old_rides_are_pending(spark, tm
     assert pending_rides(spark, output).count() == unbilled
     totals = StoredTable(spark, output).read().groupBy().sum("rides", "billings")
     assert tuples(totals) == [(rides + 1, 10 * (rides + 1 - unbilled))]
+
+
+@pytest.fixture
+def largest_task(spark, sample, monkeypatch):
+    """The most shuffled rows that a task reads if the input outgrows the session's partitions."""
+    monkeypatch.setattr("hailstone.operators.sizing.TASK_BYTES", 128 << 10)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+    def measure(query) -> int:
+        def run() -> None:
+            result = query(spark, sample)
+            assert result.sparkSession is spark
+            assert_same_rows(result.toArrow(), run_sql(plain_sql()[query.__name__], sample))
+
+        with session_settings(spark, scaled_down):
+            settings = spark.conf.getAll
+            tasks = task_metrics(spark, run)
+            assert spark.conf.getAll == settings
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+    return measure
+
+
+def test_a_backlog_of_stages_is_merged_in_small_tasks(largest_task, monkeypatch):
+    monkeypatch.setattr("hailstone.jobs.ledger._TASK_RIDES", 5000)
+    assert largest_task(stream_driver_month_totals) < 15_000
