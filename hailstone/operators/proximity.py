@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import micros
 from hailstone.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, is_located
 from hailstone.operators.facts import stack
-from hailstone.operators.skew import busy_keys
+from hailstone.operators.skew import busy_keys, join_totals
+from hailstone.operators.time_tiles import TimeTiles
 from hailstone.operators.timeline import Timeline
+from hailstone.sources.scratch import Scratch
+
+ROUTE = ["source", "destination"]
+SLOT = [*ROUTE, "bucket"]
 
 # Cells are this many miles wider than the reach, so that rounding loses no neighbour.
 _CELL_MARGIN = 0.001
@@ -89,6 +94,139 @@ def with_open_spells(
 
 
 def events_within(
+    events: DataFrame, near: DataFrame, reach: timedelta, scratch: Scratch
+) -> DataFrame:
+    """Per event ``id``: its ``matches``, and the ``partner_id`` and ``gap`` of the nearest in time.
+
+    An event has an ``instant``, and a ``source`` and a ``destination`` among the ``near`` places.
+    Two match if they are within ``reach`` and near at both ends. Equal gaps go to the smaller id.
+
+    Events are shuffled to tiles of time, and only the task fans them out to the nearby places.
+    Those in reach of a crowd are answered by all tasks from running sums, without forming pairs.
+    """
+    moment, width = F.col("instant"), micros(reach)
+    tiles = TimeTiles(events.withColumnRenamed("source", "place"), reach)
+    in_crowd = tiles.crowded(moment - width, moment + width)
+    places = _neighbourhoods(near, scratch)
+    found = _events_in_tiles(events.where(~tiles.crowded(moment)), ~in_crowd, places, tiles, width)
+    if not tiles.crowds:
+        return found
+    around = events.where(tiles.crowded(moment - 2 * width, moment + 2 * width))
+    return found.union(_events_in_crowds(around, in_crowd, near, reach, scratch))
+
+
+def _neighbourhoods(near: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``place`` with a ``number``, and the numbers and ``miles`` of the places ``around``."""
+    names = near.select("place").distinct()
+    numbers = scratch.keep(names.withColumn("number", F.monotonically_increasing_id()))
+    pairs = near.join(numbers.toDF("neighbour", "around"), "neighbour")
+    lists = pairs.groupBy("place").agg(F.collect_list(F.struct("around", "miles")).alias("near"))
+    numbered = numbers.join(lists, "place")
+    return scratch.keep(numbered.select("place", "number", "near.around", "near.miles"))
+
+
+def _numbered(rows: DataFrame, places: DataFrame, *ends: str) -> DataFrame:
+    """The rows with the number of the place instead of its name in each of ``ends``."""
+    for end in ends:
+        numbers = places.select(F.col("place").alias(end), "number")
+        rows = rows.join(numbers, end).drop(end).withColumnRenamed("number", end)
+    return rows
+
+
+def _events_in_tiles(
+    events: DataFrame, asks: Column, places: DataFrame, tiles: TimeTiles, reach: int
+) -> DataFrame:
+    """Answer the events for which ``asks`` holds, by looking up nearby sources in their tile."""
+    numbered, moment = _numbered(events, places, *ROUTE), F.col("instant")
+    first, last = moment - reach, moment + reach
+    lookups = [places.select("number", "around").toDF(end, f"near_{end}") for end in ROUTE]
+    askers = (
+        tiles.dealt(numbered.where(asks), tiles.tile(moment), *lookups)
+        .withColumn("bucket", F.explode(F.sequence(tiles.bucket(first), tiles.bucket(last))))
+        .withColumn("start", F.explode("near_source"))
+    )
+    others = (
+        tiles.dealt(numbered, tiles.touched(first, last))
+        .select("tile", tiles.bucket(moment), *ROUTE, "instant", "id")
+        .toDF("tile", "bucket", "start", "end", "then", "other")
+    )
+    gap = F.abs(F.col("then") - moment)
+    partner_gap = F.when(F.col("other") != F.col("id"), gap)
+    return (
+        askers.join(others.hint("shuffle_hash"), ["tile", "bucket", "start"])
+        .where((gap <= reach) & F.array_contains("near_destination", F.col("end")))
+        .groupBy("tile", "id")
+        .agg(
+            (F.count("*") - 1).alias("matches"),
+            F.min_by("other", _by_gap_and_id(events, partner_gap, reach)).alias("partner_id"),
+            F.min(partner_gap).alias("gap"),
+        )
+        .drop("tile")
+    )
+
+
+def _by_gap_and_id(events: DataFrame, gap: Column, reach: int) -> Column:
+    """One number that orders as ``gap`` and ``other`` do. A struct would make Spark sort pairs."""
+    least, greatest = (end or 0 for end in events.agg(F.min("id"), F.max("id")).first())
+    ids = greatest - least + 1
+    kind = "bigint" if (reach + 1) * ids < 1 << 63 else "decimal(38,0)"
+    return gap.cast(kind) * F.lit(str(ids)).cast(kind) + (F.col("other").cast(kind) - least)
+
+
+def _events_in_crowds(
+    events: DataFrame, asks: Column, near: DataFrame, reach: timedelta, scratch: Scratch
+) -> DataFrame:
+    """Answer the events for which ``asks`` holds. Those of one route and instant go as one."""
+    moment = F.struct(*ROUTE, "instant").alias("moment")
+    bucket = F.call_function("div", F.col("instant"), F.lit(micros(reach) + 1))
+    alike = events.groupBy(moment).agg(F.min("id"), F.count("*"))
+    moments = scratch.keep(alike.toDF("moment", "id", "weight"))
+    weighted = moments.select("moment.*", "id", "weight").withColumn("bucket", bucket)
+    links = scratch.keep(_matching_slots(weighted, near))
+    askers = weighted.where(asks).join(links, SLOT)
+    probes = askers.select("other.*", "instant", F.col("id").alias("asker"))
+    busy = busy_keys(links.select("other.*", "count"), *SLOT, weight="count")
+    found = _events_in_slices(probes, weighted, SLOT, reach, busy).withColumnRenamed("asker", "id")
+    members = events.where(asks).select(F.col("id").alias("member"), moment).join(moments, "moment")
+    return _with_partners(members.select("member", "id"), found)
+
+
+def _matching_slots(events: DataFrame, near: DataFrame) -> DataFrame:
+    """For each route and bucket of time with an event, every ``other`` that may hold a match.
+
+    The places and the calendar bound their number, however many events there are. ``count`` is the
+    number of events that will search the other one.
+    """
+    slots = events.groupBy(*SLOT).count()
+    others = ["other_source", "other_destination", "other_bucket"]
+    starts, ends = (near.drop("miles").toDF(end, f"other_{end}") for end in ROUTE)
+    other = F.struct(*[F.col(f"other_{name}").alias(name) for name in SLOT])
+    return (
+        slots.join(starts, "source")
+        .withColumn("other_bucket", F.explode(F.expr("sequence(bucket - 1, bucket + 1)")))
+        .join(slots.select(*SLOT).toDF(*others), ["other_source", "other_bucket"])
+        .join(ends, ends.columns, "left_semi")
+        .select(*SLOT, "count", other.alias("other"))
+    )
+
+
+def _with_partners(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each event what was found for its moment, whose ``id`` is that of its first event."""
+    is_first = F.col("member") == F.col("id")
+    later = members.where(~is_first).groupBy("id")
+    seconds = later.agg(F.min("member").alias("second"), F.count("*").alias("twins"))
+    twin = F.when(is_first, F.col("second")).otherwise(F.col("id"))
+    at_once = F.struct(F.lit(0).cast("long").alias("gap"), twin.alias("id"))
+    partner = F.least("nearest", F.when(twin.isNotNull(), at_once))
+    return join_totals(members, found.join(seconds, "id", "left"), "id").select(
+        "member",
+        (F.col("total") + F.zeroifnull("twins")).alias("matches"),
+        partner["id"].alias("partner_id"),
+        partner["gap"].alias("gap"),
+    )
+
+
+def _events_in_slices(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: timedelta, busy: Collection
 ) -> DataFrame:
     """Per ``asker``, the ``total`` weight of the other events in reach and the ``nearest`` of them.

@@ -9,7 +9,8 @@ from hailstone.functions.clock import MICROSECOND, instant, micros
 from hailstone.functions.geo import is_located
 from hailstone.functions.values import zero_filled
 from hailstone.operators.proximity import events_within, near_places, with_open_spells
-from hailstone.operators.skew import busy_keys, join_totals
+from hailstone.operators.sizing import in_small_tasks
+from hailstone.operators.skew import join_totals
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.drivers.trips import busy_drivers
 from hailstone.plans.places.routes import ROUTE
@@ -17,8 +18,6 @@ from hailstone.plans.rides import COMPLETED, REQUESTED, TIMED, rides
 from hailstone.sources.scratch import Scratch, materialize
 from hailstone.sources.tables import RideTables, Source, load_tables
 
-SLOT = [*ROUTE, "bucket"]
-
 
 def nearest_idle_driver(
     spark: SparkSession, source: Source, *, minutes: float = 30, miles: float = 5
@@ -80,59 +79,16 @@ def poolable_rides(
     their destinations within ``miles``. ``gap`` is the microseconds to the partner's pickup, and
     equal gaps go to the smaller id. Rides from or to a place without coordinates are left out.
 
-    The rides of one route and instant are handled as one, and no pair of rides is ever formed.
+    A ride is shuffled by its time and not to each nearby route, and no pair of rides is shuffled.
     """
-    tables, reach = load_tables(spark, source), timedelta(minutes=minutes)
+    tables = in_small_tasks(load_tables(spark, source), *COMPLETED, "pickup")
     finished = rides(tables, *ROUTE, "pickup_ts", having=[*COMPLETED, "pickup"])
-    moment = F.struct(*ROUTE, instant("pickup_ts").alias("instant")).alias("moment")
-    bucket = F.call_function("div", F.col("instant"), F.lit(micros(reach + MICROSECOND)))
-    with Scratch(spark) as scratch:
-        located = scratch.keep(_at_located(finished, tables, *ROUTE).select("request_id", moment))
-        alike = located.groupBy("moment").agg(F.min("request_id"), F.count("*"))
-        moments = scratch.keep(alike.toDF("moment", "id", "weight"))
-        events = moments.select("moment.*", "id", "weight").withColumn("bucket", bucket)
+    timed = _at_located(finished.dropna(subset="pickup_ts"), tables, *ROUTE)
+    events = timed.select("request_id", *ROUTE, instant("pickup_ts")).toDF("id", *ROUTE, "instant")
+    with Scratch(tables.spark) as scratch:
         near = scratch.keep(near_places(tables["place"], miles))
-        links = scratch.keep(_matching_slots(events, near))
-        probes = events.join(links, SLOT).select("other.*", "instant", F.col("id").alias("asker"))
-        busy = busy_keys(links.select("other.*", "count"), *SLOT, weight="count")
-        found = events_within(probes, events, SLOT, reach, busy).withColumnRenamed("asker", "id")
-        members = located.join(moments, "moment").select("request_id", "id")
-        return materialize(_with_partners(members, found), "poolable-rides")
-
-
-def _matching_slots(events: DataFrame, near: DataFrame) -> DataFrame:
-    """For each route and bucket of time with a ride, every ``other`` one that may hold a match.
-
-    The places and the calendar bound their number, however many rides there are. ``count`` is the
-    number of events that will search the other one.
-    """
-    slots = events.groupBy(*SLOT).count()
-    others = ["other_source", "other_destination", "other_bucket"]
-    starts, ends = (near.drop("miles").toDF(end, f"other_{end}") for end in ROUTE)
-    other = F.struct(*[F.col(f"other_{name}").alias(name) for name in SLOT])
-    return (
-        slots.join(starts, "source")
-        .withColumn("other_bucket", F.explode(F.expr("sequence(bucket - 1, bucket + 1)")))
-        .join(slots.select(*SLOT).toDF(*others), ["other_source", "other_bucket"])
-        .join(ends, ends.columns, "left_semi")
-        .select(*SLOT, "count", other.alias("other"))
-    )
-
-
-def _with_partners(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Give each ride what was found for its moment, whose ``id`` is that of its first ride."""
-    is_first = F.col("request_id") == F.col("id")
-    later = members.where(~is_first).groupBy("id")
-    seconds = later.agg(F.min("request_id").alias("second"), F.count("*").alias("twins"))
-    twin = F.when(is_first, F.col("second")).otherwise(F.col("id"))
-    at_once = F.struct(F.lit(0).cast("long").alias("gap"), twin.alias("id"))
-    partner = F.least("nearest", F.when(twin.isNotNull(), at_once))
-    return join_totals(members, found.join(seconds, "id", "left"), "id").select(
-        "request_id",
-        (F.col("total") + F.zeroifnull("twins")).alias("matches"),
-        partner["id"].alias("partner_id"),
-        partner["gap"].alias("gap"),
-    )
+        found = events_within(scratch.keep(events), near, timedelta(minutes=minutes), scratch)
+        return materialize(found.withColumnRenamed("id", "request_id"), "poolable-rides", spark)
 
 
 def _at_located(requests: DataFrame, tables: RideTables, *ends: str) -> DataFrame:

@@ -52,13 +52,14 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/hailstone-{spark.sparkContext.applicationId}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and return a reader of that copy.
 
     The copy outlives any executor and cuts the lineage. Spark also learns its true size, so it
-    broadcasts the copy in a join only if it is under the broadcast threshold.
+    broadcasts the copy in a join only if it is under the broadcast threshold. The copy belongs to
+    the session ``reader``, by default that of ``frame``.
     """
-    return _copy_to(new_folder(frame.sparkSession, purpose), frame, frame.sparkSession)
+    return _copy_to(new_folder(frame.sparkSession, purpose), frame, reader or frame.sparkSession)
 
 
 class Scratch:

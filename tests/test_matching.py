@@ -10,7 +10,7 @@ from hailstone.operators.skew import BUSY_KEY_SETTING
 from hailstone.plain_sql import plain_sql
 from hailstone.plans.places.matching import nearest_idle_driver, poolable_rides
 from hailstone.session import session_settings
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, task_metrics
 from tests.fleet import ABSENT, MINUTE, Fleet
 
 
@@ -75,3 +75,57 @@ def test_a_crowded_night_matches_the_comparison_of_all_pairs(
     with session_settings(spark, {BUSY_KEY_SETTING: str(busy_rows)}):
         result = query(spark, folder).toArrow()
     assert_same_rows(result, run_sql(plain_sql()[query.__name__], folder))
+
+
+def rows_shuffled_per_ride(spark, query, folder, rides: int = 4000) -> float:
+    """Check ``query`` on a busy day in a town whose 30 places all lie within a mile."""
+    town, chance, places = Fleet(), random.Random(3), [f"stop {n}" for n in range(30)]
+    for name in places:
+        town.place(name, chance.uniform(0, 0.01), chance.uniform(0, 0.01))
+    for number in range(rides):
+        town.ride(
+            datetime(2014, 6, 1) + timedelta(seconds=chance.randrange(86_400)),
+            driver=number if number % 4 else ABSENT,
+            source=chance.choice(places),
+            destination=chance.choice(places),
+        )
+    source = town.write(folder)
+    expected = run_sql(plain_sql()[query.__name__], source)
+    tasks = task_metrics(spark, lambda: assert_same_rows(query(spark, source).toArrow(), expected))
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) / rides
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_a_ride_is_not_shuffled_to_every_nearby_route(spark, tmp_path, broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        assert rows_shuffled_per_ride(spark, poolable_rides, tmp_path) < 15
+
+
+def test_equal_gaps_go_to_the_smaller_id_however_far_apart_ids_are(fleet, run):
+    for time in ("12:00", "11:59", "12:01"):
+        fleet.ride(f"2014-06-01 {time}")
+    ids = {1: 0, 2: 2**63 - 1, 3: -(2**63)}
+    for name in ("request", "pickup", "dropoff"):
+        fleet.rows[name] = [(ids[row[0]], *row[1:]) for row in fleet.rows[name]]
+    assert sorted(run(poolable_rides)) == [
+        (ids[3], 2, 0, MINUTE),
+        (0, 2, ids[3], MINUTE),
+        (ids[2], 2, 0, MINUTE),
+    ]
+
+
+@pytest.mark.parametrize("query", [nearest_idle_driver, poolable_rides])
+def test_matches_cross_the_edges_between_crowded_and_calm_hours(spark, fleet, tmp_path, query):
+    chance, midnight = random.Random(8), datetime(1970, 1, 1)
+    for minute in [*range(-300, 600), *[120] * 300]:
+        ends = "A" if minute == 120 else "ABCD"
+        fleet.ride(
+            midnight + timedelta(minutes=minute),
+            driver=chance.choice([chance.randrange(5000), ABSENT]),
+            source=chance.choice(ends),
+            destination=chance.choice(ends),
+        )
+    folder = fleet.write(tmp_path)
+    with session_settings(spark, {BUSY_KEY_SETTING: "200"}):
+        result = query(spark, folder).toArrow()
+    assert_same_rows(result, run_sql(plain_sql()[query.__name__], folder))
