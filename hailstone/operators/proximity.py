@@ -46,6 +46,65 @@ def near_places(places: DataFrame, miles: float) -> DataFrame:
 
 
 def with_open_spells(
+    probes: DataFrame, spells: DataFrame, near: DataFrame, longest: timedelta, scratch: Scratch
+) -> DataFrame:
+    """The probes that find any: the ``spells`` open nearby, and the nearest's ``id`` and ``miles``.
+
+    A probe is a distinct ``place`` and ``instant``. A spell has an ``id`` and a ``place``. It lasts
+    from ``since`` up to but not including ``until``, and no more than ``longest``. Equal distances
+    go to the smaller id.
+
+    Probes and spells are shuffled to their tiles of time, and only the task fans a probe out to the
+    ``near`` places. Probes in a crowd or shortly after one are answered by all tasks instead.
+    """
+    moment, since, last = F.col("instant"), F.col("since"), F.col("until") - 1
+    probes, width = probes.dropna(), micros(longest)
+    tiles = TimeTiles(probes.select("place", moment).union(spells.select("place", since)), longest)
+    in_crowd = tiles.crowded(moment - width, moment)
+    calm = probes.where(~in_crowd), spells.where(~tiles.crowded(since))
+    found = _spells_in_tiles(*calm, _neighbourhoods(near, scratch), tiles)
+    if not tiles.crowds:
+        return found
+    around = spells.where(tiles.crowded(since - width, last))
+    around = around.withColumnRenamed("place", "neighbour")
+    nearest = F.min(F.struct("miles", "least_id"))
+    return found.union(
+        _spells_in_slices(probes.where(in_crowd).join(near, "place"), around, "neighbour", longest)
+        .groupBy("place", "instant")
+        .agg(F.sum("spells"), nearest["least_id"], nearest["miles"])
+    )
+
+
+def _spells_in_tiles(
+    probes: DataFrame, spells: DataFrame, places: DataFrame, tiles: TimeTiles
+) -> DataFrame:
+    """Answer the probes by looking up the nearby places in their tile."""
+    moment, since, last = F.col("instant"), F.col("since"), F.col("until") - 1
+    askers = tiles.dealt(probes, tiles.tile(moment), places.drop("number")).select(
+        "tile",
+        "place",
+        moment,
+        tiles.bucket(moment).alias("bucket"),
+        F.inline(F.arrays_zip("around", "miles")),
+    )
+    waiting = (
+        tiles.dealt(_numbered(spells, places, "place"), tiles.touched(since, last))
+        .withColumn("bucket", F.explode(F.sequence(tiles.bucket(since), tiles.bucket(last))))
+        .withColumnRenamed("place", "around")
+    )
+    return (
+        askers.join(waiting.hint("shuffle_hash"), ["tile", "bucket", "around"])
+        .where(moment.between(since, last))
+        .groupBy("tile", "place", "instant", "miles")
+        .agg(F.count("*").alias("spells"), F.min("id").alias("id"))
+        .groupBy("tile", "place", "instant")
+        .agg(F.sum("spells"), F.min_by("id", "miles"), F.min("miles"))
+        .drop("tile")
+        .toDF("place", "instant", "spells", "id", "miles")
+    )
+
+
+def _spells_in_slices(
     probes: DataFrame, spells: DataFrame, key: str, longest: timedelta
 ) -> DataFrame:
     """For each probe, the spells of its ``key`` that are open at its ``instant``, in summary.

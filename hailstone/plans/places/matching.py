@@ -28,25 +28,26 @@ def nearest_idle_driver(
     last trip for ``minutes`` after its drop-off, unless another trip is under way. Requests from
     places without coordinates are left out, and equal distances go to the smaller driver id.
     """
-    tables, patience = load_tables(spark, source), timedelta(minutes=minutes)
+    tables = in_small_tasks(load_tables(spark, source), *REQUESTED, *TIMED)
+    patience = timedelta(minutes=minutes)
     requests = rides(tables, "source", "requested_at", "has_dispatch", having=REQUESTED)
     unserved = _at_located(requests.where("NOT has_dispatch"), tables, "source").select(
         "request_id", F.struct("source", instant("requested_at").alias("instant")).alias("moment")
     )
-    with Scratch(spark) as scratch:
+    with Scratch(tables.spark) as scratch:
         unserved, spells = scratch.keep(unserved), scratch.keep(_idle_spells(tables, patience))
-        near = scratch.keep(near_places(tables["place"], miles)).toDF(*ROUTE, "miles")
-        probes = unserved.select("moment", "moment.*").distinct().join(near, "source")
-        nearest = F.min(F.struct("miles", F.col("least_id").alias("driver_id")))
-        found = (
-            with_open_spells(probes, spells, "destination", patience + MICROSECOND)
-            .groupBy("moment")
-            .agg(F.sum("spells").alias("idle_drivers"), nearest.alias("nearest"))
+        near = scratch.keep(near_places(tables["place"], miles))
+        probes = scratch.keep(unserved.select("moment.*").toDF("place", "instant").distinct())
+        found = with_open_spells(probes, spells, near, patience + MICROSECOND, scratch).select(
+            F.struct(F.col("place").alias("source"), "instant").alias("moment"),
+            F.col("spells").alias("idle_drivers"),
+            F.col("id").alias("driver_id"),
+            "miles",
         )
         answers = join_totals(unserved, found, "moment", "left").select(
-            "request_id", *zero_filled("idle_drivers"), "nearest.driver_id", "nearest.miles"
+            "request_id", *zero_filled("idle_drivers"), "driver_id", "miles"
         )
-        return materialize(answers, "idle-drivers")
+        return materialize(answers, "idle-drivers", spark)
 
 
 def _idle_spells(tables: RideTables, patience: timedelta) -> DataFrame:
@@ -65,8 +66,8 @@ def _idle_spells(tables: RideTables, patience: timedelta) -> DataFrame:
         Timeline(backwards, ["driver_id"], ["end", "tie"], busy_drivers(tables))
         .with_running_max("start", "next_start")
         .select("driver_id", "destination", since, until)
-        .toDF("id", "destination", "since", "until")
-        .where("since < until AND destination IS NOT NULL")
+        .toDF("id", "place", "since", "until")
+        .where("since < until AND place IS NOT NULL")
     )
 
 

@@ -129,3 +129,9 @@ def test_matches_cross_the_edges_between_crowded_and_calm_hours(spark, fleet, tm
     with session_settings(spark, {BUSY_KEY_SETTING: "200"}):
         result = query(spark, folder).toArrow()
     assert_same_rows(result, run_sql(plain_sql()[query.__name__], folder))
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_a_request_is_not_shuffled_to_every_nearby_place(spark, tmp_path, broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        assert rows_shuffled_per_ride(spark, nearest_idle_driver, tmp_path) < 15
