@@ -8,8 +8,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.sources.scratch import Scratch
+
 MAX_RANGES = 64
 
+# Every range is a test on every row, so a gap must spare this share of the ids to be worth one.
+_LEAST_GAP = 1 / 256
+
 _MAX_CELLS = 4096
 _SHIFTS = (*range(8, 64, 4), 63)
 
@@ -23,14 +28,25 @@ class Cell(NamedTuple):
 
 
 def finest_cells(rows: DataFrame, column: str, most: int) -> tuple[int, list[Cell]]:
-    """How many bits the ids must lose to fall into ``most`` cells, or two, and those cells."""
-    extent = F.min(column), F.max(column), F.count("*")
-    for shift in _SHIFTS:
-        cells = rows.dropna(subset=column).groupBy(F.shiftright(column, shift)).agg(*extent)
-        found = cells.limit(most + 1).collect()
-        if len(found) <= most:
-            break
-    return shift, sorted(Cell(*cell[1:]) for cell in found)
+    """How many bits the ids must lose to fall into ``most`` cells, or two, and those cells.
+
+    ``rows`` is read once. Coarser cells are put together from the finest.
+    """
+
+    def merged(cells: DataFrame, shift: int) -> DataFrame:
+        extent = F.min("least"), F.max("greatest"), F.sum("rows")
+        grouped = cells.groupBy(F.shiftright("least", shift)).agg(*extent)
+        return grouped.toDF("cell", *Cell._fields).drop("cell")
+
+    ids = rows.dropna(subset=column).select(column, column, F.lit(1)).toDF(*Cell._fields)
+    with Scratch(rows.sparkSession) as scratch:
+        finest = scratch.keep(merged(ids, _SHIFTS[0]))
+        for shift in _SHIFTS:
+            cells = finest if shift == _SHIFTS[0] else merged(finest, shift)
+            found = cells.limit(most + 1).collect()
+            if len(found) <= most:
+                break
+    return shift, sorted(Cell(*cell) for cell in found)
 
 
 @dataclass(frozen=True)
@@ -46,11 +62,13 @@ class IdRanges:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         _, cells = finest_cells(rows, column, _MAX_CELLS)
-        return cls.of_cells(cells)
+        spanned = sum(cell.greatest - cell.least for cell in cells)
+        return cls.of_cells(cells, least_gap=_LEAST_GAP * spanned)
 
     @classmethod
-    def of_cells(cls, cells: Sequence[Cell]) -> Self:
-        by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].greatest - cells[n].least)
+    def of_cells(cls, cells: Sequence[Cell], least_gap: float = 0) -> Self:
+        gaps = {n: cells[n].least - cells[n - 1].greatest for n in range(1, len(cells))}
+        by_gap = sorted((n for n in gaps if gaps[n] >= least_gap), key=lambda n: -gaps[n])
         cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(cells)})
         ranges = [(cells[start].least, cells[stop - 1].greatest) for start, stop in pairwise(cuts)]
         return cls(ranges, sum(cell.rows for cell in cells))

@@ -7,7 +7,7 @@ import pytest
 
 from hailstone.jobs.ledger import FACTS, RideLedger
 from hailstone.sources.id_ranges import MAX_RANGES, IdRanges
-from tests.compare import frame, tuples
+from tests.compare import frame, task_metrics, tuples
 
 SCATTERED = [-(2**63), 2**63 - 1, *(random.Random(n).getrandbits(63) - 2**62 for n in range(5000))]
 
@@ -61,3 +61,10 @@ def test_merging_segments_keeps_every_fact_and_few_segments(spark, tmp_path):
         pending = sorted(tuples(current.pending().select("request_id", "driver_id", "amount")))
         assert pending == [(0, 3, 9), (1, 3, 9), *((n, 3, None) for n in range(5, 40))]
     assert len(current.segments) == 1
+
+
+def test_a_large_batch_of_dense_ids_is_read_once_and_gets_one_range(spark):
+    ids, found = spark.range(0, 3_000_000, 3).toDF("request_id"), []
+    tasks = task_metrics(spark, lambda: found.append(IdRanges.of(ids, "request_id")))
+    assert found == [IdRanges([(0, 2_999_997)], 1_000_000)]
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1_100_000
