@@ -14,19 +14,24 @@ def distinct_periods(rows: DataFrame, period: Column) -> Column:
 
 
 def fill_grid(
-    entities: DataFrame, key: str, periods: Column, facts: DataFrame, period: str
+    entities: DataFrame,
+    key: str,
+    periods: Column,
+    facts: DataFrame,
+    period: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per entity and element of the array ``periods``, with the matching facts or nulls.
 
     ``facts`` has at most one row per ``key`` and ``period``. They are packed into one map per
     entity, which the calendar bounds, and the grid is unfolded last. The grid is thus never
-    shuffled and no cross join is needed.
+    shuffled and no cross join is needed. ``tasks`` is the number of tasks that unfold it.
     """
     measures = [name for name in facts.columns if name not in (key, period)]
     cells = F.map_from_entries(F.collect_list(F.struct(period, F.struct(*measures))))
     packed = facts.groupBy(key).agg(cells.alias("_cells"))
     return (
-        spread(entities, key)
+        spread(entities, key, tasks=tasks)
         .join(packed, key, "left")
         .withColumn(period, F.explode(periods))
         .withColumn("_cell", F.try_element_at("_cells", period))

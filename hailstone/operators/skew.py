@@ -60,12 +60,12 @@ def join_totals(
     return rows.join(totals.repartition(F.xxhash64(*columns)), key, how)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are about to multiply to the session's full number of tasks.
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal out rows that are about to multiply to ``tasks``, by default the session's full number.
 
     Adaptive execution would size those tasks by their small input and not by their output.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(tasks or shuffle_partitions(rows), *keys)
 
 
 def expand_range(rows: DataFrame, start: str, stop: str, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What clients spend, and who is spending less than before."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from hailstone.functions.values import (
     zero_filled,
 )
 from hailstone.operators.periods import distinct_periods, fill_grid
-from hailstone.operators.skew import busy_keys
+from hailstone.operators.sizing import in_small_tasks
+from hailstone.operators.skew import busy_keys, shuffle_partitions, spread
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.clients.contacts import contacts
 from hailstone.plans.rides import COMPLETED, REQUESTED, rides
@@ -26,6 +29,9 @@ BELOW = "below"
 
 DECILES = 10
 
+# One task makes or sorts about so many client-months. They compress too well to go by their bytes.
+GRID_TASK_ROWS = 750_000
+
 
 def client_period_totals(spark: SparkSession, source: Source, *, year: int = 2014) -> DataFrame:
     """Give each client's spend before ``year`` and their billed rides in it and the next.
@@ -117,16 +123,23 @@ def monthly_spend_comparison(spark: SparkSession, source: Source) -> DataFrame:
     ``'2014 10'`` comes before ``'2014 2'``.
     """
     tables = load_tables(spark, source)
-    spend = _monthly_spend(rides(tables, "client_id", "requested_at", "amount", having=COMPLETED))
-    requested = tables["request"].select(month_of("datetime").alias("month")).distinct()
+    sized = in_small_tasks(tables, *COMPLETED, "billed")
+    spend = _monthly_spend(rides(sized, "client_id", "requested_at", "amount", having=COMPLETED))
+    requested = sized["request"].select(month_of("datetime").alias("month")).distinct()
+    requested = materialize(requested, "requested-months")
     months = distinct_periods(requested, spaced_month("month"))
     clients = tables["client"].select("client_id")
+    cells = clients.count() * requested.count()
+    tasks = max(math.ceil(cells / GRID_TASK_ROWS), shuffle_partitions(clients))
+    spend = spread(spend.drop("avg_fare"), "client_id", tasks=tasks)
     by_total = money_sort_keys("total")
+    order = ["month", *by_total, "client_id"]
     return (
-        fill_grid(clients, "client_id", months, spend.drop("avg_fare"), "month")
+        fill_grid(clients, "client_id", months, spend, "month", tasks)
         .select("client_id", "month", *zero_filled("total"), _comparison())
         .withColumns(by_total)
-        .orderBy("month", *by_total, "client_id")
+        .repartitionByRange(tasks, *order)
+        .orderBy(*order)
         .drop(*by_total)
     )
 

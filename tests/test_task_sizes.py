@@ -9,6 +9,7 @@ import pytest
 from hailstone import RideTables
 from hailstone.jobs.incremental import add_to_totals, merge_driver_month_totals, pending_rides
 from hailstone.plain_sql import plain_sql
+from hailstone.plans.clients.spending import monthly_spend_comparison
 from hailstone.plans.drivers.trips import overlapping_trips
 from hailstone.plans.drivers.workload import overworked_drivers
 from hailstone.session import session_settings
@@ -122,3 +123,8 @@ def largest_task(spark, sample, monkeypatch):
 def test_a_backlog_of_stages_is_merged_in_small_tasks(largest_task, monkeypatch):
     monkeypatch.setattr("hailstone.jobs.ledger._TASK_RIDES", 5000)
     assert largest_task(stream_driver_month_totals) < 15_000
+
+
+def test_the_grid_of_clients_and_months_is_sorted_in_small_tasks(largest_task, monkeypatch):
+    monkeypatch.setattr("hailstone.plans.clients.spending.GRID_TASK_ROWS", 5000)
+    assert largest_task(monthly_spend_comparison) < 15_000
