@@ -26,22 +26,24 @@ _SHUFFLE_GROWTH = 2
 _MOST_PARTITIONS = 2000
 
 
-def small_task_session(spark: SparkSession, input_bytes: int = 0) -> SparkSession:
+def small_task_session(spark: SparkSession, input_bytes: int = 0, fan_out: int = 1) -> SparkSession:
     """A copy of ``spark`` whose scans and shuffles give a task no more than about ``TASK_BYTES``.
 
     Shuffles start with as many partitions as ``input_bytes`` call for, if the session has fewer,
-    and adaptive execution merges the small ones.
+    and adaptive execution merges the small ones. A task that turns each row into ``fan_out`` rows
+    gets that many times fewer.
     """
-    partitions = min(_SHUFFLE_GROWTH * input_bytes // TASK_BYTES, _MOST_PARTITIONS)
+    task_bytes = TASK_BYTES // fan_out
+    partitions = min(_SHUFFLE_GROWTH * input_bytes // task_bytes, _MOST_PARTITIONS)
     has_too_few = partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
     sized = session_copy(spark, {_FIRST_PARTITIONS: str(partitions)} if has_too_few else {})
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     for name in _TASK_SIZES:
-        sized.conf.set(name, min(as_bytes(spark.conf.get(name)), TASK_BYTES))
+        sized.conf.set(name, min(as_bytes(spark.conf.get(name)), task_bytes))
     return sized
 
 
-def in_small_tasks(tables: RideTables, *names: str) -> RideTables:
+def in_small_tasks(tables: RideTables, *names: str, fan_out: int = 1) -> RideTables:
     """The same tables in a :func:`small_task_session` that is sized for the named ones."""
     size = sum(estimated_bytes(tables[name]) or 0 for name in names if name in tables)
-    return tables.in_session(small_task_session(tables.spark, size))
+    return tables.in_session(small_task_session(tables.spark, size, fan_out))

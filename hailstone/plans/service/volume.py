@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import day_of, iso_month, month_of, padded
 from hailstone.functions.values import mean_amount, ratio, versus_mean
+from hailstone.operators.sizing import in_small_tasks
 from hailstone.plans.rides import COMPLETED, REQUESTED, rides
+from hailstone.sources.scratch import materialize
 from hailstone.sources.tables import Source, load_tables
 from hailstone.sources.views import NamedViews
 
@@ -83,8 +85,10 @@ def requests_by_calendar(spark: SparkSession, source: Source) -> DataFrame:
         F.col("day").cast("string"),
         padded("month_of_year", 2),
     )
-    return (
-        rides(load_tables(spark, source), "client_id", "requested_at", having=REQUESTED)
+    # A task holds each of its clients once per period, so it must get few requests.
+    tables = in_small_tasks(load_tables(spark, source), *REQUESTED, fan_out=len(periods))
+    counts = (
+        rides(tables, "client_id", "requested_at", having=REQUESTED)
         .withColumns(periods)
         .groupingSets([[name] for name in periods], *periods)
         .agg(
@@ -96,6 +100,7 @@ def requests_by_calendar(spark: SparkSession, source: Source) -> DataFrame:
         .select(grain.alias("grain"), label.alias("period"), "*")
         .drop(*periods)
     )
+    return materialize(counts, "calendar-counts", spark)
 
 
 def ride_funnel_monthly(spark: SparkSession, source: Source) -> DataFrame:

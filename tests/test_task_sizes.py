@@ -12,6 +12,7 @@ from hailstone.plain_sql import plain_sql
 from hailstone.plans.clients.spending import monthly_spend_comparison
 from hailstone.plans.drivers.trips import overlapping_trips
 from hailstone.plans.drivers.workload import overworked_drivers
+from hailstone.plans.service.volume import requests_by_calendar
 from hailstone.session import session_settings
 from hailstone.sources.stored import StoredTable
 from hailstone.streaming.totals import stream_driver_month_totals
@@ -128,3 +129,7 @@ def test_a_backlog_of_stages_is_merged_in_small_tasks(largest_task, monkeypatch)
 def test_the_grid_of_clients_and_months_is_sorted_in_small_tasks(largest_task, monkeypatch):
     monkeypatch.setattr("hailstone.plans.clients.spending.GRID_TASK_ROWS", 5000)
     assert largest_task(monthly_spend_comparison) < 15_000
+
+
+def test_the_clients_of_each_period_are_counted_in_small_tasks(largest_task):
+    assert largest_task(requests_by_calendar) < 7500
