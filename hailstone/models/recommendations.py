@@ -3,6 +3,7 @@
 A predicted rating is a baseline plus the driver's quality plus the client's leniency, so all
 clients put a pool of drivers in the same order. A client who has met ``n`` drivers therefore finds
 their ``k`` best unmet ones among the pool's first ``n + k``, and no others need to be looked at.
+Most clients find them among the first few of their own place, and only the rest search that far.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.ratings import clip_to_scale, on_scale
 from hailstone.models.offsets import fit_offsets
+from hailstone.operators.sizing import in_small_tasks
 from hailstone.operators.skew import busy_keys, expand_range
 from hailstone.operators.timeline import Timeline
 from hailstone.plans.rides import rides
@@ -19,8 +21,12 @@ from hailstone.sources.tables import RideTables, Source, load_tables
 # Drivers are ranked by their rounded quality, so that floating-point noise decides no place.
 QUALITY_DIGITS = 6
 
+# The first look takes in so many times ``k`` drivers.
+FIRST_LOOK = 2
+
 POOL = ["place", "nearby"]
 PAIR = ["client_id", "driver_id"]
+MERITS = ["nearby", "position", "quality"]
 
 
 def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
@@ -30,18 +36,20 @@ def driver_recommendations(spark: SparkSession, source: Source, *, k: int = 5) -
     the best of the whole fleet fill any remaining places. ``rank`` orders the chosen drivers by
     their ``predicted_rating``. A driver with no rated ride is never recommended.
     """
-    with Scratch(spark) as scratch:
-        requests = scratch.keep(_requests(load_tables(spark, source)))
+    stages = ("request", "dispatch", "driverrating", "clientrating")
+    tables = in_small_tasks(load_tables(spark, source), *stages)
+    with Scratch(tables.spark) as scratch:
+        requests = scratch.keep(_requests(tables))
         baseline, opinions = _opinions(requests.where(F.isnotnull("driver_id")))
         offsets = fit_offsets(scratch.keep(opinions), scratch)
-        ranked = _ranked_pools(requests, offsets.drivers, scratch)
+        ranked = scratch.keep(_ranked_pools(requests, offsets.drivers, scratch))
         predicted = clip_to_scale(baseline + F.col("quality") + F.zeroifnull("leniency"))
         recommendations = (
             _best_unmet(requests, ranked, k, scratch)
             .join(offsets.clients, "client_id", "left")
             .select(*PAIR, "rank", predicted.alias("predicted_rating"), "nearby")
         )
-        return materialize(recommendations, "recommendations")
+        return materialize(recommendations, "recommendations", spark)
 
 
 def _requests(tables: RideTables) -> DataFrame:
@@ -88,7 +96,7 @@ def _ranked_pools(requests: DataFrame, drivers: DataFrame, scratch: Scratch) ->
 
 
 def _best_unmet(requests: DataFrame, ranked: DataFrame, k: int, scratch: Scratch) -> DataFrame:
-    homes = (
+    homes = scratch.keep(
         requests.dropna(subset="place")
         .groupBy("client_id", "place")
         .count()
@@ -96,15 +104,30 @@ def _best_unmet(requests: DataFrame, ranked: DataFrame, k: int, scratch: Scratch
         .agg(F.min(F.struct(-F.col("count"), "place"))["place"].alias("place"))
     )
     met = scratch.keep(requests.select(*PAIR).distinct())
+    leaders = scratch.keep(ranked.where(F.col("nearby") & (F.col("standing") < FIRST_LOOK * k)))
+    met_leaders = met.join(leaders, "driver_id", "left_semi")
+    first_look = _chosen(homes.join(leaders, "place"), met_leaders, k)
+    found = F.count("*").over(Window.partitionBy("client_id"))
+    served = scratch.keep(first_look.withColumn("found", found).where(F.col("found") == k))
     depths = met.groupBy("client_id").agg((F.count("driver_id") + k).alias("depth"))
+    depths = scratch.keep(depths.join(served.where("rank = 1"), "client_id", "left_anti"))
     searches = _in_pools(homes.join(depths, "client_id"), depths).withColumn("top", F.lit(0))
-    per_client = Window.partitionBy("client_id")
-    nearby_first = per_client.orderBy(F.desc("nearby"), "position", "driver_id")
-    return (
+    candidates = (
         expand_range(searches, "top", "depth", "standing")
         .join(ranked, [*POOL, "standing"])
         .groupBy(*PAIR)
-        .agg(*[F.max(name).alias(name) for name in ("nearby", "position", "quality")])
+        .agg(*[F.max(name).alias(name) for name in MERITS])
+    )
+    others = _chosen(candidates, met.join(depths, "client_id", "left_semi"), k)
+    return served.drop("found").unionByName(others)
+
+
+def _chosen(candidates: DataFrame, met: DataFrame, k: int) -> DataFrame:
+    """Each client's first ``k`` unmet ``candidates``, nearby ones first, with their ``rank``."""
+    per_client = Window.partitionBy("client_id")
+    nearby_first = per_client.orderBy(F.desc("nearby"), "position", "driver_id")
+    return (
+        candidates.select(*PAIR, *MERITS)
         .join(met, PAIR, "left_anti")
         .withColumn("choice", F.row_number().over(nearby_first))
         .where(F.col("choice") <= k)

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.operators.skew import busy_keys, shuffle_partitions
 from hailstone.session import session_copy
 from hailstone.sources.scratch import Scratch
 
@@ -80,13 +81,24 @@ def _iterate(
 
 
 def _with_pass_through(factor: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add entries that hand every vector but the active one on unchanged.
+    """Pack the ``entries`` by sender, and add some that hand on all vectors but the active one.
 
     Each join then has the one before it as its only input. Keeping the earlier vectors by a union
-    would repeat the plan that made them.
+    would repeat the plan that made them. A join sorts and matches one row per sender, not one per
+    entry of the matrix. The entries of a busy sender go into one pack per task.
     """
-    moving = factor.select("sender", "receiver", "weight", F.lit(True).alias("moves"))
-    return moving.union(nodes.select("node", "node", F.lit(1.0), F.lit(False)))
+    is_busy = F.col("sender").isin(busy_keys(factor, "sender"))
+    pack = F.when(is_busy, F.pmod(F.hash("receiver"), F.lit(shuffle_partitions(factor))))
+    entry = F.struct("receiver", "weight")
+    moving = (
+        factor.withColumn("pack", pack)
+        .repartition("sender", "pack")
+        .groupBy("sender", "pack")
+        .agg(F.collect_list(entry).alias("entries"))
+        .select("sender", "entries", F.lit(True).alias("moves"))
+    )
+    to_itself = F.struct(F.col("node").alias("receiver"), F.lit(1.0).alias("weight"))
+    return moving.union(nodes.select("node", F.array(to_itself), F.lit(False)))
 
 
 def _residual_powers(state: DataFrame, steps: Sequence[DataFrame], products: int) -> DataFrame:
@@ -104,6 +116,7 @@ def _residual_powers(state: DataFrame, steps: Sequence[DataFrame], products: int
             rows = f"""
                 SELECT receiver AS node, vector, sum(value * weight) AS value
                 FROM ({rows}) JOIN {{{step}}} ON sender = node AND moves = (vector = {_ACTIVE})
+                LATERAL VIEW inline(entries) entry AS receiver, weight
                 GROUP BY receiver, vector
             """
     names = {_SOLUTION: "value", _TOLERANCE: "tolerance", _ACTIVE: f"power_{products}"}

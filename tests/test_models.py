@@ -319,3 +319,16 @@ def test_clients_own_lists_foresee_more_good_matches_than_one_list_for_all(spark
     by_own_list = liked_later.merge(own).client_id.nunique()
     by_one_list = liked_later.merge(common.toPandas()).client_id.nunique()
     assert by_own_list > by_one_list
+
+
+def test_a_client_who_has_met_the_best_drivers_gets_the_next_best(spark, fleet, tmp_path):
+    for driver in range(1, 9):
+        for _ in range(9 - driver):
+            fleet.ride(client=100 + driver, driver=driver, gave=5)
+        fleet.ride(client=200, driver=9, gave=0)
+    for client, met in {1: [1], 2: [1, 2, 3], 3: [1, 2, 3, 4, 6]}.items():
+        for driver in met:
+            fleet.ride(client=client, driver=driver)
+    recommended = driver_recommendations(spark, fleet.write(tmp_path), k=2).where("client_id < 9")
+    pairs = tuples(recommended.orderBy("client_id", "rank").select("client_id", "driver_id"))
+    assert pairs == [(1, 2), (1, 3), (2, 4), (2, 5), (3, 5), (3, 7)]

@@ -20,10 +20,11 @@ from hailstone.operators.division import with_evidence_for_all
 from hailstone.operators.fixed_point import solve_fixed_point
 from hailstone.operators.products import TILE_ROWS, multiply_tiles
 from hailstone.operators.profile import profile_columns
-from hailstone.operators.skew import EXPANSION_CHUNK, expand_range
+from hailstone.operators.skew import BUSY_KEY_SETTING, EXPANSION_CHUNK, expand_range
 from hailstone.operators.timeline import Timeline
+from hailstone.session import session_settings
 from hailstone.sources.scratch import Scratch
-from tests.compare import frame, tuples
+from tests.compare import frame, task_metrics, tuples
 
 # A Spark job per example is slow, so there are few examples and each is dense.
 few_examples = settings(
@@ -281,3 +282,24 @@ def test_fixed_point_of_a_long_cycle_and_an_isolated_node(spark, monkeypatch, st
         )
         values = [value for _, value in sorted(tuples(solution))]
     assert values == pytest.approx(np.linalg.solve(np.eye(size + 1) - matrix, constants), abs=1e-7)
+
+
+def test_a_multiplication_does_not_fetch_and_sort_every_entry_of_the_matrix(spark):
+    size, values = 300, []
+    nodes = spark.range(size).selectExpr("id AS node", "1D AS constant", "1e-8 AS tolerance")
+    # Node 0 sends half of all entries, and every node receives a weight of one half.
+    entries = spark.range(size * size).selectExpr(
+        f"greatest(id div {size} - {size // 2}, 0) AS sender",
+        f"id % {size} AS receiver",
+        f"0.5D / {size} AS weight",
+    )
+
+    def solve() -> None:
+        with Scratch(spark) as scratch:
+            values.extend(v for _, v in tuples(solve_fixed_point(nodes, [entries], scratch)))
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", BUSY_KEY_SETTING: "1000"}
+    with session_settings(spark, settings):
+        tasks = task_metrics(spark, solve)
+    assert values == pytest.approx([2] * size)
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3 * size**2
