@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.jobs.parallel import for_each
@@ -14,6 +14,7 @@ from hailstone.plans.drivers.workload import overworked_drivers
 from hailstone.plans.ratings.clients import consistent_raters, rating_reciprocity
 from hailstone.plans.ratings.drivers import driver_improvement, ratings_histogram
 from hailstone.plans.rides import assembled_once
+from hailstone.sources.literal import literal_frame
 from hailstone.sources.scratch import new_folder
 from hailstone.sources.stored import StoredTable
 from hailstone.sources.tables import Source, load_tables
@@ -44,20 +45,35 @@ def run_all_reports(spark: SparkSession, source: Source, *, output: str | None =
     tables = load_tables(spark, source).open_all()
     output = output or new_folder(spark, "reports")
     stored = {name: StoredTable(spark, f"{output}/{name}") for name in REPORTS}
-    notes = {"input": tables.fingerprint()}
-    pending = [name for name, table in stored.items() if table.notes() != notes]
+    fingerprint = tables.fingerprint()
+    pending = [name for name, table in stored.items() if table.notes().get("input") != fingerprint]
     log.info("%d of %d reports to write to %s", len(pending), len(REPORTS), output)
 
     if pending:
         with assembled_once(tables) as shared:
 
             def write(name: str) -> None:
-                stored[name].replace(REPORTS[name](spark, shared), notes=notes)
+                _store(stored[name], REPORTS[name](spark, shared), fingerprint)
                 log.info("finished %s", name)
 
             for_each(spark, pending, write)
 
     return stack(
-        table.read().select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        _row_count(table).select(F.lit(name).alias("report"), "row_count")
         for name, table in stored.items()
     )
+
+
+def _store(table: StoredTable, report: DataFrame, fingerprint: str) -> None:
+    """Count the rows as they are written and commit the count with them, to spare a later scan."""
+    written, notes = Observation(), {"input": fingerprint}
+    counted = report.observe(written, F.count("*").alias("row_count"))
+    # The count is known once the rows are written, and ``verify`` runs between write and commit.
+    table.replace(counted, verify=lambda _: notes.update(written.get), notes=notes)
+
+
+def _row_count(table: StoredTable) -> DataFrame:
+    """A report's ``row_count``. Only one that was committed without it has to be read."""
+    if (count := table.notes().get("row_count")) is not None:
+        return literal_frame(table.spark, [(count,)], "row_count bigint")
+    return table.read().select(F.count("*").alias("row_count"))

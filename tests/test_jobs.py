@@ -59,6 +59,26 @@ def test_reports_are_redone_when_the_input_has_changed(spark, fleet, tmp_path):
     assert run()["driver_year_over_year"] == 12
 
 
+def test_stored_reports_are_not_read_again_to_be_counted(spark, fleet, tmp_path):
+    fleet.client(1)
+    fleet.driver(1)
+    fleet.ride("2014-05-01 10:00", gave=5)
+    fleet.ride("2014-06-01 10:00", client=None, driver=None, amount=None)
+    fleet.rows["request"] *= 2
+    source, output = fleet.write(tmp_path / "in"), f"{tmp_path}/out"
+    counts = run_all_reports(spark, source, output=output)
+    stored = {name: StoredTable(spark, f"{output}/{name}") for name in REPORTS}
+    expected = {name: table.read().count() for name, table in stored.items()}
+    assert counts.inputFiles() == []
+    assert dict(tuples(counts)) == expected and 0 in expected.values()
+
+    uncounted = stored["driver_year_over_year"]
+    uncounted.replace(uncounted.read(), notes={"input": uncounted.notes()["input"]})
+    folders = uncounted.folders()
+    assert dict(tuples(run_all_reports(spark, source, output=output))) == expected
+    assert uncounted.folders() == folders
+
+
 def test_no_report_runs_if_any_table_is_mistyped(spark, fleet, tmp_path):
     source = fleet.write(tmp_path / "in")
     mistyped = pa.table({"request_id": [1], "rating": ["five"]})
