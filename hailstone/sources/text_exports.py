import_text_exports: read only the first line of a file for its header

Symptom: Every export was read from end to end twice, the first time only to learn its header.
Evidence: On 284,000 requests the query read 8,604,194 rows (104 MB) in 61 scans and 80 stages; ten of the scans sorted all 1.67 million lines to keep one per file.
Fix: Each file is opened with the codec that a scan would use and read up to its first line feed, sixteen files of a table at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 1461 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 15.13 -> 9.74 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 8124 -> 7426 s, shuffle 5.81 -> 5.82 GB, spill 11.41 -> 2.92 GB, read 92.07 -> 59.22 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 1187 -> 1242 MB; with hot keys, at 1 GB of input CPU 1664 -> 1433 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 9.69 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -11,6 +11,8 @@ import csv
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ from hailstone.sources.tables import TableNotFoundError
 
 _COORDINATE = r"(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)?"
 
+# On an object store, fetching a header is mostly waiting.
+_HEADERS_AT_ONCE = 16
+
 
 class TextExport:
     """A table's ``<name>.csv`` or folder ``<name>``, from the first location that has either."""
@@ -83,17 +88,10 @@ class TextExport:
 
     def _read_headers(self) -> dict[str, list[str]]:
         """The files that begin with each line. Like Spark, this holds the name of every file."""
-        lines = self._spark.read.text(self._path, lineSep="\n")
-        firsts = (
-            lines.where(F.col("_metadata.file_block_start") == 0)
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "line"))
-        )
-        headers = {literal_path(file): line for file, line in firsts.collect()}
+        listed = sorted(self._spark.read.text(self._path).inputFiles())
         files = defaultdict(list)
-        for file in sorted(lines.inputFiles()):
-            files[headers.get(literal_path(file), "")].append(file)
+        for file, header in zip(listed, _first_lines(self._spark, listed)):
+            files[header].append(file)
         return files
 
     def _missing(self, header: str) -> list[str]:
@@ -141,5 +139,25 @@ def parsed(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(rf"^{pattern}\z"), text.try_cast(data_type))
 
 
+def _first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """Each file's text before its first line feed, unpacked as a scan would unpack it.
+
+    A scan cannot stop early in each file, so the files are opened directly.
+    """
+    hadoop, as_uri = spark._jvm.org.apache.hadoop, spark._jvm.java.net.URI
+    new_path, new_text, new_reader = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    open_file = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def first_line(uri: str) -> str:
+        line = new_text()
+        with closing(open_file(settings, new_path(as_uri(uri)))) as stream:
+            new_reader(stream, b"\n").readLine(line)
+        return bytes(line.copyBytes()).decode("utf-8-sig", "replace")
+
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
+
+
 def _names(header: str) -> list[str]:
     return next(csv.reader(header.splitlines()[:1]), [])

@@ -1,5 +1,6 @@
 """Loading text exports. All rows are made up, and the faulty ones are spoilt on purpose."""
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ from hailstone.sources.schemas import SCHEMAS
 from hailstone.sources.stored import StoredTable
 from hailstone.sources.tables import TableNotFoundError
 from hailstone.sources.text_exports import TextExport
-from tests.compare import tuples
+from tests.compare import task_metrics, tuples
 
 FILES = {
     "client/a.csv": "client_id,firstname,surname,email\n"
@@ -91,6 +92,24 @@ def test_the_report_counts_what_was_kept_and_rejected(loaded):
     }
 
 
+def test_headers_are_checked_without_a_scan(spark, tmp_path):
+    files = {
+        "packed.csv.gz": gzip.compress(b"trained,driver_id\r\nt,1\r\nt,1\r\nf,\r\n"),
+        "unended.csv": b"driver_id,trained",
+        "latin.csv": b"driver_id,r\xe9gion,trained\n2,x,\n",
+        "blank.csv": b"\ndriver_id,trained\n3,t\n",
+    }
+    (tmp_path / "driver").mkdir()
+    for name, content in files.items():
+        (tmp_path / "driver" / name).write_bytes(content)
+    assert task_metrics(spark, lambda: TextExport(spark, [str(tmp_path)], "driver")) == []
+
+    export = TextExport(spark, [str(tmp_path)], "driver")
+    assert [Path(file).name for file, _ in export.rejected_files()] == ["blank.csv"]
+    rows = export.rows().select("driver_id", "trained").orderBy("driver_id")
+    assert tuples(rows) == [(None, False), (1, True), (1, True), (2, None)]
+
+
 def test_a_table_that_was_not_exported_is_named(spark, tmp_path):
     with pytest.raises(TableNotFoundError, match="'place'"):
         TextExport(spark, [str(tmp_path)], "place")
