track_record_at_request: shuffle a ride once per party, not per event

Symptom: The query shuffled about eight times the size of its input.
Evidence: On 2.8 million requests it wrote 830 MB and read 995 MB: 333 MB were up to six events per ride, 129 MB brought the client's and driver's halves back together, and a busy client made it assemble the rides twice (164 MB each).
Fix: A ride travels as one row to its driver and then, with that record, to its client, and becomes events only after each shuffle. With a busy key the rows are stored once for both branches. Rows without a key are spread by id, and the number of tasks follows the size of the requests.
Effect: at 1 GB of input CPU 1746 -> 1285 s, shuffle 8.86 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 3.75 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 8472 -> 5769 s, shuffle 53.75 -> 29.76 GB, spill 10.36 -> 3.52 GB, read 12.15 -> 21.81 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 952 -> 940 MB; with hot keys, at 1 GB of input CPU 1721 -> 1617 s, shuffle 9.29 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 6.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -5,9 +5,9 @@ aggregate or a sort. Smaller sizes are set in a copy of the session, so the call
 Unlike a ``repartition``, that lets copies of a row collapse before they are shuffled.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.operators.skew import estimated_bytes
+from hailstone.operators.skew import estimated_bytes, shuffle_partitions
 from hailstone.session import session_copy
 from hailstone.sources.tables import RideTables
 
@@ -43,6 +43,12 @@ def small_task_session(spark: SparkSession, input_bytes: int = 0, fan_out: int =
     return sized
 
 
+def task_count(rows: DataFrame, fan_out: int = 1) -> int:
+    """Enough tasks for ``rows`` that each turn into ``fan_out``, and at least the session's."""
+    wanted = _SHUFFLE_GROWTH * fan_out * (estimated_bytes(rows) or 0) // TASK_BYTES
+    return max(min(wanted, _MOST_PARTITIONS), shuffle_partitions(rows))
+
+
 def in_small_tasks(tables: RideTables, *names: str, fan_out: int = 1) -> RideTables:
     """The same tables in a :func:`small_task_session` that is sized for the named ones."""
     size = sum(estimated_bytes(tables[name]) or 0 for name in names if name in tables)

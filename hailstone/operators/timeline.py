@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailstone.operators.facts import stack
-from hailstone.operators.skew import shuffle_partitions
+from hailstone.operators.skew import shuffle_partitions, spread
 from hailstone.sources.scratch import materialize
 
 # Gives the columns to add to each event from a window over its key's events in order.
@@ -110,3 +110,28 @@ class Timeline:
             .where(F.isnull("_seed"))
             .select(*ordinary.columns)
         )
+
+
+class UnfoldingTimeline(Timeline):
+    """A timeline of the events that ``unfold`` makes of ``rows``, several to a row.
+
+    Events keep their row's ``keys``. Rows of ordinary keys are dealt out to ``tasks`` before they
+    unfold, so that a row is shuffled once and not once per event.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        unfold: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        order: Sequence[str],
+        busy: Collection,
+        tasks: int | None = None,
+    ):
+        ordinary = rows
+        if busy:
+            # Busy and ordinary keys are read apart, and each would repeat the shuffles behind them.
+            rows = materialize(rows, "timeline-rows")
+            ordinary = rows.where(~F.col(keys[0]).isin(*busy).eqNullSafe(True))
+        super().__init__(unfold(rows), keys, order, busy)
+        self._ordinary = unfold(spread(ordinary, *keys, tasks=tasks))

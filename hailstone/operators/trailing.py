@@ -1,14 +1,17 @@
 """Sums over what had happened shortly before a moment, for features that are free of hindsight."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import instant, micros
-from hailstone.operators.timeline import Timeline
+from hailstone.operators.timeline import UnfoldingTimeline
+
+# A row looks back, joins the running sums and leaves them.
+EVENTS_PER_ROW = 3
 
 
 class TrailingColumns(NamedTuple):
@@ -23,36 +26,52 @@ def trailing_sums(
     rows: DataFrame,
     keys: Sequence[str],
     columns: TrailingColumns,
-    measures: Sequence[str],
+    measures: Mapping[str, Column],
     span: timedelta,
     busy: Collection,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """For each row, the sums of ``measures`` over the other rows of its ``keys`` in its past.
+    """Add to each row the named sums of ``measures`` over the other rows of its ``keys``' past.
 
     Those are the rows that happened strictly before it asked, and by no more than ``span``. A row
-    whose time of happening is null counts for nobody, and a sum over nothing is zero.
+    whose time of happening is null counts for nobody, and a sum over nothing is zero. A row whose
+    first key is null belongs to nobody, and its sums are null.
 
     A row's measures join a running sum when it happens and leave it when the span is over. The work
     is three events per row, however many rows a span holds, and ``busy`` keys are sorted in slices.
+    The other keys' rows are shuffled once, to ``tasks``.
     """
     asked, happened, sign = instant(columns.asked), instant(columns.happened), F.col("_sign")
     expired = happened + micros(span)
-    in_own_past = (sign == 0) & (happened < asked) & (asked <= expired)
     moment = F.when(sign == 0, asked).when(sign == 1, happened).otherwise(expired)
     signs = F.when(happened.isNull(), F.lit([0])).otherwise(F.lit([0, 1, -1]))
-    events = rows.withColumn("_sign", F.explode(signs)).select(
-        *keys,
-        columns.id,
-        moment.alias("_moment"),
-        # At one moment, rows look back before any joins or leaves.
-        F.pmod(sign, F.lit(3)).alias("_turn"),
-        *[F.when(sign > 0, F.col(m)).when(sign < 0, -F.col(m)).alias(m) for m in measures],
-        *[F.when(in_own_past, F.col(m)).alias(f"_own_{m}") for m in measures],
-    )
-    timeline = Timeline(events, keys, ["_moment", "_turn", columns.id], busy)
-    others = [(F.col(f"_sum_{m}") - F.zeroifnull(f"_own_{m}")).alias(m) for m in measures]
+    has_key, groups = F.isnotnull(keys[0]), [*keys, "_alone"]
+    carried = [name for name in rows.columns if name not in (*keys, columns.id)]
+
+    def step(value: Column) -> Column:
+        return F.when(sign > 0, value).when(sign < 0, -value)
+
+    def events(of: DataFrame) -> DataFrame:
+        return of.withColumn("_sign", F.explode(signs)).select(
+            *groups,
+            columns.id,
+            moment.alias("_moment"),
+            # At one moment, rows look back before any joins or leaves.
+            F.pmod(sign, F.lit(EVENTS_PER_ROW)).alias("_turn"),
+            *[step(value).alias(f"_step_{m}") for m, value in measures.items()],
+            *[F.when(sign == 0, F.col(name)).alias(name) for name in carried],
+        )
+
+    def of_others(name: str) -> Column:
+        own = F.when((happened < asked) & (asked <= expired), measures[name])
+        return F.when(has_key, F.col(f"_sum_{name}") - F.zeroifnull(own)).alias(name)
+
+    # Each row without a key is a group of its own, or they would all meet in one task.
+    grouped = rows.withColumn("_alone", F.when(~has_key, F.col(columns.id)))
+    order = ["_moment", "_turn", columns.id]
     return (
-        timeline.with_running_sums({m: f"_sum_{m}" for m in measures})
+        UnfoldingTimeline(grouped, events, groups, order, busy, tasks)
+        .with_running_sums({f"_step_{m}": f"_sum_{m}" for m in measures})
         .where(F.col("_turn") == 0)
-        .select(*keys, columns.id, *others)
+        .select(*rows.columns, *map(of_others, measures))
     )

@@ -1,5 +1,6 @@
 """What was known of a ride's client and driver when it was requested."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.ratings import on_scale
 from hailstone.functions.values import MONEY_TOTAL, ratio
+from hailstone.operators.sizing import task_count
 from hailstone.operators.skew import busy_keys
-from hailstone.operators.trailing import TrailingColumns, trailing_sums
+from hailstone.operators.trailing import EVENTS_PER_ROW, TrailingColumns, trailing_sums
 from hailstone.plans.drivers.trips import busy_drivers
 from hailstone.plans.rides import REQUESTED, rides
 from hailstone.sources.tables import Source, load_tables
@@ -22,41 +24,37 @@ def track_record_at_request(spark: SparkSession, source: Source, *, days: int =
     A ride, with its bill and ratings, counts from its drop-off and never for itself, so the result
     can train or judge a model without hindsight. Ratings off the scale are ignored. A request that
     was not dispatched has nulls for the driver.
+
+    A ride takes its driver's record along to its client, so the two need no shuffle to meet.
     """
     tables = load_tables(spark, source)
     facts = ["client_id", "driver_id", "amount", "client_rating", "driver_rating", *_TIMES[1:]]
-    is_driver, rating = F.col("is_driver"), F.col("rating")
-
-    def party(role: str) -> Column:
-        received = F.when(on_scale(f"{role}_rating"), F.col(f"{role}_rating")).alias("rating")
-        side = F.lit(role == "driver").alias("is_driver")
-        return F.struct(F.col(f"{role}_id").alias("party"), side, received)
-
-    measures = {
-        "rides": F.lit(1),
-        "spend": F.when(~is_driver, F.col("amount")),
-        "stars": rating,
-        "ratings": rating.isNotNull().cast("int"),
-    }
-    parties = (
-        rides(tables, *facts, having=REQUESTED)
-        .select(*_TIMES, "amount", F.inline(F.array(party("client"), party("driver"))))
-        .where(F.isnotnull("party"))
-        .withColumns(measures)
-    )
-    busy = {*busy_keys(tables["request"], "client_id"), *busy_drivers(tables)}
-    keys = ["party", "is_driver"]
-    records = trailing_sums(parties, keys, _TIMES, list(measures), timedelta(days), busy)
-
-    def of(role: str, value: Column, name: str) -> Column:
-        return F.max(F.when(is_driver == (role == "driver"), value)).alias(f"{role}_{name}")
-
-    return records.groupBy("request_id").agg(
-        of("client", F.col("party"), "id"),
-        of("driver", F.col("party"), "id"),
-        of("client", F.col("rides"), "rides"),
-        of("client", F.col("spend").cast(MONEY_TOTAL), "spend"),
-        of("client", ratio("stars", "ratings"), "rating"),
-        of("driver", F.col("rides"), "rides"),
-        of("driver", ratio("stars", "ratings"), "rating"),
+    tasks = task_count(tables["request"], EVENTS_PER_ROW)
+
+    def with_record(rows: DataFrame, role: str, busy: Collection, **more: Column) -> DataFrame:
+        """Add the role's rides and ``more`` sums, and put its mean rating in place of this one."""
+        rating = f"{role}_rating"
+        received = F.when(on_scale(rating), F.col(rating))
+        measures = {
+            f"{role}_rides": F.lit(1),
+            "stars": received,
+            "ratings": received.isNotNull().cast("int"),
+            **more,
+        }
+        sums = trailing_sums(rows, [f"{role}_id"], _TIMES, measures, timedelta(days), busy, tasks)
+        return sums.withColumn(rating, ratio("stars", "ratings")).drop("stars", "ratings")
+
+    has_party = F.isnotnull("client_id") | F.isnotnull("driver_id")
+    requests = rides(tables, *facts, having=REQUESTED).where(has_party)
+    with_drivers = with_record(requests, "driver", busy_drivers(tables))
+    busy_clients = busy_keys(tables["request"], "client_id")
+    return with_record(with_drivers, "client", busy_clients, spend=F.col("amount")).select(
+        "request_id",
+        "client_id",
+        "driver_id",
+        "client_rides",
+        F.col("spend").cast(MONEY_TOTAL).alias("client_spend"),
+        "client_rating",
+        "driver_rides",
+        "driver_rating",
     )
